@@ -1,0 +1,102 @@
+"""Medians of many columns at once, sketched or exact, without shuffling any rows.
+
+Only finite values count, and a median is always one of them.
+"""
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from linegauge.functions.sql_text import double_literal, finite
+from linegauge.operators.profiles import per_column
+
+# A sketched quantile's rank is off by at most one in this many values.
+SKETCH_ACCURACY = 10_000
+
+
+def sketched_medians(rows: DataFrame, columns: Sequence[str], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Per column: exact `value_count` and `missing_count`, and `approx_median`, in one scan."""
+    return per_column(
+        rows,
+        columns,
+        lambda name: {
+            "value_count": f"count({finite(name)})",
+            "missing_count": f"count(*) - count({finite(name)})",
+            "approx_median": f"percentile_approx({finite(name)}, 0.5, {accuracy})",
+        },
+    )
+
+
+class _Bracket(NamedTuple):
+    """The median lies from `low` to `high`; if strictly between, at about `share` of the values there."""
+
+    low: float = -math.inf
+    high: float = math.inf
+    share: float = 0.5
+
+    def inside(self, column: str) -> str:
+        x = finite(column)
+        return f"if({x} > {double_literal(self.low)} AND {x} < {double_literal(self.high)}, {x}, NULL)"
+
+
+def lower_medians(
+    rows: DataFrame,
+    columns: Sequence[str],
+    accuracy: int = SKETCH_ACCURACY,
+    most_values: int = 20_000,
+) -> dict[str, float | None]:
+    """The exact lower median of each column, or None if it has no finite value.
+
+    One scan sketches a narrow bracket around each median, and the next counts where the bracket
+    lies. Once it is known to hold at most `most_values` values, that scan also fetches them and the
+    median is picked by rank; until then the bracket is narrowed again. That makes two scans up to
+    thirty million rows, and two more for each further factor of 1,600.
+    """
+    medians: dict[str, float | None] = dict.fromkeys(columns)
+    pending = dict.fromkeys(columns, _Bracket())
+    while pending:
+        brackets, sizes = _narrow(rows, pending, accuracy)
+        few = {name for name, size in sizes.items() if size <= most_values}
+        pending = {}
+        for name, total, upto_low, inside, values in _locate(rows, brackets, few):
+            bracket, rank = brackets[name], (total + 1) // 2 - upto_low
+            if rank <= 0:
+                medians[name] = bracket.low
+            elif rank > inside:
+                medians[name] = bracket.high
+            elif name in few:
+                medians[name] = sorted(values)[rank - 1]
+            else:
+                pending[name] = bracket._replace(share=(rank - 0.5) / inside)
+    return medians
+
+
+def _narrow(rows: DataFrame, brackets: dict[str, _Bracket], accuracy: int) -> tuple[dict[str, _Bracket], dict[str, float]]:
+    """Tighter brackets, and for each a bound on the number of values strictly inside it."""
+    margin = 2 / accuracy
+
+    def statistics(name: str) -> dict[str, str]:
+        inside, share = brackets[name].inside(name), brackets[name].share
+        ends = f"array({max(share - margin, 0.0)!r}D, {min(share + margin, 1.0)!r}D)"
+        return {"size": f"count({inside})", "ends": f"percentile_approx({inside}, {ends}, {accuracy})"}
+
+    sketches = [row for row in per_column(rows, list(brackets), statistics).collect() if row.size]
+    return (
+        {row.column_name: _Bracket(*row.ends) for row in sketches},
+        {row.column_name: row.size * 3 * margin for row in sketches},
+    )
+
+
+def _locate(rows: DataFrame, brackets: dict[str, _Bracket], few: set[str]) -> list:
+    def statistics(name: str) -> dict[str, str]:
+        inside = brackets[name].inside(name)
+        return {
+            "total": f"count({finite(name)})",
+            "upto_low": f"count_if({finite(name)} <= {double_literal(brackets[name].low)})",
+            "inside": f"count({inside})",
+            "fetched": f"collect_list({inside})" if name in few else "CAST(NULL AS ARRAY<DOUBLE>)",
+        }
+
+    return per_column(rows, list(brackets), statistics).collect() if brackets else []
