@@ -2,7 +2,7 @@
 WITH usable AS (
     SELECT *, date_trunc('month', timestamp)::DATE AS split, prob_defective AS score
     FROM scored_units
-    WHERE prob_defective BETWEEN 0 AND 1 AND prediction IN (0, 1)
+    WHERE prob_defective BETWEEN 0 AND 1 AND NOT isnan(prob_defective) AND prediction IN (0, 1)
 ),
 scores AS (FROM usable WHERE is_defective IN (0, 1)),
 decisions AS (FROM scores)

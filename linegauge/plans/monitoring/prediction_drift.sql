@@ -1,7 +1,7 @@
 WITH samples AS (
     SELECT model_version AS subject, timestamp, prob_defective AS value, prediction
     FROM scored_units
-    WHERE prob_defective BETWEEN 0 AND 1 AND prediction IN (0, 1)
+    WHERE prob_defective BETWEEN 0 AND 1 AND NOT isnan(prob_defective) AND prediction IN (0, 1)
 )
 SELECT subject AS model_version, month_start, baseline_rows, month_rows,
        baseline_mean AS baseline_mean_probability, month_mean AS month_mean_probability,

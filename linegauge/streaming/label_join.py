@@ -111,18 +111,21 @@ class LabelJoin:
         Spark follows the slowest of a query's watermarks. A second one, on arrival time, keeps a row
         from a machine whose clock runs fast from expiring rows that are still due.
         """
-        rows = feed.on_time(raw)
         marks = self._marks.stream().where(F.col("feed") == feed.name)
-        marks = marks.selectExpr("'' AS unit_id", f"{_MARK_SALT} AS _salt", f"reached AS {feed.event_time}", f"{_END_OF_TIME} AS {ARRIVAL}")
-        rows = rows.unionByName(marks, allowMissingColumns=True)
-        delay = millis(feed.lateness)
-        by_event = rows.withColumn("_clock", whole_millis(feed.event_time)).withWatermark("_clock", f"{delay} milliseconds")
-        by_arrival = rows.select("unit_id", "_salt", F.col(ARRIVAL).alias("_clock"))
-        by_arrival = by_arrival.withWatermark("_clock", f"{delay + 1} milliseconds")
-        # Both filters name the clock, which keeps the optimizer from applying them before the watermarks.
-        return by_event.where(f"_salt != {_MARK_SALT} OR unix_micros(_clock) % 1000 != 0").unionByName(
-            by_arrival.where(f"_clock > {_END_OF_TIME}"), allowMissingColumns=True
+        marks = marks.selectExpr(
+            "'' AS unit_id", f"{_MARK_SALT} AS _salt", f"reached AS {feed.event_time}", f"{_END_OF_TIME} AS {ARRIVAL}"
         )
+        rows = feed.on_time(raw).unionByName(marks, allowMissingColumns=True)
+        by_event = rows.withColumn("_clock", whole_millis(feed.event_time))
+        by_arrival = rows.select("unit_id", "_salt", feed.event_time, F.col(ARRIVAL).alias("_clock"))
+
+        # Marks and the second copy are dropped once they have moved a watermark. A filter that did not
+        # name the clock would be pushed down by the optimizer, and drop them before.
+        never = F.col("_clock") > F.expr(_END_OF_TIME)
+        delay = millis(feed.lateness)
+        joinable = by_event.withWatermark("_clock", f"{delay} milliseconds").where(never | (F.col("_salt") != _MARK_SALT))
+        nothing = by_arrival.withWatermark("_clock", f"{delay + 1} milliseconds").where(never)
+        return joinable.unionByName(nothing, allowMissingColumns=True)
 
     def _is_hot_unit(self) -> Column:
         """Units whose inspections are spread over many state partitions, each with a copy of the verdicts.
