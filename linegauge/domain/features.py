@@ -38,10 +38,11 @@ FEATURE_SCHEMA = StructType(
 )
 
 
-def rolling_features(events: DataFrame) -> DataFrame:
+def rolling_features(events: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """One feature row per machine and distinct event time.
 
     A frame ends one millisecond before its event, so no unit contributes to its own features.
+    `census` is passed on to `trailing_aggregates`.
     """
     trailing = trailing_aggregates(
         events,
@@ -50,6 +51,7 @@ def rolling_features(events: DataFrame) -> DataFrame:
         clock=F.unix_millis("timestamp"),
         grain=millis(timedelta(seconds=1)),
         aggregates=TRAILING_FEATURES,
+        census=census,
     )
     return _with_vibration_ratio(trailing)
 

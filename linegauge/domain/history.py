@@ -50,7 +50,7 @@ class History:
 
     @cached_property
     def features(self) -> DataFrame:
-        return rolling_features(self.events)
+        return rolling_features(self.events, census=self.clean_inspections)
 
     def with_own_features(self, rows: DataFrame) -> DataFrame:
         """Add the machine features to rows of `events` or `clean_inspections`.

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linegauge.operators.changes import changed_rows, newest_per_key
 from linegauge.sources.scratch import materialize
-from linegauge.sources.versioned import VersionedTable
+from linegauge.sources.upserted import UpsertedTable
 
 _KEY = ["machine_id"]
 
 
 class ServingTable:
     def __init__(self, spark: SparkSession, path: str):
-        self.publishes = VersionedTable(spark, path)
+        self.rows = UpsertedTable(spark, path, _KEY, number_column="publish_no")
 
     def read(self) -> DataFrame:
         """Each machine's row, with the `publish_no`, counted from 1, that last changed it."""
-        return self.publishes.read_upserted(_KEY, "publish_no")
+        return self.rows.read()
 
     def publish(self, features: DataFrame) -> int | None:
         """Upsert the machines whose newest feature row is new or has changed.
@@ -23,8 +23,7 @@ class ServingTable:
         Returns the number of the publish, or None if there was nothing to write.
         """
         current = newest_per_key(features, _KEY, "timestamp")
-        previous = self.publishes.latest()
-        if previous is None:
-            return self.publishes.upsert(current, 1, "publish_no")
+        if not self.rows.upserts():
+            return self.rows.upsert(current)
         changed = materialize(changed_rows(self.read(), current, _KEY), "changed-machines")
-        return None if changed.isEmpty() else self.publishes.upsert(changed, previous + 1, "publish_no")
+        return None if changed.isEmpty() else self.rows.upsert(changed)

@@ -4,6 +4,9 @@ One parsed expression costs a single call into the JVM; the same expression asse
 `Column` operators costs one call per operator.
 """
 
+import math
+import sys
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
@@ -16,15 +19,17 @@ def text_literal(value: str) -> str:
 
 def double_literal(value: float | None) -> str:
     """A literal that reads back as exactly the same double."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
-def finite(name: str) -> str:
-    """The column as a double, with NaN and both infinities turned into null."""
+def filled(name: str, fill_value: float | None) -> str:
+    """The column as a double, with `fill_value` wherever it is null, NaN or infinite."""
     value = f"double({quoted(name)})"
-    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+    return f"if(abs({value}) <= {double_literal(sys.float_info.max)}, {value}, {double_literal(fill_value)})"
 
 
-def filled(name: str, fill_value: float | None) -> str:
-    """The column as a double, with `fill_value` wherever it is null or not finite."""
-    return f"coalesce({finite(name)}, {double_literal(fill_value)})"
+def finite(name: str) -> str:
+    """The column as a double, with NaN and both infinities turned into null."""
+    return filled(name, None)

@@ -8,12 +8,12 @@ from linegauge.domain.features import FEATURE_INPUTS, FEATURE_KEY, LOOKBACK, rol
 from linegauge.domain.feeds import VERDICTS
 from linegauge.domain.history import History
 from linegauge.functions.times import micros, time_bucket
-from linegauge.operators.changes import changed_rows, newest_per_key
+from linegauge.operators.changes import changed_rows
 from linegauge.session import concurrently
 from linegauge.sources.scratch import materialize
+from linegauge.sources.upserted import UpsertedTable
 from linegauge.sources.versioned import VersionedTable
 
-_RUN = "last_changed_run"
 _MACHINE_DAY = ["machine_id", "day"]
 
 
@@ -33,19 +33,19 @@ class IncrementalFeatures:
         self.spark = spark
         self.inspections = VersionedTable(spark, f"{folder}/inspections")
         self.verdicts = VersionedTable(spark, f"{folder}/verdicts")
-        self.features = VersionedTable(spark, f"{folder}/features")
+        self.features = UpsertedTable(spark, f"{folder}/features", FEATURE_KEY, number_column="last_changed_run")
 
     def read(self) -> DataFrame:
         """The current feature rows, each with the `last_changed_run`."""
-        return self.features.read_upserted(FEATURE_KEY, _RUN)
+        return self.features.read()
 
     def merge(self, run: int, new_rows: History) -> None:
         """Take in the raw rows of a run. Runs count from 1; one that stopped or finished can be repeated."""
-        if self.features.has(run):
+        finished = self.features.upserts()
+        if run <= finished:
             return
-        expected = (self.features.latest() or 0) + 1
-        if run != expected:
-            raise ValueError(f"run {expected} must finish before run {run}")
+        if run > finished + 1:
+            raise ValueError(f"run {finished + 1} must finish before run {run}")
         concurrently(
             self.spark,
             lambda: self.inspections.write(new_rows.clean_inspections.select(*FEATURE_INPUTS), run),
@@ -55,13 +55,12 @@ class IncrementalFeatures:
             changed = rolling_features(join_verdicts(self.inspections.read(), self.verdicts.read()))
         else:
             changed = self._changes(run)
-        self.features.upsert(changed, run, _RUN)
+        self.features.upsert(changed)
 
     def _changes(self, run: int) -> DataFrame:
         since = self._earliest_needed(run)
         inspections = self.inspections.read_appended().where(F.col("timestamp") >= since)
         verdicts = self.verdicts.read_appended().where(F.col(VERDICTS.event_time) >= since)
-        stored = self.features.read_appended().where(F.col("timestamp") >= since)
 
         # A further verdict repeats its inspection among the events, so it touches that day too.
         judged_again = labelled(join_verdicts(inspections, self.verdicts.read(run)))
@@ -75,7 +74,8 @@ class IncrementalFeatures:
         )
         affected = days.where("affected")
         recomputed = _on_days(rolling_features(join_verdicts(_on_days(inspections, days), verdicts)), affected)
-        return changed_rows(newest_per_key(_on_days(stored, affected), FEATURE_KEY, _RUN), recomputed, FEATURE_KEY)
+        stored = self.features.read(lambda rows: _on_days(rows.where(F.col("timestamp") >= since), affected))
+        return changed_rows(stored, recomputed, FEATURE_KEY)
 
     def _earliest_needed(self, run: int) -> Column:
         """A constant before which no stored row matters to a run, so that scans can skip old files."""

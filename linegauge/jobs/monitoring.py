@@ -1,127 +1,39 @@
-"""Watching a model in production: its inputs, its scores and, once the lab answers, its performance."""
+"""Watching the champion in production, and retraining when it drifts from its baseline."""
 
 import logging
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.domain.feeds import LABEL, READINGS
-from linegauge.functions.sql_text import finite, quoted
-from linegauge.functions.times import month_start
-from linegauge.operators.curves import exact_areas
-from linegauge.operators.decisions import confusion_counts, with_weighted_measures
-from linegauge.operators.drift import ks_distances
-from linegauge.session import concurrently
+from linegauge.domain.drift import AlertLimits, by_period, drift_signals
+from linegauge.domain.events import join_verdicts
+from linegauge.domain.feeds import INSPECTIONS, VERDICTS
+from linegauge.jobs.model_store import ModelStore
+from linegauge.jobs.refresh import Warehouse
+from linegauge.jobs.retraining import run_cycle
 from linegauge.sources.scratch import materialize
 from linegauge.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 
-def since_baseline(rows: DataFrame, baseline_year: int) -> DataFrame:
-    """The rows from the baseline year on, with a `month_start` that is null during that year."""
-    later = F.year("timestamp") > baseline_year
-    return rows.where(f"timestamp >= TIMESTAMP '{baseline_year}-01-01'").withColumn(
-        "month_start", F.when(later, month_start("timestamp"))
-    )
-
-
-def input_drift(rows: DataFrame, baseline_year: int, columns: Sequence[str] = READINGS) -> DataFrame:
-    """`ks_distances` of numeric columns, per `column_name` and `month_start`."""
-    values = (
-        since_baseline(rows, baseline_year)
-        .selectExpr("month_start", *(f"{finite(name)} AS {quoted(name)}" for name in columns))
-        .unpivot("month_start", list(columns), "column_name", "value")
-        .where("value IS NOT NULL")
-    )
-    return ks_distances(values, ["column_name"], "month_start")
-
-
-def _usable(scores: DataFrame) -> DataFrame:
-    """The logged scores that did not fail, under the names that the metric operators use."""
-    usable = scores.where("prob_defective BETWEEN 0 AND 1 AND prediction IN (0, 1)")
-    return usable.selectExpr("model_version", "timestamp", f"{LABEL} AS label", "prob_defective AS score", "prediction")
-
-
-def score_drift(scores: DataFrame, baseline_year: int) -> DataFrame:
-    """`ks_distances` of each model version's scores per month, with the share of units that it flagged."""
-    rows = since_baseline(_usable(scores), baseline_year)
-    flagged = rows.groupBy("model_version", "month_start").agg(F.avg("prediction").alias("month_flagged_rate"))
-    baseline = flagged.where("month_start IS NULL").selectExpr("model_version", "month_flagged_rate AS baseline_flagged_rate")
-    distances = ks_distances(rows.withColumnRenamed("score", "value"), ["model_version"], "month_start")
-    return distances.join(flagged, ["model_version", "month_start"]).join(baseline, "model_version")
-
-
-def monthly_performance(scores: DataFrame) -> DataFrame:
-    """Per model version and month: how many units were scored and judged, AUC-PR and weighted F1."""
-    by = ["model_version", "month_start"]
-    rows = _usable(scores).withColumn("month_start", month_start("timestamp"))
-    areas = exact_areas(rows.where("label IN (0, 1)"), by)
-    return (
-        with_weighted_measures(confusion_counts(rows, by))
-        .join(areas, by, "left")
-        .selectExpr(
-            *by,
-            "row_count + unlabelled AS scored_rows",
-            "row_count AS labelled_rows",
-            "tp + fn AS defective_rows",
-            "auc_pr",
-            "f1",
-        )
-    )
+def monitor(warehouse: Warehouse, store: ModelStore, limits: AlertLimits) -> DataFrame:
+    """Compare what was inspected and scored after the champion's baseline with that baseline, and act on it."""
+    baseline = store.baseline.read()
+    (baseline_end,) = baseline.agg(F.unix_micros(F.max("timestamp"))).first()
+    is_live = F.col("timestamp") > F.timestamp_micros(F.lit(baseline_end))
+    by_champion = F.col("model_version") == store.champion_version()
 
-
-@dataclass(frozen=True)
-class AlertLimits:
-    """A change raises an alert only if it is both large enough to matter and unlikely to be chance."""
-
-    ks_distance: float = 0.1
-    false_alarm_rate: float = 0.001
-    auc_pr_drop: float = 0.05
-    fewest_defects: int = 30
-
-    def ks_limit(self) -> Column:
-        """The larger of the fixed limit and the two-sample test's critical value for the sample sizes."""
-        factor = math.sqrt(-math.log(self.false_alarm_rate / 2) / 2)
-        return F.greatest(F.lit(self.ks_distance), factor * F.expr("sqrt(1 / baseline_rows + 1 / period_rows)"))
-
-
-def drift_signals(inputs: DataFrame, scores: DataFrame, baseline_year: int, limits: AlertLimits, columns: Sequence[str] = READINGS) -> DataFrame:
-    """One row per month and watched quantity: its `distance` from the baseline year, its limit, and `alert`.
-
-    `inputs` are clean rows with the watched `columns`; `scores` are the logged scores of the live model.
-    """
-
-    def signal(name: str, rows: DataFrame, subject: Column, distance: str, limit: Column) -> DataFrame:
-        return rows.select(
-            "month_start",
-            F.lit(name).alias("signal"),
-            subject.alias("subject"),
-            F.expr(distance).alias("distance"),
-            limit.alias("alert_limit"),
-        )
-
-    def performance_drop() -> DataFrame:
-        judged = since_baseline(_usable(scores), baseline_year).where("month_start IS NULL AND label IN (0, 1)")
-        baseline = exact_areas(judged, ["model_version"]).selectExpr("model_version", "auc_pr AS baseline_auc_pr")
-        months = monthly_performance(scores.where(F.year("timestamp") > baseline_year)).join(baseline, "model_version")
-        limit = F.when(F.col("defective_rows") >= limits.fewest_defects, limits.auc_pr_drop)
-        return signal("performance", months, F.lit("auc_pr"), "baseline_auc_pr - auc_pr", limit)
-
-    features, predictions, performance = concurrently(
-        inputs.sparkSession,
-        lambda: signal("feature", input_drift(inputs, baseline_year, columns), F.col("column_name"), "ks_distance", limits.ks_limit()),
-        lambda: signal("prediction", score_drift(scores, baseline_year), F.lit("prob_defective"), "ks_distance", limits.ks_limit()),
-        performance_drop,
-    )
-    return features.union(predictions).union(performance).withColumn("alert", F.expr("(distance > alert_limit) IS TRUE"))
+    inspections = INSPECTIONS.clean(warehouse.bronze(INSPECTIONS).read()).where(is_live)
+    verdicts = VERDICTS.clean(warehouse.bronze(VERDICTS).read())
+    scores = join_verdicts(warehouse.inference.read().where(is_live & by_champion), verdicts)
+    signals = drift_signals(by_period(baseline, inspections), by_period(baseline, scores), limits)
+    return retrain_on_alert(signals, store.checks, lambda: run_cycle(warehouse.model_tables, store))
 
 
 def retrain_on_alert(signals: DataFrame, checks: VersionedTable, retrain: Callable[[], DataFrame]) -> DataFrame:
-    """Call `retrain`, which runs a cycle, if a month has an alert that no earlier check acted on.
+    """Call `retrain`, which runs a cycle, if a month has an alert and no earlier check acted on that month.
 
     The signals are then recorded as the next version of `checks`, each with the outcome: `retrained`
     and, after a cycle, its two test areas and whether it `promoted` a new model.
@@ -129,11 +41,11 @@ def retrain_on_alert(signals: DataFrame, checks: VersionedTable, retrain: Callab
     signals = materialize(signals, "drift-signals")
     alerts = signals.where("alert")
     if checks.versions():
-        alerts = alerts.join(checks.read_appended().where("alert"), ["month_start"], "left_anti")
+        alerts = alerts.join(checks.read_appended().where("alert"), "month_start", "left_anti")
     new_alerts = alerts.count()
     outcome = {}
     if new_alerts:
-        log.warning("%d new drift alerts; retraining", new_alerts)
+        log.warning("retraining after %d new drift alerts", new_alerts)
         outcome = retrain().first().asDict()
     recorded = signals.select(
         "*",

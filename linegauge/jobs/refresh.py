@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from linegauge.domain.events import SPINE_SCHEMA, spine_of
 from linegauge.domain.features import rolling_features
 from linegauge.domain.feeds import FEEDS, INSPECTIONS, VERDICTS, Feed
+from linegauge.domain.serving import ServingTable
 from linegauge.jobs.feature_tables import ModelTables, replace_features
-from linegauge.session import concurrently, use_utc
+from linegauge.session import concurrently, configure
 from linegauge.sources.versioned import VersionedTable
 from linegauge.streaming.ingest import raw_stream
 from linegauge.streaming.label_join import LabelJoin
 from linegauge.streaming.replay import inbox
 from linegauge.streaming.runtime import AppendTable, catch_up
+from linegauge.streaming.scoring import inference_table
 from linegauge.streaming.validation import Validation
 
 LANDING_FORMATS = ("json", "parquet")
@@ -26,7 +28,7 @@ LANDING_FORMATS = ("json", "parquet")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables that the refresh keeps under one folder."""
+    """The tables that the refresh, publishing and live scoring keep under one folder."""
 
     spark: SparkSession
     folder: str
@@ -53,6 +55,14 @@ class Warehouse:
     def features(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/machine_features")
 
+    @property
+    def serving(self) -> ServingTable:
+        return ServingTable(self.spark, f"{self.folder}/serving")
+
+    @property
+    def inference(self) -> AppendTable:
+        return inference_table(self.spark, self.folder)
+
     @property
     def model_tables(self) -> ModelTables:
         return ModelTables(self.spine, self.features)
@@ -70,7 +80,7 @@ def refresh(spark: SparkSession, landing: str, output: str, *, landing_format: s
     """
     if landing_format not in LANDING_FORMATS:
         raise ValueError(f"unknown landing format {landing_format!r}; expected one of {LANDING_FORMATS}")
-    use_utc(spark)
+    configure(spark)
     warehouse = Warehouse(spark, output)
 
     def landed(feed: Feed) -> DataFrame:

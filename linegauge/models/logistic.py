@@ -1,11 +1,12 @@
 """A fitted logistic model with its preparation folded in, applied as one SQL expression."""
 
+from collections.abc import Mapping
 from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linegauge.functions.sql_text import double_literal
+from linegauge.functions.sql_text import double_literal, quoted
 from linegauge.models.preparation import slot_value
 from linegauge.sources.small import small_frame
 
@@ -32,8 +33,9 @@ class Term:
     coefficient: float = 0.0
 
     @property
-    def scaled_value(self) -> str:
-        return f"({slot_value(self.feature, self.fill_value)} / {double_literal(self.scale)})"
+    def value(self) -> str:
+        """SQL for the input before scaling."""
+        return slot_value(self.feature, self.fill_value)
 
 
 @dataclass(frozen=True)
@@ -46,28 +48,38 @@ class LogisticModel:
     def with_threshold(self, threshold: float) -> "LogisticModel":
         return replace(self, settings=replace(self.settings, threshold=threshold))
 
-    @property
-    def probability(self) -> str:
-        """SQL for the probability of the positive class.
-
-        Terms are added in name order, so a reloaded model gives the very same doubles. Inputs with a
-        zero coefficient are not read at all.
-        """
-        products = [
-            f"{double_literal(term.coefficient)} * {term.scaled_value}" for term in sorted(self.terms) if term.coefficient
-        ]
-        return f"1 / (1 + exp(-({' + '.join([double_literal(self.intercept), *products])})))"
-
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `model_version`, `prob_defective` and `prediction` to batch or streaming rows."""
-        return rows.withColumns(
-            {"model_version": F.lit(self.version).cast("long"), "prob_defective": F.expr(self.probability)}
-        ).withColumn("prediction", (F.col("prob_defective") > self.settings.threshold).cast("long"))
+        versioned = rows.withColumn("model_version", F.lit(self.version).cast("long"))
+        scored = with_probabilities(versioned, {"prob_defective": self})
+        return scored.selectExpr("*", f"{self.decision('prob_defective')} AS prediction")
+
+    def decision(self, probability: str) -> str:
+        """SQL that is 1 where a probability column is strictly above the threshold, else 0."""
+        return f"bigint({probability} > {double_literal(self.settings.threshold)})"
 
     def terms_frame(self, spark: SparkSession) -> DataFrame:
         return small_frame(spark, map(astuple, self.terms), TERM_SCHEMA)
 
 
+def with_probabilities(rows: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
+    """Add a column of positive-class probabilities under each model's key.
+
+    An input that several models use is prepared once, and one with a zero coefficient is not read at
+    all. Terms are added in name order, so a reloaded model gives the very same doubles.
+    """
+    inputs: dict[str, str] = {}
+    probabilities = []
+    for column, model in models.items():
+        summands = [double_literal(model.intercept)]
+        for term in sorted(term for term in model.terms if term.coefficient):
+            name = inputs.setdefault(term.value, f"_input{len(inputs)}")
+            summands.append(f"{double_literal(term.coefficient / term.scale)} * {name}")
+        probabilities.append(f"1D / (1D + exp(-({' + '.join(summands)}))) AS {quoted(column)}")
+    prepared = rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in inputs.items()))
+    return prepared.selectExpr(*map(quoted, rows.columns), *probabilities)
+
+
 def rank_terms(terms: DataFrame) -> DataFrame:
     """Number one model's terms by falling influence, in a `place` column."""
     by_influence = Window.orderBy(F.abs("coefficient").desc(), "feature")

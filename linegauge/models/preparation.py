@@ -6,24 +6,48 @@ Everything is learned from training rows in a few scans, and applied as plain SQ
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
 from linegauge.functions.sql_text import filled, finite, quoted, text_literal
 from linegauge.operators.medians import lower_medians, sketched_medians
-from linegauge.operators.profiles import per_column, sample_variance
+from linegauge.operators.profiles import per_column
 from linegauge.session import concurrently
 from linegauge.sources.small import collect_bounded
 
 UNSEEN = "__unknown"
-# Slots whose sample variance in training is not above this are left out of a model.
-MIN_VARIANCE = 0.01
+
+
+def _sketched_medians(training: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    return dict(sketched_medians(training, columns).select("column_name", "approx_median").collect())
+
+
+def _means(training: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    return dict(per_column(training, columns, lambda name: {"mean": f"avg({finite(name)})"}).collect())
+
+
+FILL_STRATEGIES = {"median": lower_medians, "sketched_median": _sketched_medians, "mean": _means}
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """The choices in preparing a model's inputs.
+
+    Slots whose sample variance is not above `min_variance` are left out; as that is judged before
+    scaling, units matter. There is no centring, because the unpenalised intercept would undo it.
+    """
+
+    fill: str = "sketched_median"
+    min_variance: float = 0.01
+    unit_deviation: bool = True
 
 
 @dataclass(frozen=True)
 class InputRoles:
-    """Measurements are filled with their median, counts with 0, and categories become indicators."""
+    """Missing measurements get a learned fill, missing counts are 0, and categories become indicators."""
 
     measurements: Sequence[str] = ()
     counts: Sequence[str] = ()
@@ -50,7 +74,7 @@ def slot_value(feature: str, fill_value: float | None = 0.0) -> str:
     if is_indicator:
         return f"double({quoted(column)} <=> {text_literal(value)})"
     if fill_value is None:
-        return f"coalesce({finite(column)}, raise_error({text_literal(f'{column} is missing and has no median')}))"
+        return f"coalesce({finite(column)}, raise_error({text_literal(f'{column} is missing and has no fill value')}))"
     return filled(column, fill_value)
 
 
@@ -99,13 +123,14 @@ class Encoding:
     categories: dict[str, list[str]]
 
     @classmethod
-    def learn(cls, training: DataFrame, roles: InputRoles, exact_medians: bool = True) -> "Encoding":
-        def medians() -> dict[str, float | None]:
-            if exact_medians or not roles.measurements:
-                return lower_medians(training, roles.measurements)
-            return dict(sketched_medians(training, roles.measurements).select("column_name", "approx_median").collect())
-
-        fills, categories = concurrently(training.sparkSession, medians, lambda: learn_categories(training, roles.categories))
+    def learn(cls, training: DataFrame, roles: InputRoles, fill: str = "median") -> "Encoding":
+        if fill not in FILL_STRATEGIES:
+            raise ValueError(f"unknown fill strategy {fill!r}; expected one of {', '.join(FILL_STRATEGIES)}")
+        fills, categories = concurrently(
+            training.sparkSession,
+            lambda: FILL_STRATEGIES[fill](training, roles.measurements) if roles.measurements else {},
+            lambda: learn_categories(training, roles.categories),
+        )
         return cls(fills | dict.fromkeys(roles.counts, 0.0), categories)
 
     @property
@@ -117,19 +142,14 @@ class Encoding:
         return slots
 
 
-def slot_variances(training: DataFrame, slots: dict[str, str]) -> DataFrame:
-    """Per slot: `slot_index`, `feature` and its `sample_variance`, which is 0 where it is undefined."""
-    positions = {name: index for index, name in enumerate(slots)}
-    values = training.selectExpr(*(f"{sql} AS _slot{positions[name]}" for name, sql in slots.items()))
-    variances = per_column(
-        values,
-        list(slots),
-        lambda name: {
-            "slot_index": f"{positions[name]}L",
-            "sample_variance": f"coalesce({sample_variance(f'_slot{positions[name]}')}, 0)",
-        },
-    )
-    return variances.selectExpr("slot_index", "column_name AS feature", "sample_variance")
+def slot_variances(training: DataFrame, slots: dict[str, str]) -> dict[str, float]:
+    """Each slot's sample variance: exactly 0 for a constant slot, and with fewer than two rows."""
+    moments = Summarizer.metrics("variance", "min", "max").summary(array_to_vector(as_array(slots)))
+    # The summarizer refuses an empty input; grouping by a constant turns that into no row.
+    summary = training.groupBy(F.lit(True)).agg(moments.alias("moments")).select("moments.*").first()
+    if summary is None:
+        return dict.fromkeys(slots, 0.0)
+    return {name: 0.0 if low == high else float(variance) for name, variance, low, high in zip(slots, *summary)}
 
 
 def class_weight(all_rows: Column, class_rows: Column) -> Column:

@@ -6,7 +6,7 @@ baseline's rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linegauge.operators.running_totals import running_totals, slice_edges
@@ -42,3 +42,27 @@ def ks_distances(rows: DataFrame, by: Sequence[str], period: str) -> DataFrame:
     )
     baselines = counts.where(F.isnull(period)).groupBy(*by).agg(F.expr(f"{mean} AS baseline_mean"))
     return distances.join(baselines, list(by))
+
+
+def share_distances(rows: DataFrame, by: Sequence[str], period: str) -> DataFrame:
+    """The total variation distance of each period's categories from its group's baseline.
+
+    `tv_distance` is the share of rows that would have to change category to restore the baseline's mix.
+    `rising_value` is the category whose share grew most, the first in text order on ties. Values must
+    not be null. Groups without a baseline give no row.
+    """
+    counts = materialize(rows.groupBy(*by, period, "value").count(), "category-counts")
+    counts = counts.withColumn("total", F.sum("count").over(Window.partitionBy(*by, period)))
+    baseline = counts.where(F.isnull(period))
+    sizes = baseline.selectExpr(*by, "total AS baseline_rows").distinct()
+    return (
+        counts.where(F.isnotnull(period))
+        .join(sizes, list(by))
+        .join(baseline.selectExpr(*by, "value", "count AS base"), [*by, "value"], "left")
+        .withColumn("gain", F.expr("double(count) * baseline_rows - double(zeroifnull(base)) * total"))
+        .groupBy(*by, period, "baseline_rows", F.col("total").alias("period_rows"))
+        .agg(
+            F.expr("sum(greatest(gain, 0) / baseline_rows / total) AS tv_distance"),
+            F.expr("min_by(value, struct(-gain, value)) AS rising_value"),
+        )
+    )

@@ -5,7 +5,7 @@ a key's density, and they need all rows of a key in one partition. Instead:
 
 1. Rows of the same key and instant are summarised first, so copies cost nothing.
 2. A key's history is cut into stretches. Each also gets the end of the one before it as context.
-3. A stretch that is still too large for a task is dealt out into lanes (see `_deal_into_lanes`).
+3. A stretch that is still too large for a task is dealt out into lanes.
 4. Spark sorts the summaries, and each task merges them over all frames in O(n log frame).
 """
 
@@ -114,93 +114,111 @@ def trailing_aggregates(
     grain: int,
     aggregates: Sequence[Trailing],
     at_instant: Sequence[Column] = (),
+    census: DataFrame | None = None,
     lane_rows: int = LANE_ROWS,
 ) -> DataFrame:
     """One row per distinct key and time, with each aggregate over the ticks `[now - span, now - 1]`.
 
-    `clock` turns the `time` column into integer ticks, so rows in the same tick never see each
-    other; a negated clock looks ahead instead of back. `grain` is the shortest run of ticks that
-    stays together when a stretch of over `lane_rows` rows is divided, and must divide every span.
-    `at_instant` are named aggregates of the rows at the instant itself. Rows with a null key or
-    time are left out.
+    Rows with a null key or time are left out.
+
+    Args:
+        clock: turns the `time` column into integer ticks. Rows in the same tick never see each other.
+            A negated clock looks ahead instead of back.
+        grain: the shortest run of ticks that stays in one lane. It must divide every span.
+        at_instant: named aggregates of the rows at the instant itself, to be returned as well.
+        census: rows with the same keys and times that are cheaper to count than `rows`.
+        lane_rows: the size above which a stretch is divided.
     """
     spans = [aggregate.span for aggregate in aggregates]
     if any(span <= 0 or span % grain for span in spans):
         raise ValueError(f"spans {spans} must be positive multiples of the grain {grain}")
+    layout = _Layout(keys, reach=max(spans), period=math.gcd(*spans), grain=grain)
 
     # Aggregates that differ only in their span share their summary columns.
     parts = dict.fromkeys(part for aggregate in aggregates for part in aggregate.summary())
     part_names = {part: f"_part{index}" for index, part in enumerate(parts)}
     summary = [F.expr(f"double({part}) AS {name}") for part, name in part_names.items()]
-    frames = [_frame(index, aggregate, part_names) for index, aggregate in enumerate(aggregates)]
 
     rows = rows.dropna(subset=[*keys, time])
     instants = rows.groupBy(*keys, time).agg(*at_instant, *summary)
-    carried = [field for field in instants.schema if field.name not in part_names.values()]
-    placed = _into_stretches(instants.withColumn("_tick", clock), max(spans))
-
-    crowded = _crowded_stretches(rows.withColumn("_tick", clock), keys, max(spans), lane_rows)
+    placed = layout.into_stretches(instants.withColumn("_tick", clock))
+    crowded = layout.crowded_stretches(rows if census is None else census, clock, lane_rows)
     if crowded is None:
         placed = placed.withColumn("_lane", F.lit(0))
     else:
         grains = rows.groupBy(*keys, floor_to(clock, grain).alias("_tick")).agg(*summary)
-        placed = _deal_into_lanes(placed, _into_stretches(grains, max(spans)), crowded, grain, math.gcd(*spans))
+        placed = layout.deal_into_lanes(placed, layout.into_stretches(grains), crowded)
 
     group = ["_stretch", "_lane", *keys]
-    merged = (
-        placed.select(*(field.name for field in carried), "_stretch", "_lane", "_offset", "_wanted", *part_names.values())
+    in_order = (
+        placed.select(*instants.columns, "_stretch", "_lane", "_offset", "_wanted")
         .repartition(*group)
         .sortWithinPartitions(*group, "_offset", time)
-        .mapInArrow(
-            partial(frame_merge.merge_frames, group=group, carried=[field.name for field in carried], frames=frames),
-            StructType(carried + [StructField(name, DoubleType()) for frame in frames for name in frame.outputs]),
-        )
-    )
-    return merged.selectExpr(
-        *(quoted(field.name) for field in carried),
-        *(f"{aggregate.value(frame.outputs)} AS {quoted(aggregate.name)}" for aggregate, frame in zip(aggregates, frames)),
-    )
-
-
-def _frame(index: int, aggregate: Trailing, part_names: dict[str, str]) -> frame_merge.Frame:
-    inputs = [part_names[part] for part in aggregate.summary()]
-    outputs = [f"_frame{index}{name}" for name in inputs]
-    return frame_merge.Frame(inputs, outputs, aggregate.span, aggregate.merge, aggregate.empty)
-
-
-def _into_stretches(rows: DataFrame, reach: int) -> DataFrame:
-    """Put each row in the stretch of its `_tick`, and as context in the next if frames there reach it."""
-    tick, length = F.col("_tick"), reach * _SPANS_PER_STRETCH
-    stretches = F.sequence(floor_to(tick, length), floor_to(tick + reach, length), F.lit(length))
-    return rows.withColumn("_stretch", F.explode(stretches)).selectExpr(
-        "*", "_tick - _stretch AS _offset", "_tick >= _stretch AS _wanted"
     )
+    carried = StructType([field for field in instants.schema if field.name not in part_names.values()])
+    return _merge_in_tasks(in_order, group, carried, aggregates, part_names)
 
 
-def _crowded_stretches(rows: DataFrame, keys: Sequence[str], reach: int, lane_rows: int) -> DataFrame | None:
-    """The stretches that need more than one lane, with their number of `_lanes`; None if there are none."""
-    if is_small(rows):
-        return None
-    lanes = F.ceil(F.count("*") / lane_rows).alias("_lanes")
-    census = _into_stretches(rows, reach).groupBy(*keys, "_stretch").agg(lanes)
-    crowded = materialize(census.where("_lanes > 1"), "crowded-stretches")
-    return None if crowded.isEmpty() else crowded
+def _merge_in_tasks(
+    in_order: DataFrame,
+    group: Sequence[str],
+    carried: StructType,
+    aggregates: Sequence[Trailing],
+    part_names: dict[str, str],
+) -> DataFrame:
+    frames, values = [], []
+    for index, aggregate in enumerate(aggregates):
+        inputs = [part_names[part] for part in aggregate.summary()]
+        outputs = [f"_frame{index}{name}" for name in inputs]
+        frames.append(frame_merge.Frame(inputs, outputs, aggregate.span, aggregate.merge, aggregate.empty))
+        values.append(f"{aggregate.value(outputs)} AS {quoted(aggregate.name)}")
+    merge = partial(frame_merge.merge_frames, group=group, carried=carried.names, frames=frames)
+    schema = StructType([*carried, *(StructField(name, DoubleType()) for frame in frames for name in frame.outputs)])
+    return in_order.mapInArrow(merge, schema).selectExpr(*map(quoted, carried.names), *values)
 
 
-def _deal_into_lanes(instants: DataFrame, grains: DataFrame, crowded: DataFrame, grain: int, period: int) -> DataFrame:
-    """Divide each crowded stretch among several lanes, each of which can be computed alone.
+@dataclass(frozen=True)
+class _Layout:
+    """How rows are divided among tasks. `reach` is the longest span, and `period` divides all spans."""
+
+    keys: Sequence[str]
+    reach: int
+    period: int
+    grain: int
+
+    def into_stretches(self, rows: DataFrame) -> DataFrame:
+        """Put each row in the stretch of its `_tick`, and as context in the next if frames there reach it."""
+        length = self.reach * _SPANS_PER_STRETCH
+        own = f"_tick - pmod(_tick, {length})"
+        stretches = f"if(pmod(_tick, {length}) < {length - self.reach}, array({own}), array({own}, {own} + {length}))"
+        return rows.selectExpr("*", f"explode({stretches}) AS _stretch").selectExpr(
+            "*", "_tick - _stretch AS _offset", "_tick >= _stretch AS _wanted"
+        )
 
-    Grains are dealt out by their place in the `period` that all spans are multiples of. A frame
-    therefore starts and ends in grains of the same lane, and covers the grains of other lanes either
-    whole or not at all. So a lane needs its own instants, and only one summary of every other grain.
-    """
-    on = [name for name in crowded.columns if name != "_lanes"]
-    own_lane = F.expr(f"coalesce(pmod(xxhash64(pmod(_tick, {period}) DIV {grain}), _lanes), 0)")
-    own = instants.join(crowded, on, "left").withColumn("_lane", own_lane)
-    others = (
-        grains.join(crowded, on)
-        .withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
-        .where(F.col("_lane") != own_lane)
-        .withColumn("_wanted", F.lit(False))
-    )
-    return own.unionByName(others, allowMissingColumns=True)
+    def crowded_stretches(self, rows: DataFrame, clock: Column, lane_rows: int) -> DataFrame | None:
+        """The stretches that need several lanes, with their number of `_lanes`; None if there are none."""
+        if is_small(rows):
+            return None
+        counts = rows.groupBy(*self.keys, floor_to(clock, self.reach).alias("_tick")).count()
+        lanes = F.expr(f"least(ceil(sum(count) / {lane_rows}), {self.period // self.grain}) AS _lanes")
+        stretches = self.into_stretches(counts).groupBy(*self.keys, "_stretch").agg(lanes)
+        crowded = materialize(stretches.where("_lanes > 1"), "crowded-stretches")
+        return None if crowded.isEmpty() else crowded
+
+    def deal_into_lanes(self, instants: DataFrame, grains: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Divide each crowded stretch among several lanes, each of which can be computed alone.
+
+        Grains are dealt out by their place in the period. A frame therefore starts and ends in grains
+        of the same lane, and covers the grains of other lanes either whole or not at all. So a lane
+        needs its own instants, and only one summary of every other grain.
+        """
+        on = [*self.keys, "_stretch"]
+        own_lane = F.expr(f"coalesce(pmod(xxhash64(pmod(_tick, {self.period}) DIV {self.grain}), _lanes), 0)")
+        own = instants.join(crowded, on, "left").withColumn("_lane", own_lane)
+        others = (
+            grains.join(crowded, on)
+            .withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
+            .where(F.col("_lane") != own_lane)
+            .withColumn("_wanted", F.lit(False))
+        )
+        return own.unionByName(others, allowMissingColumns=True)

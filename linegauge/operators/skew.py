@@ -1,17 +1,15 @@
 """Finding and spreading keys that hold a large share of the rows."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.sources.files import size_in_bytes
+from linegauge.sources.files import input_bytes
 
 KEY_SLOTS = 4096
 CROWD_ROWS = 10_000
 SALTS = 128
 
-_SMALL_INPUT_FILES = 16
+_SMALL_INPUT_FILES = 64
 _SMALL_INPUT_BYTES = 16 << 20
 
 
@@ -20,10 +18,8 @@ def is_small(rows: DataFrame) -> bool:
 
     Operators ask this to save the pass that looks for hot keys. It never affects a result.
     """
-    files = rows.inputFiles()
-    if not 0 < len(files) <= _SMALL_INPUT_FILES:
-        return False
-    return sum(size_in_bytes(rows.sparkSession, unquote(file)) for file in files) <= _SMALL_INPUT_BYTES
+    size = input_bytes(rows, _SMALL_INPUT_FILES)
+    return size is not None and size <= _SMALL_INPUT_BYTES
 
 
 def key_slot(key: Column | str) -> Column:

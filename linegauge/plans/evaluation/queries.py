@@ -7,7 +7,6 @@ from linegauge.domain.feeds import LABEL
 from linegauge.domain.periods import FIRST_WINDOWS
 from linegauge.domain.training_set import CLASS_NAMES
 from linegauge.models.logistic import Settings
-from linegauge.models.metrics import train_against_validation
 from linegauge.operators import curves, decisions
 from linegauge.operators.skew import salted_join
 from linegauge.sources.scratch import materialize
@@ -120,7 +119,11 @@ def tuned_threshold_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overfitting per version: training minus validation area, for both curves."""
     areas = curves.exact_areas(_scores(spark, data_dir, last="validation"), _BY)
-    return train_against_validation(areas, ["model_version"], ["auc_pr", "auc_roc"])
+    columns = []
+    for area in ("auc_pr", "auc_roc"):
+        train, validation = (f"max(if(split = '{split}', {area}, NULL))" for split in ("train", "validation"))
+        columns += [f"{train} AS train_{area}", f"{validation} AS val_{area}", f"{train} - {validation} AS gap_{area}"]
+    return areas.groupBy("model_version").agg(*map(F.expr, columns))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from linegauge.operators.skew import salted_join
 from linegauge.session import concurrently
 from linegauge.sources.scratch import scratch_folder
 from linegauge.sources.tables import read_history
-from linegauge.streaming.label_join import LabelJoin
+from linegauge.streaming.label_join import LabelJoin, count_late_rows, late_rows
 from linegauge.streaming.replay import deliveries, inbox
 from linegauge.streaming.runtime import stateful_defaults
 from linegauge.streaming.watermarks import watermark_report
@@ -54,6 +54,12 @@ def _join_up_to_last_delivery(spark: SparkSession, data_dir: str) -> LabelJoin:
     return join
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, the valid rows that the batch join uses but that came too late for the streaming join."""
+    history = read_history(spark, data_dir)
+    return count_late_rows(late_rows(history.inspections, history.verdicts))
+
+
 def stream_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and yearly delivery, the event-time watermark and the rows that it keeps and drops."""
     history = read_history(spark, data_dir)

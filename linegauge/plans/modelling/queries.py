@@ -3,7 +3,6 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linegauge.domain.events import labelled
 from linegauge.domain.feeds import LABEL, READINGS
@@ -15,8 +14,8 @@ from linegauge.jobs.promotion import challenge, promote
 from linegauge.jobs.retraining import run_cycle
 from linegauge.jobs.search import search
 from linegauge.jobs.training import design_for, train
-from linegauge.models.logistic import TERM_SCHEMA, Settings
-from linegauge.models.preparation import InputRoles
+from linegauge.models.logistic import TERM_SCHEMA, Settings, with_probabilities
+from linegauge.models.preparation import InputRoles, Recipe
 from linegauge.models.store import Catalogue, load_model, save_model
 from linegauge.models.training import Design
 from linegauge.session import concurrently
@@ -45,7 +44,7 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficient of each sensor reading at three penalty strengths: which ones drive defects?"""
     events = labelled(read_history(spark, data_dir).events)
     training = materialize(events.where(FIRST_WINDOWS.covers("train")).select(LABEL, *READINGS), "readings")
-    design = Design.prepare(training, LABEL, InputRoles(measurements=READINGS), min_variance=0.0, exact_medians=True)
+    design = Design.prepare(training, LABEL, InputRoles(measurements=READINGS), Recipe(fill="median", min_variance=0.0))
     rows = []
     for fit in concurrently(spark, *(partial(design.fit, settings) for settings in PENALTY_PATH)):
         fitted = {term.feature: term.coefficient for term in fit.model.terms}
@@ -68,7 +67,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     save_model(fitted, saved)
     return (
         load_model(saved)
-        .score(dataset.withColumn("prob_fitted", F.expr(fitted.probability)))
+        .score(with_probabilities(dataset, {"prob_fitted": fitted}))
         .selectExpr(*ROW_KEYS, LABEL, "prob_fitted", "prob_defective AS prob_reloaded", "prediction")
     )
 

@@ -5,18 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linegauge.domain import drift
+from linegauge.domain.features import FEATURES
 from linegauge.domain.feeds import READINGS
 from linegauge.domain.periods import BASELINE_YEAR, FIRST_WINDOWS
-from linegauge.jobs import monitoring
 from linegauge.jobs.feature_tables import rebuild_tables
 from linegauge.jobs.model_store import ModelStore
+from linegauge.jobs.monitoring import retrain_on_alert
 from linegauge.jobs.retraining import run_cycle
 from linegauge.models.store import Catalogue
 from linegauge.operators.profiles import value_profile
 from linegauge.operators.splits import SplitWindows
 from linegauge.sources.scratch import scratch_folder
 from linegauge.sources.tables import read_history, read_table
-from linegauge.sources.versioned import VersionedTable
+
+
+def _periods(rows: DataFrame) -> DataFrame:
+    return drift.since_baseline_year(rows, BASELINE_YEAR)
 
 
 def baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +30,10 @@ def baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_profile(rows, READINGS, by=["split"]).withColumnRenamed("column_name", "reading")
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each reading's distribution has moved from the baseline year, month by month."""
-    return monitoring.input_drift(read_history(spark, data_dir).clean_inspections, BASELINE_YEAR).selectExpr(
+def _distance_report(distances: DataFrame, subject: str) -> DataFrame:
+    return distances.selectExpr(
         "month_start",
-        "column_name AS reading",
+        f"column_name AS {subject}",
         "baseline_rows AS baseline_values",
         "period_rows AS month_values",
         "baseline_mean",
@@ -38,9 +42,32 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each reading's distribution has moved from the baseline year, month by month."""
+    inspections = read_history(spark, data_dir).clean_inspections
+    return _distance_report(drift.number_drift(_periods(inspections)), "reading")
+
+
+def machine_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each rolling machine feature has moved from the baseline year; wear shows here first.
+
+    Values are compared in single precision, so that equal means tie however they were added up.
+    """
+    features = read_history(spark, data_dir).features
+    features = features.selectExpr("timestamp", *(f"float({name}) AS {name}" for name in FEATURES))
+    return _distance_report(drift.number_drift(_periods(features), FEATURES), "feature")
+
+
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the monthly mix of lines, shifts and suppliers has moved from the baseline year."""
+    return drift.mix_drift(_periods(read_history(spark, data_dir).clean_inspections)).selectExpr(
+        "month_start", "column_name", "baseline_rows", "period_rows AS month_rows", "tv_distance", "rising_value"
+    )
+
+
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each version's scores have moved from the baseline year: a warning that needs no verdicts."""
-    return monitoring.score_drift(read_table(spark, data_dir, "scored_units"), BASELINE_YEAR).selectExpr(
+    return drift.score_drift(_periods(read_table(spark, data_dir, "scored_units"))).selectExpr(
         "model_version",
         "month_start",
         "baseline_rows",
@@ -55,7 +82,7 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version's real AUC-PR and F1 per month, as far as the lab has answered."""
-    return monitoring.monthly_performance(read_table(spark, data_dir, "scored_units"))
+    return drift.monthly_performance(read_table(spark, data_dir, "scored_units"))
 
 
 def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +90,9 @@ def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The cycle validates on the baseline year and tests on the months that have drifted from it.
     """
-    history, catalogue = read_history(spark, data_dir), Catalogue(spark, data_dir)
-    folder = scratch_folder(spark, "monitor")
-    scores = read_table(spark, data_dir, "scored_units").where(F.col("model_version") == catalogue.model("champion").version)
-    signals = monitoring.drift_signals(history.clean_inspections, scores, BASELINE_YEAR, monitoring.AlertLimits())
-
-    def retrain() -> DataFrame:
-        store = ModelStore.continuing(catalogue, f"{folder}/models")
-        return run_cycle(rebuild_tables(history, folder), store, SplitWindows.rolling(date(BASELINE_YEAR, 12, 31)))
-
-    return monitoring.retrain_on_alert(signals, VersionedTable(spark, f"{folder}/checks"), retrain)
+    history, folder = read_history(spark, data_dir), scratch_folder(spark, "monitor")
+    store = ModelStore.continuing(Catalogue(spark, data_dir), folder)
+    scores = read_table(spark, data_dir, "scored_units").where(F.col("model_version") == store.champion_version())
+    signals = drift.drift_signals(_periods(history.clean_inspections), _periods(scores), drift.AlertLimits())
+    windows = SplitWindows.rolling(date(BASELINE_YEAR, 12, 31))
+    return retrain_on_alert(signals, store.checks, lambda: run_cycle(rebuild_tables(history, folder), store, windows))

@@ -2,17 +2,17 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from linegauge.domain.feeds import LABEL, READINGS
 from linegauge.domain.periods import FIRST_WINDOWS
 from linegauge.domain.training_set import NOT_MODEL_INPUTS, ROW_KEYS
 from linegauge.functions.sql_text import double_literal, filled, finite
 from linegauge.models import preparation
-from linegauge.models.preparation import Encoding, InputRoles
+from linegauge.models.preparation import Encoding, InputRoles, Recipe
 from linegauge.operators.medians import lower_medians, sketched_medians
 from linegauge.sources.scratch import materialize
+from linegauge.sources.small import small_frame
 from linegauge.sources.tables import read_history
 
 _VECTOR_NAMES = {"line_id": "line_vector", "shift": "shift_vector"}
@@ -22,27 +22,27 @@ def _training(rows: DataFrame) -> DataFrame:
     return rows.where(FIRST_WINDOWS.covers("train"))
 
 
-def _filled_readings(inspections: DataFrame) -> dict[str, str]:
-    return {name: filled(name, median) for name, median in lower_medians(_training(inspections), READINGS).items()}
-
-
 def impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean inspection with its missing readings replaced by their exact training medians."""
     inspections = read_history(spark, data_dir).clean_inspections
-    readings = [f"{sql} AS {name}" for name, sql in _filled_readings(inspections).items()]
+    medians = lower_medians(_training(inspections), READINGS)
+    readings = [f"{filled(name, medians[name])} AS {name}" for name in READINGS]
     missing = " + ".join(f"bigint({finite(name)} IS NULL)" for name in READINGS)
     return inspections.selectExpr(*ROW_KEYS, *readings, f"{missing} AS missing_count")
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean inspection with its readings filled and divided by their training deviations."""
+    """Every clean inspection with its readings filled and divided by their training deviations.
+
+    A reading that does not vary in training says nothing, and becomes 0.
+    """
     inspections = read_history(spark, data_dir).clean_inspections
-    readings = _filled_readings(inspections)
-    deviations = {
-        slot.feature: double_literal(math.sqrt(slot.sample_variance))
-        for slot in preparation.slot_variances(_training(inspections), readings).collect()
-    }
-    scaled = [f"coalesce(try_divide({sql}, {deviations[name]}), 0) AS {name}" for name, sql in readings.items()]
+    medians = lower_medians(_training(inspections), READINGS)
+    readings = {name: filled(name, medians[name] or 0.0) for name in READINGS}
+    scaled = [
+        f"{readings[name]} / {double_literal(math.sqrt(variance))} AS {name}" if variance else f"0D AS {name}"
+        for name, variance in preparation.slot_variances(_training(inspections), readings).items()
+    ]
     return inspections.selectExpr(*ROW_KEYS, *scaled)
 
 
@@ -75,12 +75,14 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot of the model input, its training variance, and its new position if it is kept."""
     training = materialize(_training(read_history(spark, data_dir).training_set), "training-set")
-    kept_before = F.count_if("kept").over(Window.orderBy("slot_index")) - 1
-    return (
-        preparation.slot_variances(training, _model_slots(training))
-        .withColumn("kept", F.col("sample_variance") > preparation.MIN_VARIANCE)
-        .withColumn("selected_index", F.when(F.col("kept"), kept_before))
-    )
+    variances = preparation.slot_variances(training, _model_slots(training))
+    kept = [feature for feature, variance in variances.items() if variance > Recipe().min_variance]
+    report = [
+        (index, feature, variance, feature in kept, kept.index(feature) if feature in kept else None)
+        for index, (feature, variance) in enumerate(variances.items())
+    ]
+    schema = "slot_index BIGINT, feature STRING, sample_variance DOUBLE, kept BOOLEAN, selected_index BIGINT"
+    return small_frame(spark, report, schema)
 
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:

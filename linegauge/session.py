@@ -12,16 +12,28 @@ def build_session(app_name: str = "linegauge", settings: dict[str, str] | None =
     """Start a session for the library's jobs. Master and resources are left to `spark-submit`."""
     defaults = {
         "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
         # Recording a Python call site for every column operation makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Jobs run the same wide plans many times, and compiling their code again is costly.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    configure(spark)
+    return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Make days, months and times without an offset mean UTC, as every job assumes."""
+def configure(spark: SparkSession) -> None:
+    """Apply the two settings that every job relies on to a session that was built elsewhere.
+
+    Days, months and times without an offset mean UTC. Timestamps are written as integers, since
+    Parquet keeps no statistics for Spark's default encoding and so could not skip by time.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

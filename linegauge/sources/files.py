@@ -1,8 +1,9 @@
 """Small files and folder listings, on any file system that the Spark session can reach."""
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -28,9 +29,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def input_bytes(rows: DataFrame, most_files: int) -> int | None:
+    """The size of the files that a DataFrame reads; None if it reads none, or more than `most_files`."""
+    # `DataFrame.inputFiles` would copy every name to Python before it could be counted.
+    paths = rows._jdf.inputFiles()
+    if not 0 < len(paths) <= most_files:
+        return None
+    located = (_locate(rows.sparkSession, unquote(path)) for path in paths)
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -19,9 +19,10 @@ _LINES_PER_PART = 100_000
 def lay_out(lines: DataFrame, folder: str) -> None:
     """Write archived lines (`file_name`, `line_no`, `landed_at`, `body`) to a landing folder as uploads."""
     upload = F.concat_ws("_", F.unix_micros("landed_at"), F.url_encode("file_name")).alias("upload")
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
     (
         lines.select(upload, "line_no", "body")
-        .repartition("upload", F.expr(f"line_no DIV {_LINES_PER_PART}"))
+        .repartition(tasks, "upload", F.expr(f"line_no DIV {_LINES_PER_PART}"))
         .sortWithinPartitions("upload", "line_no")
         .drop("line_no")
         .write.mode("append")

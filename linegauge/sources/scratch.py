@@ -9,17 +9,30 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linegauge.session import is_local
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder that every executor can reach."""
+
+def _shared_root(spark: SparkSession) -> str:
+    """The configured folder. Only a local session may go without; it gets a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="linegauge-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if not root and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    root = root or tempfile.mkdtemp(prefix="linegauge-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder that every executor can reach."""
+    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a reliable checkpoint: cheaper than `materialize` if they are always read whole."""
+    _shared_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

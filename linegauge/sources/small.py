@@ -1,18 +1,18 @@
 """Moving settings-sized data, such as rules and model terms, between Python and Spark."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few Python rows as a DataFrame. Going through Arrow saves starting Python workers."""
-    fields = StructType.fromDDL(schema)
-    rows = list(rows)
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
-    return spark.createDataFrame(pa.table(columns), fields)
+def small_frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str | StructType) -> DataFrame:
+    """A few Python rows, by position or by name, as a DataFrame. Arrow saves starting Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    columns = {name: [record[name] for record in records] for name in schema.names}
+    return spark.createDataFrame(pa.table(columns), schema)
 
 
 def collect_bounded(rows: DataFrame, what: str, most: int = 10_000) -> list[Row]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linegauge.domain.feeds import INSPECTIONS, VERDICTS
 from linegauge.domain.history import History
 from linegauge.operators.rules import Rule
-from linegauge.session import use_utc
+from linegauge.session import configure
 from linegauge.sources.small import collect_bounded
 
 # Declared schemas save reading file footers first, and read zone-less times as UTC instants.
@@ -25,8 +25,8 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema. This also sets the session's time zone to UTC."""
-    use_utc(spark)
+    """An input table under its declared schema. This also applies `configure` to the session."""
+    configure(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -14,16 +14,14 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linegauge.operators.changes import newest_per_key
 from linegauge.sources import files
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Depending on how it is read, a version replaces the table, adds to it or updates its keys."""
+    """Depending on how it is read, a version either replaces the table or adds to it."""
 
     spark: SparkSession
     path: str
@@ -66,7 +64,7 @@ class VersionedTable:
         """The manifest entry of a version, by default the latest."""
         wanted = self.latest() if version is None else version
         if wanted is None or not self.has(wanted):
-            raise LookupError(f"{self.path} has no version{'' if version is None else f' {version}'}")
+            raise LookupError(f"{self.path} has no version {'yet' if version is None else version}")
         return json.loads(files.read_text(self.spark, self._entry_path(wanted)))
 
     def history(self, properties: str) -> DataFrame:
@@ -77,17 +75,10 @@ class VersionedTable:
         """The rows of one version, by default the latest."""
         return self._read([self.properties(version)])
 
-    def read_appended(self) -> DataFrame:
-        """The rows of all versions together."""
-        return self._read([self.properties(version) for version in self.versions() or [None]])
-
-    def read_upserted(self, keys: Sequence[str], version_column: str) -> DataFrame:
-        """Each key's row from the last `upsert` that wrote it."""
-        return newest_per_key(self.read_appended(), keys, version_column)
-
-    def upsert(self, rows: DataFrame, version: int, version_column: str, **options) -> int:
-        """Write only new and changed rows as a version, each stamped with its number."""
-        return self.write(rows.withColumn(version_column, F.lit(version).cast("long")), version, **options)
+    def read_appended(self, since: int = 0) -> DataFrame:
+        """The rows of all versions from `since` on, together."""
+        versions = [version for version in self.versions() if version >= since]
+        return self._read([self.properties(version) for version in versions or [since]])
 
     def _entry_path(self, version: int) -> str:
         return f"{self.path}/manifest/{version}.json"

@@ -140,14 +140,18 @@ class LabelJoin:
         return F.col("unit_id").isin(*SHARED_SERIALS) | key_slot("unit_id").isin(slots)
 
     def _late_sink(self) -> DataStreamWriter:
-        late = [
-            feed.clean(self._raw(feed).stream())
-            .where(feed.is_late())
-            .select(F.lit(feed.name).alias("feed"), F.to_date(ARRIVAL).alias("ingestion_date"))
-            for feed in FEEDS
-        ]
-        return summary_sink(
-            reduce(DataFrame.union, late),
-            self.late_counts,
-            lambda batch: batch.groupBy("feed", "ingestion_date").agg(F.count("*").alias("late_rows")),
-        )
+        late = late_rows(self.inspections.stream(), self.verdicts.stream())
+        return summary_sink(late, self.late_counts, count_late_rows)
+
+
+def late_rows(inspections: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The `feed` and `ingestion_date` of each valid raw row that came too late to be joined."""
+    late = [
+        feed.clean(raw).where(feed.is_late()).selectExpr(f"'{feed.name}' AS feed", f"date({ARRIVAL}) AS ingestion_date")
+        for feed, raw in ((INSPECTIONS, inspections), (VERDICTS, verdicts))
+    ]
+    return reduce(DataFrame.union, late)
+
+
+def count_late_rows(late: DataFrame) -> DataFrame:
+    return late.groupBy("feed", "ingestion_date").agg(F.count("*").alias("late_rows"))

@@ -13,7 +13,7 @@ from linegauge.session import concurrently
 from linegauge.streaming.runtime import AppendTable
 
 # A delivery is one micro-batch, so this also bounds what a stateful query takes in at once.
-ROWS_PER_CORE = 2_000_000
+ROWS_PER_CORE = 500_000
 
 
 def inbox(spark: SparkSession, folder: str, feed: Feed) -> AppendTable:

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from linegauge.session import is_local
 from linegauge.sources import files
 from linegauge.sources.versioned import VersionedTable
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -65,16 +68,15 @@ def catch_up(*writers: DataStreamWriter) -> list[StreamingQuery]:
 def stateful_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for stateful queries started inside the block, wherever the session has not chosen.
 
-    State lives off the heap in RocksDB. It gets a partition per core, because every partition commits
-    in every batch and adaptive execution cannot merge them.
+    State gets a partition per core, because every partition commits in every batch and adaptive
+    execution cannot merge them. On a cluster it is kept off the heap, in RocksDB.
     """
-    defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        defaults = {"spark.sql.shuffle.partitions": cores}
+    else:
+        # A cluster may still be growing, and the partitions of a checkpoint cannot be changed later.
+        defaults = {"spark.sql.shuffle.partitions": max(cores, 200), "spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

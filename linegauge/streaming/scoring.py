@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from linegauge.domain.feeds import INSPECTIONS
@@ -15,6 +16,10 @@ _INFERENCE_SCHEMA = """unit_id STRING, machine_id STRING, timestamp TIMESTAMP, f
     model_version BIGINT, prob_defective DOUBLE, prediction BIGINT"""
 
 
+def inference_table(spark: SparkSession, folder: str) -> AppendTable:
+    return AppendTable(spark, f"{folder}/inference", StructType.fromDDL(_INFERENCE_SCHEMA))
+
+
 @dataclass(frozen=True)
 class LiveScoring:
     """Scores a raw inspections table into an inference table under `folder`, and quarantines invalid rows."""
@@ -26,7 +31,7 @@ class LiveScoring:
 
     @property
     def inference(self) -> AppendTable:
-        return AppendTable(self.inspections.spark, f"{self.folder}/inference", StructType.fromDDL(_INFERENCE_SCHEMA))
+        return inference_table(self.inspections.spark, self.folder)
 
     def run(self) -> None:
         """Score what is new with the features that are published now, whatever their age.
