@@ -6,6 +6,7 @@ One parsed expression costs a single call into the JVM; the same expression asse
 
 import math
 import sys
+from collections.abc import Iterable
 
 
 def quoted(name: str) -> str:
@@ -24,6 +25,10 @@ def double_literal(value: float | None) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
+def double_array(values: Iterable[float]) -> str:
+    return f"array({', '.join(map(double_literal, values))})"
+
+
 def filled(name: str, fill_value: float | None) -> str:
     """The column as a double, with `fill_value` wherever it is null, NaN or infinite."""
     value = f"double({quoted(name)})"

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
 from linegauge.functions.sql_text import filled, finite, quoted, text_literal
-from linegauge.operators.medians import lower_medians, sketched_medians
-from linegauge.operators.profiles import per_column
+from linegauge.operators.per_column import per_column
+from linegauge.operators.quantiles import lower_medians, sketched_medians
 from linegauge.session import concurrently
 from linegauge.sources.small import collect_bounded
 
@@ -36,11 +36,12 @@ FILL_STRATEGIES = {"median": lower_medians, "sketched_median": _sketched_medians
 class Recipe:
     """The choices in preparing a model's inputs.
 
+    The exact median makes a fit repeatable; the sketched one saves scans but varies slightly.
     Slots whose sample variance is not above `min_variance` are left out; as that is judged before
     scaling, units matter. There is no centring, because the unpenalised intercept would undo it.
     """
 
-    fill: str = "sketched_median"
+    fill: str = "median"
     min_variance: float = 0.01
     unit_deviation: bool = True
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linegauge.functions.numbers import steps_needed
+from linegauge.operators.quantiles import quantiles_at, sketches
 from linegauge.operators.running_totals import running_totals, slice_edges
 
 # 2^9 - 1 cut points, each a bin of its own, make at most 1,023 bins.
@@ -88,9 +89,9 @@ def binned_areas(scored: DataFrame, by: Sequence[str], most_groups: int = _MOST_
     are too many to broadcast, and the areas are computed exactly instead.
     """
     cuts = 2**_SEARCH_STEPS - 1
-    shares = ", ".join(f"{step / (cuts - 1)!r}D" for step in range(cuts))
-    sketch = F.expr(f"percentile_approx(score, array({shares})) AS _cuts")
-    per_group = scored.where("label = 1").groupBy(*by).agg(sketch).limit(most_groups + 1)
+    shares = [step / (cuts - 1) for step in range(cuts)]
+    per_group = sketches(scored.where("label = 1"), {"score": "score"}, by)
+    per_group = per_group.selectExpr(*by, f"{quantiles_at(shares)} AS _cuts").limit(most_groups + 1)
     collected = per_group.toArrow()
     if len(collected) > most_groups:
         return exact_areas(scored, by)

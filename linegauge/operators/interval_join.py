@@ -9,7 +9,7 @@ from linegauge.functions.times import micros, time_bucket
 from linegauge.operators.skew import CROWD_ROWS, crowded_slots, is_small
 
 # Wider buckets copy fewer followers into a second bucket, but compare more rows of a repeated key.
-_BUCKET_WIDTHS = 4
+_WAITS_PER_BUCKET = 4
 
 
 def join_followers(
@@ -33,49 +33,28 @@ def join_followers(
     and unmatched events are found by two joins that it can split.
     """
     columns = [*events.columns, *(name for name in followers.columns if name != key)]
-    sides = (events, followers, key, event_time, follower_time, within)
-    if is_small(followers) or not crowded_slots(followers, key, crowd_rows):
-        return _pairs(*sides, how="left").select(columns)
-    return _pairs(*sides, how="inner").unionByName(_unmatched(*sides), allowMissingColumns=True).select(columns)
-
-
-def _pairs(
-    events: DataFrame,
-    followers: DataFrame,
-    key: str,
-    event_time: str,
-    follower_time: str,
-    within: timedelta,
-    how: str,
-) -> DataFrame:
-    width = within * _BUCKET_WIDTHS
     start, end = F.unix_micros(event_time), F.unix_micros(follower_time)
+    width = within * _WAITS_PER_BUCKET
     reach = F.sequence(time_bucket(end - micros(within), width), time_bucket(end, width))
-    offered = followers.withColumnRenamed(key, "_key").withColumn("_bucket", F.explode(reach))
     condition = [
         F.col(key) == F.col("_key"),
         time_bucket(start, width) == F.col("_bucket"),
         (end - start).between(1, micros(within)),
     ]
-    return events.join(offered, condition, how)
+    small = is_small(followers)
 
+    def join(candidates: DataFrame, how: str) -> DataFrame:
+        offered = candidates.withColumnRenamed(key, "_key").withColumn("_bucket", F.explode(reach))
+        # Spark's estimate for a few columns of compressed files would let it broadcast millions of rows.
+        return events.join(offered if small else offered.hint("merge"), condition, how)
 
-def _unmatched(
-    events: DataFrame,
-    followers: DataFrame,
-    key: str,
-    event_time: str,
-    follower_time: str,
-    within: timedelta,
-) -> DataFrame:
-    """Events without a follower, found from just the first and last follower of each bucket.
+    if small or not crowded_slots(followers, key, crowd_rows):
+        return join(followers, "left").select(columns)
 
-    These buckets are shorter than an event's wait, so a wait that holds any follower of a bucket
-    also holds its first or its last.
-    """
+    # A wait that holds any follower of a shorter period also holds that period's first or last.
     outermost = (
-        followers.groupBy(key, time_bucket(F.unix_micros(follower_time), within / 2))
+        followers.groupBy(key, time_bucket(end, within / 2))
         .agg(F.array(F.min(follower_time), F.max(follower_time)).alias("_ends"))
         .select(key, F.explode(F.array_distinct("_ends")).alias(follower_time))
     )
-    return _pairs(events, outermost, key, event_time, follower_time, within, how="left_anti")
+    return join(followers, "inner").unionByName(join(outermost, "left_anti"), allowMissingColumns=True).select(columns)

@@ -7,6 +7,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linegauge.functions.sql_text import quoted
+from linegauge.operators.quantiles import quantiles_at, sketches
+
 _SLICES_PER_CORE = 4
 _MOST_SLICES = 20_000
 
@@ -19,8 +22,9 @@ def slice_edges(rows: DataFrame, column: str) -> list[float]:
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     slices = min(tasks * _SLICES_PER_CORE, _MOST_SLICES)
-    edges = rows.approxQuantile(column, [step / slices for step in range(1, slices)], 0.25 / slices)
-    return sorted({edge + 0.0 for edge in edges}) or [0.0]
+    shares = [step / slices for step in range(1, slices)]
+    found = sketches(rows, {column: quoted(column)}, size=200 + 3 * slices).selectExpr(quantiles_at(shares)).collect()
+    return sorted({edge + 0.0 for (edges,) in found for edge in edges}) or [0.0]
 
 
 def running_totals(

@@ -44,7 +44,7 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficient of each sensor reading at three penalty strengths: which ones drive defects?"""
     events = labelled(read_history(spark, data_dir).events)
     training = materialize(events.where(FIRST_WINDOWS.covers("train")).select(LABEL, *READINGS), "readings")
-    design = Design.prepare(training, LABEL, InputRoles(measurements=READINGS), Recipe(fill="median", min_variance=0.0))
+    design = Design.prepare(training, LABEL, InputRoles(measurements=READINGS), Recipe(min_variance=0.0))
     rows = []
     for fit in concurrently(spark, *(partial(design.fit, settings) for settings in PENALTY_PATH)):
         fitted = {term.feature: term.coefficient for term in fit.model.terms}

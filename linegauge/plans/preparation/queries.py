@@ -10,7 +10,7 @@ from linegauge.domain.training_set import NOT_MODEL_INPUTS, ROW_KEYS
 from linegauge.functions.sql_text import double_literal, filled, finite
 from linegauge.models import preparation
 from linegauge.models.preparation import Encoding, InputRoles, Recipe
-from linegauge.operators.medians import lower_medians, sketched_medians
+from linegauge.operators.quantiles import lower_medians, sketched_medians
 from linegauge.sources.scratch import materialize
 from linegauge.sources.small import small_frame
 from linegauge.sources.tables import read_history

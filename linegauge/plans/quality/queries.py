@@ -16,7 +16,7 @@ from linegauge.domain.feeds import (
     Feed,
 )
 from linegauge.functions.sql_text import finite
-from linegauge.operators.profiles import per_column
+from linegauge.operators.per_column import per_column
 from linegauge.operators.rules import Rule, breaks_any, broken_rules, failing_rows, rule_counts
 from linegauge.sources.scratch import scratch_folder
 from linegauge.sources.tables import read_history, read_rules, read_table

@@ -1,17 +1,19 @@
 import math
 import random
 import statistics
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from linegauge.operators import quantiles
 from linegauge.operators.drift import ks_distances, share_distances
-from linegauge.operators.medians import lower_medians
 from linegauge.operators.profiles import EMPTY_DIGEST, class_shares, digest, null_counts, value_profile
+from linegauge.operators.quantiles import lower_medians, sketched_medians
 from linegauge.sources.small import small_frame
 
 
-@pytest.mark.parametrize("limits", [{}, {"accuracy": 40, "most_values": 10}], ids=["two scans", "narrowing"])
+@pytest.mark.parametrize("limits", [{}, {"size": 64, "most_values": 10}], ids=["two scans", "narrowing"])
 def test_lower_medians_are_exact(spark, limits):
     chance = random.Random(6)
     columns = {
@@ -28,6 +30,19 @@ def test_lower_medians_are_exact(spark, limits):
     assert lower_medians(rows, list(columns), **limits) == expected
 
 
+def test_a_bracket_that_misses_the_median_is_noticed(spark):
+    rows, narrow = spark.range(101).selectExpr("double(id) AS x", "double(id) AS y"), quantiles._narrow
+    unlucky = [{"x": quantiles._Bracket(10, 20), "y": quantiles._Bracket(80, 80)}]
+    with patch.object(quantiles, "_narrow", lambda *arguments: unlucky.pop() if unlucky else narrow(*arguments)):
+        assert lower_medians(rows, ["x", "y"]) == {"x": 50, "y": 50}
+
+
+def test_sketched_medians_of_many_rows_and_of_none(spark):
+    rows = spark.range(0, 2_000_000, numPartitions=20).selectExpr("double(id) AS x")
+    assert sketched_medians(rows, ["x"]).first() == ("x", 2_000_000, 0, pytest.approx(1_000_000, abs=2_000))
+    assert sketched_medians(rows.limit(0), ["x"]).collect() == [("x", 0, 0, None)]
+
+
 def test_ks_distance_is_the_widest_gap_between_two_distributions(spark):
     chance = np.random.default_rng(7)
     baseline = chance.normal(size=500).round(1)
@@ -82,6 +97,6 @@ def test_percentages_take_halves_up(spark):
 def test_profiles_of_stuck_and_missing_columns(spark):
     rows = small_frame(spark, [(0.1, math.nan)] * 20 + [(0.1, None)], "stuck DOUBLE, missing DOUBLE")
     assert null_counts(rows, rows.columns).collect() == [("stuck", 0, 21), ("missing", 1, 21)]
-    stuck, missing = value_profile(rows, rows.columns).collect()
+    missing, stuck = sorted(value_profile(rows, rows.columns).collect())
     assert (stuck.approx_distinct, stuck.stddev_value, stuck.p25) == (1, 0.0, 0.1)
     assert missing == ("missing", 0, 21, 0, *[None] * 7)
