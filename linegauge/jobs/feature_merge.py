@@ -64,9 +64,10 @@ class IncrementalFeatures:
 
         # A further verdict repeats its inspection among the events, so it touches that day too.
         judged_again = labelled(join_verdicts(inspections, self.verdicts.read(run)))
-        touched = self.inspections.read(run).select("machine_id", _day()).union(judged_again.select("machine_id", _day()))
+        touched = self.inspections.read(run).union(judged_again.select(*FEATURE_INPUTS))
         days = materialize(
-            touched.distinct()
+            touched.select("machine_id", _day())
+            .distinct()
             .selectExpr("machine_id", "stack(3, day - 1, false, day, true, day + 1, true) AS (day, affected)")
             .groupBy(*_MACHINE_DAY)
             .agg(F.max("affected").alias("affected")),

@@ -72,7 +72,9 @@ class Warehouse:
         catch_up(self.spine.sink(spine_of(self.events.stream())))
 
 
-def refresh(spark: SparkSession, landing: str, output: str, *, landing_format: str = "json", final: bool = False) -> Warehouse:
+def refresh(
+    spark: SparkSession, landing: str, output: str, *, landing_format: str = "json", final: bool = False
+) -> Warehouse:
     """Bring every table under `output` up to date with the files that are new in `landing`.
 
     `landing` has a subfolder per feed, holding JSON lines, or Parquet rows that already carry their

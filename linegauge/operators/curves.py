@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from linegauge.functions.numbers import steps_needed
 from linegauge.operators.quantiles import quantiles_at, sketches
-from linegauge.operators.running_totals import running_totals, slice_edges
+from linegauge.operators.running_totals import running_totals
+from linegauge.operators.slices import slice_edges
 
 # 2^9 - 1 cut points, each a bin of its own, make at most 1,023 bins.
 _SEARCH_STEPS = 9
@@ -97,14 +98,19 @@ def binned_areas(scored: DataFrame, by: Sequence[str], most_groups: int = _MOST_
         return exact_areas(scored, by)
 
     cut_points = scored.sparkSession.createDataFrame(collected, per_group.schema)
-    binned = scored.join(F.broadcast(cut_points), list(by), "left").withColumn("_reached", F.lit(0))
-    for stride in (2**power for power in reversed(range(_SEARCH_STEPS))):
-        binned = binned.withColumn("_reached", F.expr(f"_reached + if(score >= _cuts[_reached + {stride - 1}], {stride}, 0)"))
-    binned = binned.withColumn("_bin", F.expr("2 * _reached - int(score <=> get(_cuts, _reached - 1))"))
-
+    binned = _with_bin(scored.join(F.broadcast(cut_points), list(by), "left"))
     so_far = Window.partitionBy(*by).orderBy(F.desc("_bin"))
-    steps = _class_counts(binned, *by, "_bin").withColumns({"tp": F.sum("pos").over(so_far), "fp": F.sum("neg").over(so_far)})
-    return curve_areas(steps, by)
+    running = {"tp": F.sum("pos").over(so_far), "fp": F.sum("neg").over(so_far)}
+    return curve_areas(_class_counts(binned, *by, "_bin").withColumns(running), by)
+
+
+def _with_bin(rows: DataFrame) -> DataFrame:
+    """Add `_bin` by a binary search of `_cuts`: odd for a score on a cut point, even between two."""
+    rows = rows.withColumn("_reached", F.lit(0))
+    for stride in (2**power for power in reversed(range(_SEARCH_STEPS))):
+        step = f"if(score >= _cuts[_reached + {stride - 1}], {stride}, 0)"
+        rows = rows.withColumn("_reached", F.expr(f"_reached + {step}"))
+    return rows.withColumn("_bin", F.expr("2 * _reached - int(score <=> get(_cuts, _reached - 1))"))
 
 
 def calibration_bins(scored: DataFrame, by: Sequence[str] = (), bins: int = 10) -> DataFrame:

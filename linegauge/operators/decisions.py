@@ -73,7 +73,9 @@ def confusion_cells(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def class_report(counts: DataFrame, by: Sequence[str] = (), names: Sequence[str] = ("negative", "positive")) -> DataFrame:
+def class_report(
+    counts: DataFrame, by: Sequence[str] = (), names: Sequence[str] = ("negative", "positive")
+) -> DataFrame:
     """Four rows per group: each class's measures and support, then their plain and weighted means."""
     entries = [
         (names[0], _NEGATIVE, "tn + fp"),

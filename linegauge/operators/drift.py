@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linegauge.operators.running_totals import running_totals, slice_edges
+from linegauge.operators.running_totals import running_totals
+from linegauge.operators.slices import slice_edges
 from linegauge.sources.scratch import materialize
 
 

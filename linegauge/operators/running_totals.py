@@ -1,30 +1,11 @@
 """Running totals over groups that are far too large for one window partition."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linegauge.functions.sql_text import quoted
-from linegauge.operators.quantiles import quantiles_at, sketches
-
-_SLICES_PER_CORE = 4
-_MOST_SLICES = 20_000
-
-
-def slice_edges(rows: DataFrame, column: str) -> list[float]:
-    """Values that cut a column of finite doubles into slices of about equal size, a few per core.
-
-    They only balance the work: totals are exact for any edges.
-    """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    slices = min(tasks * _SLICES_PER_CORE, _MOST_SLICES)
-    shares = [step / slices for step in range(1, slices)]
-    found = sketches(rows, {column: quoted(column)}, size=200 + 3 * slices).selectExpr(quantiles_at(shares)).collect()
-    return sorted({edge + 0.0 for (edges,) in found for edge in edges}) or [0.0]
+from linegauge.operators.slices import with_slice
 
 
 def running_totals(
@@ -44,8 +25,7 @@ def running_totals(
     Sums run inside each slice between two `edges`, and the totals of the slices before it are
     added. Ties share a slice, so aggregate `counts` by `order` first.
     """
-    slicer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=order, outputCol="_slice")
-    sliced = slicer.transform(counts).withColumn("_slice", F.expr("coalesce(int(_slice), 0)"))
+    sliced = with_slice(counts, order, edges)
     direction = F.desc if descending else F.asc
 
     slices = Window.partitionBy(*by).orderBy(direction("_slice"))

@@ -38,7 +38,9 @@ def crowded_slots(rows: DataFrame, key: str, crowd_rows: int = CROWD_ROWS) -> li
     return sorted(slot for slot, count in counts.items() if count > limit)
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", crowd_rows: int = CROWD_ROWS) -> DataFrame:
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", crowd_rows: int = CROWD_ROWS
+) -> DataFrame:
     """Join rows to a table with one row per key, spreading each hot key over `SALTS` tasks.
 
     Adaptive execution cannot split a skewed join whose other side is still partitioned by its

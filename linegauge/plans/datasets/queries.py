@@ -103,7 +103,8 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split of each labelled row by whole days, and under the option that stops at midnight."""
     rows = materialize(_labelled_keys(read_history(spark, data_dir)), "labelled")
     windows = replace(FIRST_WINDOWS, test_end=_latest_date(rows))
-    return rows.withColumns({"split": windows.split_name(), "midnight_split": windows.split_name(stop_at_midnight=True)})
+    strict = windows.split_name(stop_at_midnight=True)
+    return rows.withColumns({"split": windows.split_name(), "midnight_split": strict})
 
 
 def _figures_per_subset(rows: DataFrame, name: str, subsets: dict[str, Column]) -> DataFrame:
@@ -169,15 +170,17 @@ def split_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_sizes(days: DataFrame, version: int, windows: SplitWindows) -> DataFrame:
-    sizes = [
-        F.struct(
+    sizes = []
+    for split in SPLITS:
+        start, end = windows.bounds(split)
+        size = F.struct(
             F.lit(version).cast("long").alias("dataset_version"),
             F.lit(split).alias("split"),
-            *(F.lit(day).cast("date").alias(name) for day, name in zip(windows.bounds(split), ("start_date", "end_date"))),
+            F.lit(start).cast("date").alias("start_date"),
+            F.lit(end).cast("date").alias("end_date"),
             F.zeroifnull(F.sum(F.when(windows.covers(split), F.col("count")))).alias("row_count"),
         )
-        for split in SPLITS
-    ]
+        sizes.append(size)
     return days.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
 
 

@@ -1,5 +1,7 @@
 WITH modes (training_mode, splits) AS (
-    VALUES ('train', ['train']), ('train_val', ['train', 'validation']), ('train_val_test', ['train', 'validation', 'test'])
+    VALUES ('train', ['train']),
+           ('train_val', ['train', 'validation']),
+           ('train_val_test', ['train', 'validation', 'test'])
 )
 SELECT training_mode, count(timestamp) AS row_count,
        count(*) FILTER (is_defective = 1) AS defective_rows,

@@ -31,8 +31,11 @@ def machine_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine instants that several events share, and that the feature table must keep only once."""
     per_unit = read_history(spark, data_dir).events.groupBy(*FEATURE_KEY, "unit_id").count()
-    per_instant = per_unit.groupBy(*FEATURE_KEY).agg(F.sum("count").alias("event_rows"), F.count("*").alias("distinct_units"))
-    return per_instant.where("event_rows > 1")
+    return (
+        per_unit.groupBy(*FEATURE_KEY)
+        .agg(F.sum("count").alias("event_rows"), F.count("*").alias("distinct_units"))
+        .where("event_rows > 1")
+    )
 
 
 def asof_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

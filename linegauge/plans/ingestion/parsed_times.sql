@@ -1,7 +1,8 @@
 -- Each row of `records` with its `time_text` read as `parsed_time` in UTC, or null if it is unreadable.
 SELECT * EXCLUDE (time_text, part),
        try_cast(part.day || ' ' || if(part.clock = '', '00:00:00', part.clock) AS TIMESTAMP)
-           - to_minutes(if(part.sign = '-', -1, 1) * coalesce(60 * try_cast(part.hours AS INT) + try_cast(part.minutes AS INT), 0))
+           - to_minutes(if(part.sign = '-', -1, 1)
+                        * coalesce(60 * try_cast(part.hours AS INT) + try_cast(part.minutes AS INT), 0))
            AS parsed_time
 FROM (
     SELECT *, regexp_extract(

@@ -55,8 +55,11 @@ def _land_everything(spark: SparkSession, data_dir: str) -> str:
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each feed's files really hold and their types, to spot new and mixed ones."""
     landing = _land_everything(spark, data_dir)
-    per_feed = [infer_field_types(spark, f"{landing}/{feed.name}").select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS]
-    return reduce(DataFrame.union, per_feed)
+
+    def fields_of(feed: Feed) -> DataFrame:
+        return infer_field_types(spark, f"{landing}/{feed.name}").select(F.lit(feed.name).alias("feed"), "*")
+
+    return reduce(DataFrame.union, map(fields_of, FEEDS))
 
 
 def silver_validate_inspections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ def _join_up_to_last_delivery(spark: SparkSession, data_dir: str) -> LabelJoin:
     """Replay both feeds through the join, leaving the last delivery for the caller's closing run."""
     history, folder = read_history(spark, data_dir), scratch_folder(spark, "label-join")
     join = LabelJoin(inbox(spark, folder, INSPECTIONS), inbox(spark, folder, VERDICTS), folder)
+    join.hot_slots(history.inspections)
     for is_last in deliveries({feed: history.raw(feed) for feed in FEEDS}, folder):
         if not is_last:
             join.run()
@@ -62,8 +63,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and yearly delivery, the event-time watermark and the rows that it keeps and drops."""
-    history = read_history(spark, data_dir)
-    reports = [partial(watermark_report, feed, history.raw(feed), scratch_folder(spark, "watermarks")) for feed in FEEDS]
+    history, folder = read_history(spark, data_dir), scratch_folder(spark, "watermarks")
+    reports = [partial(watermark_report, feed, history.raw(feed), f"{folder}/{feed.name}") for feed in FEEDS]
     with stateful_defaults(spark):
         return reduce(DataFrame.union, concurrently(spark, *reports))
 
@@ -111,7 +112,10 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = history.inspections.select(ARRIVAL).union(history.verdicts.select(ARRIVAL))
     present = arrivals.select(F.unix_micros(F.max(ARRIVAL))).scalar()
     verdicts = history.clean_verdicts.selectExpr(
-        "unit_id", "label_available_date AS timestamp", f"nullif({LABEL}, 1) AS sound", f"nullif({LABEL}, 0) AS defective"
+        "unit_id",
+        "label_available_date AS timestamp",
+        f"if({LABEL} = 0, true, NULL) AS sound",
+        f"if({LABEL} = 1, true, NULL) AS defective",
     )
     instants = trailing_aggregates(
         history.clean_inspections.select("unit_id", "timestamp").unionByName(verdicts, allowMissingColumns=True),

@@ -96,7 +96,8 @@ def monitoring_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline stored when the catalogue's candidate is promoted: test rows scored by its full refit."""
     catalogue = Catalogue(spark, data_dir)
     store = ModelStore(spark, scratch_folder(spark, "models"), catalogue.next_version())
-    promote(_stored_rows(spark, data_dir, "train_val_test"), FIRST_WINDOWS, store, catalogue.model("candidate").settings)
+    dataset = _stored_rows(spark, data_dir, "train_val_test")
+    promote(dataset, FIRST_WINDOWS, store, catalogue.model("candidate").settings)
     return store.baseline.read()
 
 

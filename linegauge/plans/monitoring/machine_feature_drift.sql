@@ -1,5 +1,8 @@
 WITH samples AS (
-    FROM (SELECT timestamp, round(COLUMNS(* EXCLUDE (machine_id, timestamp)), 13)::FLOAT::DOUBLE FROM {{machine_features}})
+    FROM (
+        SELECT timestamp, round(COLUMNS(* EXCLUDE (machine_id, timestamp)), 13)::FLOAT::DOUBLE
+        FROM {{machine_features}}
+    )
     UNPIVOT (value FOR subject IN (COLUMNS(* EXCLUDE (timestamp))))
 )
 SELECT month_start, subject AS feature, baseline_rows AS baseline_values, month_rows AS month_values,

@@ -1,6 +1,8 @@
 -- Per `subject` of the table `samples` and month after 2024, the greatest gap from 2024's distribution.
 WITH months AS (
-    SELECT DISTINCT subject, date_trunc('month', timestamp)::DATE AS month_start FROM samples WHERE year(timestamp) > 2024
+    SELECT DISTINCT subject, date_trunc('month', timestamp)::DATE AS month_start
+    FROM samples
+    WHERE year(timestamp) > 2024
 ),
 pooled AS (
     SELECT samples.*, month_start, year(timestamp) = 2024 AS in_baseline

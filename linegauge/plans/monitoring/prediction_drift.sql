@@ -5,8 +5,9 @@ WITH samples AS (
 )
 SELECT subject AS model_version, month_start, baseline_rows, month_rows,
        baseline_mean AS baseline_mean_probability, month_mean AS month_mean_probability,
-       (SELECT avg(prediction) FROM samples WHERE subject = d.subject AND year(timestamp) = 2024) AS baseline_flagged_rate,
-       (SELECT avg(prediction) FROM samples WHERE subject = d.subject AND date_trunc('month', timestamp) = d.month_start)
-           AS month_flagged_rate,
+       (SELECT avg(prediction) FROM samples
+        WHERE subject = d.subject AND year(timestamp) = 2024) AS baseline_flagged_rate,
+       (SELECT avg(prediction) FROM samples
+        WHERE subject = d.subject AND date_trunc('month', timestamp) = d.month_start) AS month_flagged_rate,
        ks_distance
 FROM {{monthly_distances}} AS d

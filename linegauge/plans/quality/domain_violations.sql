@@ -1,7 +1,8 @@
 WITH checks (column_name, value, passed, ingestion_timestamp) AS (
     SELECT 'shift', shift, shift IN ('morning', 'afternoon', 'night'), ingestion_timestamp FROM inspections
     UNION ALL
-    SELECT 'supplier_id', supplier_id, supplier_id IN ('SUP_ALPHA', 'SUP_BETA', 'SUP_GAMMA', 'SUP_DELTA'), ingestion_timestamp
+    SELECT 'supplier_id', supplier_id, supplier_id IN ('SUP_ALPHA', 'SUP_BETA', 'SUP_GAMMA', 'SUP_DELTA'),
+           ingestion_timestamp
     FROM inspections
     UNION ALL
     SELECT 'line_id', line_id, line_id IN ('LINE_A', 'LINE_B', 'LINE_C', 'LINE_D'), ingestion_timestamp FROM inspections

@@ -35,7 +35,8 @@ def rules_by_tag(spark: SparkSession, data_dir: str, tag: str = "trial") -> Data
     """The inspections that each rule with a tag would reject: a dry run for proposed rules."""
     rules = read_rules(spark, data_dir, tag)
     rejected = failing_rows(INSPECTIONS.typed(read_table(spark, data_dir, "inspections")), rules)
-    return rejected.select(F.explode(broken_rules(rules)).alias("rule_name"), "unit_id", "machine_id", "timestamp", "source_file")
+    rule_name = F.explode(broken_rules(rules)).alias("rule_name")
+    return rejected.select(rule_name, "unit_id", "machine_id", "timestamp", "source_file")
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +61,8 @@ def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     writers = [check.counts_sink(read_rules(spark, data_dir, check.feed.name)) for check in checks]
     for _ in deliveries({feed: history.raw(feed) for feed in FEEDS}, folder):
         catch_up(*writers)
-    counts = reduce(DataFrame.union, (check.daily_counts().withColumn("tag", F.lit(check.feed.name)) for check in checks))
-    return counts.select("rule_name", "ingestion_date", "tag", "passed_rows", "failed_rows")
+    counts = [check.daily_counts().withColumn("tag", F.lit(check.feed.name)) for check in checks]
+    return reduce(DataFrame.union, counts).select("rule_name", "ingestion_date", "tag", "passed_rows", "failed_rows")
 
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 -- Every row of both feeds with a map from each rule of its feed to whether the row passes it.
-SELECT 'inspections' AS feed, unit_id, timestamp AS event_time, machine_id, supplier_id, ingestion_timestamp, source_file,
+SELECT 'inspections' AS feed, unit_id, timestamp AS event_time, machine_id, supplier_id,
+       ingestion_timestamp, source_file,
        MAP {
            'valid_unit_id': unit_id IS NOT NULL,
            'valid_timestamp': timestamp IS NOT NULL,

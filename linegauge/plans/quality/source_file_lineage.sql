@@ -6,6 +6,7 @@ WITH checked AS (
     FROM {{silver_validate_labels}}
 )
 SELECT feed, source_file, count(*) AS row_count, count(*) FILTER (is_quarantined) AS quarantined_rows,
-       min(event_time) AS first_event_time, max(event_time) AS last_event_time, max(ingestion_timestamp) AS last_ingested
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+       max(ingestion_timestamp) AS last_ingested
 FROM checked
 GROUP BY ALL

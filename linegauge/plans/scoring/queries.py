@@ -41,8 +41,8 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's six metrics and best threshold on each split; its curves and reports are written too."""
-    champion = _champion(spark, data_dir)
-    metrics = evaluate(champion, read_history(spark, data_dir).training_set, FIRST_WINDOWS, scratch_folder(spark, "evaluation"))
+    champion, dataset = _champion(spark, data_dir), read_history(spark, data_dir).training_set
+    metrics = evaluate(champion, dataset, FIRST_WINDOWS, scratch_folder(spark, "evaluation"))
     return metrics.selectExpr("split", f"{champion.version}L AS model_version", "* EXCEPT (split)")
 
 

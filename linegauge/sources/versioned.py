@@ -69,7 +69,8 @@ class VersionedTable:
 
     def history(self, properties: str) -> DataFrame:
         """One row per version: `version`, `written_at` and the properties declared in a DDL string."""
-        return self.spark.read.schema(f"version BIGINT, written_at TIMESTAMP, {properties}").json(f"{self.path}/manifest")
+        schema = f"version BIGINT, written_at TIMESTAMP, {properties}"
+        return self.spark.read.schema(schema).json(f"{self.path}/manifest")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the latest."""

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -85,6 +85,17 @@ class LabelJoin:
             self._marks.append(feeds.withColumn("reached", F.expr(_END_OF_TIME)).coalesce(1))
         self.run()
 
+    def hot_slots(self, expected_inspections: DataFrame) -> list[int]:
+        """The key slots whose inspections are spread over many state partitions, each with the verdicts.
+
+        The first call chooses them. Like the number of state partitions, they cannot change later.
+        """
+        path = f"{self.folder}/hot_unit_slots.json"
+        if not files.exists(self.spark, path):
+            slots = crowded_slots(expected_inspections, "unit_id", self.crowd_rows)
+            files.publish_text(self.spark, path, json.dumps(slots))
+        return json.loads(files.read_text(self.spark, path))
+
     @property
     def _marks(self) -> AppendTable:
         """Statements that a feed has reached some event time. They move watermarks and join nothing."""
@@ -94,7 +105,8 @@ class LabelJoin:
         return {INSPECTIONS: self.inspections, VERDICTS: self.verdicts}[feed]
 
     def _joined(self) -> DataFrame:
-        salts = salt_count(self._is_hot_unit())
+        in_hot_slot = key_slot("unit_id").isin(self.hot_slots(self.inspections.read()))
+        salts = salt_count(in_hot_slot | F.col("unit_id").isin(*SHARED_SERIALS))
         dealt = self.inspections.stream().withColumn("_salt", F.pmod("_metadata.row_index", salts).cast("int"))
         copied = self.verdicts.stream().withColumn("_salt", every_salt(salts))
         inspections = self._watermarked(INSPECTIONS, dealt).alias("i")
@@ -103,7 +115,8 @@ class LabelJoin:
         matches = f"""i.unit_id = v.unit_id AND i._salt = v._salt
             AND v._clock >= i._clock AND v._clock <= i._clock + INTERVAL {millis(self.wait)} MILLISECONDS
             AND unix_micros(v.label_available_date) - unix_micros(i.timestamp) BETWEEN 1 AND {micros(self.wait)}"""
-        return inspections.join(verdicts, F.expr(matches), "left").select("i.*", "v.is_defective", "v.label_available_date")
+        joined = inspections.join(verdicts, F.expr(matches), "left")
+        return joined.select("i.*", "v.is_defective", "v.label_available_date")
 
     def _watermarked(self, feed: Feed, raw: DataFrame) -> DataFrame:
         """A feed's on-time rows, with a watermark on `_clock`.
@@ -116,28 +129,17 @@ class LabelJoin:
             "'' AS unit_id", f"{_MARK_SALT} AS _salt", f"reached AS {feed.event_time}", f"{_END_OF_TIME} AS {ARRIVAL}"
         )
         rows = feed.on_time(raw).unionByName(marks, allowMissingColumns=True)
+        delay = millis(feed.lateness)
         by_event = rows.withColumn("_clock", whole_millis(feed.event_time))
+        by_event = by_event.withWatermark("_clock", f"{delay} milliseconds")
         by_arrival = rows.select("unit_id", "_salt", feed.event_time, F.col(ARRIVAL).alias("_clock"))
+        by_arrival = by_arrival.withWatermark("_clock", f"{delay + 1} milliseconds")
 
         # Marks and the second copy are dropped once they have moved a watermark. A filter that did not
         # name the clock would be pushed down by the optimizer, and drop them before.
         never = F.col("_clock") > F.expr(_END_OF_TIME)
-        delay = millis(feed.lateness)
-        joinable = by_event.withWatermark("_clock", f"{delay} milliseconds").where(never | (F.col("_salt") != _MARK_SALT))
-        nothing = by_arrival.withWatermark("_clock", f"{delay + 1} milliseconds").where(never)
-        return joinable.unionByName(nothing, allowMissingColumns=True)
-
-    def _is_hot_unit(self) -> Column:
-        """Units whose inspections are spread over many state partitions, each with a copy of the verdicts.
-
-        Like the number of state partitions, they are chosen at the first run and cannot change later.
-        """
-        path = f"{self.folder}/hot_unit_slots.json"
-        if not files.exists(self.spark, path):
-            slots = crowded_slots(self.inspections.read(), "unit_id", self.crowd_rows)
-            files.publish_text(self.spark, path, json.dumps(slots))
-        slots = json.loads(files.read_text(self.spark, path))
-        return F.col("unit_id").isin(*SHARED_SERIALS) | key_slot("unit_id").isin(slots)
+        joinable = by_event.where(never | (F.col("_salt") != _MARK_SALT))
+        return joinable.unionByName(by_arrival.where(never), allowMissingColumns=True)
 
     def _late_sink(self) -> DataStreamWriter:
         late = late_rows(self.inspections.stream(), self.verdicts.stream())

@@ -41,6 +41,6 @@ class MachineState:
     def _absorb(self, batch: DataFrame, number: int) -> None:
         rows = self.recent.read(number - 1).unionByName(batch) if number else batch
         newest = rows.groupBy("machine_id").agg(F.max(F.unix_millis("timestamp")).alias("_newest"))
-        in_reach = salted_join(rows, newest, "machine_id").where(f"unix_millis(timestamp) >= _newest - {millis(LOOKBACK)}")
-        self.recent.write(in_reach.drop("_newest"), version=number)
+        in_reach = f"unix_millis(timestamp) >= _newest - {millis(LOOKBACK)}"
+        self.recent.write(salted_join(rows, newest, "machine_id").where(in_reach).drop("_newest"), version=number)
         self.serving.publish(rolling_features(self.recent.read(number)))

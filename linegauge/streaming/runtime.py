@@ -12,6 +12,8 @@ from linegauge.session import is_local
 from linegauge.sources import files
 from linegauge.sources.versioned import VersionedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -45,7 +47,9 @@ def batch_sink(stream: DataFrame, folder: str, action: Callable[[DataFrame, int]
     return stream.writeStream.foreachBatch(action).option("checkpointLocation", f"{folder}/_checkpoint")
 
 
-def summary_sink(stream: DataFrame, table: VersionedTable, summarise: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+def summary_sink(
+    stream: DataFrame, table: VersionedTable, summarise: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
     """A writer that appends a summary of each micro-batch. A batch that is run again is not counted again."""
     return batch_sink(stream, table.path, lambda batch, number: table.write(summarise(batch), version=number))
 
@@ -73,10 +77,10 @@ def stateful_defaults(spark: SparkSession) -> Iterator[None]:
     """
     cores = spark.sparkContext.defaultParallelism
     if is_local(spark):
-        defaults = {"spark.sql.shuffle.partitions": cores}
+        defaults = {_PARTITIONS: cores}
     else:
         # A cluster may still be growing, and the partitions of a checkpoint cannot be changed later.
-        defaults = {"spark.sql.shuffle.partitions": max(cores, 200), "spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+        defaults = {_PARTITIONS: max(cores, 200), _STATE_STORE: _ROCKSDB}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -52,7 +52,7 @@ def test_incremental_runs_equal_a_rebuild_and_can_be_repeated(spark, folder):
     chance = random.Random(9)
     times = [day(0, hours=chance.randrange(24 * 30)) for _ in range(300)]
     inspections = [
-        inspection(f"u{n}", time, day(45) if n % 50 == 0 else time, machine_id=f"MCH_{n % 3}", vibration_mm_s=1 + n / 50)
+        inspection(f"u{n}", time, time if n % 50 else day(45), machine_id=f"MCH_{n % 3}", vibration_mm_s=1 + n / 50)
         for n, time in enumerate(times)
     ]
     verdicts = [verdict(f"u{n}", day(31)) for n in range(300)]

@@ -1,6 +1,7 @@
 """A made-up plant, run through the command line from landed files to retraining after drift."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -24,9 +25,11 @@ def test_from_first_refresh_to_retraining_after_drift(spark, folder):
         main(["refresh", f"--landing={folder}/landing", f"--warehouse={warehouse.folder}", "--format=parquet"])
 
     refresh(*production(datetime(2022, 7, 1), datetime(2024, 6, 30), units=4000))
+    with patch("linegauge.jobs.retraining.search", side_effect=OSError), pytest.raises(OSError):
+        run("retrain", "warehouse", "models")
     run("retrain", "warehouse", "models")
     run("evaluate", "models", "reports")
-    assert store.champion_version() == 2
+    assert (store.datasets.versions(), store.champion_version()) == ([0], 2)
     assert store.decisions.read().first().challenger_auc_roc > 0.9
 
     refresh(*production(datetime(2024, 7, 1), datetime(2024, 7, 31), units=300))
@@ -49,7 +52,7 @@ def test_from_first_refresh_to_retraining_after_drift(spark, folder):
     assert store.decisions.versions() == [0, 1]
     tables = warehouse.bronze(FEEDS[0]), warehouse.events, warehouse.spine, warehouse.features, warehouse.inference
     assert [table.read().count() for table in tables] == [4600] * len(tables)
-    with pytest.raises(ValueError, match="no rows in: test"):
+    with pytest.raises(ValueError, match="empty split"):
         run("retrain", "warehouse", "models")
 
 

@@ -94,9 +94,9 @@ def test_an_unknown_alias_is_refused(spark, data_dir):
 def test_evaluation_writes_every_report_for_every_split(spark, folder, dataset):
     model = LogisticModel((Term("signal", 0.0, 1.0, 3.0),), -3.0, QUICK)
     assert all(row.auc_roc > 0.9 for row in evaluate(model, dataset, FIRST_WINDOWS, folder).collect())
-    reports = {path.name: spark.read.parquet(str(path)).select("split").distinct().count() for path in Path(folder).iterdir()}
     names = ["pr_curve", "roc_curve", "calibration", "confusion_matrix", "classification_report", "threshold_sweep"]
-    assert reports == dict.fromkeys(names, 3)
+    for name in names:
+        assert spark.read.parquet(f"{folder}/{name}").select("split").distinct().count() == 3
 
 
 def test_search_skips_a_failed_point_and_prefers_the_first_of_equals(dataset, store):

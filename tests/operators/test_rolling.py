@@ -26,7 +26,8 @@ def features_of(spark, readings: list[tuple]) -> list:
 
 def test_frames_include_their_far_edge_and_exclude_their_own_millisecond(spark):
     times = [day(0), *[day(0, hours=1)] * 2, day(0, hours=1, microseconds=999), day(0, hours=1, milliseconds=1)]
-    rows = features_of(spark, [(time, x, x) for time, x in zip([*times, day(0, hours=3)], [2.0, 4.0, 6.0, 8.0, 5.0, 1.0])])
+    readings = [(time, x, x) for time, x in zip(times, [2.0, 4.0, 6.0, 8.0, 5.0])]
+    rows = features_of(spark, [*readings, (day(0, hours=3), 1.0, 1.0)])
     assert [row.count_units_1h for row in rows] == [0, 1, 1, 3, 0]
     assert [row.avg_vibration_1h for row in rows] == [None, 2, 2, 6, None]
     assert [row.count_units_8h for row in rows] == [0, 1, 1, 4, 5]

@@ -42,8 +42,9 @@ def test_an_unknown_training_mode_is_refused():
 
 def test_changes_ignore_noise_but_not_nulls(spark):
     same = [("null", None), ("nan", math.nan)]
-    old = small_frame(spark, [*same, ("noise", 0.3), ("gone", 1.0), ("moved", 1.0), ("emptied", 1.0)], "k STRING, x DOUBLE")
-    new = small_frame(spark, [*same, ("noise", 0.1 + 0.2), ("new", None), ("moved", 1.001), ("emptied", None)], old.schema)
+    before = [*same, ("noise", 0.3), ("gone", 1.0), ("moved", 1.0), ("emptied", 1.0)]
+    after = [*same, ("noise", 0.1 + 0.2), ("new", None), ("moved", 1.001), ("emptied", None)]
+    old, new = (small_frame(spark, rows, "k STRING, x DOUBLE") for rows in (before, after))
     assert set(change_feed(old, new, ["k"]).collect()) == {
         ("gone", "delete", 1.0),
         ("new", "insert", None),

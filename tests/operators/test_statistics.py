@@ -82,7 +82,8 @@ def test_a_digest_ignores_order_and_notices_everything_else(spark):
         "once more": base + base[:1],
         "twice more": base + base[:1] * 2,
     }
-    rows = small_frame(spark, [(name, *row) for name, rows in tables.items() for row in rows], "t STRING, x STRING, y STRING")
+    tagged = [(name, *row) for name, rows in tables.items() for row in rows]
+    rows = small_frame(spark, tagged, "t STRING, x STRING, y STRING")
     digests = {row.t: row.digest for row in digest(rows, ["t"]).collect()}
     assert digests.pop("reversed") == digests["base"]
     assert len(set(digests.values())) == len(digests)

@@ -1,6 +1,5 @@
 """Queries that estimate, against the exact values and the error that each may have."""
 
-import numpy as np
 import pytest
 
 from linegauge.domain.feeds import READINGS
@@ -22,7 +21,7 @@ def test_binned_areas(spark, data_dir):
 
 
 def test_delay_quantiles(spark, data_dir):
-    exact = {row["month_start"]: np.array(row["delays"]) for row in defined_rows("verdict_delays", data_dir).to_pylist()}
+    exact = defined_rows("verdict_delays", data_dir).to_pandas().set_index("month_start").delays
     months = label_delay_quantiles(spark, data_dir).collect()
     assert len(months) == len(exact)
     for row in months:

@@ -1,14 +1,12 @@
-import json
 import random
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import pairwise
-from pathlib import Path
 
 import pytest
 
 from linegauge.domain.events import join_verdicts
-from linegauge.domain.feeds import INSPECTIONS, VERDICTS
+from linegauge.domain.feeds import ARRIVAL, INSPECTIONS, VERDICTS
 from linegauge.streaming.label_join import LabelJoin
 from linegauge.streaming.replay import inbox
 from tests.support.compare import assert_same_rows
@@ -71,9 +69,8 @@ def test_restarted_streams_equal_the_batch_join_despite_late_rows_fast_clocks_an
     verdicts += [verdict("fast clock", datetime(9999, 12, 31), arrived=day(n)) for n in (2, 290)]
 
     for start, end in pairwise([day(0), day(100), day(200), day(999)]):
-        deliver(join, *([row for row in rows if start <= row["ingestion_timestamp"] < end] for rows in (inspections, verdicts)))
+        deliver(join, *([row for row in rows if start <= row[ARRIVAL] < end] for rows in (inspections, verdicts)))
         join.run()
-    assert json.loads(Path(join.folder, "hot_unit_slots.json").read_text())
     assert len({row.partition_id for row in held_inspections(join) if row.unit_id == "hot"}) > 3
     join.finish()
 

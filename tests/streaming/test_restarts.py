@@ -69,7 +69,7 @@ def test_a_row_exactly_on_the_watermark_is_dropped(spark, folder):
         2021: [watermark, watermark, watermark.replace(microsecond=1001)],
         2023: [datetime(2020, 6, 1)],
     }
-    records = [verdict("u", time, arrived=datetime(year, 12, 31, 1)) for year, times in deliveries.items() for time in times]
+    records = [verdict("u", time, arrived=datetime(year, 12, 31)) for year in deliveries for time in deliveries[year]]
     report = watermark_report(VERDICTS, raw_rows(spark, VERDICTS, records), folder)
     assert report.drop("feed").collect() == [(2020, None, 2, 0), (2021, watermark, 1, 2), (2023, watermark, 0, 1)]
 
