@@ -10,7 +10,7 @@ from linegauge.models.logistic import Settings
 from linegauge.operators import curves, decisions
 from linegauge.operators.skew import salted_join
 from linegauge.sources.scratch import materialize
-from linegauge.sources.small import collect_bounded
+from linegauge.sources.small import collect_bounded, small_frame
 from linegauge.sources.tables import read_table
 
 # A model is weak up to this validation AUC-PR, and overfitted above this gap from training.
@@ -105,11 +105,12 @@ def tuned_threshold_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each version catches and misses on test rows, at the threshold tuned on its validation rows."""
     by = ["model_version"]
     sweep = decisions.sweep_thresholds(_scores(spark, data_dir, "validation", "validation"), by)
-    tuned = collect_bounded(decisions.best_thresholds(sweep, by), "model versions")
-    entries = ", ".join(f"{row.model_version}L, {row.best_threshold!r}D" for row in tuned)
+    best = decisions.best_thresholds(sweep, by)
+    tuned = small_frame(spark, collect_bounded(best, "model versions"), best.schema)
     decided = (
         _scores(spark, data_dir, "test")
-        .withColumn("threshold", F.expr(f"coalesce(map({entries})[model_version], {Settings.threshold}D)"))
+        .join(F.broadcast(tuned), by, "left")
+        .withColumn("threshold", F.coalesce("best_threshold", F.lit(Settings().threshold)))
         .withColumn("prediction", F.expr("int(score > threshold)"))
     )
     counts = decisions.confusion_counts(decided, [*by, "threshold"]).drop("unlabelled")

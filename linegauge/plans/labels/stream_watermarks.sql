@@ -4,13 +4,18 @@ WITH arrivals AS (
     UNION ALL
     SELECT 'labels', year(ingestion_timestamp), label_available_date, 1 FROM {{valid_verdicts}}
 ),
-marked AS (
-    SELECT *, date_trunc('millisecond', max(event_time) OVER earlier_years) - to_days(days) AS watermark
+deliveries AS (
+    SELECT feed, delivery_year, date_trunc('millisecond', max(event_time - to_days(days))) AS reached
     FROM arrivals
-    WINDOW earlier_years AS (PARTITION BY feed ORDER BY delivery_year RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    GROUP BY ALL
+),
+watermarks AS (
+    SELECT feed, delivery_year,
+           (SELECT max(reached) FROM deliveries WHERE feed = d.feed AND delivery_year < d.delivery_year) AS watermark
+    FROM deliveries AS d
 )
 SELECT feed, delivery_year, watermark,
        count(*) FILTER ((event_time <= watermark) IS NOT TRUE) AS kept_rows,
        count(*) FILTER (event_time <= watermark) AS dropped_rows
-FROM marked
+FROM arrivals JOIN watermarks USING (feed, delivery_year)
 GROUP BY ALL

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from linegauge.sources import files
 
+Describe = Callable[[DataFrame], dict]
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -36,26 +38,36 @@ class VersionedTable:
     def has(self, version: int) -> bool:
         return files.exists(self.spark, self._entry_path(version))
 
-    def write(
-        self,
-        rows: DataFrame,
-        version: int | None = None,
-        describe: Callable[[DataFrame], dict] = lambda written: {},
-    ) -> int:
+    def write(self, rows: DataFrame, version: int | None = None, describe: Describe | None = None) -> int:
         """Write the next version, counting from 0, and return its number.
 
         Naming a `version` makes the write idempotent: one that exists is left as it is. `describe`
         sees the written rows before any reader does. It returns properties to record with them, or
         raises to refuse them.
         """
+        if version is not None and self.has(version):
+            return version
+        folder = self.new_folder()
+        rows.write.parquet(folder)
+        return self.publish(folder, rows.schema, version, describe)
+
+    def new_folder(self) -> str:
+        """A place for rows that no reader sees until they are published."""
+        return f"{self.path}/data/{uuid.uuid4().hex}"
+
+    def publish(
+        self, folder: str, schema: StructType, version: int | None = None, describe: Describe | None = None
+    ) -> int:
+        """The second half of `write`, for Parquet files that are already in or below a `new_folder`."""
+        properties = describe(self.spark.read.schema(schema).parquet(folder)) if describe else {}
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        elif self.has(version):
-            return version
-        folder = f"data/{version}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        properties = describe(self._scan(rows.schema, [folder]))
-        entry = {"version": version, "written_at": datetime.now(UTC), "folder": folder, "schema": rows.schema.json()}
+        entry = {
+            "version": version,
+            "written_at": datetime.now(UTC),
+            "folder": folder.removeprefix(f"{self.path}/"),
+            "schema": schema.json(),
+        }
         text = json.dumps(properties | entry, default=lambda moment: moment.isoformat())
         files.publish_text(self.spark, self._entry_path(version), text)
         return version
@@ -86,7 +98,4 @@ class VersionedTable:
 
     def _read(self, entries: Sequence[dict]) -> DataFrame:
         schema = StructType.fromJson(json.loads(entries[-1]["schema"]))
-        return self._scan(schema, [entry["folder"] for entry in entries])
-
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{entry['folder']}" for entry in entries))

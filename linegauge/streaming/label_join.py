@@ -34,7 +34,7 @@ SHARED_SERIALS = ("NOREAD", "")
 # Later than any time that can be written with a four-digit year, plus any wait.
 _END_OF_TIME = "make_timestamp(10100, 1, 1, 0, 0, 0)"
 _MARK_SCHEMA = StructType([StructField("feed", StringType()), StructField("reached", TimestampType())])
-_MARK_SALT = -1
+_TICK_SALT = -1
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ class LabelJoin:
 
     @property
     def _marks(self) -> AppendTable:
-        """Statements that a feed has reached some event time. They move watermarks and join nothing."""
+        """Statements that a feed has reached some event time, which let a watermark move without new rows."""
         return AppendTable(self.spark, f"{self.folder}/progress_marks", _MARK_SCHEMA)
 
     def _raw(self, feed: Feed) -> AppendTable:
@@ -125,27 +125,31 @@ class LabelJoin:
         from a machine whose clock runs fast from expiring rows that are still due.
         """
         marks = self._marks.stream().where(F.col("feed") == feed.name)
-        marks = marks.selectExpr(
-            "'' AS unit_id", f"{_MARK_SALT} AS _salt", f"reached AS {feed.event_time}", f"{_END_OF_TIME} AS {ARRIVAL}"
-        )
-        rows = feed.on_time(raw).unionByName(marks, allowMissingColumns=True)
+        rows = feed.on_time(raw).unionByName(_ticks(feed, marks, "reached"), allowMissingColumns=True)
+        arrivals = _ticks(feed, raw, ARRIVAL).union(_ticks(feed, marks, _END_OF_TIME))
         delay = millis(feed.lateness)
-        by_event = rows.withColumn("_clock", whole_millis(feed.event_time))
-        by_event = by_event.withWatermark("_clock", f"{delay} milliseconds")
-        by_arrival = rows.select("unit_id", "_salt", feed.event_time, F.col(ARRIVAL).alias("_clock"))
-        by_arrival = by_arrival.withWatermark("_clock", f"{delay + 1} milliseconds")
-
-        # Marks and the second copy are dropped once they have moved a watermark. A filter that did not
-        # name the clock would be pushed down by the optimizer, and drop them before.
-        never = F.col("_clock") > F.expr(_END_OF_TIME)
-        joinable = by_event.where(never | (F.col("_salt") != _MARK_SALT))
-        return joinable.unionByName(by_arrival.where(never), allowMissingColumns=True)
+        return _with_watermark(feed, rows, delay).unionByName(
+            _with_watermark(feed, arrivals, delay + 1), allowMissingColumns=True
+        )
 
     def _late_sink(self) -> DataStreamWriter:
         late = late_rows(self.inspections.stream(), self.verdicts.stream())
         return summary_sink(late, self.late_counts, count_late_rows)
 
 
+def _ticks(feed: Feed, rows: DataFrame, time: str) -> DataFrame:
+    """Rows that only tell the time. They move a watermark and are never joined."""
+    return rows.selectExpr("'' AS unit_id", f"{_TICK_SALT} AS _salt", f"{time} AS {feed.event_time}")
+
+
+def _with_watermark(feed: Feed, rows: DataFrame, delay_millis: int) -> DataFrame:
+    """Put a watermark on `_clock`, the event time in the milliseconds that Spark counts in, and drop the ticks."""
+    timed = rows.withColumn("_clock", whole_millis(feed.event_time))
+    # No row is that late. But a filter that did not name the clock would be pushed below the watermark.
+    never = f"_clock > {_END_OF_TIME}"
+    return timed.withWatermark("_clock", f"{delay_millis} milliseconds").where(f"_salt != {_TICK_SALT} OR {never}")
+
+
 def late_rows(inspections: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The `feed` and `ingestion_date` of each valid raw row that came too late to be joined."""
     late = [

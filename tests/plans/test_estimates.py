@@ -3,26 +3,25 @@
 import pytest
 
 from linegauge.domain.feeds import READINGS
-from linegauge.plans.evaluation.queries import binned_auc
-from linegauge.plans.labels.queries import label_delay_quantiles
-from linegauge.plans.monitoring.queries import baseline_profile
-from linegauge.plans.preparation.queries import approx_medians
 from tests.support.by_hand import finite_values, rank_error
 from tests.support.compare import defined_rows
+from tests.support.results import as_rows, result_of
 
 
-def test_binned_areas(spark, data_dir):
+@result_of("binned_auc")
+def test_binned_areas(result, data_dir):
     exact = defined_rows("auc_pr", data_dir).to_pandas().merge(defined_rows("auc_roc", data_dir).to_pandas())
-    estimated = binned_auc(spark, data_dir).toPandas()
+    estimated = result.to_pandas()
     both = estimated.merge(exact)
     assert len(both) == len(estimated) == len(exact)
     assert (both.approx_auc_roc - both.auc_roc).abs().max() <= 0.002
     assert (both.approx_auc_pr - both.auc_pr).abs().max() <= 0.01
 
 
-def test_delay_quantiles(spark, data_dir):
+@result_of("label_delay_quantiles")
+def test_delay_quantiles(result, data_dir):
     exact = defined_rows("verdict_delays", data_dir).to_pandas().set_index("month_start").delays
-    months = label_delay_quantiles(spark, data_dir).collect()
+    months = as_rows(result)
     assert len(months) == len(exact)
     for row in months:
         delays = exact[row.month_start]
@@ -31,9 +30,10 @@ def test_delay_quantiles(spark, data_dir):
             assert rank_error(delays, estimate, share) <= 0.001 * len(delays) + 1
 
 
-def test_sketched_medians(spark, data_dir):
+@result_of("approx_medians")
+def test_sketched_medians(result, data_dir):
     training = defined_rows("training_set_splits", data_dir).to_pandas().query("split == 'train'")
-    medians = approx_medians(spark, data_dir).collect()
+    medians = as_rows(result)
     assert len(medians) == 26
     for row in medians:
         values = finite_values(training[row.feature])
@@ -41,9 +41,10 @@ def test_sketched_medians(spark, data_dir):
         assert rank_error(values, row.approx_median, 0.5) <= 0.001 * len(values) + 1
 
 
-def test_reading_profiles(spark, data_dir):
+@result_of("baseline_profile")
+def test_reading_profiles(result, data_dir):
     inspections = defined_rows("inspection_splits", data_dir).to_pandas()
-    profiles = baseline_profile(spark, data_dir).collect()
+    profiles = as_rows(result)
     assert len(profiles) == 3 * len(READINGS)
     for row in profiles:
         column = inspections[inspections.split == row.split][row.reading]
