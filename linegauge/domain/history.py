@@ -1,6 +1,6 @@
 """The raw rows of both feeds, and the tables that follow from them in batch."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -11,13 +11,13 @@ from linegauge.domain.events import join_verdicts, labelled
 from linegauge.domain.features import FEATURE_KEY, rolling_features
 from linegauge.domain.feeds import ARRIVAL, INSPECTIONS, VERDICTS, Feed
 from linegauge.domain.training_set import TRAINING_COLUMNS
+from linegauge.operators.splits import TRAINING_MODES, SplitWindows
 
 
 def arrived(since: date | None = None, before: date | None = None) -> Column:
     """Whether a raw row was ingested in a period, which is open where a day is None."""
-    return F.expr(f"{ARRIVAL} >= TIMESTAMP '{since}'" if since else "true") & F.expr(
-        f"{ARRIVAL} < TIMESTAMP '{before}'" if before else "true"
-    )
+    bounds = [f"{ARRIVAL} {test} TIMESTAMP '{day}'" for test, day in ((">=", since), ("<", before)) if day]
+    return F.expr(" AND ".join(bounds) or "true")
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,7 @@ class History:
 
     inspections: DataFrame
     verdicts: DataFrame
+    inspected_through: date | None = None
 
     def raw(self, feed: Feed) -> DataFrame:
         return {INSPECTIONS: self.inspections, VERDICTS: self.verdicts}[feed]
@@ -33,11 +34,12 @@ class History:
     def ingested(self, since: date | None = None, before: date | None = None) -> "History":
         """Only the rows that arrived in a period: the history as an earlier refresh saw it."""
         period = arrived(since, before)
-        return History(self.inspections.where(period), self.verdicts.where(period))
+        return replace(self, inspections=self.inspections.where(period), verdicts=self.verdicts.where(period))
 
     @cached_property
     def clean_inspections(self) -> DataFrame:
-        return INSPECTIONS.clean(self.inspections)
+        clean = INSPECTIONS.clean(self.inspections)
+        return clean.where(F.to_date("timestamp") <= self.inspected_through) if self.inspected_through else clean
 
     @cached_property
     def clean_verdicts(self) -> DataFrame:
@@ -63,3 +65,9 @@ class History:
     @cached_property
     def training_set(self) -> DataFrame:
         return self.with_own_features(labelled(self.events)).select(*TRAINING_COLUMNS)
+
+    def training_rows(self, windows: SplitWindows, mode: str = "train") -> DataFrame:
+        """The `training_set` rows of a mode. Later inspections cannot change them, so get no features."""
+        in_mode = windows.in_mode(mode)
+        _, last_day = windows.bounds(TRAINING_MODES[mode])
+        return replace(self, inspected_through=last_day).training_set.where(in_mode)

@@ -1,4 +1,4 @@
-"""Differences between two states of a keyed table, and the newest row of each key."""
+"""Keyed tables: checking the key, the newest row of each key, and the differences between two states."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,14 @@ from linegauge.functions.sql_text import quoted
 _NOISE = 1e-9
 
 
+def require_key(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Raise unless the key columns are filled and unique."""
+    broken = " OR ".join(["count > 1", *(f"{quoted(name)} IS NULL" for name in keys)])
+    example = rows.groupBy(*keys).count().where(broken).first()
+    if example:
+        raise ValueError(f"keys must be filled and unique, but found {example}")
+
+
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's whole row with the greatest `order`. Every task reduces its rows before the shuffle."""
     others = [name for name in rows.columns if name not in keys]

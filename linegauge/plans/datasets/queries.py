@@ -88,7 +88,7 @@ def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of sound, defective and still unlabelled events."""
-    return class_shares(read_history(spark, data_dir).events, LABEL)
+    return class_shares(read_history(spark, data_dir).events, LABEL).orderBy(LABEL)
 
 
 def _labelled_keys(history: History) -> DataFrame:

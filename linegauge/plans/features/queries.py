@@ -1,6 +1,6 @@
 """The machine feature table and the ways it is served and kept current."""
 
-from functools import partial
+from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,6 @@ from linegauge.jobs.feature_merge import IncrementalFeatures
 from linegauge.jobs.feature_tables import replace_features
 from linegauge.operators.asof_join import asof_join
 from linegauge.operators.changes import change_feed
-from linegauge.session import concurrently
 from linegauge.sources.scratch import materialize, scratch_folder
 from linegauge.sources.tables import read_history, read_table
 from linegauge.sources.versioned import VersionedTable
@@ -67,16 +66,12 @@ def machine_degradation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _last_two_refreshes(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The feature table as the last refresh wrote it, and as it is now."""
+def _last_two_refreshes(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """Write the feature table as of the last refresh and then as of now, yielding each written version."""
     history = read_history(spark, data_dir)
     table = VersionedTable(spark, scratch_folder(spark, "machine-features"))
-
-    def write(version: int) -> DataFrame:
-        known = history if version else history.ingested(before=LAST_REFRESH)
-        return table.read(replace_features(table, known.features, version))
-
-    return concurrently(spark, partial(write, 0), partial(write, 1))
+    for known in (history.ingested(before=LAST_REFRESH), history):
+        yield table.read(replace_features(table, known.features))
 
 
 def feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:

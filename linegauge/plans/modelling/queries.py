@@ -30,7 +30,7 @@ PENALTY_PATH = tuple(Settings(strength, elastic_net_param=0.5) for strength in (
 
 def _stored_rows(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     """The training set rows of a training mode, computed once for the many scans of a fit."""
-    return materialize(read_history(spark, data_dir).training_set.where(FIRST_WINDOWS.in_mode(mode)), "training-set")
+    return materialize(read_history(spark, data_dir).training_rows(FIRST_WINDOWS, mode), "training-set")
 
 
 def train_defect_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot of the model input, its training variance, and its new position if it is kept."""
-    training = materialize(_training(read_history(spark, data_dir).training_set), "training-set")
+    training = materialize(read_history(spark, data_dir).training_rows(FIRST_WINDOWS), "training-set")
     variances = preparation.slot_variances(training, _model_slots(training))
     kept = [feature for feature, variance in variances.items() if variance > Recipe().min_variance]
     report = [
@@ -87,6 +87,6 @@ def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill medians of all measured model inputs, sketched in one scan of the training rows."""
-    dataset = read_history(spark, data_dir).training_set
-    measurements = InputRoles.from_schema(dataset.schema, NOT_MODEL_INPUTS).measurements
-    return sketched_medians(_training(dataset), measurements).withColumnRenamed("column_name", "feature")
+    training = read_history(spark, data_dir).training_rows(FIRST_WINDOWS)
+    measurements = InputRoles.from_schema(training.schema, NOT_MODEL_INPUTS).measurements
+    return sketched_medians(training, measurements).withColumnRenamed("column_name", "feature")

@@ -48,7 +48,7 @@ def evaluate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five earliest training rows with the champion's scores, exported as input and output examples."""
-    training = read_history(spark, data_dir).training_set.where(FIRST_WINDOWS.covers("train"))
+    training = read_history(spark, data_dir).training_rows(FIRST_WINDOWS)
     examples = export_examples(_champion(spark, data_dir), training, scratch_folder(spark, "model-examples"))
     return examples.select("place", *ROW_KEYS, LABEL, "prob_defective", "prediction")
 

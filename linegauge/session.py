@@ -14,6 +14,7 @@ def build_session(app_name: str = "linegauge", settings: dict[str, str] | None =
         "spark.ui.enabled": "false",
         # Recording a Python call site for every column operation makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Jobs run the same wide plans many times, and compiling their code again is costly.
         "spark.sql.codegen.cache.maxEntries": "2000",
     }

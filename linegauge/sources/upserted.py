@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linegauge.operators.changes import newest_per_key
+from linegauge.operators.changes import newest_per_key, require_key
 from linegauge.sources.versioned import VersionedTable
 
 
@@ -31,13 +31,18 @@ class UpsertedTable:
         return newest_per_key(of_keys(self.layers.read_appended(self._base())), self.keys, self.number_column)
 
     def upsert(self, rows: DataFrame) -> int:
-        """Insert or replace rows, at most one per key, and return the number of this upsert."""
+        """Insert or replace rows, whose keys must be filled and unique, and return the number of this upsert."""
         number, base = self.upserts() + 1, self._base()
         rows = rows.withColumn(self.number_column, F.lit(number).cast("long"))
         if number - base >= self.most_layers:
             rows = newest_per_key(self.layers.read_appended(base).unionByName(rows), self.keys, self.number_column)
             base = number
-        return self.layers.write(rows, number, describe=lambda written: {"base": base})
+
+        def describe(written: DataFrame) -> dict:
+            require_key(written, self.keys)
+            return {"base": base}
+
+        return self.layers.write(rows, number, describe)
 
     def _base(self) -> int:
         """The last version that holds the whole table."""

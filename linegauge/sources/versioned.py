@@ -1,7 +1,7 @@
 """Parquet tables with numbered, immutable versions.
 
-    table/data/<random name>/     the rows of one write
-    table/manifest/<version>.json which folder holds that version, its schema and its properties
+    table/data/<random name>/       the rows of one write
+    table/manifest/<version>.json   which folder holds that version, its schema and its properties
 
 The manifest entry is written last and readers trust nothing else, so a write that fails or is
 refused is never seen and never harms an earlier version. One job writes a table at a time.
@@ -16,7 +16,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linegauge.sources import files
+from linegauge.sources.records import NumberedRecords
 
 Describe = Callable[[DataFrame], dict]
 
@@ -28,15 +28,18 @@ class VersionedTable:
     spark: SparkSession
     path: str
 
+    @property
+    def _manifest(self) -> NumberedRecords:
+        return NumberedRecords(self.spark, f"{self.path}/manifest")
+
     def versions(self) -> list[int]:
-        names = files.list_names(self.spark, f"{self.path}/manifest")
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+        return self._manifest.numbers()
 
     def latest(self) -> int | None:
-        return max(self.versions(), default=None)
+        return self._manifest.latest()
 
     def has(self, version: int) -> bool:
-        return files.exists(self.spark, self._entry_path(version))
+        return self._manifest.has(version)
 
     def write(self, rows: DataFrame, version: int | None = None, describe: Describe | None = None) -> int:
         """Write the next version, counting from 0, and return its number.
@@ -61,15 +64,14 @@ class VersionedTable:
         """The second half of `write`, for Parquet files that are already in or below a `new_folder`."""
         properties = describe(self.spark.read.schema(schema).parquet(folder)) if describe else {}
         if version is None:
-            version = max(self.versions(), default=-1) + 1
+            version = self._manifest.next_number()
         entry = {
             "version": version,
             "written_at": datetime.now(UTC),
             "folder": folder.removeprefix(f"{self.path}/"),
             "schema": schema.json(),
         }
-        text = json.dumps(properties | entry, default=lambda moment: moment.isoformat())
-        files.publish_text(self.spark, self._entry_path(version), text)
+        self._manifest.write(version, properties | entry)
         return version
 
     def properties(self, version: int | None = None) -> dict:
@@ -77,12 +79,11 @@ class VersionedTable:
         wanted = self.latest() if version is None else version
         if wanted is None or not self.has(wanted):
             raise LookupError(f"{self.path} has no version {'yet' if version is None else version}")
-        return json.loads(files.read_text(self.spark, self._entry_path(wanted)))
+        return self._manifest.read(wanted)
 
     def history(self, properties: str) -> DataFrame:
         """One row per version: `version`, `written_at` and the properties declared in a DDL string."""
-        schema = f"version BIGINT, written_at TIMESTAMP, {properties}"
-        return self.spark.read.schema(schema).json(f"{self.path}/manifest")
+        return self.spark.read.schema(f"version BIGINT, written_at TIMESTAMP, {properties}").json(self._manifest.path)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the latest."""
@@ -93,9 +94,6 @@ class VersionedTable:
         versions = [version for version in self.versions() if version >= since]
         return self._read([self.properties(version) for version in versions or [since]])
 
-    def _entry_path(self, version: int) -> str:
-        return f"{self.path}/manifest/{version}.json"
-
     def _read(self, entries: Sequence[dict]) -> DataFrame:
         schema = StructType.fromJson(json.loads(entries[-1]["schema"]))
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{entry['folder']}" for entry in entries))

@@ -9,8 +9,7 @@ row. The result is therefore the same however the input is cut into batches and
 each feed is delivered in arrival order.
 """
 
-import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import timedelta
 from functools import reduce
 
@@ -22,15 +21,14 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from linegauge.domain.events import EVENT_SCHEMA, VERDICT_WAIT
 from linegauge.domain.feeds import ARRIVAL, FEEDS, INSPECTIONS, VERDICTS, Feed
 from linegauge.functions.times import micros, millis, whole_millis
-from linegauge.operators.skew import CROWD_ROWS, crowded_slots, every_salt, key_slot, salt_count
+from linegauge.operators.skew import CROWD_ROWS
 from linegauge.sources import files
+from linegauge.sources.records import NumberedRecords
 from linegauge.sources.small import small_frame
 from linegauge.sources.versioned import VersionedTable
+from linegauge.streaming.hot_units import HotUnits
 from linegauge.streaming.runtime import AppendTable, catch_up, stateful_defaults, summary_sink
 
-# What a scanner reports for a serial number that it cannot read, so shared by many units.
-SHARED_SERIALS = ("NOREAD", "")
-
 # Later than any time that can be written with a four-digit year, plus any wait.
 _END_OF_TIME = "make_timestamp(10100, 1, 1, 0, 0, 0)"
 _MARK_SCHEMA = StructType([StructField("feed", StringType()), StructField("reached", TimestampType())])
@@ -85,17 +83,6 @@ class LabelJoin:
             self._marks.append(feeds.withColumn("reached", F.expr(_END_OF_TIME)).coalesce(1))
         self.run()
 
-    def hot_slots(self, expected_inspections: DataFrame) -> list[int]:
-        """The key slots whose inspections are spread over many state partitions, each with the verdicts.
-
-        The first call chooses them. Like the number of state partitions, they cannot change later.
-        """
-        path = f"{self.folder}/hot_unit_slots.json"
-        if not files.exists(self.spark, path):
-            slots = crowded_slots(expected_inspections, "unit_id", self.crowd_rows)
-            files.publish_text(self.spark, path, json.dumps(slots))
-        return json.loads(files.read_text(self.spark, path))
-
     @property
     def _marks(self) -> AppendTable:
         """Statements that a feed has reached some event time, which let a watermark move without new rows."""
@@ -105,12 +92,13 @@ class LabelJoin:
         return {INSPECTIONS: self.inspections, VERDICTS: self.verdicts}[feed]
 
     def _joined(self) -> DataFrame:
-        in_hot_slot = key_slot("unit_id").isin(self.hot_slots(self.inspections.read()))
-        salts = salt_count(in_hot_slot | F.col("unit_id").isin(*SHARED_SERIALS))
-        dealt = self.inspections.stream().withColumn("_salt", F.pmod("_metadata.row_index", salts).cast("int"))
-        copied = self.verdicts.stream().withColumn("_salt", every_salt(salts))
-        inspections = self._watermarked(INSPECTIONS, dealt).alias("i")
-        verdicts = self._watermarked(VERDICTS, copied).alias("v")
+        hot = self._hot_units()
+        raw_inspections, raw_verdicts = self.inspections.stream(), self.verdicts.stream()
+        numbered = raw_inspections.withColumn("_row", F.col("_metadata.row_index"))
+        dealt = INSPECTIONS.on_time(numbered).withColumn("_salt", hot.inspection_salt(F.col("_row")))
+        copied = VERDICTS.on_time(raw_verdicts).withColumn("_salt", hot.verdict_salts())
+        inspections = self._watermarked(INSPECTIONS, dealt, raw_inspections).alias("i")
+        verdicts = self._watermarked(VERDICTS, copied, raw_verdicts).alias("v")
         # The condition on the clocks follows from the exact one; it tells Spark when state has expired.
         matches = f"""i.unit_id = v.unit_id AND i._salt = v._salt
             AND v._clock >= i._clock AND v._clock <= i._clock + INTERVAL {millis(self.wait)} MILLISECONDS
@@ -118,20 +106,40 @@ class LabelJoin:
         joined = inspections.join(verdicts, F.expr(matches), "left")
         return joined.select("i.*", "v.is_defective", "v.label_available_date")
 
-    def _watermarked(self, feed: Feed, raw: DataFrame) -> DataFrame:
+    def _watermarked(self, feed: Feed, rows: DataFrame, raw: DataFrame) -> DataFrame:
         """A feed's on-time rows, with a watermark on `_clock`.
 
-        Spark follows the slowest of a query's watermarks. A second one, on arrival time, keeps a row
-        from a machine whose clock runs fast from expiring rows that are still due.
+        Spark follows the slowest of a query's watermarks. A second one, on the arrival times of the
+        `raw` stream, keeps a machine whose clock runs fast from expiring rows that are still due.
         """
         marks = self._marks.stream().where(F.col("feed") == feed.name)
-        rows = feed.on_time(raw).unionByName(_ticks(feed, marks, "reached"), allowMissingColumns=True)
+        rows = rows.unionByName(_ticks(feed, marks, "reached"), allowMissingColumns=True)
         arrivals = _ticks(feed, raw, ARRIVAL).union(_ticks(feed, marks, _END_OF_TIME))
         delay = millis(feed.lateness)
         return _with_watermark(feed, rows, delay).unionByName(
             _with_watermark(feed, arrivals, delay + 1), allowMissingColumns=True
         )
 
+    def _hot_units(self) -> HotUnits:
+        """The hot units for this run, recorded before it starts. An unfinished batch keeps those it had."""
+        log = NumberedRecords(self.spark, f"{self.folder}/hot_units")
+        hot = HotUnits(**log.read(log.latest())) if log.numbers() else HotUnits()
+        if self._last_batch("offsets") == self._last_batch("commits"):
+            hot = hot.updated(self.inspections.read(), self._held_verdicts, self.crowd_rows)
+            log.write(log.next_number(), asdict(hot))
+        return hot
+
+    def _last_batch(self, log: str) -> int | None:
+        """The last micro-batch that the join has started (`offsets`) or finished (`commits`)."""
+        names = files.list_names(self.spark, f"{self.events.checkpoint}/{log}")
+        return max((int(name) for name in names if name.isdigit()), default=None)
+
+    def _held_verdicts(self) -> DataFrame:
+        if self._last_batch("commits") is None:
+            return small_frame(self.spark, [], VERDICTS.typed_schema)
+        state = self.spark.read.format("statestore").option("joinSide", "right").load(self.events.checkpoint)
+        return state.select("value.*")
+
     def _late_sink(self) -> DataStreamWriter:
         late = late_rows(self.inspections.stream(), self.verdicts.stream())
         return summary_sink(late, self.late_counts, count_late_rows)

@@ -25,6 +25,11 @@ class AppendTable:
     path: str
     schema: StructType
 
+    @property
+    def checkpoint(self) -> str:
+        """Where the stream that writes the table keeps its progress. Readers skip the folder."""
+        return f"{self.path}/_checkpoint"
+
     def read(self) -> DataFrame:
         files.make_folder(self.spark, self.path)
         return self.spark.read.schema(self.schema).parquet(self.path)
@@ -39,7 +44,7 @@ class AppendTable:
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once, across restarts."""
         writer = stream.select(self.schema.names).writeStream.format("parquet")
-        return writer.options(path=self.path, checkpointLocation=f"{self.path}/_checkpoint")
+        return writer.options(path=self.path, checkpointLocation=self.checkpoint)
 
 
 def batch_sink(stream: DataFrame, folder: str, action: Callable[[DataFrame, int], object]) -> DataStreamWriter:

@@ -19,8 +19,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, which the JVM's quick compiler alone gets through sooner.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:-DontCompileHugeMethods",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.ui.showConsoleProgress": "false",
         },

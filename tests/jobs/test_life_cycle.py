@@ -1,6 +1,7 @@
 """A made-up plant, run through the command line from landed files to retraining after drift."""
 
-from datetime import datetime
+import json
+from datetime import datetime, timedelta
 from unittest.mock import patch
 
 import pytest
@@ -10,7 +11,7 @@ from linegauge.domain.feeds import FEEDS
 from linegauge.jobs.model_store import ModelStore
 from linegauge.jobs.refresh import Warehouse
 from linegauge.streaming.replay import inbox
-from tests.support.records import production, raw_rows
+from tests.support.records import inspection, production, raw_rows, verdict
 
 
 def test_from_first_refresh_to_retraining_after_drift(spark, folder):
@@ -56,6 +57,22 @@ def test_from_first_refresh_to_retraining_after_drift(spark, folder):
         run("retrain", "warehouse", "models")
 
 
+def test_a_final_refresh_of_json_files_can_be_repeated(spark, tmp_path, folder):
+    now = datetime.now()
+    inspections = [inspection("judged", now), inspection("waiting", now), inspection("bad", now, shift="weekend")]
+    for feed, records in zip(FEEDS, [inspections, [verdict("judged", now + timedelta(hours=1), 1)]]):
+        landed = tmp_path / "landing" / feed.name / "today.json"
+        landed.parent.mkdir(parents=True)
+        landed.write_text("\n".join(json.dumps(record, default=str) for record in records))
+
+    warehouse = Warehouse(spark, f"{folder}/warehouse")
+    for _ in range(2):
+        main(["refresh", f"--landing={folder}/landing", f"--warehouse={warehouse.folder}", "--final"])
+        labels = warehouse.spine.read().select("unit_id", "is_defective")
+        assert sorted(labels.collect()) == [("judged", 1), ("waiting", None)]
+        assert [row.unit_id for row in warehouse.validation(FEEDS[0]).quarantine.read().collect()] == ["bad"]
+
+
 def test_a_ready_made_query_can_be_written_out(spark, data_dir, folder):
     main(["query", "range_violations", f"--data={data_dir}", f"--output={folder}/result"])
     assert spark.read.parquet(f"{folder}/result").count() == 12

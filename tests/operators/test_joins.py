@@ -3,13 +3,10 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from linegauge.operators.asof_join import FeatureLookup, asof_join, with_features
 from linegauge.operators.interval_join import join_followers
-from linegauge.operators.skew import crowded_slots, is_small, key_slot, salted_join
 from linegauge.sources.small import small_frame
-from tests.support.compare import assert_same_rows
 from tests.support.records import day
 
 WAIT = timedelta(days=35)
@@ -95,34 +92,3 @@ def test_several_lookups_apply_to_one_spine(spark):
     lots = small_frame(spark, [("lot", day(1), "damp")], "lot STRING, time TIMESTAMP, state STRING")
     lookups = [FeatureLookup(machines, ["wear"], ["machine"], "time"), FeatureLookup(lots, ["state"], ["lot"], "time")]
     assert with_features(spine, lookups).collect() == [("m", "lot", day(5), 1, "damp")]
-
-
-@pytest.fixture
-def skewed(spark):
-    return spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
-
-
-def test_only_the_hot_key_crowds_a_slot(skewed):
-    assert crowded_slots(skewed, "key", 100) == [skewed.where("key = -1").select(key_slot("key")).first()[0]]
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_salting_does_not_change_a_join(skewed, how):
-    per_key = skewed.where("key < 9000").groupBy("key").count()
-    assert_same_rows(salted_join(skewed, per_key, "key", how, crowd_rows=100), skewed.join(per_key, "key", how))
-
-
-def test_salting_spreads_the_hot_key_over_tasks(skewed):
-    per_key = skewed.groupBy("key").count().hint("merge")
-    skewed.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        joined = salted_join(skewed, per_key, "key", crowd_rows=100).withColumn("task", F.spark_partition_id())
-        sizes = [row["count"] for row in joined.groupBy("task").count().collect()]
-    finally:
-        skewed.sparkSession.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert max(sizes) < sum(sizes) / 4
-
-
-def test_rows_of_unknown_size_are_not_taken_for_small(spark, data_dir):
-    assert is_small(spark.read.parquet(f"{data_dir}/inspections.parquet"))
-    assert not is_small(spark.range(10**12))

@@ -28,7 +28,7 @@ def emitted(join: LabelJoin) -> Counter:
 
 
 def held_inspections(join: LabelJoin) -> list:
-    state = join.spark.read.format("statestore").option("joinSide", "left").load(f"{join.events.path}/_checkpoint")
+    state = join.spark.read.format("statestore").option("joinSide", "left").load(join.events.checkpoint)
     return state.select("value.unit_id", "partition_id").collect()
 
 
@@ -53,7 +53,7 @@ def test_matches_come_at_once_and_the_rest_when_their_wait_is_over(join):
         join.run()
 
 
-def test_restarted_streams_equal_the_batch_join_despite_late_rows_fast_clocks_and_a_hot_unit(join):
+def test_restarted_streams_equal_the_batch_join_despite_late_rows_fast_clocks_and_hot_units(join):
     chance = random.Random(8)
 
     def unit(number: int) -> str:
@@ -65,6 +65,9 @@ def test_restarted_streams_equal_the_batch_join_despite_late_rows_fast_clocks_an
     inspections = [inspection(unit(n), day(n), arrival(day(n), 35)) for n in range(300)]
     dates = [day(n + chance.choice([0, 1, 20, 35, 36])) for n in range(300)]
     verdicts = [verdict(unit(n), time, n % 3, arrival(time, 1)) for n, time in enumerate(dates) if n % 2]
+    # This unit turns hot in the second run, when the join already holds a verdict for some of its inspections.
+    inspections += [inspection("hot later", day(n), arrived=day(110)) for n in (90, 105) for _ in range(40)]
+    verdicts += [verdict("hot later", day(99), 1), verdict("hot later", day(120), 0)]
     inspections.append(inspection("fast clock", datetime(9999, 12, 30), arrived=day(1)))
     verdicts += [verdict("fast clock", datetime(9999, 12, 31), arrived=day(n)) for n in (2, 290)]
 
