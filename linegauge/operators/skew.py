@@ -54,13 +54,9 @@ def salted_join(
         return rows.join(per_key, key, how)
     salts = salt_count(key_slot(key).isin(hot))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    return salted.join(per_key.withColumn("_salt", every_salt(salts)), [key, "_salt"], how).drop("_salt")
+    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def salt_count(is_hot: Column) -> Column:
     return F.when(is_hot, SALTS).otherwise(1)
-
-
-def every_salt(salts: Column) -> Column:
-    """A generator that repeats a row once for each of its key's salts."""
-    return F.explode(F.sequence(F.lit(0), salts - 1))

@@ -45,8 +45,8 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     events = labelled(read_history(spark, data_dir).events)
     training = materialize(events.where(FIRST_WINDOWS.covers("train")).select(LABEL, *READINGS), "readings")
     design = Design.prepare(training, LABEL, InputRoles(measurements=READINGS), Recipe(min_variance=0.0))
-    rows = []
-    for fit in concurrently(spark, *(partial(design.fit, settings) for settings in PENALTY_PATH)):
+    fits, rows = [partial(design.fit, settings) for settings in PENALTY_PATH], []
+    for fit in concurrently(spark, *fits, at_once=design.fits_at_once):
         fitted = {term.feature: term.coefficient for term in fit.model.terms}
         coefficients = dict.fromkeys(READINGS, 0.0) | fitted | {INTERCEPT: fit.model.intercept}
         rows += [(fit.model.settings.reg_param, *term, fit.objectives[-1]) for term in coefficients.items()]

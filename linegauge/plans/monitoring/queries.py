@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linegauge.domain import drift
 from linegauge.domain.features import FEATURES
-from linegauge.domain.feeds import READINGS
+from linegauge.domain.feeds import LABEL, READINGS
 from linegauge.domain.periods import BASELINE_YEAR, FIRST_WINDOWS
 from linegauge.jobs.feature_tables import rebuild_tables
 from linegauge.jobs.model_store import ModelStore
@@ -16,7 +16,7 @@ from linegauge.jobs.retraining import run_cycle
 from linegauge.models.store import Catalogue
 from linegauge.operators.profiles import value_profile
 from linegauge.operators.splits import SplitWindows
-from linegauge.sources.scratch import scratch_folder
+from linegauge.sources.scratch import materialize, scratch_folder
 from linegauge.sources.tables import read_history, read_table
 
 
@@ -85,6 +85,14 @@ def performance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.monthly_performance(read_table(spark, data_dir, "scored_units"))
 
 
+def champion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored champion's AUC-PR and F1 per month, from scoring every inspection and joining its verdicts."""
+    history = read_history(spark, data_dir)
+    scored = Catalogue(spark, data_dir).model("champion").score(history.with_own_features(history.events))
+    scores = scored.select("model_version", "timestamp", LABEL, "prob_defective", "prediction")
+    return drift.monthly_performance(materialize(scores, "scores"))
+
+
 def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's monthly drift signals, and the outcome of the retraining cycle that any alert starts.
 

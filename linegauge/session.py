@@ -37,11 +37,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
     All actions finish before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -1,18 +1,25 @@
-"""Spreading the inspections of a hot serial number over the state partitions of the stream join.
+"""Spreading a hot serial number over the state partitions of the stream join, whose key includes `_salt`.
 
-A scanner that fails can give a third of all inspections the same serial. Its inspections are then
-dealt out over many salts, and its verdicts are copied to all of them. Verdicts that the join already
-holds were not copied, so the dealing starts with the first inspection that none of them can match.
+A scanner that fails can give a third of a feed's rows the same serial. Those rows are then dealt out
+over many salts, and the other feed's rows of that serial are copied to all of them.
+
+Dealing out verdicts needs more care, because each copy of an inspection sees only some of them and so
+cannot tell that there was none. The copies therefore only report matches. The inspection itself stays
+where it was and meets a few witnesses, verdict times without a verdict, which tell it whether to come
+out unlabelled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.domain.feeds import ARRIVAL, INSPECTIONS, VERDICTS
-from linegauge.operators.skew import crowded_slots, every_salt, key_slot, salt_count
+from linegauge.domain.feeds import ARRIVAL, INSPECTIONS, LABEL, VERDICTS
+from linegauge.functions.times import time_bucket
+from linegauge.operators.skew import SALTS, crowded_slots, key_slot, salt_count
 from linegauge.session import concurrently
 
 # Before any time with a four-digit year.
@@ -21,34 +28,85 @@ _ALWAYS = -(10**17)
 
 @dataclass(frozen=True)
 class HotUnits:
-    """Each hot key slot with the event time from which it is dealt out, and the last arrival examined.
+    """A feed's hot key slots, each with the event time from which it is dealt out, and the last arrival examined.
 
-    Times are epoch microseconds. Slots are only ever added.
+    Rows that the join already holds were not copied, so dealing starts beyond their reach. Times are
+    epoch microseconds. Slots are only ever added.
     """
 
     dealt_since: tuple[tuple[int, int], ...] = ()
     examined_until: int = _ALWAYS
 
-    def updated(self, inspections: DataFrame, held_verdicts: Callable[[], DataFrame], crowd_rows: int) -> "HotUnits":
-        """Add the slots that are hot among the raw inspections that have not been examined yet."""
-        new = inspections.where(F.col(ARRIVAL) > F.timestamp_micros(F.lit(self.examined_until)))
+    def updated(self, raw: DataFrame, held: Callable[[], DataFrame], crowd_rows: int) -> "HotUnits":
+        """Add the slots that are hot among the raw rows that have not been examined yet.
+
+        `held` gives the other feed's held rows, as `unit_id` and the first time that is `out_of_reach`.
+        """
+        new = raw.where(F.col(ARRIVAL) > F.timestamp_micros(F.lit(self.examined_until)))
         hot, (latest,) = concurrently(
             new.sparkSession,
             lambda: crowded_slots(new, "unit_id", crowd_rows),
             new.agg(F.unix_micros(F.max(ARRIVAL))).first,
         )
         added = sorted(set(hot) - set(dict(self.dealt_since)))
-        last_held = {}
-        if added:
-            per_slot = held_verdicts().groupBy(key_slot("unit_id")).agg(F.unix_micros(F.max(VERDICTS.event_time)))
-            last_held = dict(per_slot.collect())
-        dealt_since = (*self.dealt_since, *((slot, last_held.get(slot, _ALWAYS)) for slot in added))
+        safe_since = dict(held().groupBy(key_slot("unit_id")).max("out_of_reach").collect()) if added else {}
+        dealt_since = (*self.dealt_since, *((slot, safe_since.get(slot, _ALWAYS)) for slot in added))
         return HotUnits(dealt_since, self.examined_until if latest is None else latest)
 
-    def inspection_salt(self, row_number: Column) -> Column:
+    def has_unit(self) -> Column:
+        return key_slot("unit_id").isin([slot for slot, _ in self.dealt_since])
+
+    def deals(self, event_time: str) -> Column:
         entries = ", ".join(f"{slot}L, {since}L" for slot, since in self.dealt_since)
         since = F.expr(f"CAST(map({entries}) AS MAP<BIGINT, BIGINT>)")[key_slot("unit_id")]
-        return F.pmod(row_number, salt_count(F.unix_micros(INSPECTIONS.event_time) >= since)).cast("int")
+        return F.coalesce(F.unix_micros(event_time) >= since, F.lit(False))
+
+
+@dataclass(frozen=True)
+class Salting:
+    """Salts for rows that carry `_turn` (see `with_turn`). Those from `SALTS` on serve dealt verdicts."""
+
+    inspections: HotUnits
+    verdicts: HotUnits
+    wait: timedelta
+
+    def salt_inspections(self, rows: DataFrame) -> DataFrame:
+        own = F.array(F.when(self.inspections.deals(INSPECTIONS.event_time), F.col("_turn")).otherwise(0))
+        with_copies = F.concat(own, F.expr(f"sequence({SALTS}, {2 * SALTS - 1})"))
+        return rows.withColumn("_salt", F.explode(F.when(self.verdicts.has_unit(), with_copies).otherwise(own)))
+
+    def salt_verdicts(self, rows: DataFrame) -> DataFrame:
+        is_dealt = self.verdicts.deals(VERDICTS.event_time) & F.isnotnull(LABEL)
+        rows = rows.select(*VERDICTS.record_schema.names, "_turn")
+        if self.verdicts.dealt_since:
+            rows = _with_witnesses(rows, is_dealt, self.wait)
+        own = F.sequence(F.lit(0), salt_count(self.inspections.has_unit()) - 1)
+        dealt = F.array(F.zeroifnull("_turn") + SALTS)
+        return rows.withColumn("_salt", F.explode(F.when(is_dealt, dealt).otherwise(own)))
+
+
+def _with_witnesses(verdicts: DataFrame, is_dealt: Column, wait: timedelta) -> DataFrame:
+    """Add a unit's first and last dealt time in each half wait: a wait that holds a dealt verdict holds one of them.
+
+    They are taken per Arrow batch, because a streaming aggregation would hold them back.
+    """
+    time = VERDICTS.event_time
+
+    def add_witnesses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.table, batches):
+            periods = rows.filter(rows["_period"].is_valid()).group_by(["unit_id", "_period"])
+            ends = [periods.aggregate([(time, end)]).rename_columns({f"{time}_{end}": time}) for end in ("min", "max")]
+            yield from pa.concat_tables([rows, *ends], promote_options="default").to_batches()
+
+    marked = verdicts.withColumn("_period", F.when(is_dealt, time_bucket(F.unix_micros(time), wait / 2)))
+    return marked.mapInArrow(add_witnesses, marked.schema.toNullable()).drop("_period")
+
+
+def with_turn(parquet_rows: DataFrame) -> DataFrame:
+    """Add `_turn`, which counts through the salts by position in the file: it parts copies, and repeats on a retry."""
+    return parquet_rows.withColumn("_turn", F.expr(f"int(coalesce(_metadata.row_index % {SALTS}, 0))"))
+
 
-    def verdict_salts(self) -> Column:
-        return every_salt(salt_count(key_slot("unit_id").isin([slot for slot, _ in self.dealt_since])))
+def real_events(joined: DataFrame) -> DataFrame:
+    """Drop what salting added to the join's result: matches with a witness, and copies without a match."""
+    return joined.where(f"{LABEL} IS NOT NULL OR ({VERDICTS.event_time} IS NULL AND _salt < {SALTS})")

@@ -9,9 +9,10 @@ row. The result is therefore the same however the input is cut into batches and
 each feed is delivered in arrival order.
 """
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,12 @@ from linegauge.domain.events import EVENT_SCHEMA, VERDICT_WAIT
 from linegauge.domain.feeds import ARRIVAL, FEEDS, INSPECTIONS, VERDICTS, Feed
 from linegauge.functions.times import micros, millis, whole_millis
 from linegauge.operators.skew import CROWD_ROWS
+from linegauge.session import concurrently
 from linegauge.sources import files
 from linegauge.sources.records import NumberedRecords
 from linegauge.sources.small import small_frame
 from linegauge.sources.versioned import VersionedTable
-from linegauge.streaming.hot_units import HotUnits
+from linegauge.streaming.hot_units import HotUnits, Salting, real_events, with_turn
 from linegauge.streaming.runtime import AppendTable, catch_up, stateful_defaults, summary_sink
 
 # Later than any time that can be written with a four-digit year, plus any wait.
@@ -92,40 +94,36 @@ class LabelJoin:
         return {INSPECTIONS: self.inspections, VERDICTS: self.verdicts}[feed]
 
     def _joined(self) -> DataFrame:
-        hot = self._hot_units()
-        raw_inspections, raw_verdicts = self.inspections.stream(), self.verdicts.stream()
-        numbered = raw_inspections.withColumn("_row", F.col("_metadata.row_index"))
-        dealt = INSPECTIONS.on_time(numbered).withColumn("_salt", hot.inspection_salt(F.col("_row")))
-        copied = VERDICTS.on_time(raw_verdicts).withColumn("_salt", hot.verdict_salts())
-        inspections = self._watermarked(INSPECTIONS, dealt, raw_inspections).alias("i")
-        verdicts = self._watermarked(VERDICTS, copied, raw_verdicts).alias("v")
+        salting = Salting(*concurrently(self.spark, *(partial(self._hot_units, feed) for feed in FEEDS)), self.wait)
+        inspections = self._join_side(INSPECTIONS, salting.salt_inspections).alias("i")
+        verdicts = self._join_side(VERDICTS, salting.salt_verdicts).alias("v")
         # The condition on the clocks follows from the exact one; it tells Spark when state has expired.
         matches = f"""i.unit_id = v.unit_id AND i._salt = v._salt
             AND v._clock >= i._clock AND v._clock <= i._clock + INTERVAL {millis(self.wait)} MILLISECONDS
             AND unix_micros(v.label_available_date) - unix_micros(i.timestamp) BETWEEN 1 AND {micros(self.wait)}"""
         joined = inspections.join(verdicts, F.expr(matches), "left")
-        return joined.select("i.*", "v.is_defective", "v.label_available_date")
+        return real_events(joined.select("i.*", "v.is_defective", "v.label_available_date"))
 
-    def _watermarked(self, feed: Feed, rows: DataFrame, raw: DataFrame) -> DataFrame:
-        """A feed's on-time rows, with a watermark on `_clock`.
+    def _join_side(self, feed: Feed, salt: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A feed's on-time rows, salted and with a watermark on `_clock`.
 
-        Spark follows the slowest of a query's watermarks. A second one, on the arrival times of the
-        `raw` stream, keeps a machine whose clock runs fast from expiring rows that are still due.
+        Spark follows the slowest of a query's watermarks. A second one, on arrival times, keeps a
+        machine whose clock runs fast from expiring rows that are still due.
         """
-        marks = self._marks.stream().where(F.col("feed") == feed.name)
-        rows = rows.unionByName(_ticks(feed, marks, "reached"), allowMissingColumns=True)
+        raw, marks = self._raw(feed).stream(), self._marks.stream().where(F.col("feed") == feed.name)
+        rows = salt(feed.on_time(with_turn(raw))).unionByName(_ticks(feed, marks, "reached"), allowMissingColumns=True)
         arrivals = _ticks(feed, raw, ARRIVAL).union(_ticks(feed, marks, _END_OF_TIME))
         delay = millis(feed.lateness)
         return _with_watermark(feed, rows, delay).unionByName(
             _with_watermark(feed, arrivals, delay + 1), allowMissingColumns=True
         )
 
-    def _hot_units(self) -> HotUnits:
-        """The hot units for this run, recorded before it starts. An unfinished batch keeps those it had."""
-        log = NumberedRecords(self.spark, f"{self.folder}/hot_units")
+    def _hot_units(self, feed: Feed) -> HotUnits:
+        """A feed's hot units for this run, recorded before it starts. An unfinished batch keeps those it had."""
+        log = NumberedRecords(self.spark, f"{self.folder}/hot_units/{feed.name}")
         hot = HotUnits(**log.read(log.latest())) if log.numbers() else HotUnits()
         if self._last_batch("offsets") == self._last_batch("commits"):
-            hot = hot.updated(self.inspections.read(), self._held_verdicts, self.crowd_rows)
+            hot = hot.updated(self._raw(feed).read(), partial(self._held_partners, feed), self.crowd_rows)
             log.write(log.next_number(), asdict(hot))
         return hot
 
@@ -134,11 +132,16 @@ class LabelJoin:
         names = files.list_names(self.spark, f"{self.events.checkpoint}/{log}")
         return max((int(name) for name in names if name.isdigit()), default=None)
 
-    def _held_verdicts(self) -> DataFrame:
+    def _held_partners(self, feed: Feed) -> DataFrame:
+        """The rows that wait in the join for rows of `feed`, each with the first time that it cannot match."""
         if self._last_batch("commits") is None:
-            return small_frame(self.spark, [], VERDICTS.typed_schema)
-        state = self.spark.read.format("statestore").option("joinSide", "right").load(self.events.checkpoint)
-        return state.select("value.*")
+            return small_frame(self.spark, [], "unit_id STRING, out_of_reach BIGINT")
+        side, out_of_reach = {
+            INSPECTIONS: ("right", "unix_micros(value.label_available_date)"),
+            VERDICTS: ("left", f"unix_micros(value.timestamp) + {micros(self.wait) + 1}"),
+        }[feed]
+        state = self.spark.read.format("statestore").option("joinSide", side).load(self.events.checkpoint)
+        return state.selectExpr("value.unit_id", f"{out_of_reach} AS out_of_reach")
 
     def _late_sink(self) -> DataStreamWriter:
         late = late_rows(self.inspections.stream(), self.verdicts.stream())

@@ -27,8 +27,8 @@ def emitted(join: LabelJoin) -> Counter:
     return Counter(map(tuple, join.events.read().select("unit_id", "is_defective").collect()))
 
 
-def held_inspections(join: LabelJoin) -> list:
-    state = join.spark.read.format("statestore").option("joinSide", "left").load(join.events.checkpoint)
+def held(join: LabelJoin, side: str = "left") -> list:
+    state = join.spark.read.format("statestore").option("joinSide", side).load(join.events.checkpoint)
     return state.select("value.unit_id", "partition_id").collect()
 
 
@@ -41,12 +41,12 @@ def test_matches_come_at_once_and_the_rest_when_their_wait_is_over(join):
     deliver(join, [inspection("newest", day(70, milliseconds=1))], [])
     join.pause()
     assert emitted(join) == {("judged", 1): 1, ("lost", None): 1}
-    assert sorted(row.unit_id for row in held_inspections(join)) == ["newest", "recent"]
+    assert sorted(row.unit_id for row in held(join)) == ["newest", "recent"]
 
     deliver(join, [], [verdict("recent", day(80))])
     join.finish()
     assert emitted(join) == {("judged", 1): 1, ("lost", None): 1, ("recent", 0): 1, ("newest", None): 1}
-    assert held_inspections(join) == []
+    assert held(join) == []
 
     deliver(join, [inspection("after the end", day(90))], [])
     with pytest.raises(RuntimeError, match="after the streams had ended"):
@@ -68,13 +68,17 @@ def test_restarted_streams_equal_the_batch_join_despite_late_rows_fast_clocks_an
     # This unit turns hot in the second run, when the join already holds a verdict for some of its inspections.
     inspections += [inspection("hot later", day(n), arrived=day(110)) for n in (90, 105) for _ in range(40)]
     verdicts += [verdict("hot later", day(99), 1), verdict("hot later", day(120), 0)]
+    # This unit's verdicts turn hot while the join holds an inspection. Later ones are matched by some or none.
+    inspections += [inspection("retested", day(n)) for n in (95, 125, 126, 160, 160.5, 161, 200, 290)]
+    verdicts += [verdict("retested", day(n + k / 40), k % 2) for n in (129.5, 160, 320) for k in range(40)]
     inspections.append(inspection("fast clock", datetime(9999, 12, 30), arrived=day(1)))
     verdicts += [verdict("fast clock", datetime(9999, 12, 31), arrived=day(n)) for n in (2, 290)]
 
     for start, end in pairwise([day(0), day(100), day(200), day(999)]):
         deliver(join, *([row for row in rows if start <= row[ARRIVAL] < end] for rows in (inspections, verdicts)))
         join.run()
-    assert len({row.partition_id for row in held_inspections(join) if row.unit_id == "hot"}) > 3
+    assert len({row.partition_id for row in held(join) if row.unit_id == "hot"}) > 3
+    assert len({row.partition_id for row in held(join, "right") if row.unit_id == "retested"}) > 3
     join.finish()
 
     raw = {INSPECTIONS: join.inspections.read(), VERDICTS: join.verdicts.read()}
