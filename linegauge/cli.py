@@ -30,7 +30,7 @@ _FOLDERS = {
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest newly landed files and bring the event, spine and feature tables up to date."""
-    refresh(spark, args.landing, args.warehouse, landing_format=args.format, final=args.final)
+    refresh(spark, args.landing, args.warehouse, landing_format=args.format, backlog=args.backlog, final=args.final)
 
 
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refreshing = command(_refresh, "landing", "warehouse")
     refreshing.add_argument("--format", choices=LANDING_FORMATS, default="json", help="of the landed files")
+    refreshing.add_argument("--backlog", action="store_true", help="more files follow: skip the feature table")
     refreshing.add_argument("--final", action="store_true", help="the feeds have ended: release waiting inspections")
     command(_retrain, "warehouse", "models")
     evaluating = command(_evaluate, "models", "reports")

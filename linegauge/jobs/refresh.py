@@ -73,12 +73,19 @@ class Warehouse:
 
 
 def refresh(
-    spark: SparkSession, landing: str, output: str, *, landing_format: str = "json", final: bool = False
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    *,
+    landing_format: str = "json",
+    backlog: bool = False,
+    final: bool = False,
 ) -> Warehouse:
     """Bring every table under `output` up to date with the files that are new in `landing`.
 
     `landing` has a subfolder per feed, holding JSON lines, or Parquet rows that already carry their
     audit columns. Inspections without a verdict wait for later runs, unless this one is `final`.
+    With `backlog`, more files are about to land, and the feature table is left for the run after them.
     """
     if landing_format not in LANDING_FORMATS:
         raise ValueError(f"unknown landing format {landing_format!r}; expected one of {LANDING_FORMATS}")
@@ -95,7 +102,8 @@ def refresh(
         catch_up(*(check.quarantine_sink() for check in checks), *(check.counts_sink() for check in checks))
 
     def refresh_features() -> None:
-        replace_features(warehouse.features, rolling_features(warehouse.events.read()))
+        if not backlog:
+            replace_features(warehouse.features, rolling_features(warehouse.events.read()))
 
     catch_up(*(warehouse.bronze(feed).sink(landed(feed)) for feed in FEEDS))
     concurrently(spark, check_quality, warehouse.label_join.finish if final else warehouse.label_join.run)

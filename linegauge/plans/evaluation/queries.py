@@ -130,6 +130,7 @@ def generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's versions ranked by validation AUC-PR, with weak and overfitted ones flagged."""
     versions = read_table(spark, data_dir, "model_versions").join(generalization_gap(spark, data_dir), "model_version")
+    # By now there is one row per version of the catalogue, so a single window partition is enough.
     best_first = Window.orderBy(F.round("val_auc_pr", TIE_DECIMALS).desc(), "registered_at", "model_version")
     return versions.where("val_auc_pr IS NOT NULL").select(
         "model_version",

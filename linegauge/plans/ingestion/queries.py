@@ -16,7 +16,7 @@ from linegauge.sources.landing import infer_field_types, lay_out
 from linegauge.sources.scratch import scratch_folder
 from linegauge.sources.tables import read_history, read_table
 from linegauge.streaming.ingest import raw_stream
-from linegauge.streaming.replay import arrival_periods, deliveries, inbox
+from linegauge.streaming.replay import arrival_cuts, deliveries, inbox, portions
 from linegauge.streaming.runtime import catch_up
 from linegauge.streaming.validation import Validation
 
@@ -36,8 +36,9 @@ def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     lines = _lines(spark, data_dir, feed)
     bronze = Warehouse(spark, folder).bronze(feed)
     writer = bronze.sink(raw_stream(spark, f"{folder}/landing", feed))
-    for period in arrival_periods([lines], at_least=2, arrival="landed_at"):
-        lay_out(lines.where(period), f"{folder}/landing/{feed.name}")
+    cuts = arrival_cuts([lines], at_least=2, arrival="landed_at")
+    for portion in portions(lines, cuts, arrival="landed_at"):
+        lay_out(portion, f"{folder}/landing/{feed.name}")
         catch_up(writer)
     return bronze.read()
 
@@ -103,15 +104,12 @@ def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and time range of all seven tables, after a refresh that was stopped and resumed on new data."""
     history = read_history(spark, data_dir)
-    archive = {feed: history.raw(feed) for feed in FEEDS}
     landing, output = scratch_folder(spark, "landing"), scratch_folder(spark, "refresh")
-    periods = [
-        run & part
-        for run in (arrived(before=LAST_REFRESH), arrived(since=LAST_REFRESH))
-        for part in arrival_periods([rows.where(run) for rows in archive.values()])
-    ]
-    for is_last in deliveries(archive, landing, periods):
-        refresh(spark, landing, output, landing_format="parquet", final=is_last)
+    runs = [(history.ingested(before=LAST_REFRESH), False), (history.ingested(since=LAST_REFRESH), True)]
+    for new_rows, ends_feeds in runs:
+        for is_last in deliveries({feed: new_rows.raw(feed) for feed in FEEDS}, landing, at_least=1):
+            final = ends_feeds and is_last
+            refresh(spark, landing, output, landing_format="parquet", backlog=not is_last, final=final)
 
     warehouse = Warehouse(spark, output)
     tables = {

@@ -157,7 +157,11 @@ def defect_rate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, how many days verdicts take, with no upper limit: is the 35-day wait long enough?"""
+    """Per month, how many days verdicts take, with no upper limit: is the 35-day wait long enough?
+
+    Every later verdict of a unit counts for each of its inspections. The delays go straight from the
+    join into a sketch per month, and are never shuffled.
+    """
     history = read_history(spark, data_dir)
     day = micros(timedelta(days=1))
     delays = (

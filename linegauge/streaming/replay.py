@@ -5,15 +5,18 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.domain.feeds import ARRIVAL, Feed
+from linegauge.operators.slices import with_slice
 from linegauge.session import concurrently
+from linegauge.sources.scratch import scratch_folder
 from linegauge.streaming.runtime import AppendTable
 
 # A delivery is one micro-batch, so this also bounds what a stateful query takes in at once.
 ROWS_PER_CORE = 500_000
+_MOST_SCANS = 3
 
 
 def inbox(spark: SparkSession, folder: str, feed: Feed) -> AppendTable:
@@ -21,26 +24,36 @@ def inbox(spark: SparkSession, folder: str, feed: Feed) -> AppendTable:
     return AppendTable(spark, f"{folder}/{feed.name}", feed.raw_schema)
 
 
-def arrival_periods(tables: Sequence[DataFrame], at_least: int = 1, arrival: str = ARRIVAL) -> list[Column]:
-    """Conditions that cut tables into consecutive deliveries of about equal size that suit the cluster."""
+def arrival_cuts(tables: Sequence[DataFrame], at_least: int, arrival: str = ARRIVAL) -> list[float]:
+    """Epoch seconds that cut tables into portions of about equal size, as many as the cluster's size calls for."""
     arrivals = reduce(DataFrame.union, (table.select(F.unix_seconds(arrival).alias("second")) for table in tables))
     cores = arrivals.sparkSession.sparkContext.defaultParallelism
     count = max(at_least, math.ceil(arrivals.count() / (ROWS_PER_CORE * cores)))
     shares = [step / count for step in range(1, count)]
-    cuts = sorted(set(arrivals.approxQuantile("second", shares, 0.1 / count))) if shares else []
-    reached = [F.col(arrival) >= F.timestamp_seconds(F.lit(int(cut))) for cut in cuts]
-    return [start & ~end for start, end in pairwise([F.lit(True), *reached, F.lit(False)])]
+    return sorted(set(arrivals.approxQuantile("second", shares, 0.1 / count))) if shares else []
 
 
-def deliveries(archive: Mapping[Feed, DataFrame], folder: str, periods: Sequence[Column] = ()) -> Iterator[bool]:
-    """Append one period of each feed to its inbox in `folder`, then yield whether it was the last.
+def portions(rows: DataFrame, cuts: Sequence[float], arrival: str = ARRIVAL) -> list[DataFrame]:
+    """The rows before, between and after the cuts. For many cuts they are staged once, instead of scanned for each."""
+    if len(cuts) < _MOST_SCANS:
+        reached = [F.col(arrival) >= F.timestamp_seconds(F.lit(int(cut))) for cut in cuts]
+        return [rows.where(start & ~end) for start, end in pairwise([F.lit(True), *reached, F.lit(False)])]
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "portions")
+    sliced = with_slice(rows.withColumn("_second", F.unix_seconds(arrival)), "_second", cuts).drop("_second")
+    sliced.hint("rebalance", "_slice").write.partitionBy("_slice").parquet(folder)
+    staged = spark.read.schema(sliced.schema).parquet(folder)
+    return [staged.where(f"_slice = {number}").drop("_slice") for number in range(len(cuts) + 1)]
 
-    By default there are at least two deliveries, so a backfill resumes from its own checkpoints.
+
+def deliveries(archive: Mapping[Feed, DataFrame], folder: str, at_least: int = 2) -> Iterator[bool]:
+    """Append one portion of each feed to its inbox in `folder`, then yield whether it was the last.
+
+    With two deliveries or more, a backfill also shows that the jobs resume from their checkpoints.
     """
     tables = list(archive.values())
-    spark = tables[0].sparkSession
-    periods = periods or arrival_periods(tables, at_least=2)
-    for number, period in enumerate(periods, start=1):
-        appends = [partial(inbox(spark, folder, feed).append, rows.where(period)) for feed, rows in archive.items()]
-        concurrently(spark, *appends)
-        yield number == len(periods)
+    spark, cuts = tables[0].sparkSession, arrival_cuts(tables, at_least)
+    queues = {feed: portions(rows, cuts) for feed, rows in archive.items()}
+    for number in range(len(cuts) + 1):
+        concurrently(spark, *(partial(inbox(spark, folder, feed).append, queues[feed][number]) for feed in archive))
+        yield number == len(cuts)

@@ -1,4 +1,5 @@
 from datetime import datetime
+from itertools import pairwise
 from unittest.mock import patch
 
 import pytest
@@ -10,7 +11,7 @@ from linegauge.domain.serving import ServingTable
 from linegauge.operators.changes import newest_per_key
 from linegauge.sources import files
 from linegauge.streaming.machine_state import MachineState
-from linegauge.streaming.replay import arrival_periods, inbox
+from linegauge.streaming.replay import arrival_cuts, inbox, portions
 from linegauge.streaming.runtime import catch_up
 from linegauge.streaming.validation import Validation
 from linegauge.streaming.watermarks import watermark_report
@@ -74,10 +75,11 @@ def test_a_row_exactly_on_the_watermark_is_dropped(spark, folder):
     assert report.drop("feed").collect() == [(2020, None, 2, 0), (2021, watermark, 1, 2), (2023, watermark, 0, 1)]
 
 
-def test_deliveries_cover_every_row_once_and_in_order(spark):
-    rows = raw_rows(spark, VERDICTS, [verdict("u", day(min(n, 60))) for n in range(100)])
-    parts = [[row.ingestion_timestamp for row in rows.where(part).collect()] for part in arrival_periods([rows], 4)]
-    assert len(parts) == 4
-    assert sum(map(len, parts)) == 100
-    assert all(max(earlier) < min(later) for earlier, later in zip(parts, parts[1:]))
-    assert len(arrival_periods([rows.limit(0)], 4)) == 1
+@pytest.mark.parametrize("count", [2, 5], ids=["filtered", "staged"])
+def test_portions_cover_every_row_once_and_in_order(spark, count):
+    rows = raw_rows(spark, VERDICTS, [verdict("u", day(min(n, 70))) for n in range(100)])
+    parts = portions(rows, arrival_cuts([rows], count))
+    arrivals = [[row.ingestion_timestamp for row in part.collect()] for part in parts]
+    assert (len(arrivals), sum(map(len, arrivals))) == (count, 100)
+    assert all(max(earlier) < min(later) for earlier, later in pairwise(arrivals))
+    assert arrival_cuts([rows.limit(0)], count) == []
