@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from linegauge.sources import files
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_UPLOAD_FOLDER = r"/upload=(-?\d+)_([^/]*)/[^/]+$"
+_UPLOAD_FOLDER = r"^upload=(-?\d+)_(.*)"
 _LINES_PER_PART = 100_000
 
 
@@ -39,7 +39,8 @@ def stream_records(spark: SparkSession, folder: str, schema: StructType) -> Data
     """
     files.make_folder(spark, folder)
     lines = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d").text(folder)
-    arrival, name = (F.regexp_extract("_metadata.file_path", _UPLOAD_FOLDER, group) for group in (1, 2))
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    arrival, name = (F.regexp_extract(parent, _UPLOAD_FOLDER, group) for group in (1, 2))
     # The name is escaped by `lay_out`, then as a partition folder, then as a URI.
     upload = F.struct(
         F.timestamp_micros(arrival.cast("long")).alias("landed_at"),
