@@ -14,7 +14,6 @@ def build_session(app_name: str = "linegauge", settings: dict[str, str] | None =
         "spark.ui.enabled": "false",
         # Recording a Python call site for every column operation makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Jobs run the same wide plans many times, and compiling their code again is costly.
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
@@ -24,13 +23,15 @@ def build_session(app_name: str = "linegauge", settings: dict[str, str] | None =
 
 
 def configure(spark: SparkSession) -> None:
-    """Apply the two settings that every job relies on to a session that was built elsewhere.
+    """Apply the settings that every job relies on to a session that was built elsewhere.
 
     Days, months and times without an offset mean UTC. Timestamps are written as integers, since
-    Parquet keeps no statistics for Spark's default encoding and so could not skip by time.
+    Parquet keeps no statistics for Spark's default encoding and so could not skip by time. Joins split
+    their hot keys even where that costs another shuffle.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
 
 
 def is_local(spark: SparkSession) -> bool:
