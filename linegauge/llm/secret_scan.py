@@ -47,6 +47,10 @@ IDENTIFIER_WORDS = """
     version with your
 """.split()
 
+# Zstandard stores a very short frame as it is, and looks for no match in a frame's last bytes.
+_FRAME_START = " ".join(IDENTIFIER_WORDS[::8]).encode() + b" " * 32
+_FRAME_END = b" " * 16
+
 _COMPOUND_IDENTIFIER = r"\b[A-Za-z][a-z]{1,15}+(?:_[a-z]{2,16}+|[A-Z][a-z]{2,15}+){1,6}\b"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()}))
 
@@ -92,7 +96,7 @@ def find_secrets(
 
 class _Scanner:
     def __init__(self, identifiers: list[str], novelty: Novelty):
-        snake = "_".join(IDENTIFIER_WORDS)
+        snake = "_".join(["", *IDENTIFIER_WORDS, ""])
         spellings = [snake.upper(), snake.replace("_", "-"), snake.title().replace("_", ""), snake]
         # The end of a dictionary is the cheapest to refer to.
         content = " ".join([*spellings, *reversed(identifiers)]).encode()
@@ -131,9 +135,9 @@ class _Scanner:
     def _novelty(self, text: bytes, start: int, end: int) -> float:
         value, width = text[start:end], self._settings.context
         # Without its other occurrences, or a key that is pasted twice would explain itself.
-        context = (text[end : end + width] + text[max(start - width, 0) : start]).replace(value, b"")
+        context = _FRAME_START + (text[end : end + width] + text[max(start - width, 0) : start]).replace(value, b"")
         compress = self._compressor.compress
-        return (len(compress(context + value)) - len(compress(context))) / len(value)
+        return (len(compress(context + value + _FRAME_END)) - len(compress(context + _FRAME_END))) / len(value)
 
 
 def _pattern_matches(text: bytes, lowered: bytes) -> Iterator[tuple[str, int, int, int]]:
