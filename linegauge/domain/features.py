@@ -8,7 +8,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from linegauge.functions.numbers import ratio_or
 from linegauge.functions.times import millis
-from linegauge.operators.rolling import Count, Deviation, Maximum, Mean, trailing_aggregates
+from linegauge.operators.rolling import Count, Deviation, Maximum, Mean, aggregates_by_age, trailing_aggregates
+from linegauge.operators.skew import salted_join
 
 HOUR = millis(timedelta(hours=1))
 LOOKBACK = timedelta(hours=24)
@@ -31,6 +32,8 @@ RATIO_EPSILON = 1e-6
 
 FEATURES = (*(feature.name for feature in TRAILING_FEATURES), VIBRATION_RATIO)
 COUNT_FEATURES = tuple(feature.name for feature in TRAILING_FEATURES if isinstance(feature, Count))
+# The doubles, whose last digits depend on the order in which their frames were added up.
+INEXACT_FEATURES = tuple(name for name in FEATURES if name not in COUNT_FEATURES)
 FEATURE_INPUTS = (*FEATURE_KEY, *dict.fromkeys(feature.column for feature in TRAILING_FEATURES))
 FEATURE_SCHEMA = StructType(
     [StructField("machine_id", StringType()), StructField("timestamp", TimestampType())]
@@ -56,6 +59,18 @@ def rolling_features(events: DataFrame, census: DataFrame | None = None) -> Data
     return _with_vibration_ratio(trailing)
 
 
+def latest_features(events: DataFrame) -> DataFrame:
+    """Each machine's newest row of `rolling_features`, from one conditional aggregation."""
+    newest = events.groupBy("machine_id").agg(F.max("timestamp").alias("_newest"))
+    trailing = aggregates_by_age(
+        salted_join(events, newest, "machine_id"),
+        by=["machine_id", "_newest"],
+        age=F.unix_millis("_newest") - F.unix_millis("timestamp"),
+        aggregates=TRAILING_FEATURES,
+    )
+    return _with_vibration_ratio(trailing.withColumnRenamed("_newest", "timestamp"))
+
+
 def _with_vibration_ratio(trailing: DataFrame) -> DataFrame:
     """Above 1, the machine shakes more now than over its shift. Without recent units it is 1."""
     ratio = ratio_or("avg_vibration_1h", F.col("avg_vibration_8h") + RATIO_EPSILON, 1.0)

@@ -7,11 +7,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.domain.events import join_verdicts, labelled
-from linegauge.domain.features import FEATURE_KEY, rolling_features
+from linegauge.domain.events import join_verdicts, labelled, spine_of
+from linegauge.domain.features import rolling_features
 from linegauge.domain.feeds import ARRIVAL, INSPECTIONS, VERDICTS, Feed
-from linegauge.domain.training_set import TRAINING_COLUMNS
+from linegauge.domain.training_set import TRAINING_COLUMNS, with_own_features
 from linegauge.operators.splits import TRAINING_MODES, SplitWindows
+from linegauge.sources.scratch import materialize
 
 
 def arrived(since: date | None = None, before: date | None = None) -> Column:
@@ -22,7 +23,7 @@ def arrived(since: date | None = None, before: date | None = None) -> Column:
 
 @dataclass(frozen=True)
 class History:
-    """Each derived table is a lazy DataFrame, so a caller only pays for the columns that it uses."""
+    """Up to the `spine`, derived tables are lazy, so a caller only pays for the columns that it uses."""
 
     inspections: DataFrame
     verdicts: DataFrame
@@ -54,17 +55,22 @@ class History:
     def features(self) -> DataFrame:
         return rolling_features(self.events, census=self.clean_inspections)
 
-    def with_own_features(self, rows: DataFrame) -> DataFrame:
-        """Add the machine features to rows of `events` or `clean_inspections`.
+    @cached_property
+    def featured_inspections(self) -> DataFrame:
+        return with_own_features(self.clean_inspections, self.features)
+
+    @cached_property
+    def spine(self) -> DataFrame:
+        """The spine, stored on first use, so that the label join runs once for its rows and their features."""
+        return materialize(spine_of(self.events), "spine")
 
-        There is a feature row at the very instant of each, so the point-in-time lookup is an
-        equi-join. Rows from anywhere else need `point_in_time_rows`.
-        """
-        return rows.join(self.features, list(FEATURE_KEY), "left")
+    @cached_property
+    def featured_spine(self) -> DataFrame:
+        return with_own_features(self.spine, rolling_features(self.spine)).select(*TRAINING_COLUMNS)
 
     @cached_property
     def training_set(self) -> DataFrame:
-        return self.with_own_features(labelled(self.events)).select(*TRAINING_COLUMNS)
+        return labelled(self.featured_spine)
 
     def training_rows(self, windows: SplitWindows, mode: str = "train") -> DataFrame:
         """The `training_set` rows of a mode. Later inspections cannot change them, so get no features."""

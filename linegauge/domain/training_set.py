@@ -22,6 +22,15 @@ def feature_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in (*ROW_KEYS, LABEL)]
 
 
+def with_own_features(rows: DataFrame, features: DataFrame) -> DataFrame:
+    """Add the features that were computed from these very inspections.
+
+    There is a feature row at the instant of each, so the point-in-time lookup is an equi-join. Rows
+    from anywhere else need `point_in_time_rows`.
+    """
+    return rows.join(features, list(FEATURE_KEY), "left")
+
+
 def point_in_time_rows(spine: DataFrame, features: DataFrame) -> DataFrame:
     """Each spine row with the feature row that was current for its machine at its own time."""
     names = [name for name in features.columns if name not in FEATURE_KEY]

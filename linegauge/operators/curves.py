@@ -12,11 +12,10 @@ from linegauge.functions.numbers import steps_needed
 from linegauge.operators.quantiles import quantiles_at, sketches
 from linegauge.operators.running_totals import running_totals
 from linegauge.operators.slices import slice_edges
+from linegauge.sources.scratch import materialize
 
 # 2^9 - 1 cut points, each a bin of its own, make at most 1,023 bins.
 _SEARCH_STEPS = 9
-# The most groups whose cut points, 4 kB each, are broadcast.
-_MOST_BINNED_GROUPS = 2_000
 
 
 def _class_counts(scored: DataFrame, *keys: str) -> DataFrame:
@@ -81,24 +80,19 @@ def exact_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return curve_areas(score_steps(scored, by), by)
 
 
-def binned_areas(scored: DataFrame, by: Sequence[str], most_groups: int = _MOST_BINNED_GROUPS) -> DataFrame:
-    """`curve_areas` estimated from about a thousand score bins per group, without shuffling rows.
+def binned_areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`curve_areas` estimated from about a thousand score bins per group.
 
     The cut points are quantiles of the positives' scores, and each is a bin of its own. Only the
     positives between two cut points blur a curve, and no bin holds more than about 1/500 of them,
-    which keeps the ROC area within about 0.001. With more than `most_groups` groups the cut points
-    are too many to broadcast, and the areas are computed exactly instead.
+    which keeps the ROC area within about 0.001. The cut points are joined as a stored table, so Spark
+    knows their size, and no row is shuffled while they fit under its broadcast threshold.
     """
     cuts = 2**_SEARCH_STEPS - 1
     shares = [step / (cuts - 1) for step in range(cuts)]
     per_group = sketches(scored.where("label = 1"), {"score": "score"}, by)
-    per_group = per_group.selectExpr(*by, f"{quantiles_at(shares)} AS _cuts").limit(most_groups + 1)
-    collected = per_group.toArrow()
-    if len(collected) > most_groups:
-        return exact_areas(scored, by)
-
-    cut_points = scored.sparkSession.createDataFrame(collected, per_group.schema)
-    binned = _with_bin(scored.join(F.broadcast(cut_points), list(by), "left"))
+    cut_points = materialize(per_group.selectExpr(*by, f"{quantiles_at(shares)} AS _cuts"), "cut-points")
+    binned = _with_bin(scored.join(cut_points, list(by), "left"))
     so_far = Window.partitionBy(*by).orderBy(F.desc("_bin"))
     running = {"tp": F.sum("pos").over(so_far), "fp": F.sum("neg").over(so_far)}
     return curve_areas(_class_counts(binned, *by, "_bin").withColumns(running), by)

@@ -14,17 +14,19 @@ from linegauge.operators.slices import slice_edges
 from linegauge.sources.scratch import materialize
 
 
-def ks_distances(rows: DataFrame, by: Sequence[str], period: str) -> DataFrame:
+def ks_distances(rows: DataFrame, by: Sequence[str], period: str, tie_key: str = "value") -> DataFrame:
     """The exact two-sample Kolmogorov-Smirnov distance of each period from its group's baseline.
 
     Values must be finite doubles. Groups without a baseline give no row. The result also has the
     count and mean of both samples: `baseline_rows`, `period_rows`, `baseline_mean`, `period_mean`.
+    `tie_key` is SQL that may round `value` to say which values tie; it has no effect on the means.
 
     Between two of a period's values its share stands still while the baseline's rises, so the gap
     is widest at one of them or just below. The baseline is therefore accumulated once for all
     periods instead of being copied into each.
     """
-    counts = materialize(rows.groupBy(*by, period, "value").agg(F.count("*").alias("own")), "value-counts")
+    tied = rows.groupBy(*by, period, F.expr(tie_key).alias("value"))
+    counts = materialize(tied.agg(F.count("*").alias("own"), F.sum(rows.value).alias("total")), "value-counts")
     counts = counts.withColumn("base", F.when(F.isnull(period), F.col("own")).otherwise(0))
     edges = slice_edges(counts, "value")
 
@@ -34,7 +36,7 @@ def ks_distances(rows: DataFrame, by: Sequence[str], period: str) -> DataFrame:
 
     gap_at = "own_upto / own_total - base_upto / base_total"
     gap_below = "(base_upto - base_tied) / base_total - (own_upto - own) / own_total"
-    mean = "sum(value * own) / sum(own)"
+    mean = "sum(total) / sum(own)"
     distances = steps.groupBy(*by, period).agg(
         F.expr("max(base_total) AS baseline_rows"),
         F.expr("sum(own) AS period_rows"),

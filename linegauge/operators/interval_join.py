@@ -2,16 +2,26 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.functions.times import micros, time_bucket
-from linegauge.operators.skew import CROWD_ROWS, crowded_slots, is_small
+from linegauge.operators.skew import CROWD_ROWS, crowded_slots
 
 # Wider buckets copy fewer followers into a second bucket, but compare more rows of a repeated key.
 _WAITS_PER_BUCKET = 4
 
 
+def event_bucket(event_time: str, within: timedelta) -> Column:
+    return time_bucket(F.unix_micros(event_time), within * _WAITS_PER_BUCKET)
+
+
+def follower_buckets(follower_time: str, within: timedelta) -> Column:
+    """The one or two values of `event_bucket` whose events a follower can match."""
+    end, width = F.unix_micros(follower_time), within * _WAITS_PER_BUCKET
+    return F.sequence(time_bucket(end - micros(within), width), time_bucket(end, width))
+
+
 def join_followers(
     events: DataFrame,
     followers: DataFrame,
@@ -34,21 +44,19 @@ def join_followers(
     """
     columns = [*events.columns, *(name for name in followers.columns if name != key)]
     start, end = F.unix_micros(event_time), F.unix_micros(follower_time)
-    width = within * _WAITS_PER_BUCKET
-    reach = F.sequence(time_bucket(end - micros(within), width), time_bucket(end, width))
+    reach = follower_buckets(follower_time, within)
     condition = [
         F.col(key) == F.col("_key"),
-        time_bucket(start, width) == F.col("_bucket"),
+        event_bucket(event_time, within) == F.col("_bucket"),
         (end - start).between(1, micros(within)),
     ]
-    small = is_small(followers)
 
     def join(candidates: DataFrame, how: str) -> DataFrame:
         offered = candidates.withColumnRenamed(key, "_key").withColumn("_bucket", F.explode(reach))
         # Spark's estimate for a few columns of compressed files would let it broadcast millions of rows.
-        return events.join(offered if small else offered.hint("merge"), condition, how)
+        return events.join(offered.hint("merge"), condition, how)
 
-    if small or not crowded_slots(followers, key, crowd_rows):
+    if not crowded_slots(followers, key, crowd_rows):
         return join(followers, "left").select(columns)
 
     # A wait that holds any follower of a shorter period also holds that period's first or last.

@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linegauge.functions.sql_text import double_array, double_literal, finite, quoted, text_literal
@@ -17,6 +17,8 @@ from linegauge.sources.small import small_frame
 
 # A KLL sketch of this size is exact up to as many values. Beyond, ranks are off by about 0.015%.
 SKETCH_SIZE = 8192
+# The points that stand for one sketch when several are weighed together.
+_POINTS = 4000
 
 
 def sketches(rows: DataFrame, values: Mapping[str, str], by: Sequence[str] = (), size: int = SKETCH_SIZE) -> DataFrame:
@@ -49,6 +51,43 @@ def sketched_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def weighted_quantiles(
+    rows: DataFrame, by: Sequence[str], shares: Mapping[str, float], tallies: Mapping[str, str]
+) -> DataFrame:
+    """Named quantiles of `value` per group, where each row counts `weight` times, in one pass.
+
+    Ranks are off by at most 0.04% of the total weight. The `max_value` is exact, and so are the `tallies`:
+    the weight of the rows that meet each named SQL condition.
+
+    A sketch takes no weights, so a row goes into one sketch for each binary digit of its weight. The
+    sketches are then merged through evenly spaced points, each worth its share of its digit's weight.
+    """
+    evenly = double_array(step / _POINTS for step in range(1, _POINTS + 1))
+    digits = (
+        rows.withColumn("_digit", F.expr("explode(sequence(0, length(bin(weight)) - 1))"))
+        .where("getbit(weight, _digit) = 1")
+        .groupBy(*by, "_digit")
+        .agg(
+            F.expr(f"percentile_approx(value, {evenly}) AS _points"),
+            F.expr("double(shiftleft(count(*), _digit)) AS _worth"),
+            F.max("value").alias("max_value"),
+            *(F.expr(f"shiftleft(count_if({test}), _digit)").alias(name) for name, test in tallies.items()),
+        )
+    )
+    group = Window.partitionBy(*by)
+    reached = F.sum("_worth").over(group.orderBy("value")) / F.sum("_worth").over(group)
+    return (
+        digits.selectExpr("* EXCEPT (_points)", "posexplode(_points) AS (_point, value)")
+        .withColumn("_reached", reached)
+        .groupBy(*by)
+        .agg(
+            *(F.expr(f"sum({quoted(name)}) FILTER (WHERE _point = 0)").alias(name) for name in tallies),
+            *(F.expr(f"min(value) FILTER (WHERE _reached >= {share}D)").alias(name) for name, share in shares.items()),
+            F.max("max_value").alias("max_value"),
+        )
+    )
+
+
 class _Bracket(NamedTuple):
     """The median should lie from `low` to `high`; if strictly between, at `share` of the values there."""
 

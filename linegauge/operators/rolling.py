@@ -12,7 +12,7 @@ a key's density, and they need all rows of a key in one partition. Instead:
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
 
@@ -25,7 +25,6 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from linegauge.functions.numbers import floor_to
 from linegauge.functions.sql_text import finite, quoted
 from linegauge.operators import frame_merge
-from linegauge.operators.skew import is_small
 from linegauge.sources.scratch import materialize
 
 # The task code travels with the plan, so executors do not need this package installed.
@@ -159,6 +158,16 @@ def trailing_aggregates(
     return _merge_in_tasks(in_order, group, carried, aggregates, part_names)
 
 
+def aggregates_by_age(rows: DataFrame, *, by: Sequence[str], age: Column, aggregates: Sequence[Trailing]) -> DataFrame:
+    """The same aggregates at a single instant per group, which each row precedes by `age` ticks."""
+    framed = [replace(aggregate, column=f"_in_frame{index}") for index, aggregate in enumerate(aggregates)]
+    inputs = {new.column: F.when(age.between(1, old.span), F.col(old.column)) for old, new in zip(aggregates, framed)}
+    parts = [{f"{one.column}_{index}": part for index, part in enumerate(one.summary())} for one in framed]
+    summary = [F.expr(f"double({part}) AS {name}") for named in parts for name, part in named.items()]
+    values = [f"{one.value(list(named))} AS {quoted(one.name)}" for one, named in zip(framed, parts)]
+    return rows.withColumns(inputs).groupBy(*by).agg(*summary).selectExpr(*map(quoted, by), *values)
+
+
 def _merge_in_tasks(
     in_order: DataFrame,
     group: Sequence[str],
@@ -197,8 +206,6 @@ class _Layout:
 
     def crowded_stretches(self, rows: DataFrame, clock: Column, lane_rows: int) -> DataFrame | None:
         """The stretches that need several lanes, with their number of `_lanes`; None if there are none."""
-        if is_small(rows):
-            return None
         counts = rows.groupBy(*self.keys, floor_to(clock, self.reach).alias("_tick")).count()
         lanes = F.expr(f"least(ceil(sum(count) / {lane_rows}), {self.period // self.grain}) AS _lanes")
         stretches = self.into_stretches(counts).groupBy(*self.keys, "_stretch").agg(lanes)

@@ -1,25 +1,16 @@
 """Finding and spreading keys that hold a large share of the rows."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.sources.files import input_bytes
+from linegauge.sources.scratch import materialize
 
 KEY_SLOTS = 4096
 CROWD_ROWS = 10_000
 SALTS = 128
-
-_SMALL_INPUT_FILES = 64
-_SMALL_INPUT_BYTES = 16 << 20
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether rows come from so few bytes of files that no group of them can overload a task.
-
-    Operators ask this to save the pass that looks for hot keys. It never affects a result.
-    """
-    size = input_bytes(rows, _SMALL_INPUT_FILES)
-    return size is not None and size <= _SMALL_INPUT_BYTES
+TILE_SIDE = 1000
 
 
 def key_slot(key: Column | str) -> Column:
@@ -33,7 +24,11 @@ def crowded_slots(rows: DataFrame, key: str, crowd_rows: int = CROWD_ROWS) -> li
     Counting slots instead of keys takes one scan, shuffles next to nothing and brings back at most
     `KEY_SLOTS` numbers.
     """
-    counts = dict(rows.where(F.isnotnull(key)).groupBy(key_slot(key)).count().collect())
+    return crowded_among(dict(rows.where(F.isnotnull(key)).groupBy(key_slot(key)).count().collect()), crowd_rows)
+
+
+def crowded_among(counts: Mapping[int, int], crowd_rows: int) -> list[int]:
+    """`crowded_slots`, given the rows in each slot."""
     limit = 2 * sum(counts.values()) / KEY_SLOTS + crowd_rows
     return sorted(slot for slot, count in counts.items() if count > limit)
 
@@ -49,7 +44,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched keys")
-    hot = [] if is_small(rows) else crowded_slots(rows, key, crowd_rows)
+    hot = crowded_slots(rows, key, crowd_rows)
     if not hot:
         return rows.join(per_key, key, how)
     salts = salt_count(key_slot(key).isin(hot))
@@ -60,3 +55,23 @@ def salted_join(
 
 def salt_count(is_hot: Column) -> Column:
     return F.when(is_hot, SALTS).otherwise(1)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = TILE_SIDE) -> DataFrame:
+    """Inner join of two stored tables of distinct rows, for when a key may be frequent in both.
+
+    Such a key has few bytes and many pairs, which adaptive execution does not see. Its rows are cut into
+    blocks of about `tile_side`, and the pairs of blocks are dealt out over all tasks.
+    """
+    sides = left.select(key, F.lit(0).alias("_side")).union(right.select(key, F.lit(1)))
+    blocks = (F.expr(f"ceil(count_if(_side = {side}) / {tile_side}) AS _blocks{side}") for side in (0, 1))
+    crowded = materialize(sides.groupBy(key).agg(*blocks).where("_blocks0 * _blocks1 > 1"), "crowded-keys")
+    tasks, tile = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), [key, "_block0", "_block1"]
+
+    def tiled(rows: DataFrame, side: int) -> DataFrame:
+        own = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), F.col(f"_blocks{side}")))
+        others = F.expr(f"explode(sequence(0, coalesce(_blocks{1 - side}, 1) - 1))")
+        placed = rows.join(crowded, key, "left").withColumn(f"_block{side}", own).withColumn(f"_block{1 - side}", others)
+        return placed.drop("_blocks0", "_blocks1").repartition(tasks, *tile)
+
+    return tiled(left, 0).join(tiled(right, 1).hint("merge"), tile).drop("_block0", "_block1")

@@ -19,14 +19,21 @@ _SLICES_PER_TASK = 4
 _MOST_SLICES = 20_000
 
 
-def slice_edges(rows: DataFrame, column: str) -> list[float]:
-    """Edges for a column of finite numbers that give a few slices to each task of a shuffle."""
+def slice_marks(rows: DataFrame, column: str) -> list[float]:
+    """Evenly spaced quantiles of a column of finite numbers, a few for each task of a shuffle.
+
+    A value that is marked more than once is too frequent for one slice.
+    """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     slices = min(tasks * _SLICES_PER_TASK, _MOST_SLICES)
     sketch = sketches(rows, {column: f"double({quoted(column)})"}, size=200 + 3 * slices)
     found = sketch.selectExpr(quantiles_at([step / slices for step in range(1, slices)])).collect()
-    return sorted({edge + 0.0 for (edges,) in found for edge in edges}) or [0.0]
+    return [mark + 0.0 for (marks,) in found for mark in marks] or [0.0]
+
+
+def slice_edges(rows: DataFrame, column: str) -> list[float]:
+    return sorted(set(slice_marks(rows, column)))
 
 
 def with_slice(rows: DataFrame, column: str, edges: Sequence[float]) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.domain.events import labelled
-from linegauge.domain.features import COUNT_FEATURES, FEATURE_KEY
+from linegauge.domain.features import COUNT_FEATURES, FEATURE_INPUTS, FEATURE_KEY, rolling_features
 from linegauge.domain.feeds import LABEL
 from linegauge.domain.history import History
 from linegauge.domain.periods import EARLIER_REFRESHES, FIRST_WINDOWS, LAST_REFRESH
-from linegauge.domain.training_set import ROW_KEYS, TRAINING_COLUMNS, feature_columns, point_in_time_rows
+from linegauge.domain.training_set import ROW_KEYS, feature_columns, point_in_time_rows
 from linegauge.jobs.feature_tables import rebuild_tables
 from linegauge.jobs.training_set import dataset_history, version_windows, write_training_set
 from linegauge.models.preparation import ClassCounts, class_weight
@@ -56,26 +56,21 @@ def snapshot_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in each feature column, before unlabelled rows are dropped."""
-    history = read_history(spark, data_dir)
-    rows = history.with_own_features(history.events).select(*TRAINING_COLUMNS)
+    rows = read_history(spark, data_dir).featured_spine
     return null_counts(rows, feature_columns(rows)).withColumnRenamed("column_name", "feature")
 
 
 def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from raw inspections to the training set, and whether the feature lookup kept them."""
     history = read_history(spark, data_dir)
-    events, never_null = history.events, COUNT_FEATURES[0]
-    spine, features = concurrently(
-        spark,
-        lambda: materialize(events.select(*FEATURE_KEY, LABEL), "spine-keys"),
-        lambda: materialize(history.features.select(*FEATURE_KEY, never_null), "feature-keys"),
-    )
+    spine, never_null = materialize(history.events.select(*FEATURE_INPUTS, LABEL), "spine"), COUNT_FEATURES[0]
+    features = materialize(rolling_features(spine).select(*FEATURE_KEY, never_null), "feature-keys")
     counts = [
         history.inspections.selectExpr("count(*) AS raw_rows"),
         history.clean_inspections.selectExpr("count(*) AS clean_rows"),
         spine.selectExpr("count(*) AS spine_rows"),
         features.selectExpr("count(*) AS feature_rows"),
-        point_in_time_rows(spine, features).selectExpr(
+        point_in_time_rows(spine.select(*FEATURE_KEY, LABEL), features).selectExpr(
             "count(*) AS joined_rows",
             f"count_if({never_null} IS NULL) AS rows_without_features",
             f"count({LABEL}) AS labelled_rows",

@@ -59,20 +59,24 @@ def awkward_scores() -> dict[str, tuple[np.ndarray, np.ndarray]]:
 def test_areas_match_their_definitions_however_scores_are_spread(spark, awkward_scores):
     rows = [(name, int(label), score) for name, pairs in awkward_scores.items() for label, score in zip(*pairs)]
     scored = small_frame(spark, rows, SCHEMA)
-    exact, binned, fallback = (
-        {row.model: row for row in areas.collect()}
-        for areas in (
-            curves.exact_areas(scored, ["model"]),
-            curves.binned_areas(scored, ["model"]),
-            curves.binned_areas(scored, ["model"], most_groups=2),
-        )
+    exact, binned = (
+        {row.model: row for row in areas(scored, ["model"]).collect()}
+        for areas in (curves.exact_areas, curves.binned_areas)
     )
     for name, pairs in awkward_scores.items():
         assert exact[name].auc_roc == pytest.approx(by_hand.auc_roc(*pairs), abs=1e-12)
         assert exact[name].auc_pr == pytest.approx(by_hand.auc_pr(*pairs), abs=1e-12)
         assert binned[name].auc_roc == pytest.approx(exact[name].auc_roc, abs=0.001)
         assert binned[name].auc_pr == pytest.approx(exact[name].auc_pr, abs=0.005)
-        assert fallback[name].auc_pr == exact[name].auc_pr
+
+
+def test_thousands_of_groups_are_binned_like_a_few(spark, monkeypatch):
+    scored = spark.range(2100 * 12).selectExpr("id % 2100 AS model", "int(id % 11 < 3) AS label", "id % 97 / 97 AS score")
+    exact = curves.exact_areas(scored, ["model"]).toPandas().set_index("model").sort_index()
+    monkeypatch.delattr(curves, "exact_areas")
+    binned = curves.binned_areas(scored, ["model"]).toPandas().set_index("model").sort_index()
+    assert len(binned) == 2100
+    assert (binned - exact).abs().max().max() <= 0.002
 
 
 @pytest.mark.parametrize("edges", [[0.0], [1.0, 2.5, 3.0, 99.0]])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linegauge.operators.asof_join import asof_join
 from linegauge.operators.interval_join import join_followers
 from linegauge.operators.rolling import Count, trailing_aggregates
-from linegauge.operators.skew import crowded_slots, is_small, key_slot, salted_join
+from linegauge.operators.skew import crowded_slots, key_slot, salted_join, tiled_join
 from linegauge.operators.slices import slice_edges, with_slice
 from tests.support.compare import assert_same_rows
 
@@ -53,9 +53,12 @@ def test_only_the_hot_key_crowds_a_slot(skewed):
     assert crowded_slots(with_nulls, "key", 100) == [skewed.where("key = 0").select(key_slot("key")).first()[0]]
 
 
-def test_rows_of_unknown_size_are_not_taken_for_small(spark, data_dir):
-    assert is_small(spark.read.parquet(f"{data_dir}/inspections.parquet"))
-    assert not is_small(spark.range(10**12))
+def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_spread(spark):
+    left = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS one")
+    right = left.withColumnRenamed("one", "other")
+    joined = tiled_join(left, right, "key", tile_side=20)
+    assert_same_rows(joined, left.join(right, "key"))
+    assert largest_task_share(joined) < 0.2
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])

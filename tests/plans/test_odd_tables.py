@@ -66,3 +66,12 @@ def test_each_lost_verdict_gets_the_first_reason_that_applies(run):
     audit = run("verdict_match_audit", inspections=inspections, lab_verdicts=verdicts)
     once = dict.fromkeys(["matched", "too_late", "inspection_quarantined", "unknown_unit", "invalid"], 1)
     assert {row.outcome: row.verdict_rows for row in audit} == once | {"too_early": 2}
+
+
+def test_a_hundred_thousand_copies_on_both_sides_are_paired_by_weight(spark, folder):
+    feeds = {"inspections": [inspection("a", day(0))], "lab_verdicts": [verdict("a", day(n)) for n in (1, 1, 1, 40)]}
+    for name, records in feeds.items():
+        copies = small_frame(spark, records, SCHEMAS[name]).selectExpr("*", "explode(sequence(1, 100000))")
+        copies.drop("col").write.parquet(f"{folder}/{name}.parquet")
+    report = all_queries()["label_delay_quantiles"](spark, folder).collect()
+    assert report == [(date(2024, 3, 1), 4 * 10**10, 10**10, 1.0, 40.0, 40.0, 40.0)]

@@ -1,9 +1,13 @@
 """Properties of the plans that decide whether a query scales."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from linegauge.jobs.feature_tables import rebuild_tables
+from linegauge.operators.asof_join import asof_join
 from linegauge.plans.catalog import all_queries
 from linegauge.sources.tables import read_history
 
@@ -47,3 +51,17 @@ def test_split_bounds_reach_the_scan(spark, data_dir, plan_of):
     plan = plan_of(all_queries()["generalization_gap"](spark, data_dir))
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(timestamp,2023-12-31", plan)
     assert "unit_id" not in plan
+
+
+def test_the_label_join_runs_once_for_the_spine_and_its_features(spark, data_dir, folder, plan_of):
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        rebuild_tables(read_history(spark, data_dir), folder)
+        training_set = read_history(spark, data_dir).training_set
+    plans = [plan_of(rows) for rows in (*(call.args[0]._df for call in write.call_args_list), training_set)]
+    assert sum("lab_verdicts" in plan for plan in plans) == 2
+
+
+def test_a_lookup_does_not_join_its_rows_back(spark, plan_of):
+    rows = spark.range(1000).selectExpr("id % 7 AS key", "timestamp_seconds(id) AS time", "id AS value")
+    looked_up = asof_join(rows.drop("value"), rows, keys=["key"], row_time="time", history_time="time", values=["value"])
+    assert "Join" not in plan_of(looked_up)
