@@ -11,5 +11,8 @@ FIRST_WINDOWS = SplitWindows(train_end=date(2022, 12, 31), validation_end=date(2
 EARLIER_REFRESHES = (date(2024, 1, 1), date(2025, 1, 1))
 LAST_REFRESH = EARLIER_REFRESHES[-1]
 
+# The day on which the landed files were last ingested.
+LAST_INGESTION = date(2025, 6, 1)
+
 # The year that monitoring compares every later month with.
 BASELINE_YEAR = 2024

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from linegauge.domain.features import FEATURE_KEY, FEATURES
 from linegauge.domain.feeds import FEEDS, INSPECTIONS, LABEL, VERDICTS, Feed
 from linegauge.domain.history import arrived
-from linegauge.domain.periods import LAST_REFRESH
+from linegauge.domain.periods import LAST_INGESTION, LAST_REFRESH
 from linegauge.domain.training_set import ROW_KEYS
 from linegauge.jobs.refresh import Warehouse, refresh
 from linegauge.session import concurrently
 from linegauge.sources.landing import infer_field_types, lay_out
-from linegauge.sources.scratch import scratch_folder
+from linegauge.sources.scratch import materialize, scratch_folder
 from linegauge.sources.tables import read_history, read_table
 from linegauge.streaming.ingest import raw_stream
+from linegauge.streaming.open_schema import OpenSchemaTable
 from linegauge.streaming.replay import arrival_cuts, deliveries, inbox, portions
 from linegauge.streaming.runtime import catch_up
 from linegauge.streaming.validation import Validation
@@ -33,11 +34,9 @@ def bronze_ingest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     folder = scratch_folder(spark, "ingest")
-    lines = _lines(spark, data_dir, feed)
     bronze = Warehouse(spark, folder).bronze(feed)
     writer = bronze.sink(raw_stream(spark, f"{folder}/landing", feed))
-    cuts = arrival_cuts([lines], at_least=2, arrival="landed_at")
-    for portion in portions(lines, cuts, arrival="landed_at"):
+    for portion in _in_landing_order(_lines(spark, data_dir, feed), at_least=2):
         lay_out(portion, f"{folder}/landing/{feed.name}")
         catch_up(writer)
     return bronze.read()
@@ -47,12 +46,37 @@ def _lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines").where(F.col("feed") == feed.name)
 
 
+def _in_landing_order(lines: DataFrame, at_least: int = 1) -> list[DataFrame]:
+    return portions(lines, arrival_cuts([lines], at_least, arrival="landed_at"), arrival="landed_at")
+
+
 def _land_everything(spark: SparkSession, data_dir: str) -> str:
     landing = scratch_folder(spark, "landing")
-    concurrently(spark, *(partial(lay_out, _lines(spark, data_dir, feed), f"{landing}/{feed.name}") for feed in FEEDS))
+
+    def land(feed: Feed) -> None:
+        for portion in _in_landing_order(_lines(spark, data_dir, feed)):
+            lay_out(portion, f"{landing}/{feed.name}")
+
+    concurrently(spark, *(partial(land, feed) for feed in FEEDS))
     return landing
 
 
+def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file and field, what the raw tables hold after ingesting both feeds in two runs without declared fields."""
+    folder = scratch_folder(spark, "open-ingest")
+
+    def ingest(feed: Feed) -> DataFrame:
+        lines, landing = _lines(spark, data_dir, feed), f"{folder}/landing/{feed.name}"
+        table = OpenSchemaTable(spark, f"{folder}/raw_{feed.name}")
+        is_earlier = F.col("landed_at") < F.lit(LAST_INGESTION)
+        for landed in (is_earlier, ~is_earlier):
+            lay_out(lines.where(landed), landing)
+            table.ingest(landing)
+        return table.field_figures().select(F.lit(feed.name).alias("feed"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(ingest, feed) for feed in FEEDS)))
+
+
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each feed's files really hold and their types, to spot new and mixed ones."""
     landing = _land_everything(spark, data_dir)
@@ -86,10 +110,10 @@ def _validate(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def stream_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spine table, appended by a stream that follows the events table as it grows."""
-    history = read_history(spark, data_dir)
+    events = materialize(read_history(spark, data_dir).events, "events")
     warehouse = Warehouse(spark, scratch_folder(spark, "spine"))
     for period in (arrived(before=LAST_REFRESH), arrived(since=LAST_REFRESH)):
-        warehouse.events.append(history.events.where(period))
+        warehouse.events.append(events.where(period))
         warehouse.extend_spine()
     return warehouse.spine.read()
 
@@ -107,7 +131,7 @@ def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, output = scratch_folder(spark, "landing"), scratch_folder(spark, "refresh")
     runs = [(history.ingested(before=LAST_REFRESH), False), (history.ingested(since=LAST_REFRESH), True)]
     for new_rows, ends_feeds in runs:
-        for is_last in deliveries({feed: new_rows.raw(feed) for feed in FEEDS}, landing, at_least=1):
+        for is_last in deliveries({feed: new_rows.raw(feed) for feed in FEEDS}, landing, runs=1):
             final = ends_feeds and is_last
             refresh(spark, landing, output, landing_format="parquet", backlog=not is_last, final=final)
 

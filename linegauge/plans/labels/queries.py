@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.domain.events import VERDICT_WAIT
-from linegauge.domain.feeds import ARRIVAL, FEEDS, INSPECTIONS, LABEL, VERDICTS
+from linegauge.domain.feeds import ARRIVAL, FEEDS, INSPECTIONS, LABEL, VERDICTS, Feed
 from linegauge.domain.training_set import ROW_KEYS
 from linegauge.functions.times import micros, month_start, time_bucket
+from linegauge.operators.quantiles import weighted_quantiles
 from linegauge.operators.rolling import Count, trailing_aggregates
 from linegauge.operators.rules import breaks_any
-from linegauge.operators.skew import salted_join
+from linegauge.operators.skew import salted_join, tiled_join
 from linegauge.session import concurrently
-from linegauge.sources.scratch import scratch_folder
+from linegauge.sources.scratch import materialize, scratch_folder
 from linegauge.sources.tables import read_history
 from linegauge.streaming.label_join import LabelJoin, count_late_rows, late_rows
 from linegauge.streaming.replay import deliveries, inbox
-from linegauge.streaming.runtime import stateful_defaults
 from linegauge.streaming.watermarks import watermark_report
 
 BREAKDOWN_DIMENSIONS = ("machine_id", "line_id", "shift", "supplier_id", "material_batch_id")
@@ -41,7 +41,7 @@ def stream_expired_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspections that the running streams have given up on; recent ones go on waiting."""
     join = _join_up_to_last_delivery(spark, data_dir)
     join.pause()
-    return join.events.read().where(F.isnull(LABEL)).select(*ROW_KEYS, "source_file")
+    return join.expired.read_appended().select(*ROW_KEYS, "source_file")
 
 
 def _join_up_to_last_delivery(spark: SparkSession, data_dir: str) -> LabelJoin:
@@ -64,8 +64,7 @@ def stream_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and yearly delivery, the event-time watermark and the rows that it keeps and drops."""
     history, folder = read_history(spark, data_dir), scratch_folder(spark, "watermarks")
     reports = [partial(watermark_report, feed, history.raw(feed), f"{folder}/{feed.name}") for feed in FEEDS]
-    with stateful_defaults(spark):
-        return reduce(DataFrame.union, concurrently(spark, *reports))
+    return reduce(DataFrame.union, concurrently(spark, *reports))
 
 
 def verdict_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,20 +158,27 @@ def defect_rate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many days verdicts take, with no upper limit: is the 35-day wait long enough?
 
-    Every later verdict of a unit counts for each of its inspections. The delays go straight from the
-    join into a sketch per month, and are never shuffled.
+    Every later verdict of a unit counts for each of its inspections. Copies are paired once, with a weight,
+    and the delays go straight from the join into sketches without being shuffled.
     """
     history = read_history(spark, data_dir)
-    day = micros(timedelta(days=1))
+
+    def instants(feed: Feed, time: str, copies: str) -> DataFrame:
+        rows = feed.clean(history.raw(feed)).groupBy("unit_id", F.unix_micros(feed.event_time).alias(time))
+        return materialize(rows.agg(F.count("*").alias(copies)), "instants")
+
+    sides = concurrently(
+        spark, partial(instants, INSPECTIONS, "inspected", "inspections"), partial(instants, VERDICTS, "dated", "verdicts")
+    )
     delays = (
-        history.clean_inspections.join(history.clean_verdicts, "unit_id")
-        .withColumn("delay", F.unix_micros(VERDICTS.event_time) - F.unix_micros("timestamp"))
-        .where("delay > 0")
+        tiled_join(*sides, "unit_id")
+        .where("dated > inspected")
+        .withColumn("month_start", month_start(F.timestamp_micros("inspected")))
+        .selectExpr("month_start", "dated - inspected AS value", "inspections * verdicts AS weight")
     )
-    quantiles = "percentile_approx(delay, array(0.5, 0.9, 0.99))"
-    return delays.groupBy(month_start("timestamp").alias("month_start")).agg(
-        F.count("*").alias("pair_count"),
-        F.expr(f"count_if(delay > {_WAIT_MICROS}) AS over_35_days"),
-        *(F.expr(f"{quantiles}[{index}] / {day} AS {name}_days") for index, name in enumerate(("p50", "p90", "p99"))),
-        F.expr(f"max(delay) / {day} AS max_days"),
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    tallies = {"pair_count": "true", "over_35_days": f"value > {_WAIT_MICROS}"}
+    day = micros(timedelta(days=1))
+    return weighted_quantiles(delays, ["month_start"], shares, tallies).selectExpr(
+        "month_start", *tallies, *(f"{name} / {day} AS {name}_days" for name in shares), f"max_value / {day} AS max_days"
     )

@@ -27,11 +27,12 @@ def configure(spark: SparkSession) -> None:
 
     Days, months and times without an offset mean UTC. Timestamps are written as integers, since
     Parquet keeps no statistics for Spark's default encoding and so could not skip by time. Joins split
-    their hot keys even where that costs another shuffle.
+    their hot keys even where that costs another shuffle, and a JSON object may repeat a key.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def is_local(spark: SparkSession) -> bool:

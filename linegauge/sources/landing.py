@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linegauge.session import configure
 from linegauge.sources import files
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UPLOAD_FOLDER = r"^upload=(-?\d+)_(.*)"
 _LINES_PER_PART = 100_000
+# Its groups keep a string whole and each part of a number to one digit, so that a type follows from the spelling alone.
+_STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(\d)\d*+(?:(\.\d)\d*+)?(?:([eE])[-+]?(\d)\d*+)?'
 
 
 def lay_out(lines: DataFrame, folder: str) -> None:
@@ -31,14 +34,25 @@ def lay_out(lines: DataFrame, folder: str) -> None:
     )
 
 
-def stream_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """A stream with a row per line that is not blank: its fields, `landed_at` and `source_file`.
+def stream_records(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int) -> DataFrame:
+    """`stream_lines` with the fields of each line in place of its text.
 
     A field that is missing or has the wrong type is null. So is every field of a line that is not
     exactly one JSON object; the row stays, so that validation can account for it.
     """
+    lines = stream_lines(spark, folder, batch_bytes)
+    return lines.withColumn("record", parse_record("line", schema)).select("record.*", "landed_at", "source_file")
+
+
+def parse_record(line: str, schema: StructType) -> Column:
+    return F.from_json(F.when(_is_one_object(line), F.col(line)), schema, _STRICT_JSON)
+
+
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
+    """A stream of each `line` that is not blank, with `landed_at` and `source_file`, oldest files first."""
     files.make_folder(spark, folder)
-    lines = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d").text(folder)
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes}
+    lines = spark.readStream.options(**options).text(folder)
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     arrival, name = (F.regexp_extract(parent, _UPLOAD_FOLDER, group) for group in (1, 2))
     # The name is escaped by `lay_out`, then as a partition folder, then as a URI.
@@ -52,47 +66,46 @@ def stream_records(spark: SparkSession, folder: str, schema: StructType) -> Data
     )
     return (
         lines.where(F.col("value").rlike(r"\S"))
-        .select(
-            F.from_json(F.when(_is_one_object("value"), F.col("value")), schema, _STRICT_JSON).alias("record"),
-            F.when(arrival != "", upload).otherwise(plain_file).alias("origin"),
-        )
-        .select("record.*", "origin.*")
+        .select(F.col("value").alias("line"), F.when(arrival != "", upload).otherwise(plain_file).alias("origin"))
+        .select("line", "origin.*")
     )
 
 
 def infer_field_types(spark: SparkSession, folder: str) -> DataFrame:
-    """The `data_type` of every top-level `field_name`, from every JSON object in a folder.
+    """The `data_type` of every top-level `field_name`, from every JSON object in a folder."""
+    files.make_folder(spark, folder)
+    lines = spark.read.option("recursiveFileLookup", True).text(folder).toDF("line")
+    return field_types(value_kinds(lines)).drop("kinds")
+
+
+def value_kinds(lines: DataFrame) -> DataFrame:
+    """Each `kind` of value that a top-level `field_name` has in any `line`. A repeated key keeps its last value."""
+    configure(lines.sparkSession)
+    shortened = F.regexp_replace("line", _STRING_OR_NUMBER, "$1$2$3$4$5")
+    objects = lines.where(_is_one_object("line")).select(F.try_parse_json(shortened).alias("object"))
+    fields = objects.lateralJoin(lines.sparkSession.tvf.variant_explode(F.col("object").outer()))
+    kind = """CASE
+        WHEN type = 'VOID' THEN NULL
+        WHEN type = 'DOUBLE' OR startswith(type, 'DECIMAL') THEN 'double'
+        WHEN type = 'OBJECT' THEN 'struct'
+        ELSE lower(type)
+    END AS kind"""
+    types = fields.selectExpr("key AS field_name", "substring_index(schema_of_variant(value), '<', 1) AS type")
+    return types.distinct().selectExpr("field_name", kind)
+
+
+def field_types(kinds: DataFrame) -> DataFrame:
+    """Each field's `kinds` and the `data_type` that holds them all.
 
     Whole numbers mixed with fractions are `double`. Any other mix is `string`, and so is a field
     that is only ever null.
     """
-    files.make_folder(spark, folder)
-    lines = spark.read.option("recursiveFileLookup", True).text(folder)
-    objects = lines.where(_is_one_object("value")).select(F.try_parse_json("value").alias("object"))
-    fields = objects.lateralJoin(spark.tvf.variant_explode(F.col("object").outer()))
-    kind = F.expr(
-        r"""CASE
-            WHEN type = 'VOID' THEN NULL
-            WHEN type = 'BIGINT' OR type RLIKE r'^DECIMAL\((19|[23]\d),0\)' THEN 'bigint'
-            WHEN type = 'DOUBLE' OR startswith(type, 'DECIMAL') THEN 'double'
-            WHEN type = 'BOOLEAN' THEN 'boolean'
-            WHEN type = 'ARRAY' THEN 'array'
-            WHEN type = 'OBJECT' THEN 'struct'
-            ELSE 'string'
-        END"""
-    )
     data_type = """CASE
         WHEN size(kinds) = 1 THEN kinds[0]
         WHEN kinds = array('bigint', 'double') THEN 'double'
         ELSE 'string'
     END AS data_type"""
-    return (
-        fields.selectExpr("key AS field_name", "substring_index(schema_of_variant(value), '<', 1) AS type")
-        .distinct()
-        .groupBy("field_name")
-        .agg(F.sort_array(F.collect_set(kind)).alias("kinds"))
-        .selectExpr("field_name", data_type)
-    )
+    return kinds.groupBy("field_name").agg(F.sort_array(F.collect_set("kind")).alias("kinds")).selectExpr("*", data_type)
 
 
 def _is_one_object(line: str) -> Column:

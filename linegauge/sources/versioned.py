@@ -91,8 +91,11 @@ class VersionedTable:
 
     def read_appended(self, since: int = 0) -> DataFrame:
         """The rows of all versions from `since` on, together."""
-        versions = [version for version in self.versions() if version >= since]
-        return self._read([self.properties(version) for version in versions or [since]])
+        return self.read_versions([version for version in self.versions() if version >= since] or [since])
+
+    def read_versions(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of some versions together, under the schema of the last of them."""
+        return self._read([self.properties(version) for version in versions])
 
     def _read(self, entries: Sequence[dict]) -> DataFrame:
         schema = StructType.fromJson(json.loads(entries[-1]["schema"]))

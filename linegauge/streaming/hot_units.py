@@ -9,7 +9,7 @@ where it was and meets a few witnesses, verdict times without a verdict, which t
 out unlabelled.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -17,72 +17,51 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.domain.feeds import ARRIVAL, INSPECTIONS, LABEL, VERDICTS
+from linegauge.domain.feeds import INSPECTIONS, LABEL, VERDICTS
 from linegauge.functions.times import time_bucket
-from linegauge.operators.skew import SALTS, crowded_slots, key_slot, salt_count
-from linegauge.session import concurrently
+from linegauge.operators.skew import SALTS, key_slot, salt_count
 
-# Before any time with a four-digit year.
-_ALWAYS = -(10**17)
+# In epoch microseconds: before any time with a four-digit year.
+ALWAYS = -(10**17)
+
+_COPY_SALTS = f"sequence({SALTS}, {2 * SALTS - 1})"
 
 
 @dataclass(frozen=True)
 class HotUnits:
-    """A feed's hot key slots, each with the event time from which it is dealt out, and the last arrival examined.
+    """The key slots that are hot in each feed, and the salts of rows that carry `_turn` (see `with_turn`).
 
-    Rows that the join already holds were not copied, so dealing starts beyond their reach. Times are
-    epoch microseconds. Slots are only ever added.
+    Salts from `SALTS` on serve dealt verdicts. A slot of the inspections comes with the event time from
+    which it is dealt out, the date of the last verdict that the join held uncopied. Slots are only ever added.
     """
 
-    dealt_since: tuple[tuple[int, int], ...] = ()
-    examined_until: int = _ALWAYS
-
-    def updated(self, raw: DataFrame, held: Callable[[], DataFrame], crowd_rows: int) -> "HotUnits":
-        """Add the slots that are hot among the raw rows that have not been examined yet.
-
-        `held` gives the other feed's held rows, as `unit_id` and the first time that is `out_of_reach`.
-        """
-        new = raw.where(F.col(ARRIVAL) > F.timestamp_micros(F.lit(self.examined_until)))
-        hot, (latest,) = concurrently(
-            new.sparkSession,
-            lambda: crowded_slots(new, "unit_id", crowd_rows),
-            new.agg(F.unix_micros(F.max(ARRIVAL))).first,
-        )
-        added = sorted(set(hot) - set(dict(self.dealt_since)))
-        safe_since = dict(held().groupBy(key_slot("unit_id")).max("out_of_reach").collect()) if added else {}
-        dealt_since = (*self.dealt_since, *((slot, safe_since.get(slot, _ALWAYS)) for slot in added))
-        return HotUnits(dealt_since, self.examined_until if latest is None else latest)
-
-    def has_unit(self) -> Column:
-        return key_slot("unit_id").isin([slot for slot, _ in self.dealt_since])
-
-    def deals(self, event_time: str) -> Column:
-        entries = ", ".join(f"{slot}L, {since}L" for slot, since in self.dealt_since)
+    inspections: Sequence[tuple[int, int]] = ()
+    verdicts: Sequence[int] = ()
+
+    def salt_inspections(self, rows: DataFrame) -> DataFrame:
+        entries = ", ".join(f"{slot}L, {since}L" for slot, since in self.inspections)
         since = F.expr(f"CAST(map({entries}) AS MAP<BIGINT, BIGINT>)")[key_slot("unit_id")]
-        return F.coalesce(F.unix_micros(event_time) >= since, F.lit(False))
+        own = F.array(F.when(F.unix_micros(INSPECTIONS.event_time) >= since, F.col("_turn")).otherwise(0))
+        salts = F.when(_unit_in(self.verdicts), F.concat(own, F.expr(_COPY_SALTS))).otherwise(own)
+        return rows.withColumn("_salt", F.explode(salts)).drop("_turn")
 
+    def salt_verdicts(self, rows: DataFrame, wait: timedelta) -> DataFrame:
+        is_dealt = _unit_in(self.verdicts) & F.isnotnull(LABEL)
+        rows = rows.select(*VERDICTS.record_schema.names, "_turn")
+        if self.verdicts:
+            rows = _with_witnesses(rows, is_dealt, wait)
+        own = F.sequence(F.lit(0), salt_count(_unit_in(dict(self.inspections))) - 1)
+        dealt = F.array(F.zeroifnull("_turn") + SALTS)
+        return rows.withColumn("_salt", F.explode(F.when(is_dealt, dealt).otherwise(own))).drop("_turn")
 
-@dataclass(frozen=True)
-class Salting:
-    """Salts for rows that carry `_turn` (see `with_turn`). Those from `SALTS` on serve dealt verdicts."""
 
-    inspections: HotUnits
-    verdicts: HotUnits
-    wait: timedelta
+def _unit_in(slots: Iterable[int]) -> Column:
+    return key_slot("unit_id").isin(list(slots))
 
-    def salt_inspections(self, rows: DataFrame) -> DataFrame:
-        own = F.array(F.when(self.inspections.deals(INSPECTIONS.event_time), F.col("_turn")).otherwise(0))
-        with_copies = F.concat(own, F.expr(f"sequence({SALTS}, {2 * SALTS - 1})"))
-        return rows.withColumn("_salt", F.explode(F.when(self.verdicts.has_unit(), with_copies).otherwise(own)))
 
-    def salt_verdicts(self, rows: DataFrame) -> DataFrame:
-        is_dealt = self.verdicts.deals(VERDICTS.event_time) & F.isnotnull(LABEL)
-        rows = rows.select(*VERDICTS.record_schema.names, "_turn")
-        if self.verdicts.dealt_since:
-            rows = _with_witnesses(rows, is_dealt, self.wait)
-        own = F.sequence(F.lit(0), salt_count(self.inspections.has_unit()) - 1)
-        dealt = F.array(F.zeroifnull("_turn") + SALTS)
-        return rows.withColumn("_salt", F.explode(F.when(is_dealt, dealt).otherwise(own)))
+def as_copies(inspections: DataFrame) -> DataFrame:
+    """Only the copies of inspections, for those whose original is in the join already."""
+    return inspections.withColumn("_salt", F.explode(F.expr(_COPY_SALTS)))
 
 
 def _with_witnesses(verdicts: DataFrame, is_dealt: Column, wait: timedelta) -> DataFrame:

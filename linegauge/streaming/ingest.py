@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linegauge.domain.feeds import ARRIVAL, Feed
 from linegauge.sources.landing import stream_records
+from linegauge.streaming.runtime import default_batch_bytes
 
 
 def raw_stream(spark: SparkSession, landing: str, feed: Feed, stamp_landing_time: bool = False) -> DataFrame:
@@ -13,6 +14,6 @@ def raw_stream(spark: SparkSession, landing: str, feed: Feed, stamp_landing_time
     The stamp is the load time, or the time at which the file landed. The latter keeps a row from
     counting as late merely because the job ran late.
     """
-    records = stream_records(spark, f"{landing}/{feed.name}", feed.record_schema)
+    records = stream_records(spark, f"{landing}/{feed.name}", feed.record_schema, default_batch_bytes(spark))
     stamp = F.col("landed_at") if stamp_landing_time else F.current_timestamp()
     return records.withColumn(ARRIVAL, stamp).select(feed.raw_schema.names)

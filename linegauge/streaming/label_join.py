@@ -6,46 +6,65 @@ shows that none can still come; that is also when Spark stops holding it.
 Whether a row is late depends only on its own arrival time, never on what else was in its batch. Late
 rows are counted and left out before the join, and the watermarks are set so that they drop no other
 row. The result is therefore the same however the input is cut into batches and runs, provided that
-each feed is delivered in arrival order.
+each run's rows arrived after those of the run before. A backlog is taken in batches of bounded size,
+and as far as its files were written in arrival order, the state stays bounded too.
 """
 
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+import math
+import uuid
+from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from linegauge.domain.events import EVENT_SCHEMA, VERDICT_WAIT
-from linegauge.domain.feeds import ARRIVAL, FEEDS, INSPECTIONS, VERDICTS, Feed
-from linegauge.functions.times import micros, millis, whole_millis
-from linegauge.operators.skew import CROWD_ROWS
+from linegauge.domain.events import EVENT_SCHEMA, VERDICT_WAIT, labelled
+from linegauge.domain.feeds import ARRIVAL, FEEDS, INSPECTIONS, LABEL, VERDICTS, Feed
+from linegauge.functions.times import micros, millis
+from linegauge.operators.interval_join import event_bucket, follower_buckets
+from linegauge.operators.skew import CROWD_ROWS, SALTS, crowded_among, key_slot
 from linegauge.session import concurrently
-from linegauge.sources import files
 from linegauge.sources.records import NumberedRecords
 from linegauge.sources.small import small_frame
 from linegauge.sources.versioned import VersionedTable
-from linegauge.streaming.hot_units import HotUnits, Salting, real_events, with_turn
-from linegauge.streaming.runtime import AppendTable, catch_up, stateful_defaults, summary_sink
+from linegauge.streaming.backlog import Backlog
+from linegauge.streaming.hot_units import ALWAYS, HotUnits, as_copies, real_events, with_turn
+from linegauge.streaming.runtime import AppendTable, catch_up, default_batch_bytes, stateful_defaults, summary_sink
 
-# Later than any time that can be written with a four-digit year, plus any wait.
-_END_OF_TIME = "make_timestamp(10100, 1, 1, 0, 0, 0)"
+# In epoch microseconds: later than any time that can be written with a four-digit year, plus any wait.
+_END_OF_TIME = 26 * 10**16
 _MARK_SCHEMA = StructType([StructField("feed", StringType()), StructField("reached", TimestampType())])
+_RESENT_SCHEMA = StructType([*INSPECTIONS.typed_schema, StructField("_run_id", StringType())])
 _TICK_SALT = -1
 
 
+@dataclass(frozen=True)
+class _Run:
+    """What is recorded before and after each run. One that did not finish is resumed with the same hot units."""
+
+    run_id: str = ""
+    hot: HotUnits = HotUnits()
+    examined_until: tuple[int, ...] = (0,) * len(FEEDS)
+    finished: bool = True
+    has_state: bool = False
+    lost_rows: int = 0
+
+
 @dataclass(frozen=True)
 class LabelJoin:
-    """Joins two raw tables into an events table under `folder`. Waiting rows survive between runs."""
+    """Joins two raw tables into an events table under `folder`. Waiting rows survive between runs.
+
+    A micro-batch takes about `batch_bytes` of the raw tables, by default in proportion to the cluster's cores.
+    """
 
     inspections: AppendTable
     verdicts: AppendTable
     folder: str
     wait: timedelta = VERDICT_WAIT
     crowd_rows: int = CROWD_ROWS
+    batch_bytes: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -55,110 +74,210 @@ class LabelJoin:
     def events(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/defect_events", EVENT_SCHEMA)
 
+    @property
+    def expired(self) -> VersionedTable:
+        """The unmatched inspections that each `pause` found to be past their wait."""
+        return VersionedTable(self.spark, f"{self.folder}/expired_inspections")
+
     @property
     def late_counts(self) -> VersionedTable:
         """Valid rows that came too late to be joined: `late_rows` per `feed` and `ingestion_date`."""
         return VersionedTable(self.spark, f"{self.folder}/late_rows")
 
-    def run(self) -> None:
-        """Join what has arrived since the last run."""
-        joined = self.events.sink(self._joined())
-        with stateful_defaults(self.spark):
-            join, _ = catch_up(joined, self._late_sink())
-        lost = sum(state.numRowsDroppedByWatermark for batch in join.recentProgress for state in batch.stateOperators)
-        if lost:
-            raise RuntimeError(
-                f"{lost} rows came out of arrival order or after the streams had ended; "
-                f"rebuild {self.events.path} from the raw tables"
-            )
+    def run(self) -> int:
+        """Join what has arrived since the last run, and return the most rows that were held after any batch."""
+        return self._run(ends_feeds=False)
+
+    def finish(self) -> int:
+        """Run, and release every inspection that still waits. No new row may arrive afterwards."""
+        return self._run(ends_feeds=True)
 
     def pause(self) -> None:
-        """Run, and emit the inspections whose wait is over by the latest event times of all runs so far."""
-        latest = [feed.on_time(self._raw(feed).read()).agg(F.lit(feed.name), F.max(feed.event_time)) for feed in FEEDS]
-        self._marks.append(reduce(DataFrame.union, latest).toDF(*_MARK_SCHEMA.names).dropna())
-        self.run()
+        """Run, and append to `expired` the unmatched inspections whose wait ended before the horizon, once each.
 
-    def finish(self) -> None:
-        """Run, and release every inspection that still waits. No new row may arrive afterwards."""
-        if self._marks.read().where(f"reached = {_END_OF_TIME}").isEmpty():
-            feeds = small_frame(self.spark, [[feed.name] for feed in FEEDS], "feed STRING")
-            self._marks.append(feeds.withColumn("reached", F.expr(_END_OF_TIME)).coalesce(1))
+        The horizon is the lesser of both feeds' greatest event time minus their lateness. The join's own
+        watermark is left alone, so a fast clock cannot cost the rows that are still to come.
+        """
         self.run()
+        earlier = self.expired.properties() if self.expired.versions() else {}
+        reached = concurrently(self.spark, *(partial(self._reached, feed, earlier.get(feed.name)) for feed in FEEDS))
+        horizon = min(times["event"] - micros(feed.lateness) for feed, times in zip(FEEDS, reached))
+        until = horizon - micros(self.wait)
+
+        since = F.timestamp_micros(F.lit(earlier.get("settled_until", ALWAYS)))
+        is_open = (F.col("timestamp") >= since) & (F.col("timestamp") < F.timestamp_micros(F.lit(until)))
+        found = self._unmatched().where(is_open)
+        if earlier:
+            found = found.exceptAll(self.expired.read_appended().where(is_open))
+        # Inspections older than this are all in the table now, and no further one can come on time.
+        settled_until = min(until, reached[0]["arrival"] - micros(INSPECTIONS.lateness))
+        progress = {feed.name: times for feed, times in zip(FEEDS, reached)} | {"settled_until": settled_until}
+        self.expired.write(found, describe=lambda written: progress)
+
+    def _run(self, ends_feeds: bool) -> int:
+        run = self._last_run()
+        self._require_complete(run)
+        surveys = (partial(Backlog.of, self._raw(feed).read(), since) for feed, since in zip(FEEDS, run.examined_until))
+        backlogs = dict(zip(FEEDS, concurrently(self.spark, *surveys)))
+        if run.finished:
+            run = self._record(self._with_new_hot_units(replace(run, run_id=uuid.uuid4().hex, finished=False), backlogs))
+
+        size = sum(backlog.size for backlog in backlogs.values())
+        batches = math.ceil(size / (self.batch_bytes or default_batch_bytes(self.spark)))
+        states = []
+        if batches > 1:
+            # Both feeds go at the pace at which they finish together, since the slower one holds the watermark.
+            paced = {
+                feed: (self._raw(feed).stream(math.ceil(backlog.size / batches)), backlog.settled_arrival())
+                for feed, backlog in backlogs.items()
+            }
+            states += self._catch_up(run, paced)
+            self._mark({feed: backlog.last_arrival for feed, backlog in backlogs.items()})
+        if ends_feeds:
+            self._mark(dict.fromkeys(FEEDS, _END_OF_TIME))
+        states += self._catch_up(run, {feed: (self._raw(feed).stream(), ARRIVAL) for feed in FEEDS})
+
+        examined = (backlog.files[-1].written if backlog.files else 0 for backlog in backlogs.values())
+        outcome = replace(
+            run,
+            examined_until=tuple(examined),
+            finished=True,
+            has_state=run.has_state or size > 0,
+            lost_rows=sum(state.numRowsDroppedByWatermark for state in states),
+        )
+        self._require_complete(self._record(outcome))
+        return max((state.numRowsTotal for state in states), default=0)
+
+    @property
+    def _runs(self) -> NumberedRecords:
+        return NumberedRecords(self.spark, f"{self.folder}/join_runs")
+
+    def _last_run(self) -> _Run:
+        if not self._runs.numbers():
+            return _Run()
+        record = self._runs.read(self._runs.latest())
+        return _Run(**record | {"hot": HotUnits(**record["hot"])})
+
+    def _record(self, run: _Run) -> _Run:
+        self._runs.write(self._runs.next_number(), asdict(run))
+        return run
+
+    def _require_complete(self, run: _Run) -> None:
+        if run.lost_rows:
+            raise RuntimeError(
+                f"{run.lost_rows} rows came out of arrival order or after the streams had ended; "
+                f"rebuild {self.folder} from the raw tables"
+            )
 
     @property
     def _marks(self) -> AppendTable:
-        """Statements that a feed has reached some event time, which let a watermark move without new rows."""
+        """Statements that a feed has reached some time, which let a watermark move without new rows."""
         return AppendTable(self.spark, f"{self.folder}/progress_marks", _MARK_SCHEMA)
 
+    def _mark(self, reached: dict[Feed, int | None]) -> None:
+        marks = small_frame(self.spark, [(feed.name, time) for feed, time in reached.items()], "feed STRING, at BIGINT")
+        self._marks.append(marks.dropna().withColumn("reached", F.timestamp_micros("at")).coalesce(1))
+
+    @property
+    def _resent(self) -> AppendTable:
+        """Held inspections that enter the join again as copies, because their unit's verdicts have turned hot."""
+        return AppendTable(self.spark, f"{self.folder}/resent_inspections", _RESENT_SCHEMA)
+
     def _raw(self, feed: Feed) -> AppendTable:
         return {INSPECTIONS: self.inspections, VERDICTS: self.verdicts}[feed]
 
-    def _joined(self) -> DataFrame:
-        salting = Salting(*concurrently(self.spark, *(partial(self._hot_units, feed) for feed in FEEDS)), self.wait)
-        inspections = self._join_side(INSPECTIONS, salting.salt_inspections).alias("i")
-        verdicts = self._join_side(VERDICTS, salting.salt_verdicts).alias("v")
+    def _held(self, feed: Feed) -> DataFrame:
+        """A feed's rows that wait in the join, without the copies and dealt verdicts."""
+        side = {INSPECTIONS: "left", VERDICTS: "right"}[feed]
+        state = self.spark.read.format("statestore").option("joinSide", side).load(self.events.checkpoint)
+        return state.select("value.*").where(f"_salt < {SALTS}")
+
+    def _with_new_hot_units(self, run: _Run, backlogs: dict[Feed, Backlog]) -> _Run:
+        crowded = {feed: set(crowded_among(backlog.slot_rows, self.crowd_rows)) for feed, backlog in backlogs.items()}
+        inspections = sorted(crowded[INSPECTIONS] - set(dict(run.hot.inspections)))
+        verdicts = sorted(crowded[VERDICTS] - set(run.hot.verdicts))
+        out_of_reach = {}
+        if inspections and run.has_state:
+            latest = F.max(F.unix_micros(VERDICTS.event_time))
+            out_of_reach = dict(self._held(VERDICTS).groupBy(key_slot("unit_id")).agg(latest).collect())
+        if verdicts and run.has_state:
+            # They count only under the id of a recorded run, so a crash at this point cannot double them.
+            waiting = self._held(INSPECTIONS).where(key_slot("unit_id").isin(verdicts))
+            self._resent.append(waiting.withColumn("_run_id", F.lit(run.run_id)))
+        dealt_since = ((slot, out_of_reach.get(slot, ALWAYS)) for slot in inspections)
+        return replace(run, hot=HotUnits((*run.hot.inspections, *dealt_since), (*run.hot.verdicts, *verdicts)))
+
+    def _catch_up(self, run: _Run, sources: dict[Feed, tuple[DataFrame, str]]) -> list:
+        """Run the join over each feed's raw stream and SQL for its arrival time. Returns the state of each batch."""
+        # Rows and ticks must come from one stream with its file metadata, or a checkpoint's sources would vary.
+        raw = {feed: with_turn(rows).withColumn("_reached", F.expr(time)) for feed, (rows, time) in sources.items()}
+        on_time = {feed: feed.on_time(raw[feed].drop("_reached")) for feed in FEEDS}
+        resent = as_copies(self._resent.stream().where(F.col("_run_id") == run.run_id).drop("_run_id"))
+        salted = {
+            INSPECTIONS: run.hot.salt_inspections(on_time[INSPECTIONS])
+            .unionByName(resent)
+            .withColumn("_bucket", event_bucket(INSPECTIONS.event_time, self.wait)),
+            VERDICTS: run.hot.salt_verdicts(on_time[VERDICTS], self.wait).withColumn(
+                "_bucket", F.explode(follower_buckets(VERDICTS.event_time, self.wait))
+            ),
+        }
+        inspections, verdicts = (self._with_watermarks(feed, salted[feed], raw[feed]) for feed in FEEDS)
         # The condition on the clocks follows from the exact one; it tells Spark when state has expired.
-        matches = f"""i.unit_id = v.unit_id AND i._salt = v._salt
+        matches = f"""i.unit_id = v.unit_id AND i._salt = v._salt AND i._bucket = v._bucket
             AND v._clock >= i._clock AND v._clock <= i._clock + INTERVAL {millis(self.wait)} MILLISECONDS
             AND unix_micros(v.label_available_date) - unix_micros(i.timestamp) BETWEEN 1 AND {micros(self.wait)}"""
-        joined = inspections.join(verdicts, F.expr(matches), "left")
-        return real_events(joined.select("i.*", "v.is_defective", "v.label_available_date"))
+        joined = inspections.alias("i").join(verdicts.alias("v"), F.expr(matches), "left")
+        events = real_events(joined.select("i.*", "v.is_defective", "v.label_available_date"))
 
-    def _join_side(self, feed: Feed, salt: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """A feed's on-time rows, salted and with a watermark on `_clock`.
+        late = late_rows(self.inspections.stream(), self.verdicts.stream())
+        with stateful_defaults(self.spark):
+            join, _ = catch_up(self.events.sink(events), summary_sink(late, self.late_counts, count_late_rows))
+        return [state for batch in join.recentProgress for state in batch.stateOperators]
+
+    def _with_watermarks(self, feed: Feed, salted: DataFrame, raw: DataFrame) -> DataFrame:
+        """Put a feed's watermarks on its salted rows.
 
         Spark follows the slowest of a query's watermarks. A second one, on arrival times, keeps a
         machine whose clock runs fast from expiring rows that are still due.
         """
-        raw, marks = self._raw(feed).stream(), self._marks.stream().where(F.col("feed") == feed.name)
-        rows = salt(feed.on_time(with_turn(raw))).unionByName(_ticks(feed, marks, "reached"), allowMissingColumns=True)
-        arrivals = _ticks(feed, raw, ARRIVAL).union(_ticks(feed, marks, _END_OF_TIME))
-        delay = millis(feed.lateness)
-        return _with_watermark(feed, rows, delay).unionByName(
-            _with_watermark(feed, arrivals, delay + 1), allowMissingColumns=True
-        )
+        marks = _ticks(feed, self._marks.stream().where(F.col("feed") == feed.name), "reached")
+        rows, delay = salted.unionByName(marks, allowMissingColumns=True), millis(feed.lateness)
+        arrivals = self._with_clock(feed, _ticks(feed, raw, "_reached").union(marks), delay + 1)
+        return self._with_clock(feed, rows, delay).unionByName(arrivals, allowMissingColumns=True)
 
-    def _hot_units(self, feed: Feed) -> HotUnits:
-        """A feed's hot units for this run, recorded before it starts. An unfinished batch keeps those it had."""
-        log = NumberedRecords(self.spark, f"{self.folder}/hot_units/{feed.name}")
-        hot = HotUnits(**log.read(log.latest())) if log.numbers() else HotUnits()
-        if self._last_batch("offsets") == self._last_batch("commits"):
-            hot = hot.updated(self._raw(feed).read(), partial(self._held_partners, feed), self.crowd_rows)
-            log.write(log.next_number(), asdict(hot))
-        return hot
-
-    def _last_batch(self, log: str) -> int | None:
-        """The last micro-batch that the join has started (`offsets`) or finished (`commits`)."""
-        names = files.list_names(self.spark, f"{self.events.checkpoint}/{log}")
-        return max((int(name) for name in names if name.isdigit()), default=None)
-
-    def _held_partners(self, feed: Feed) -> DataFrame:
-        """The rows that wait in the join for rows of `feed`, each with the first time that it cannot match."""
-        if self._last_batch("commits") is None:
-            return small_frame(self.spark, [], "unit_id STRING, out_of_reach BIGINT")
-        side, out_of_reach = {
-            INSPECTIONS: ("right", "unix_micros(value.label_available_date)"),
-            VERDICTS: ("left", f"unix_micros(value.timestamp) + {micros(self.wait) + 1}"),
-        }[feed]
-        state = self.spark.read.format("statestore").option("joinSide", side).load(self.events.checkpoint)
-        return state.selectExpr("value.unit_id", f"{out_of_reach} AS out_of_reach")
+    def _with_clock(self, feed: Feed, rows: DataFrame, delay_millis: int) -> DataFrame:
+        """Put a watermark on `_clock`, the event time in the milliseconds that Spark counts in, and drop the ticks.
 
-    def _late_sink(self) -> DataStreamWriter:
-        late = late_rows(self.inspections.stream(), self.verdicts.stream())
-        return summary_sink(late, self.late_counts, count_late_rows)
+        Copies and dealt verdicts run more than a wait ahead, so that a resent inspection is never late.
+        """
+        ahead = f"if(_salt >= {SALTS}, {millis(self.wait) + 2}, 0)"
+        timed = rows.withColumn("_clock", F.expr(f"timestamp_millis(unix_millis({feed.event_time}) + {ahead})"))
+        # No row is that late. But a filter that did not name the clock would be pushed below the watermark.
+        never = f"_clock > timestamp_micros({_END_OF_TIME})"
+        return timed.withWatermark("_clock", f"{delay_millis} milliseconds").where(f"_salt != {_TICK_SALT} OR {never}")
+
+    def _reached(self, feed: Feed, earlier: dict | None) -> dict:
+        """A feed's greatest on-time `event` time and `arrival`, reading only what arrived since the `earlier` ones."""
+        earlier = earlier or {"event": ALWAYS, "arrival": ALWAYS}
+        new = self._raw(feed).read().where(F.col(ARRIVAL) >= F.timestamp_micros(F.lit(earlier["arrival"])))
+        times = {"event": feed.event_time, "arrival": ARRIVAL}
+        greatest = (f"greatest(unix_micros(max({time})), {earlier[name]}) AS {name}" for name, time in times.items())
+        return feed.on_time(new).selectExpr(*greatest).first().asDict()
+
+    def _unmatched(self) -> DataFrame:
+        """The inspections without a verdict: those that the join has released, and those that it still holds."""
+        events, key = self.events.read(), ["unit_id", "timestamp"]
+        released = events.where(F.isnull(LABEL)).select(INSPECTIONS.typed_schema.names)
+        if not self._last_run().has_state:
+            return released
+        held = self._held(INSPECTIONS)
+        matched = labelled(events).where(F.col("timestamp") >= held.select(F.min("timestamp")).scalar()).select(key)
+        return released.unionByName(held.join(matched, key, "left_anti").select(released.columns))
 
 
 def _ticks(feed: Feed, rows: DataFrame, time: str) -> DataFrame:
     """Rows that only tell the time. They move a watermark and are never joined."""
-    return rows.selectExpr("'' AS unit_id", f"{_TICK_SALT} AS _salt", f"{time} AS {feed.event_time}")
-
-
-def _with_watermark(feed: Feed, rows: DataFrame, delay_millis: int) -> DataFrame:
-    """Put a watermark on `_clock`, the event time in the milliseconds that Spark counts in, and drop the ticks."""
-    timed = rows.withColumn("_clock", whole_millis(feed.event_time))
-    # No row is that late. But a filter that did not name the clock would be pushed below the watermark.
-    never = f"_clock > {_END_OF_TIME}"
-    return timed.withWatermark("_clock", f"{delay_millis} milliseconds").where(f"_salt != {_TICK_SALT} OR {never}")
+    return rows.selectExpr("'' AS unit_id", f"{_TICK_SALT} AS _salt", "0L AS _bucket", f"{time} AS {feed.event_time}")
 
 
 def late_rows(inspections: DataFrame, verdicts: DataFrame) -> DataFrame:

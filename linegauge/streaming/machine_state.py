@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.domain.features import FEATURE_INPUTS, LOOKBACK, rolling_features
+from linegauge.domain.features import FEATURE_INPUTS, LOOKBACK, latest_features
 from linegauge.domain.feeds import INSPECTIONS
 from linegauge.domain.serving import ServingTable
 from linegauge.functions.times import millis
 from linegauge.operators.skew import salted_join
 from linegauge.sources.versioned import VersionedTable
-from linegauge.streaming.runtime import AppendTable, batch_sink, catch_up
+from linegauge.streaming.runtime import AppendTable, batch_sink, catch_up, default_batch_bytes
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,8 @@ class MachineState:
         return VersionedTable(self.inspections.spark, f"{self.folder}/recent_inspections")
 
     def run(self) -> None:
-        arriving = INSPECTIONS.clean(self.inspections.stream()).select(*FEATURE_INPUTS)
+        raw = self.inspections.stream(default_batch_bytes(self.inspections.spark))
+        arriving = INSPECTIONS.clean(raw).select(*FEATURE_INPUTS)
         catch_up(batch_sink(arriving, self.folder, self._absorb))
 
     def _absorb(self, batch: DataFrame, number: int) -> None:
@@ -43,4 +44,4 @@ class MachineState:
         newest = rows.groupBy("machine_id").agg(F.max(F.unix_millis("timestamp")).alias("_newest"))
         in_reach = f"unix_millis(timestamp) >= _newest - {millis(LOOKBACK)}"
         self.recent.write(salted_join(rows, newest, "machine_id").where(in_reach).drop("_newest"), version=number)
-        self.serving.publish(rolling_features(self.recent.read(number)))
+        self.serving.publish(latest_features(self.recent.read(number)))

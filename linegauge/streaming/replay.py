@@ -14,7 +14,7 @@ from linegauge.session import concurrently
 from linegauge.sources.scratch import scratch_folder
 from linegauge.streaming.runtime import AppendTable
 
-# A delivery is one micro-batch, so this also bounds what a stateful query takes in at once.
+# Rows are in arrival order only from one portion to the next, so this bounds what a stateful query must hold.
 ROWS_PER_CORE = 500_000
 _MOST_SCANS = 3
 
@@ -46,14 +46,17 @@ def portions(rows: DataFrame, cuts: Sequence[float], arrival: str = ARRIVAL) ->
     return [staged.where(f"_slice = {number}").drop("_slice") for number in range(len(cuts) + 1)]
 
 
-def deliveries(archive: Mapping[Feed, DataFrame], folder: str, at_least: int = 2) -> Iterator[bool]:
-    """Append one portion of each feed to its inbox in `folder`, then yield whether it was the last.
+def deliveries(archive: Mapping[Feed, DataFrame], folder: str, runs: int = 2) -> Iterator[bool]:
+    """Append each feed to its inbox in `folder`, portion by portion, and stop up to `runs` times for the jobs to run.
 
-    With two deliveries or more, a backfill also shows that the jobs resume from their checkpoints.
+    Yields whether the archive is exhausted. With two runs or more, a backfill also shows that the jobs
+    resume from their checkpoints.
     """
     tables = list(archive.values())
-    spark, cuts = tables[0].sparkSession, arrival_cuts(tables, at_least)
-    queues = {feed: portions(rows, cuts) for feed, rows in archive.items()}
-    for number in range(len(cuts) + 1):
+    spark, cuts = tables[0].sparkSession, arrival_cuts(tables, runs)
+    queues, count = {feed: portions(rows, cuts) for feed, rows in archive.items()}, len(cuts) + 1
+    stops = {math.ceil(count * run / runs) for run in range(1, runs + 1)}
+    for number in range(count):
         concurrently(spark, *(partial(inbox(spark, folder, feed).append, queues[feed][number]) for feed in archive))
-        yield number == len(cuts)
+        if number + 1 in stops:
+            yield number + 1 == count

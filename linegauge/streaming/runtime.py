@@ -15,6 +15,13 @@ from linegauge.sources.versioned import VersionedTable
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
+_BATCH_BYTES_PER_CORE = 64 << 20
+
+
+def default_batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files a micro-batch should take on this cluster."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 @dataclass(frozen=True)
@@ -34,9 +41,11 @@ class AppendTable:
         files.make_folder(self.spark, self.path)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def stream(self) -> DataFrame:
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The rows as a stream. A micro-batch takes all new files, or the oldest `batch_bytes` of them."""
         files.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        return self.spark.readStream.schema(self.schema).options(**limit).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         rows.select(self.schema.names).write.mode("append").parquet(self.path)
@@ -78,7 +87,8 @@ def stateful_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for stateful queries started inside the block, wherever the session has not chosen.
 
     State gets a partition per core, because every partition commits in every batch and adaptive
-    execution cannot merge them. On a cluster it is kept off the heap, in RocksDB.
+    execution cannot merge them. On a cluster it is kept off the heap, in RocksDB. The progress of a whole
+    backlog is kept, so that no batch's dropped rows go unseen.
     """
     cores = spark.sparkContext.defaultParallelism
     if is_local(spark):
@@ -86,6 +96,7 @@ def stateful_defaults(spark: SparkSession) -> Iterator[None]:
     else:
         # A cluster may still be growing, and the partitions of a checkpoint cannot be changed later.
         defaults = {_PARTITIONS: max(cores, 200), _STATE_STORE: _ROCKSDB}
+    defaults[_PROGRESS_KEPT] = 100_000
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

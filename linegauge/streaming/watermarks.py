@@ -1,41 +1,74 @@
-"""Measuring what a plain event-time watermark drops when a feed is delivered year by year."""
+"""Measuring what a plain event-time watermark drops from a feed, delivery by delivery."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from linegauge.domain.feeds import ARRIVAL, Feed
-from linegauge.functions.times import millis
-from linegauge.sources.scratch import materialize
+from linegauge.functions.times import micros
+from linegauge.sources.scratch import scratch_folder
 from linegauge.sources.small import collect_bounded, small_frame
+from linegauge.sources.versioned import VersionedTable
 from linegauge.streaming.runtime import AppendTable, batch_sink, catch_up
 
+_DELIVERED = StructType([StructField("delivery", LongType()), StructField("event_micros", LongType())])
+_REPORT = "delivery BIGINT, watermark TIMESTAMP, kept_rows BIGINT, dropped_rows BIGINT"
 
-def watermark_report(feed: Feed, raw: DataFrame, folder: str) -> DataFrame:
-    """Replay a feed's clean rows, one calendar year of arrivals per run, under its lateness limit.
 
-    Per `delivery_year`, the result has the `watermark` that Spark applied, the `kept_rows` that a
-    stateful count let through, and the `dropped_rows` that it did not.
+@dataclass(frozen=True)
+class WatermarkAudit:
+    """Counts the rows of each micro-batch on either side of the feed's watermark.
+
+    The only state is one stored row per batch and the greatest event time so far, so it does not grow
+    with the rows and outlives a restart.
     """
+
+    spark: SparkSession
+    feed: Feed
+    folder: str
+
+    @property
+    def delivered(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/deliveries", _DELIVERED)
+
+    @property
+    def counts(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/counts")
+
+    def run(self) -> None:
+        """Handle what has been delivered since the last run, whole and under one watermark."""
+        catch_up(batch_sink(self.delivered.stream(), self.counts.path, self._count))
+
+    def report(self) -> DataFrame:
+        """Per `delivery`: its `watermark`, null for the first, and the rows after it and at or before it."""
+        if not self.counts.versions():
+            return small_frame(self.spark, [], _REPORT)
+        return self.counts.read_appended().drop("greatest")
+
+    def _count(self, batch: DataFrame, number: int) -> None:
+        before = F.lit(self.counts.properties(number - 1)["greatest"] if number else None).cast("long")
+        watermark = before - F.pmod(before, F.lit(1000)) - micros(self.feed.lateness)
+        dropped = F.count_if(F.col("event_micros") <= watermark)
+        counted = batch.groupBy("delivery").agg(
+            F.timestamp_micros(watermark).alias("watermark"),
+            (F.count("*") - dropped).alias("kept_rows"),
+            dropped.alias("dropped_rows"),
+            F.max("event_micros").alias("greatest"),
+        )
+        greatest = F.greatest(F.max("greatest"), before).alias("greatest")
+        self.counts.write(counted, number, describe=lambda written: written.agg(greatest).first().asDict())
+
+
+def watermark_report(feed: Feed, raw: DataFrame, folder: str) -> DataFrame:
+    """Replay a feed's clean rows through a `WatermarkAudit`, one calendar year of arrivals per run."""
     spark = raw.sparkSession
-    # Spark's first watermark is the epoch itself, and a feed's first delivery should lose nothing.
-    event_time = F.greatest(feed.event_time, F.timestamp_millis(F.lit(1))).alias("event_time")
-    instants = feed.clean(raw).groupBy(F.year(ARRIVAL).alias("year"), event_time).count()
-    instants = materialize(instants, "arrivals")
-    delivered = AppendTable(spark, f"{folder}/deliveries", instants.schema)
-    counted = (
-        delivered.stream()
-        .withWatermark("event_time", f"{millis(feed.lateness)} milliseconds")
-        .groupBy("year", "event_time")
-        .agg(F.sum("count").alias("count"))
-    )
-    kept: dict[int, int] = {}
-    writer = batch_sink(counted, folder, lambda batch, _: kept.update(batch.groupBy("year").sum("count").collect()))
-
-    report = []
-    for year, rows in sorted(collect_bounded(instants.groupBy("year").sum("count"), "years")):
-        delivered.append(instants.where(F.col("year") == year))
-        (query,) = catch_up(writer.outputMode("update"))
-        watermark = query.recentProgress[0].eventTime["watermark"] if report else None
-        report.append((feed.name, year, watermark, kept.get(year, 0), rows - kept.get(year, 0)))
-    schema = "feed STRING, delivery_year BIGINT, watermark STRING, kept_rows BIGINT, dropped_rows BIGINT"
-    return small_frame(spark, report, schema).withColumn("watermark", F.to_timestamp("watermark"))
+    audit, staging = WatermarkAudit(spark, feed, folder), scratch_folder(spark, "arrival-years")
+    times = feed.clean(raw).select(F.year(ARRIVAL), F.unix_micros(feed.event_time)).toDF(*_DELIVERED.names)
+    times.write.partitionBy("delivery").parquet(staging)
+    staged = spark.read.schema(_DELIVERED).parquet(staging)
+    for (year,) in sorted(collect_bounded(staged.select("delivery").distinct(), "years")):
+        audit.delivered.append(staged.where(F.col("delivery") == year))
+        audit.run()
+    return audit.report().select(F.lit(feed.name).alias("feed"), "*").withColumnRenamed("delivery", "delivery_year")

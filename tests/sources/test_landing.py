@@ -71,6 +71,11 @@ def test_laid_out_uploads_keep_their_name_and_arrival(spark, folder):
 def test_one_odd_value_in_any_file_changes_a_fields_type(spark, tmp_path):
     fields = {
         "whole": ("1", "99999999999999999999", "bigint"),
+        "forty digits": ("1", "-" + "9" * 40, "bigint"),
+        "long with a fraction": ("1", "10000000000000000000.0", "double"),
+        "beyond doubles": ("1", "1E+400", "double"),
+        "repeats a key": ("null", '{"k": 1, "k": 2}', "struct"),
+        "sensor 12": ('"12 \\" 34"', "null", "string"),
         "fraction": ("1", "1.0", "double"),
         "exponent": ("1", "1e2", "double"),
         "Whole": ("1", '""', "string"),

@@ -1,21 +1,37 @@
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
-from linegauge.domain.events import join_verdicts
+from linegauge.domain.events import join_verdicts, labelled
 from linegauge.domain.feeds import ARRIVAL, INSPECTIONS, VERDICTS
 from linegauge.streaming.label_join import LabelJoin
 from linegauge.streaming.replay import inbox
 from tests.support.compare import assert_same_rows
 from tests.support.records import day, inspection, raw_rows, verdict
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+on_both_stores = pytest.mark.parametrize("join", ["HDFSBacked", "RocksDB"], indirect=True)
+
+
+@pytest.fixture
+def join(request, spark, folder):
+    store = getattr(request, "param", "HDFSBacked")
+    spark.conf.set(STATE_STORE, f"org.apache.spark.sql.execution.streaming.state.{store}StateStoreProvider")
+    yield LabelJoin(inbox(spark, folder, INSPECTIONS), inbox(spark, folder, VERDICTS), folder, crowd_rows=20)
+    spark.conf.unset(STATE_STORE)
+
 
 @pytest.fixture
-def join(spark, folder) -> LabelJoin:
-    return LabelJoin(inbox(spark, folder, INSPECTIONS), inbox(spark, folder, VERDICTS), folder, crowd_rows=20)
+def two_partitions(spark):
+    """Every state partition commits in every batch, so tests that need no more run faster."""
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
 
 
 def deliver(join: LabelJoin, inspections: list[dict], verdicts: list[dict]) -> None:
@@ -32,27 +48,77 @@ def held(join: LabelJoin, side: str = "left") -> list:
     return state.select("value.unit_id", "partition_id").collect()
 
 
-def test_matches_come_at_once_and_the_rest_when_their_wait_is_over(join):
-    deliver(join, [inspection("judged", day(0)), inspection("lost", day(0))], [verdict("judged", day(3), 1)])
+def expired(join: LabelJoin) -> list[str]:
+    return sorted(row.unit_id for row in join.expired.read_appended().collect())
+
+
+@on_both_stores
+def test_matches_come_at_once_and_the_rest_when_their_wait_is_over(join, two_partitions):
+    deliver(join, [inspection("judged", day(0)), *[inspection("lost", day(0))] * 2], [verdict("judged", day(3), 1)])
     deliver(join, [inspection("recent", day(70))], [verdict("other", day(70))])
     join.pause()
-    assert emitted(join) == {("judged", 1): 1}
+    assert (emitted(join), expired(join)) == ({("judged", 1): 1}, [])
 
-    deliver(join, [inspection("newest", day(70, milliseconds=1))], [])
+    deliver(join, [inspection("newer", day(70, microseconds=500))], [])
     join.pause()
-    assert emitted(join) == {("judged", 1): 1, ("lost", None): 1}
-    assert sorted(row.unit_id for row in held(join)) == ["newest", "recent"]
+    assert expired(join) == ["lost", "lost"]
+
+    deliver(join, [inspection("newest", day(71))], [verdict("other", day(71))])
+    join.pause()
+    assert (emitted(join), expired(join)) == ({("judged", 1): 1, ("lost", None): 2}, ["lost", "lost"])
+    assert sorted(row.unit_id for row in held(join)) == ["newer", "newest", "recent"]
 
     deliver(join, [], [verdict("recent", day(80))])
     join.finish()
-    assert emitted(join) == {("judged", 1): 1, ("lost", None): 1, ("recent", 0): 1, ("newest", None): 1}
+    released = {("recent", 0): 1, ("newer", None): 1, ("newest", None): 1}
+    assert emitted(join) == {("judged", 1): 1, ("lost", None): 2} | released
     assert held(join) == []
 
     deliver(join, [inspection("after the end", day(90))], [])
-    with pytest.raises(RuntimeError, match="after the streams had ended"):
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="after the streams had ended"):
+            join.run()
+
+
+def test_a_pause_does_not_let_a_fast_clock_cost_later_rows(join, two_partitions):
+    deliver(join, [inspection("fast clock", day(500), arrived=day(100))], [verdict("other", day(100))])
+    join.pause()
+    deliver(join, [inspection("on time", day(91), arrived=day(101))], [verdict("on time", day(101), 1)])
+    join.run()
+    assert emitted(join) == {("on time", 1): 1}
+
+
+def test_the_state_stays_flat_as_the_backlog_grows(spark, folder, two_partitions):
+    def most_held(quarters: list[int]) -> int:
+        place = f"{folder}/{len(quarters)}"
+        join = LabelJoin(inbox(spark, place, INSPECTIONS), inbox(spark, place, VERDICTS), place)
+        for quarter in quarters:
+            days = range(90 * quarter, 90 * quarter + 90)
+            for feed, table, record in ((INSPECTIONS, join.inspections, inspection), (VERDICTS, join.verdicts, verdict)):
+                records = [record(f"u{n - 3 * (feed is VERDICTS):04}", day(n)) for n in days]
+                table.append(raw_rows(spark, feed, records).coalesce(1))
+        most = replace(join, batch_bytes=1).finish()
+        events = join.events.read()
+        assert events.count() == labelled(events).count() + 3 == 90 * len(quarters)
+        return most
+
+    # The files of the shorter backlog are out of arrival order, which may cost state but no rows.
+    # Three times the rows need the same state, but for the verdicts that happen to lie in two time buckets.
+    assert most_held(list(range(9))) < 1.1 * most_held([0, 2, 1])
+
+
+def test_a_unit_whose_verdicts_turn_hot_is_spread_at_once_and_despite_a_crash(join):
+    deliver(join, [inspection("hot", day(n)) for n in (0, 40, 60)], [verdict("other", day(60))])
+    join.run()
+    deliver(join, [], [verdict("hot", day(61, seconds=n)) for n in range(60)])
+    with patch.object(LabelJoin, "_record", side_effect=OSError), pytest.raises(OSError):
         join.run()
+    join.run()
+    assert len({row.partition_id for row in held(join, "right") if row.unit_id == "hot"}) > 3
+    assert emitted(join) == {("hot", 0): 120}
 
 
+@on_both_stores
 def test_restarted_streams_equal_the_batch_join_despite_late_rows_fast_clocks_and_hot_units(join):
     chance = random.Random(8)
 

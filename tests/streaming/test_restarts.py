@@ -14,7 +14,7 @@ from linegauge.streaming.machine_state import MachineState
 from linegauge.streaming.replay import arrival_cuts, inbox, portions
 from linegauge.streaming.runtime import catch_up
 from linegauge.streaming.validation import Validation
-from linegauge.streaming.watermarks import watermark_report
+from linegauge.streaming.watermarks import WatermarkAudit, watermark_report
 from tests.support.compare import assert_same_rows
 from tests.support.records import day, inspection, raw_rows, verdict
 
@@ -72,7 +72,17 @@ def test_a_row_exactly_on_the_watermark_is_dropped(spark, folder):
     }
     records = [verdict("u", time, arrived=datetime(year, 12, 31)) for year in deliveries for time in deliveries[year]]
     report = watermark_report(VERDICTS, raw_rows(spark, VERDICTS, records), folder)
-    assert report.drop("feed").collect() == [(2020, None, 2, 0), (2021, watermark, 1, 2), (2023, watermark, 0, 1)]
+    expected = [(2020, None, 2, 0), (2021, watermark, 1, 2), (2023, watermark, 0, 1)]
+    assert sorted(report.drop("feed").collect()) == expected
+
+
+def test_a_watermark_before_1970_and_its_counts_outlive_a_restart(spark, folder):
+    times = {2020: [datetime(1970, 1, 5)] * 500, 2021: [datetime(1900, 1, 1), datetime(1969, 12, 2)]}
+    records = [inspection("u", time, arrived=datetime(year, 6, 1)) for year in times for time in times[year]]
+    watermark_report(INSPECTIONS, raw_rows(spark, INSPECTIONS, records), folder)
+    restarted = WatermarkAudit(spark, INSPECTIONS, folder)
+    restarted.run()
+    assert sorted(restarted.report().collect()) == [(2020, None, 500, 0), (2021, datetime(1969, 12, 1), 1, 1)]
 
 
 @pytest.mark.parametrize("count", [2, 5], ids=["filtered", "staged"])
