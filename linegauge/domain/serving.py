@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from linegauge.operators.changes import changed_rows, newest_per_key
 from linegauge.sources.scratch import materialize
 from linegauge.sources.upserted import UpsertedTable
+from linegauge.sources.versioned import VersionedTable
 
 _KEY = ["machine_id"]
 
 
 class ServingTable:
     def __init__(self, spark: SparkSession, path: str):
-        self.rows = UpsertedTable(spark, path, _KEY, number_column="publish_no")
+        self.rows = UpsertedTable(VersionedTable(spark, path), _KEY, number_column="publish_no")
 
     def read(self) -> DataFrame:
         """Each machine's row, with the `publish_no`, counted from 1, that last changed it."""

@@ -1,43 +1,38 @@
-"""Keeping the feature table exact under late data, by recomputing only the machine-days it touches."""
+"""Keeping the feature table exact under late data, by reading and recomputing only the days that it touches."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegauge.domain.events import VERDICT_WAIT, join_verdicts, labelled
 from linegauge.domain.features import FEATURE_INPUTS, FEATURE_KEY, LOOKBACK, rolling_features
 from linegauge.domain.feeds import VERDICTS
 from linegauge.domain.history import History
-from linegauge.functions.times import micros, time_bucket
 from linegauge.operators.changes import changed_rows
 from linegauge.session import concurrently
+from linegauge.sources.by_day import TableByDay, day_number, days_of, widened
 from linegauge.sources.scratch import materialize
 from linegauge.sources.upserted import UpsertedTable
-from linegauge.sources.versioned import VersionedTable
 
 _MACHINE_DAY = ["machine_id", "day"]
 
 
-def _day() -> Column:
-    """A period as long as the longest frame, so an event reaches only its own and the next."""
-    return time_bucket(F.unix_micros("timestamp"), LOOKBACK).alias("day")
-
-
-def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    return rows.withColumn("day", _day()).join(days, _MACHINE_DAY, "left_semi").drop("day")
+def _of_machine_days(rows: DataFrame, machine_days: DataFrame) -> DataFrame:
+    return rows.withColumn("day", day_number("timestamp")).join(machine_days, _MACHINE_DAY, "left_semi").drop("day")
 
 
 class IncrementalFeatures:
     """A feature table under `folder`, with the clean rows that later runs need beside it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, days_per_folder: int = TableByDay.days_per_folder):
         self.spark = spark
-        self.inspections = VersionedTable(spark, f"{folder}/inspections")
-        self.verdicts = VersionedTable(spark, f"{folder}/verdicts")
-        self.features = UpsertedTable(spark, f"{folder}/features", FEATURE_KEY, number_column="last_changed_run")
+        self.inspections = TableByDay(spark, f"{folder}/inspections", "timestamp", days_per_folder)
+        self.verdicts = TableByDay(spark, f"{folder}/verdicts", VERDICTS.event_time, days_per_folder)
+        self._layers = TableByDay(spark, f"{folder}/features", "timestamp", days_per_folder)
+        self.features = UpsertedTable(self._layers, FEATURE_KEY, number_column="last_changed_run")
 
-    def read(self) -> DataFrame:
-        """The current feature rows, each with the `last_changed_run`."""
-        return self.features.read()
+    def read(self, days: set[int] | None = None) -> DataFrame:
+        """The current feature rows, of some days or all, each with the `last_changed_run`."""
+        return (self.features if days is None else self._features_on(days)).read()
 
     def merge(self, run: int, new_rows: History) -> None:
         """Take in the raw rows of a run. Runs count from 1; one that stopped or finished can be repeated."""
@@ -52,35 +47,41 @@ class IncrementalFeatures:
             lambda: self.verdicts.write(new_rows.clean_verdicts.select(VERDICTS.record_schema.names), run),
         )
         if run == 1:
-            changed = rolling_features(join_verdicts(self.inspections.read(), self.verdicts.read()))
+            inspections = self.inspections.read()
+            changed = rolling_features(join_verdicts(inspections, self.verdicts.read()), census=inspections)
         else:
             changed = self._changes(run)
         self.features.upsert(changed)
 
-    def _changes(self, run: int) -> DataFrame:
-        since = self._earliest_needed(run)
-        inspections = self.inspections.read_appended().where(F.col("timestamp") >= since)
-        verdicts = self.verdicts.read_appended().where(F.col(VERDICTS.event_time) >= since)
+    def judged_days(self, run: int) -> set[int]:
+        """The days whose inspections a verdict of this run could belong to."""
+        return widened(days_of(self.verdicts.read(run), VERDICTS.event_time), before=VERDICT_WAIT.days)
 
+    def verdicts_for(self, days: set[int]) -> DataFrame:
+        """The verdicts so far that could belong to an inspection of these days."""
+        return self.verdicts.on_days(widened(days, after=VERDICT_WAIT.days)).read_appended()
+
+    def _features_on(self, days: set[int]) -> UpsertedTable:
+        return UpsertedTable(self._layers.on_days(days), FEATURE_KEY, self.features.number_column)
+
+    def _changes(self, run: int) -> DataFrame:
         # A further verdict repeats its inspection among the events, so it touches that day too.
-        judged_again = labelled(join_verdicts(inspections, self.verdicts.read(run)))
+        in_reach = self.inspections.on_days(self.judged_days(run)).read_appended()
+        judged_again = labelled(join_verdicts(in_reach, self.verdicts.read(run)))
         touched = self.inspections.read(run).union(judged_again.select(*FEATURE_INPUTS))
-        days = materialize(
-            touched.select("machine_id", _day())
+        # An event changes the frames of the days after it, and the days before it are needed to fill them.
+        machine_days = materialize(
+            touched.select("machine_id", day_number("timestamp").alias("day"))
             .distinct()
-            .selectExpr("machine_id", "stack(3, day - 1, false, day, true, day + 1, true) AS (day, affected)")
-            .groupBy(*_MACHINE_DAY)
-            .agg(F.max("affected").alias("affected")),
+            .withColumn("later", F.explode(F.sequence(F.lit(-LOOKBACK.days), F.lit(LOOKBACK.days))))
+            .groupBy("machine_id", F.expr("day + later AS day"))
+            .agg(F.expr("max(later) >= 0 AS affected")),
             "touched-days",
         )
-        affected = days.where("affected")
-        recomputed = _on_days(rolling_features(join_verdicts(_on_days(inspections, days), verdicts)), affected)
-        stored = self.features.read(lambda rows: _on_days(rows.where(F.col("timestamp") >= since), affected))
-        return changed_rows(stored, recomputed, FEATURE_KEY)
+        days = {day for (day,) in machine_days.select("day").distinct().collect()}
 
-    def _earliest_needed(self, run: int) -> Column:
-        """A constant before which no stored row matters to a run, so that scans can skip old files."""
-        inspected = self.inspections.read(run).select(F.unix_micros("timestamp").alias("time"))
-        judged = self.verdicts.read(run).select(F.unix_micros(VERDICTS.event_time) - micros(VERDICT_WAIT))
-        (earliest,) = inspected.union(judged).agg(F.min("time") - 2 * micros(LOOKBACK)).first()
-        return F.timestamp_micros(F.lit(earliest).cast("long"))
+        affected = machine_days.where("affected")
+        inspections = _of_machine_days(self.inspections.on_days(days).read_appended(), machine_days)
+        recomputed = rolling_features(join_verdicts(inspections, self.verdicts_for(days)), census=inspections)
+        stored = self._features_on(days).read(lambda rows: _of_machine_days(rows, affected))
+        return changed_rows(stored, _of_machine_days(recomputed, affected), FEATURE_KEY)

@@ -1,12 +1,15 @@
 """Applying and documenting the stored champion."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linegauge.domain.feeds import INSPECTIONS, LABEL
-from linegauge.domain.periods import FIRST_WINDOWS, LAST_REFRESH
+from linegauge.domain.periods import EARLIER_REFRESHES, FIRST_WINDOWS, LAST_REFRESH
 from linegauge.domain.serving import ServingTable
 from linegauge.domain.training_set import ROW_KEYS
 from linegauge.jobs.evaluation import evaluate
+from linegauge.jobs.inference_log import InferenceLog
 from linegauge.jobs.training import export_examples
 from linegauge.models.logistic import LogisticModel, rank_terms
 from linegauge.models.store import Catalogue
@@ -23,8 +26,7 @@ def _champion(spark: SparkSession, data_dir: str) -> LogisticModel:
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's probability and decision for every clean inspection, labelled or not."""
-    history = read_history(spark, data_dir)
-    scored = _champion(spark, data_dir).score(history.with_own_features(history.clean_inspections))
+    scored = _champion(spark, data_dir).score(read_history(spark, data_dir).featured_inspections)
     return scored.select(*ROW_KEYS, "model_version", "prob_defective", "prediction")
 
 
@@ -39,6 +41,16 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.inference.read()
 
 
+def inference_label_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the champion's scores after three runs, each with the verdicts that have come for it since."""
+    history, champion = read_history(spark, data_dir), _champion(spark, data_dir)
+    log = InferenceLog(spark, scratch_folder(spark, "inference-log"))
+    for run, (since, before) in enumerate(pairwise([None, *EARLIER_REFRESHES, None]), start=1):
+        log.record(run, history.ingested(since, before), champion)
+    scores = ("model_version", "prob_defective", "prediction")
+    return log.read().select(*ROW_KEYS, *scores, LABEL, "label_available_date", "scored_run", "labelled_run")
+
+
 def evaluate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's six metrics and best threshold on each split; its curves and reports are written too."""
     champion, dataset = _champion(spark, data_dir), read_history(spark, data_dir).training_set

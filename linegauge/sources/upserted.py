@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.operators.changes import newest_per_key, require_key
@@ -16,8 +16,8 @@ class UpsertedTable:
     reading does not slow down for ever, every `most_layers`-th upsert writes the merged table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], number_column: str, most_layers: int = 30):
-        self.layers = VersionedTable(spark, path)
+    def __init__(self, layers: VersionedTable, keys: Sequence[str], number_column: str, most_layers: int = 30):
+        self.layers = layers
         self.keys = keys
         self.number_column = number_column
         self.most_layers = most_layers

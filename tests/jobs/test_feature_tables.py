@@ -1,19 +1,23 @@
 import random
 from datetime import date
 from itertools import pairwise
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from linegauge.domain.training_set import TRAINING_COLUMNS
 from linegauge.jobs.feature_merge import IncrementalFeatures
 from linegauge.jobs.feature_tables import rebuild_tables, replace_features
+from linegauge.jobs.inference_log import InferenceLog
 from linegauge.jobs.training_set import stored_windows, write_training_set
+from linegauge.models.logistic import LogisticModel, Settings, Term
 from linegauge.sources.upserted import UpsertedTable
 from linegauge.sources.versioned import VersionedTable
 from tests.support.compare import assert_same_rows
-from tests.support.records import day, history_of, inspection, verdict
+from tests.support.records import START, day, history_of, inspection, verdict
 
 
 @pytest.fixture
@@ -72,3 +76,39 @@ def test_incremental_runs_equal_a_rebuild_and_can_be_repeated(spark, folder):
     written = [table.features.layers.read(run).count() for run in (3, 4)]
     assert 0 < written[0] < 20
     assert written[1] == 0
+
+
+def test_a_very_late_row_reads_only_the_days_that_it_reaches(spark, folder):
+    days = [0, 1, 2, 3, 4, 100, 200, 399]
+    inspections = [inspection(f"u{n}", day(n)) for n in days] + [inspection("late", day(1.5), arrived=day(401.5))]
+    history = history_of(spark, inspections, [verdict(f"u{n}", day(n + 1)) for n in days])
+    table = IncrementalFeatures(spark, folder, days_per_folder=1)
+    table.merge(1, history.ingested(before=day(401).date()))
+
+    # Deliberately corrupted for the test: reading any day beyond the row's reach would fail.
+    first = (START.date() - date(1970, 1, 1)).days
+    reach = {"inspections": first + 2, "features": first + 2, "verdicts": first + 2 + 35}
+    beyond = {
+        path: path.read_bytes()
+        for name, last in reach.items()
+        for path in Path(folder, name).rglob("*.parquet")
+        if int(path.parent.name.removeprefix("period=")) > last
+    }
+    for path in beyond:
+        path.write_bytes(b"unreadable")
+    table.merge(2, history.ingested(since=day(401).date()))
+    for path, content in beyond.items():
+        path.write_bytes(content)
+    assert len(beyond) == 13
+    assert_same_rows(table.read().drop("last_changed_run"), history.features)
+
+
+def test_logged_scores_stay_and_verdicts_are_filled_in_whichever_comes_first(spark, folder):
+    log, model = InferenceLog(spark, folder), LogisticModel((Term("count_units_1h", 0.0, 1.0, 1.0),), 0.0, Settings(), 3)
+    first = history_of(spark, [inspection("a", day(0, minutes=5))] * 2, [verdict("late", day(2), 1)])
+    second = history_of(spark, [inspection("late", day(0)), inspection("b", day(9))], [verdict("a", day(3))])
+    for run, rows in [(1, first), (2, second), (2, second)]:
+        log.record(run, rows, model)
+    logged = log.read().select("unit_id", "prob_defective", "is_defective", "scored_run", "labelled_run")
+    assert sorted(logged.collect()) == [*[("a", 0.5, 0, 1, 2)] * 2, ("b", 0.5, None, 2, None), ("late", 0.5, 1, 2, 2)]
+    assert {*TRAINING_COLUMNS, "inference_timestamp"} < set(log.read().columns)

@@ -40,7 +40,7 @@ def test_a_numbered_write_happens_once(spark, folder):
 
 
 def test_upserts_read_the_same_before_and_after_their_layers_are_merged(spark, folder):
-    table, expected = UpsertedTable(spark, folder, ["k"], "run", most_layers=2), {}
+    table, expected = UpsertedTable(VersionedTable(spark, folder), ["k"], "run", most_layers=2), {}
     for run, rows in enumerate([{"a": 1, "b": 1}, {"b": None}, {"c": 3}, {"c": 4}], start=1):
         assert table.upsert(small_frame(spark, rows.items(), "k STRING, x INT")) == run
         expected |= {key: (key, x, run) for key, x in rows.items()}
