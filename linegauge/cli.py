@@ -2,12 +2,14 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from linegauge.domain.drift import AlertLimits
+from linegauge.domain.feeds import FEEDS
 from linegauge.jobs.evaluation import evaluate
 from linegauge.jobs.model_store import ModelStore
 from linegauge.jobs.monitoring import monitor
@@ -15,9 +17,11 @@ from linegauge.jobs.refresh import LANDING_FORMATS, Warehouse, refresh
 from linegauge.jobs.retraining import run_cycle
 from linegauge.jobs.serving import publish_features, score_new_inspections
 from linegauge.jobs.training_set import stored_windows
+from linegauge.models.preparation import Recipe
 from linegauge.models.store import load_model
 from linegauge.plans.catalog import all_queries
 from linegauge.session import build_session
+from linegauge.streaming.open_schema import OpenSchemaTable
 
 _FOLDERS = {
     "landing": "where files arrive, in the subfolders inspections/ and labels/",
@@ -33,9 +37,18 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh(spark, args.landing, args.warehouse, landing_format=args.format, backlog=args.backlog, final=args.final)
 
 
+def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest newly landed JSON files with whatever fields they hold, and list each feed's fields."""
+    for feed in FEEDS:
+        table = OpenSchemaTable(spark, f"{args.warehouse}/all_fields_{feed.name}")
+        table.ingest(f"{args.landing}/{feed.name}")
+        print(f"{feed.name}:", ", ".join(f"{field.name} {field.data_type}" for field in table.fields()))
+
+
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Freeze a training set, search for a candidate, and promote it if it beats the champion."""
-    run_cycle(Warehouse(spark, args.warehouse).model_tables, ModelStore(spark, args.models)).show(vertical=True)
+    tables = Warehouse(spark, args.warehouse).model_tables
+    run_cycle(tables, ModelStore(spark, args.models), recipe=args.recipe).show(vertical=True)
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,7 +99,14 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--format", choices=LANDING_FORMATS, default="json", help="of the landed files")
     refreshing.add_argument("--backlog", action="store_true", help="more files follow: skip the feature table")
     refreshing.add_argument("--final", action="store_true", help="the feeds have ended: release waiting inspections")
-    command(_retrain, "warehouse", "models")
+    command(_discover, "landing", "warehouse")
+    retraining = command(_retrain, "warehouse", "models")
+    retraining.add_argument(
+        "--recipe",
+        type=lambda text: Recipe(**json.loads(text)),
+        metavar="JSON",
+        help='how to prepare inputs, such as {"fill": "mean", "centre": true}; by default as for the champion',
+    )
     evaluating = command(_evaluate, "models", "reports")
     evaluating.add_argument("--role", choices=("candidate", "challenger", "champion"), default="champion")
     command(_publish, "warehouse")

@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linegauge.domain.features import FEATURES, INEXACT_FEATURES
 from linegauge.domain.feeds import LABEL, READINGS
-from linegauge.functions.sql_text import finite, quoted
+from linegauge.functions.sql_text import finite, quoted, text_literal
 from linegauge.functions.times import month_start
 from linegauge.operators.curves import exact_areas
 from linegauge.operators.decisions import confusion_counts, with_weighted_measures
@@ -36,19 +37,23 @@ def since_baseline_year(rows: DataFrame, year: int) -> DataFrame:
 
 
 def number_drift(periods: DataFrame, columns: Sequence[str] = READINGS) -> DataFrame:
-    """`ks_distances` of numeric columns, per `column_name` and month."""
+    """`ks_distances` of numeric columns, per `column_name` and month.
+
+    Computed features tie if they agree in single precision, so that equal means do however they were added up.
+    """
     values = (
         periods.selectExpr("month_start", *(f"{finite(name)} AS {quoted(name)}" for name in columns))
         .unpivot("month_start", list(columns), "column_name", "value")
         .where("value IS NOT NULL")
     )
-    return ks_distances(values, ["column_name"], "month_start")
+    is_computed = f"column_name IN ({', '.join(map(text_literal, INEXACT_FEATURES))})"
+    tie_key = f"if({is_computed} AND abs(float(value)) < float('inf'), double(float(value)), value)"
+    return ks_distances(values, ["column_name"], "month_start", tie_key)
 
 
 def mix_drift(periods: DataFrame) -> DataFrame:
-    """`share_distances` of whichever of the `CATEGORIES` the rows have, per `column_name` and month."""
-    columns = [name for name in CATEGORIES if name in periods.columns]
-    values = periods.unpivot("month_start", columns, "column_name", "value")
+    """`share_distances` of the `CATEGORIES`, per `column_name` and month."""
+    values = periods.unpivot("month_start", list(CATEGORIES), "column_name", "value")
     return share_distances(values, ["column_name"], "month_start")
 
 
@@ -108,10 +113,12 @@ class AlertLimits:
         return F.when(F.col("defective_rows") >= self.fewest_defects, self.auc_pr_drop)
 
 
-def drift_signals(inputs: DataFrame, scores: DataFrame, limits: AlertLimits) -> DataFrame:
+def drift_signals(
+    *, readings: DataFrame, features: DataFrame, categories: DataFrame, scores: DataFrame, limits: AlertLimits
+) -> DataFrame:
     """One row per month and watched quantity: its `distance` from the baseline, `alert_limit` and `alert`.
 
-    `inputs` are clean inspections and `scores` are one model's logged scores, both `by_period`.
+    The sensor `readings`, machine `features`, coded `categories` and one model's logged `scores` are all `by_period`.
     """
 
     def signal(name: str, rows: DataFrame, subject: str, distance: str, limit: Column) -> DataFrame:
@@ -123,11 +130,13 @@ def drift_signals(inputs: DataFrame, scores: DataFrame, limits: AlertLimits) ->
         baseline = exact_areas(judged, ["model_version"]).selectExpr("model_version", "auc_pr AS baseline_auc_pr")
         return monthly_performance(scores.where("month_start IS NOT NULL")).join(baseline, "model_version")
 
+    far = limits.distance_limit()
     signals = concurrently(
-        inputs.sparkSession,
-        lambda: signal("feature", number_drift(inputs), "column_name", "ks_distance", limits.distance_limit()),
-        lambda: signal("feature", mix_drift(inputs), "column_name", "tv_distance", limits.distance_limit()),
-        lambda: signal("prediction", score_drift(scores), "'prob_defective'", "ks_distance", limits.distance_limit()),
+        scores.sparkSession,
+        lambda: signal("feature", number_drift(readings), "column_name", "ks_distance", far),
+        lambda: signal("feature", number_drift(features, FEATURES), "column_name", "ks_distance", far),
+        lambda: signal("feature", mix_drift(categories), "column_name", "tv_distance", far),
+        lambda: signal("prediction", score_drift(scores), "'prob_defective'", "ks_distance", far),
         lambda: signal("performance", performance(), "'auc_pr'", "baseline_auc_pr - auc_pr", limits.drop_limit()),
     )
     return reduce(DataFrame.union, signals).withColumn("alert", F.expr("(distance > alert_limit) IS TRUE"))

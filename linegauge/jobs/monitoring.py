@@ -3,16 +3,17 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.domain.drift import AlertLimits, by_period, drift_signals
 from linegauge.domain.events import join_verdicts
+from linegauge.domain.features import FEATURE_KEY, LOOKBACK, rolling_features
 from linegauge.domain.feeds import INSPECTIONS, VERDICTS
+from linegauge.functions.times import micros
 from linegauge.jobs.model_store import ModelStore
 from linegauge.jobs.refresh import Warehouse
-from linegauge.jobs.retraining import run_cycle
-from linegauge.sources.scratch import materialize
+from linegauge.jobs.retraining import EmptySplit, run_cycle
 from linegauge.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -21,36 +22,52 @@ log = logging.getLogger(__name__)
 def monitor(warehouse: Warehouse, store: ModelStore, limits: AlertLimits) -> DataFrame:
     """Compare what was inspected and scored after the champion's baseline with that baseline, and act on it."""
     baseline = store.baseline.read()
-    (baseline_end,) = baseline.agg(F.unix_micros(F.max("timestamp"))).first()
-    is_live = F.col("timestamp") > F.timestamp_micros(F.lit(baseline_end))
-    by_champion = F.col("model_version") == store.champion_version()
+    start, end = baseline.select(*(F.unix_micros(extreme("timestamp")) for extreme in (F.min, F.max))).first()
+    clean = INSPECTIONS.clean(warehouse.bronze(INSPECTIONS).read())
+    live = clean.where(_after(end))
+    # The feature table waits for the lab, so the live features are taken from the inspections themselves.
+    features = rolling_features(clean.where(_after(end - micros(LOOKBACK)))).where(_after(end))
 
-    inspections = INSPECTIONS.clean(warehouse.bronze(INSPECTIONS).read()).where(is_live)
+    by_champion = F.col("model_version") == store.champion_version()
     verdicts = VERDICTS.clean(warehouse.bronze(VERDICTS).read())
-    scores = join_verdicts(warehouse.inference.read().where(is_live & by_champion), verdicts)
-    signals = drift_signals(by_period(baseline, inspections), by_period(baseline, scores), limits)
+    scores = join_verdicts(warehouse.inference.read().where(_after(end) & by_champion), verdicts)
+    signals = drift_signals(
+        readings=by_period(baseline, live),
+        features=by_period(baseline.dropDuplicates(list(FEATURE_KEY)), features),
+        # A baseline has only what the model sees, so the mix of suppliers comes from the inspections of its period.
+        categories=by_period(clean.where(_after(start - 1) & ~_after(end)), live),
+        scores=by_period(baseline, scores),
+        limits=limits,
+    )
     return retrain_on_alert(signals, store.checks, lambda: run_cycle(warehouse.model_tables, store))
 
 
+def _after(epoch_micros: int) -> Column:
+    return F.col("timestamp") > F.timestamp_micros(F.lit(epoch_micros))
+
+
 def retrain_on_alert(signals: DataFrame, checks: VersionedTable, retrain: Callable[[], DataFrame]) -> DataFrame:
-    """Call `retrain`, which runs a cycle, if a month has an alert and no earlier check acted on that month.
+    """Record the signals in `checks`, then call `retrain` if any has an alert that no cycle has answered yet.
 
-    The signals are then recorded as the next version of `checks`, each with the outcome: `retrained`
-    and, after a cycle, its two test areas and whether it `promoted` a new model.
+    After a cycle they are recorded again with its outcome: `retrained`, its two test areas and whether it
+    `promoted` a new model. If the cycle fails, or must wait for more verdicts, the alerts stay open for
+    the next check. Returns the last record.
     """
-    signals = materialize(signals, "drift-signals")
-    alerts = signals.where("alert")
-    if checks.versions():
-        alerts = alerts.join(checks.read_appended().where("alert"), "month_start", "left_anti")
-    new_alerts = alerts.count()
-    outcome = {}
-    if new_alerts:
-        log.warning("retraining after %d new drift alerts", new_alerts)
+    recorded = checks.read(checks.write(_with_outcome(signals, {})))
+    answered = checks.read_appended().where("alert AND retrained")
+    new_alerts = recorded.where("alert").join(answered, ["month_start", "signal", "subject"], "left_anti").count()
+    if not new_alerts:
+        return recorded
+    log.warning("retraining after %d new drift alerts", new_alerts)
+    try:
         outcome = retrain().first().asDict()
-    recorded = signals.select(
-        "*",
-        F.lit(new_alerts > 0).alias("retrained"),
-        *(F.lit(outcome.get(name)).cast("double").alias(name) for name in ("challenger_auc_pr", "champion_auc_pr")),
-        F.lit(outcome.get("promoted", False)).alias("promoted"),
-    )
-    return checks.read(checks.write(recorded))
+    except EmptySplit as reason:
+        log.warning("retraining has to wait: %s", reason)
+        return recorded
+    return checks.read(checks.write(_with_outcome(recorded, outcome)))
+
+
+def _with_outcome(signals: DataFrame, outcome: dict) -> DataFrame:
+    areas = {name: F.lit(outcome.get(name)).cast("double") for name in ("challenger_auc_pr", "champion_auc_pr")}
+    promoted = F.lit(outcome.get("promoted", False))
+    return signals.withColumns({"retrained": F.lit(bool(outcome)), **areas, "promoted": promoted})

@@ -1,15 +1,16 @@
 """A fitted logistic model with its preparation folded in, applied as one SQL expression."""
 
 from collections.abc import Mapping
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linegauge.functions.sql_text import double_literal, quoted
-from linegauge.models.preparation import slot_value
+from linegauge.functions.sql_text import double_literal, quoted, text_literal
+from linegauge.models.preparation import Categories, Recipe, slot_value
 from linegauge.sources.small import small_frame
 
+INTERCEPT = "(intercept)"
 TERM_SCHEMA = "feature STRING, fill_value DOUBLE, scale DOUBLE, coefficient DOUBLE"
 
 
@@ -31,19 +32,25 @@ class Term:
     fill_value: float
     scale: float
     coefficient: float = 0.0
+    centre: float = 0.0
 
     @property
     def value(self) -> str:
-        """SQL for the input before scaling."""
-        return slot_value(self.feature, self.fill_value)
+        """SQL for the input after centring and before scaling."""
+        value = slot_value(self.feature, self.fill_value)
+        return f"({value} - {double_literal(self.centre)})" if self.centre else value
 
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """`categories` are the values that each coded column had in training."""
+
     terms: tuple[Term, ...]
     intercept: float
     settings: Settings
     version: int | None = None
+    recipe: Recipe = Recipe()
+    categories: Categories = field(default_factory=dict)
 
     def with_threshold(self, threshold: float) -> "LogisticModel":
         return replace(self, settings=replace(self.settings, threshold=threshold))
@@ -59,7 +66,16 @@ class LogisticModel:
         return f"bigint({probability} > {double_literal(self.settings.threshold)})"
 
     def terms_frame(self, spark: SparkSession) -> DataFrame:
-        return small_frame(spark, map(astuple, self.terms), TERM_SCHEMA)
+        return small_frame(spark, map(vars, self.terms), TERM_SCHEMA)
+
+    def refusals(self) -> list[str]:
+        """SQL summands that are 0, but fail on a category unseen in training if the recipe refuses those."""
+        return [
+            f"if({quoted(column)} IN ({', '.join(map(text_literal, values))}), 0D, "
+            f"raise_error({text_literal(f'{column} has a value that training never saw')}))"
+            for column, values in self.categories.items()
+            if self.recipe.refuse_unseen and values
+        ]
 
 
 def with_probabilities(rows: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
@@ -71,7 +87,7 @@ def with_probabilities(rows: DataFrame, models: Mapping[str, LogisticModel]) ->
     inputs: dict[str, str] = {}
     probabilities = []
     for column, model in models.items():
-        summands = [double_literal(model.intercept)]
+        summands = [double_literal(model.intercept), *model.refusals()]
         for term in sorted(term for term in model.terms if term.coefficient):
             name = inputs.setdefault(term.value, f"_input{len(inputs)}")
             summands.append(f"{double_literal(term.coefficient / term.scale)} * {name}")

@@ -5,6 +5,7 @@ Everything is learned from training rows in a few scans, and applied as plain SQ
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -20,6 +21,8 @@ from linegauge.sources.small import collect_bounded
 
 UNSEEN = "__unknown"
 
+Categories = dict[str, list[str]]
+
 
 def _sketched_medians(training: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     return dict(sketched_medians(training, columns).select("column_name", "approx_median").collect())
@@ -31,19 +34,37 @@ def _means(training: DataFrame, columns: Sequence[str]) -> dict[str, float | Non
 
 FILL_STRATEGIES = {"median": lower_medians, "sketched_median": _sketched_medians, "mean": _means}
 
+# Each takes a column's values by falling frequency, ties by text, with their training rows.
+CATEGORY_ORDERS = {
+    "falling_frequency": list,
+    "rising_frequency": lambda rows: sorted(rows, key=rows.get),
+    "ascending_text": sorted,
+    "descending_text": lambda rows: sorted(rows, reverse=True),
+}
+
 
 @dataclass(frozen=True)
 class Recipe:
-    """The choices in preparing a model's inputs.
+    """The choices in preparing a model's inputs. They are saved with the model, and its refits follow them.
 
     The exact median makes a fit repeatable; the sketched one saves scans but varies slightly.
     Slots whose sample variance is not above `min_variance` are left out; as that is judged before
-    scaling, units matter. There is no centring, because the unpenalised intercept would undo it.
+    scaling, units matter. `drop_last` leaves out each category's last indicator in `category_order`.
+    A category that training never saw sets no indicator, or with `refuse_unseen` fails the scoring.
     """
 
     fill: str = "median"
     min_variance: float = 0.01
     unit_deviation: bool = True
+    centre: bool = False
+    category_order: str = "falling_frequency"
+    drop_last: bool = False
+    refuse_unseen: bool = False
+
+    def __post_init__(self):
+        for chosen, choices in ((self.fill, FILL_STRATEGIES), (self.category_order, CATEGORY_ORDERS)):
+            if chosen not in choices:
+                raise ValueError(f"unknown setting {chosen!r}; expected one of {', '.join(choices)}")
 
 
 @dataclass(frozen=True)
@@ -79,9 +100,13 @@ def slot_value(feature: str, fill_value: float | None = 0.0) -> str:
     return filled(column, fill_value)
 
 
+def _known_slots(column: str, values: Sequence[str]) -> dict[str, str]:
+    return {f"{column}={value}": slot_value(f"{column}={value}") for value in values}
+
+
 def indicator_slots(column: str, values: Sequence[str]) -> dict[str, str]:
     """Names and SQL of a column's indicators: one per known value, then one for any other."""
-    known = {f"{column}={value}": slot_value(f"{column}={value}") for value in values}
+    known = _known_slots(column, values)
     return known | {f"{column}={UNSEEN}": f"({' - '.join(['1D', *known.values()])})"}
 
 
@@ -107,13 +132,14 @@ def category_index(rows: DataFrame, columns: Sequence[str], is_training: Column)
     return counts.select("column_name", "category", index.alias("category_index"), "train_rows", "all_rows")
 
 
-def learn_categories(training: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def learn_categories(training: DataFrame, columns: Sequence[str], order: str = Recipe.category_order) -> Categories:
     """Each column's values in index order. Thousands of them mean an identifier, which is an error."""
     if not columns:
         return {}
     index = collect_bounded(category_index(training, columns, F.lit(True)), "categories")
     index.sort(key=lambda row: row.category_index)
-    return {name: [row.category for row in index if row.column_name == name] for name in columns}
+    counted = {name: {row.category: row.train_rows for row in index if row.column_name == name} for name in columns}
+    return {name: CATEGORY_ORDERS[order](rows) for name, rows in counted.items()}
 
 
 @dataclass(frozen=True)
@@ -121,36 +147,44 @@ class Encoding:
     """What training rows said about the inputs: a fill per number, and the values of each category."""
 
     fills: dict[str, float | None]
-    categories: dict[str, list[str]]
+    categories: Categories
+    drop_last: bool = False
 
     @classmethod
-    def learn(cls, training: DataFrame, roles: InputRoles, fill: str = "median") -> "Encoding":
-        if fill not in FILL_STRATEGIES:
-            raise ValueError(f"unknown fill strategy {fill!r}; expected one of {', '.join(FILL_STRATEGIES)}")
+    def learn(cls, training: DataFrame, roles: InputRoles, recipe: Recipe = Recipe()) -> "Encoding":
         fills, categories = concurrently(
             training.sparkSession,
-            lambda: FILL_STRATEGIES[fill](training, roles.measurements) if roles.measurements else {},
-            lambda: learn_categories(training, roles.categories),
+            lambda: FILL_STRATEGIES[recipe.fill](training, roles.measurements) if roles.measurements else {},
+            lambda: learn_categories(training, roles.categories, recipe.category_order),
         )
-        return cls(fills | dict.fromkeys(roles.counts, 0.0), categories)
+        in_order = {name: fills.get(name) for name in roles.measurements}
+        return cls(in_order | dict.fromkeys(roles.counts, 0.0), categories, recipe.drop_last)
 
     @property
     def slots(self) -> dict[str, str]:
         """Name and SQL of every slot of the model input, in order: measurements, counts, indicators."""
         slots = {name: slot_value(name, fill) for name, fill in self.fills.items()}
         for column, values in self.categories.items():
-            slots |= indicator_slots(column, values)
+            slots |= _known_slots(column, values[:-1]) if self.drop_last else indicator_slots(column, values)
         return slots
 
 
-def slot_variances(training: DataFrame, slots: dict[str, str]) -> dict[str, float]:
-    """Each slot's sample variance: exactly 0 for a constant slot, and with fewer than two rows."""
-    moments = Summarizer.metrics("variance", "min", "max").summary(array_to_vector(as_array(slots)))
+class Moments(NamedTuple):
+    mean: float = 0.0
+    variance: float = 0.0
+
+
+def slot_moments(training: DataFrame, slots: dict[str, str]) -> dict[str, Moments]:
+    """Each slot's mean and sample variance. The latter is exactly 0 for a constant slot, and with under two rows."""
+    moments = Summarizer.metrics("mean", "variance", "min", "max").summary(array_to_vector(as_array(slots)))
     # The summarizer refuses an empty input; grouping by a constant turns that into no row.
     summary = training.groupBy(F.lit(True)).agg(moments.alias("moments")).select("moments.*").first()
     if summary is None:
-        return dict.fromkeys(slots, 0.0)
-    return {name: 0.0 if low == high else float(variance) for name, variance, low, high in zip(slots, *summary)}
+        return dict.fromkeys(slots, Moments())
+    return {
+        name: Moments(float(mean), 0.0 if low == high else float(variance))
+        for name, mean, variance, low, high in zip(slots, *summary)
+    }
 
 
 def class_weight(all_rows: Column, class_rows: Column) -> Column:

@@ -3,6 +3,7 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linegauge.domain.events import labelled
 from linegauge.domain.feeds import LABEL, READINGS
@@ -14,7 +15,7 @@ from linegauge.jobs.promotion import challenge, promote
 from linegauge.jobs.retraining import run_cycle
 from linegauge.jobs.search import search
 from linegauge.jobs.training import design_for, train
-from linegauge.models.logistic import TERM_SCHEMA, Settings, with_probabilities
+from linegauge.models.logistic import INTERCEPT, TERM_SCHEMA, Settings, with_probabilities
 from linegauge.models.preparation import InputRoles, Recipe
 from linegauge.models.store import Catalogue, load_model, save_model
 from linegauge.models.training import Design
@@ -24,8 +25,8 @@ from linegauge.sources.small import small_frame
 from linegauge.sources.tables import read_history
 from linegauge.sources.versioned import VersionedTable
 
-INTERCEPT = "(intercept)"
 PENALTY_PATH = tuple(Settings(strength, elastic_net_param=0.5) for strength in (0.001, 0.01, 0.1))
+CENTRED_RECIPE = Recipe(fill="mean", min_variance=0.001, centre=True, category_order="descending_text", drop_last=True)
 
 
 def _stored_rows(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
@@ -37,7 +38,8 @@ def train_defect_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms and intercept of the defect model, fitted on the training period and saved."""
     saved = VersionedTable(spark, scratch_folder(spark, "model"))
     fit = train(_stored_rows(spark, data_dir, "train"), FIRST_WINDOWS, saved, Settings())
-    return saved.read().union(small_frame(spark, [(INTERCEPT, None, None, fit.model.intercept)], TERM_SCHEMA))
+    intercept = small_frame(spark, [(INTERCEPT, None, None, fit.model.intercept)], TERM_SCHEMA)
+    return saved.read().select(intercept.columns).union(intercept)
 
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +80,35 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(_stored_rows(spark, data_dir, "train_val"), FIRST_WINDOWS, store)
 
 
+def grid_fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked coefficients and convergence of every grid point, to notice a candidate that stopped too early."""
+    store = ModelStore(spark, scratch_folder(spark, "models"))
+    summary = search(_stored_rows(spark, data_dir, "train_val"), FIRST_WINDOWS, store)
+    fits = store.fits.read().selectExpr("grid_index", "feature", "* EXCEPT (grid_index, feature)")
+    return fits.join(summary.select("grid_index", "val_auc_pr", "is_candidate"), "grid_index")
+
+
+def preparation_settings_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What candidate, challenger and champion each learned under a recipe that only the search was given."""
+    store = ModelStore(spark, scratch_folder(spark, "models"))
+    dataset = _stored_rows(spark, data_dir, "train_val_test")
+    search(dataset, FIRST_WINDOWS, store, recipe=CENTRED_RECIPE)
+    challenge(dataset, FIRST_WINDOWS, store)
+
+    def learned(stage: str, saved: VersionedTable) -> DataFrame:
+        header = saved.properties()
+        intercept = small_frame(spark, [(INTERCEPT, header["intercept"])], "feature STRING, coefficient DOUBLE")
+        return (
+            saved.read()
+            .unionByName(intercept, allowMissingColumns=True)
+            .select(F.lit(stage).alias("stage"), "feature", "slot_index", "fill_value", "centre", "scale", "coefficient")
+            .withColumns({name: F.lit(header[name]) for name in ("reg_param", "elastic_net_param")})
+        )
+
+    stages = {"candidate": store.candidate, "challenger": store.challenger, "champion": store.champion}
+    return reduce(DataFrame.union, (learned(stage, saved) for stage, saved in stages.items()))
+
+
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's candidate, refitted, against its champion on the test rows, and the decision."""
     store = ModelStore.continuing(Catalogue(spark, data_dir), scratch_folder(spark, "models"))
@@ -97,7 +128,7 @@ def monitoring_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = Catalogue(spark, data_dir)
     store = ModelStore(spark, scratch_folder(spark, "models"), catalogue.next_version())
     dataset = _stored_rows(spark, data_dir, "train_val_test")
-    promote(dataset, FIRST_WINDOWS, store, catalogue.model("candidate").settings)
+    promote(dataset, FIRST_WINDOWS, store, catalogue.model("candidate"))
     return store.baseline.read()
 
 

@@ -1,4 +1,5 @@
 -- Per `subject` of the table `samples` and month after 2024, the greatest gap from 2024's distribution.
+-- Values with the same `tie_key` count as equal.
 WITH months AS (
     SELECT DISTINCT subject, date_trunc('month', timestamp)::DATE AS month_start
     FROM samples
@@ -13,7 +14,7 @@ gaps AS (
     SELECT *, abs(count(*) FILTER (in_baseline) OVER rising / count(*) FILTER (in_baseline) OVER whole
                   - count(*) FILTER (NOT in_baseline) OVER rising / count(*) FILTER (NOT in_baseline) OVER whole) AS gap
     FROM pooled
-    WINDOW whole AS (PARTITION BY subject, month_start), rising AS (whole ORDER BY value)
+    WINDOW whole AS (PARTITION BY subject, month_start), rising AS (whole ORDER BY tie_key)
 )
 SELECT subject, month_start,
        count(*) FILTER (in_baseline) AS baseline_rows, count(*) FILTER (NOT in_baseline) AS month_rows,

@@ -1,5 +1,5 @@
 WITH samples AS (
-    SELECT model_version AS subject, timestamp, prob_defective AS value, prediction
+    SELECT model_version AS subject, timestamp, prob_defective AS value, value AS tie_key, prediction
     FROM scored_units
     WHERE prob_defective BETWEEN 0 AND 1 AND NOT isnan(prob_defective) AND prediction IN (0, 1)
 )

@@ -49,12 +49,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def machine_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each rolling machine feature has moved from the baseline year; wear shows here first.
-
-    Values are compared in single precision, so that equal means tie however they were added up.
-    """
+    """How far each rolling machine feature has moved from the baseline year; wear shows here first."""
     features = read_history(spark, data_dir).features
-    features = features.selectExpr("timestamp", *(f"float({name}) AS {name}" for name in FEATURES))
     return _distance_report(drift.number_drift(_periods(features), FEATURES), "feature")
 
 
@@ -87,8 +83,7 @@ def performance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored champion's AUC-PR and F1 per month, from scoring every inspection and joining its verdicts."""
-    history = read_history(spark, data_dir)
-    scored = Catalogue(spark, data_dir).model("champion").score(history.with_own_features(history.events))
+    scored = Catalogue(spark, data_dir).model("champion").score(read_history(spark, data_dir).featured_spine)
     scores = scored.select("model_version", "timestamp", LABEL, "prob_defective", "prediction")
     return drift.monthly_performance(materialize(scores, "scores"))
 
@@ -101,6 +96,13 @@ def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     history, folder = read_history(spark, data_dir), scratch_folder(spark, "monitor")
     store = ModelStore.continuing(Catalogue(spark, data_dir), folder)
     scores = read_table(spark, data_dir, "scored_units").where(F.col("model_version") == store.champion_version())
-    signals = drift.drift_signals(_periods(history.clean_inspections), _periods(scores), drift.AlertLimits())
+    tables, inspections = rebuild_tables(history, folder), _periods(history.clean_inspections)
+    signals = drift.drift_signals(
+        readings=inspections,
+        features=_periods(tables.features.read()),
+        categories=inspections,
+        scores=_periods(scores),
+        limits=drift.AlertLimits(),
+    )
     windows = SplitWindows.rolling(date(BASELINE_YEAR, 12, 31))
-    return retrain_on_alert(signals, store.checks, lambda: run_cycle(rebuild_tables(history, folder), store, windows))
+    return retrain_on_alert(signals, store.checks, lambda: run_cycle(tables, store, windows))

@@ -75,7 +75,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot of the model input, its training variance, and its new position if it is kept."""
     training = materialize(read_history(spark, data_dir).training_rows(FIRST_WINDOWS), "training-set")
-    variances = preparation.slot_variances(training, _model_slots(training))
+    moments = preparation.slot_moments(training, _model_slots(training))
+    variances = {feature: variance for feature, (_, variance) in moments.items()}
     kept = [feature for feature, variance in variances.items() if variance > Recipe().min_variance]
     report = [
         (index, feature, variance, feature in kept, kept.index(feature) if feature in kept else None)

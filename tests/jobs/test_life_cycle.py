@@ -25,7 +25,7 @@ def test_from_first_refresh_to_retraining_after_drift(spark, folder):
             inbox(spark, f"{folder}/landing", feed).append(raw_rows(spark, feed, records))
         main(["refresh", f"--landing={folder}/landing", f"--warehouse={warehouse.folder}", "--format=parquet"])
 
-    refresh(*production(datetime(2022, 7, 1), datetime(2024, 6, 30), units=4000))
+    refresh(*production(datetime(2022, 7, 1), datetime(2024, 6, 30), units=7300))
     with patch("linegauge.jobs.retraining.search", side_effect=OSError), pytest.raises(OSError):
         run("retrain", "warehouse", "models")
     run("retrain", "warehouse", "models")
@@ -45,16 +45,18 @@ def test_from_first_refresh_to_retraining_after_drift(spark, folder):
     run("score", "warehouse", "models")
     run("monitor", "warehouse", "models")
     alerts = store.checks.read().where("alert AND retrained").selectExpr("month(month_start)", "subject")
-    assert set(alerts.collect()) == {(8, "vibration_mm_s"), (8, "prob_defective")}
+    shaken = ["vibration_mm_s", "avg_vibration_1h", "avg_vibration_8h", "max_vibration_8h", "avg_vibration_24h"]
+    assert set(alerts.collect()) == {(8, subject) for subject in (*shaken, "prob_defective")}
     assert store.decisions.versions() == [0, 1]
 
     refresh()
     run("monitor", "warehouse", "models")
     assert store.decisions.versions() == [0, 1]
     tables = warehouse.bronze(FEEDS[0]), warehouse.events, warehouse.spine, warehouse.features, warehouse.inference
-    assert [table.read().count() for table in tables] == [4600] * len(tables)
+    assert [table.read().count() for table in tables] == [7900] * len(tables)
     with pytest.raises(ValueError, match="empty split"):
         run("retrain", "warehouse", "models")
+    assert store.datasets.versions() == [0, 1]
 
 
 def test_a_final_refresh_of_json_files_can_be_repeated(spark, tmp_path, folder):

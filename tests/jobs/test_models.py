@@ -4,9 +4,11 @@ import random
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linegauge.domain.periods import FIRST_WINDOWS
@@ -133,3 +135,44 @@ def test_cold_start_then_a_win_then_a_tie(dataset, store):
     baseline = store.baseline.properties()
     assert (baseline["model_version"], baseline["row_count"], baseline["scores_in_sample"]) == (4, 300, True)
     assert baseline["metrics"]["auc_pr"] == store.decisions.read(1).first().challenger_auc_pr
+
+
+def test_a_recipe_reaches_the_champion_and_a_crash_after_promotion_still_records_it(dataset, store):
+    recipe = Recipe(fill="mean", centre=True, category_order="descending_text", drop_last=True)
+    search(dataset, FIRST_WINDOWS, store, [replace(QUICK, max_iter=2)], recipe)
+    assert store.candidate.properties()["converged"] is False
+    (exported,) = Path(store.fits.path, "exports/0/grid_index=1").glob("*.csv")
+    assert exported.read_text().splitlines()[1].startswith("1,signal,")
+
+    def save_then_crash(model, table, **properties):
+        number = save_model(model, table, **properties)
+        if table == store.champion:
+            raise OSError("crash made up for the test")
+        return number
+
+    with patch("linegauge.jobs.promotion.save_model", save_then_crash), pytest.raises(OSError):
+        challenge(dataset, FIRST_WINDOWS, store)
+    assert challenge(dataset, FIRST_WINDOWS, store).first().promoted
+    assert store.decisions.versions() == store.champion.versions() == store.baseline.versions() == [0]
+
+    champion = load_model(store.champion)
+    assert champion.recipe == recipe
+    assert [term.feature for term in champion.terms][3:] == ["line=opened later", "line=old"]
+    assert champion.terms[0].centre == pytest.approx(dataset.agg(F.avg("signal")).first()[0])
+
+
+def test_a_saved_model_refuses_unseen_categories_if_its_recipe_says_so(spark, folder, dataset):
+    saved = VersionedTable(spark, folder)
+    save_model(design_for(dataset, FIRST_WINDOWS, "train", Recipe(refuse_unseen=True)).fit(QUICK).model, saved)
+    assert len(load_model(saved).score(dataset.where("line = 'old'")).collect()) > 0
+    with pytest.raises(PySparkException, match="line has a value that training never saw"):
+        load_model(saved).score(dataset).collect()
+
+
+def test_digests_ignore_the_last_digits_of_features_but_not_the_data(dataset, store):
+    def digest_with(vibration: float, count: int) -> str:
+        rows = dataset.withColumns({"avg_vibration_1h": F.lit(vibration), "count_units_1h": F.lit(count)})
+        search(rows, FIRST_WINDOWS, store, [replace(QUICK, max_iter=1)])
+        return store.searches.properties()["train_digest"]
+
+    assert digest_with(0.3, 1) == digest_with(0.1 + 0.2, 1) != digest_with(0.3, 2)
