@@ -4,8 +4,9 @@ Texts are normalised to their words: A-Z is lower-cased, and ASCII other than le
 separates. The automaton holds every window of consecutive words of every benchmark item.
 """
 
+import math
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
 import ahocorasick
@@ -15,11 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linegauge.llm.batches import per_text, struct_array, text_bytes
+from linegauge.llm.documents import restore_extras, stow_extras
 from linegauge.llm.words import AT_PUNCTUATION, Words, code_points, merge_spans
-
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_HITS = """STRUCT<n_words: BIGINT, n_hit: BIGINT, item_ids: ARRAY<STRING>,
-    spans: ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, contaminated: BOOLEAN>"""
+from linegauge.sources.scratch import materialize
+
+_SPANS = pa.list_(pa.struct(dict.fromkeys(["start", "end", "start_word", "end_word"], pa.int64())))
+_HITS = """STRUCT<n_words: BIGINT, item_ids: ARRAY<STRING>,
+    spans: ARRAY<STRUCT<start: BIGINT, end: BIGINT, start_word: BIGINT, end_word: BIGINT>>>"""
+_WORDS_IN_SPANS = """aggregate(
+    spans,
+    struct(0L AS covered, 0L AS reach),
+    (so_far, span) -> struct(
+        so_far.covered + greatest(span.end_word - greatest(span.start_word, so_far.reach), 0) AS covered,
+        greatest(span.end_word, so_far.reach) AS reach
+    )
+).covered"""
 
 
 class BenchmarkScreen:
@@ -29,9 +40,10 @@ class BenchmarkScreen:
     none, is one window. A word of a document is hit if it lies inside an occurrence of a window, and a
     document is contaminated if it has hits in `hit_percent` of its words or more.
 
-    Every Python worker holds the automaton, at several hundred times the size of the benchmark, so more
-    than `max_benchmark_bytes` of text is an error. Null texts have no words. Repeated items count once,
-    and one without an id is searched for but not named. An empty benchmark contaminates nothing.
+    Every Python worker holds the automaton, at several hundred times the size of its texts. A benchmark
+    of more than `automaton_bytes` is therefore cut into blocks of about that size, which take one pass
+    each and give the same counts. Null texts have no words. Repeated items count once, and one without
+    an id is searched for but not named. An empty benchmark contaminates nothing.
     """
 
     def __init__(
@@ -41,28 +53,56 @@ class BenchmarkScreen:
         text_columns: Sequence[str] = ("text",),
         window_words: int = 13,
         hit_percent: int = 5,
-        max_benchmark_bytes: int = 2 << 20,
+        automaton_bytes: int = 1 << 20,
     ):
         texts = F.explode(F.array(*map(text_bytes, text_columns))).alias("text")
-        items = benchmark.select(F.col("item_id").cast("string"), texts).where(F.length("text") > 0)
-        size = items.select(F.zeroifnull(F.sum(F.length("text")))).first()[0]
-        if size > max_benchmark_bytes:
-            raise ValueError(f"the benchmark has {size} bytes of text; max_benchmark_bytes is {max_benchmark_bytes}")
-        shared = benchmark.sparkSession.sparkContext.broadcast(_build_automaton(items.collect(), window_words))
-        self._hits: Column = per_text(lambda: partial(_scan, *shared.value, hit_percent), _HITS)
+        self._items = benchmark.select(F.col("item_id").cast("string"), texts).where(F.length("text") > 0).distinct()
+        (size,) = self._items.select(F.zeroifnull(F.sum(F.length("text")))).first()
+        self._blocks = max(math.ceil(size / automaton_bytes), 1)
+        self._window_words, self._hit_percent = window_words, hit_percent
 
     def report(self, documents: DataFrame) -> DataFrame:
         """One row per row: `doc_id`, `n_words`, `n_hit`, `item_ids` (as sorted strings), `spans`, `contaminated`.
 
-        `spans` are the stretches of hit words, in code points of the original text, end exclusive.
-        Texts of any length are scanned whole, and a null or empty one is clean. Rows that repeat or have
-        no id are reported like any other; no rows give no rows. Other columns are ignored.
+        `spans` are the stretches of hit words, in code points of the original text and in words, ends
+        exclusive. Texts of any length are scanned whole, and a null or empty one is clean. Rows that repeat
+        or have no id are reported like any other; no rows give no rows. Other columns are ignored.
         """
-        return documents.select("doc_id", self._hits.alias("hits")).select("doc_id", "hits.*")
+        screened = self._screen(stow_extras(documents.select("doc_id", "text")))
+        return screened.select("doc_id", "n_words", "n_hit", "item_ids", "spans", "contaminated")
 
     def drop_contaminated(self, documents: DataFrame) -> DataFrame:
         """The rows that are not contaminated, with all their columns."""
-        return documents.where(~self._hits.contaminated)
+        return restore_extras(self._screen(stow_extras(documents)).where("NOT contaminated"), documents)
+
+    def _screen(self, rows: DataFrame) -> DataFrame:
+        screened = rows.withColumn("hits", self._hits(0)).select(*rows.columns, "hits.*")
+        if self._blocks > 1:
+            screened = self._with_other_blocks(screened, rows)
+        return screened.withColumn("n_hit", F.expr(_WORDS_IN_SPANS)).withColumn(
+            "contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {self._hit_percent} * n_words")
+        )
+
+    def _hits(self, block: int) -> Column:
+        items = self._items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(self._blocks)) == block).collect()
+        shared = self._items.sparkSession.sparkContext.broadcast(_build_automaton(items, self._window_words))
+        return per_text(lambda: partial(_scan, *shared.value), _HITS)
+
+    def _with_other_blocks(self, screened: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the few texts that each further block hits, under their digest, and add those hits."""
+        digest = F.sha2(text_bytes(), 256).alias("digest")
+
+        def search(block: int) -> DataFrame:
+            found = rows.select(digest, self._hits(block).alias("hits")).where("size(hits.spans) > 0")
+            return materialize(found.dropDuplicates(["digest"]), "benchmark-hits")
+
+        def merged(name: str) -> Column:
+            return F.expr(f"array_sort(array_union({name}, coalesce(flatten(others.{name}), array())))")
+
+        found = reduce(DataFrame.union, map(search, range(1, self._blocks)))
+        others = materialize(found.groupBy("digest").agg(F.collect_list("hits").alias("others")), "benchmark-hits")
+        joined = screened.select("*", digest).join(others, "digest", "left")
+        return joined.withColumns({name: merged(name) for name in ("item_ids", "spans")})
 
 
 def _build_automaton(
@@ -84,16 +124,11 @@ def _build_automaton(
 
 
 def _scan(
-    automaton: ahocorasick.Automaton,
-    window_words: np.ndarray,
-    window_items: list[set[str]],
-    hit_percent: int,
-    texts: list[bytes],
+    automaton: ahocorasick.Automaton, window_words: np.ndarray, window_items: list[set[str]], texts: list[bytes]
 ) -> pa.StructArray:
     words = Words(texts, AT_PUNCTUATION)
     normalised = words.single_spaced().decode("latin-1")
     space_before = np.append(0, np.cumsum(words.ends - words.starts + 1))
-    n_words, n_hit = np.diff(words.bounds), np.zeros(len(texts), np.int64)
     item_ids, spans = [[]] * len(texts), [[]] * len(texts)
 
     for row, (first, stop) in enumerate(words.ranges() if window_items else ()):
@@ -103,15 +138,11 @@ def _scan(
             continue
         ends = np.searchsorted(space_before, space_before[first] + positions)
         starts, ends = merge_spans(ends - window_words[windows], ends)
-        n_hit[row] = (ends - starts).sum()
         item_ids[row] = sorted(set().union(*(window_items[window] for window in set(windows.tolist()))))
         in_bytes = np.column_stack([words.starts[starts], words.ends[ends - 1]]) - words.origins[row]
-        spans[row] = list(map(tuple, code_points(texts[row], in_bytes).tolist()))
+        bounds = np.column_stack([code_points(texts[row], in_bytes), starts - first, ends - first])
+        spans[row] = list(map(tuple, bounds.tolist()))
 
     return struct_array(
-        n_words=n_words,
-        n_hit=n_hit,
-        item_ids=pa.array(item_ids, pa.list_(pa.string())),
-        spans=pa.array(spans, _SPANS),
-        contaminated=(n_hit > 0) & (100 * n_hit >= hit_percent * n_words),
+        n_words=np.diff(words.bounds), item_ids=pa.array(item_ids, pa.list_(pa.string())), spans=pa.array(spans, _SPANS)
     )

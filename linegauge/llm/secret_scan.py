@@ -29,7 +29,9 @@ _ACCESS = re.compile(rb"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(rb"[0-9a-f]{16,}")
 
 # Words, and prefixes of vendors' tokens, that make what follows sensitive (matched in lower case).
-_SENSITIVE = re.compile(rb"auth|bearer|cookie|credential|key|pass|pwd|secret|session|signature|token|gh[opsu]_|xox[abp]-")
+_SENSITIVE = re.compile(
+    rb"auth|bearer|cookie|credential|key|pass|pwd|secret|session|signature|token|gh[opsu]_|xox[abp]-"
+)
 _CANDIDATE = re.compile(rb"[A-Za-z0-9+/_~!#$%^&*-]{16,}={0,2}")
 
 # Words that identifiers and placeholders are commonly made of.

@@ -26,35 +26,37 @@ def by_hand(text: str | None, items: list, width: int) -> tuple:
     return len(found), len(hit), sorted(map(str, item_ids - {None})), 0 < len(hit) and 20 * len(hit) >= len(found)
 
 
-def test_hits_equal_a_search_for_every_window(spark):
+@pytest.mark.parametrize("automaton_bytes", [1000, 100], ids=["one automaton", "in blocks"])
+def test_hits_equal_a_search_for_every_window(spark, automaton_bytes):
     chance = random.Random(5)
 
     def babble(count: int) -> str:
         return "".join(chance.choice(["a", "B", "ab", "é", "É", "7"]) + chance.choice(" _,\n") for _ in range(count))
 
-    items = [(n, babble(n + 2)) for n in range(12)] + [(20, None), (21, "?!"), (None, "one"), (2, "twice"), (2, "twice")]
+    items = [(n, babble(n + 2)) for n in range(12)]
+    items += [(20, None), (21, "?!"), (None, "one"), (2, "twice"), (2, "twice")]
     rows = odd_rows() + [(n, babble(chance.randrange(60))) for n in range(100, 300)]
-    report = BenchmarkScreen(benchmark_of(spark, items), window_words=4).report(documents_of(spark, rows))
-    assert "Exchange" not in plan_of(report)
-    assert report.drop("spans").collect() == [(doc_id, *by_hand(text, items, 4)) for doc_id, text in rows]
+    screen = BenchmarkScreen(benchmark_of(spark, items), window_words=4, automaton_bytes=automaton_bytes)
+    found = map(tuple, screen.report(documents_of(spark, rows)).drop("spans").collect())
+    assert sorted(found, key=repr) == sorted(((doc_id, *by_hand(text, items, 4)) for doc_id, text in rows), key=repr)
 
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
-    benchmark = small_frame(spark, [("q1", "Who's né here?", "No one")], "item_id STRING, question STRING, answer STRING")
+    items = [("q1", "Who's né here?", "No one")]
+    benchmark = small_frame(spark, items, "item_id STRING, question STRING, answer STRING")
     text = "🙂 été:  WHO 's\nné -- here!  And no-one else; casino one."
     screen = BenchmarkScreen(benchmark, text_columns=["question", "answer"])
     (row,) = screen.report(documents_of(spark, [(1, text)])).collect()
-    assert [text[start:end] for start, end in row.spans] == ["WHO 's\nné -- here", "no-one"]
+    assert [text[span.start : span.end] for span in row.spans] == ["WHO 's\nné -- here", "no-one"]
 
 
 def test_one_word_in_twenty_contaminates(spark):
     documents = documents_of(spark, [(1, f"leak {prose(1, 19)}"), (2, f"leak {prose(2, 20)}"), (3, None)])
     kept = BenchmarkScreen(benchmark_of(spark, [(0, "leak")])).drop_contaminated(documents)
     assert kept.collect() == documents.where("doc_id > 1").collect()
+    assert (plan_of(kept).count("ArrowEvalPython"), plan_of(kept).count("Exchange")) == (1, 0)
 
 
-def test_empty_tables_and_an_oversized_benchmark(spark):
+def test_empty_tables(spark):
     assert BenchmarkScreen(benchmark_of(spark, [])).drop_contaminated(documents_of(spark, [(1, "a")])).count() == 1
     assert BenchmarkScreen(benchmark_of(spark, [(0, "a")])).report(documents_of(spark, [])).count() == 0
-    with pytest.raises(ValueError, match="max_benchmark_bytes"):
-        BenchmarkScreen(benchmark_of(spark, [(0, "too long")]), max_benchmark_bytes=5)

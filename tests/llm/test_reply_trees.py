@@ -20,8 +20,8 @@ def read_back(spark, messages: list, **options) -> dict:
     formatted = format_reply_trees(given, **options)
     assert not re.search("Python|Pandas|Arrow", plan_of(formatted))
     text = F.col("formatted")
-    rows = formatted.select("tree_id", "path_rank", parse_turns(text), masked_texts(text, F.col("loss_spans"))).collect()
-    return {(tree, rank): (list(map(tuple, turns)), masked) for tree, rank, turns, masked in rows}
+    rows = formatted.select("tree_id", "path_rank", parse_turns(text), masked_texts(text, F.col("loss_spans")))
+    return {(tree, rank): (list(map(tuple, turns)), masked) for tree, rank, turns, masked in rows.collect()}
 
 
 def test_the_best_paths_equal_those_of_walking_every_tree(spark):

@@ -49,7 +49,8 @@ def test_incompressible_strings_are_reported_only_near_a_sensitive_word(spark):
 
 
 def test_names_and_placeholders_compress_and_are_left_alone(spark):
-    values = ["get_default_credentials", "YOUR_ACCESS_TOKEN_HERE", "refreshSessionHandler", "x" * 30, "settings_make_client"]
+    values = ["get_default_credentials", "YOUR_ACCESS_TOKEN_HERE", "refreshSessionHandler"]
+    values += ["x" * 30, "settings_make_client"]
     assert novel_strings(spark, [f"{CODE}auth({value})\n{CODE}" for value in values]) == [[]] * len(values)
 
 

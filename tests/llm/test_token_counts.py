@@ -8,7 +8,7 @@ from linegauge.llm.token_counts import apply_edits, count_tokens, updated_counts
 from linegauge.llm.tokenizing import share_tokenizer
 from linegauge.sources.scratch import materialize
 from linegauge.sources.small import small_frame
-from tests.llm.corpus import documents_of, odd_rows, prose
+from tests.llm.corpus import documents_of, odd_rows
 
 FRAGMENTS = st.lists(st.sampled_from([*" \n 'sa1.é🙂", " the", "  ", " word" * 20, " x" * 300]), max_size=12)
 
@@ -19,7 +19,8 @@ def encoder(spark):
 
 
 def edits_of(spark, rows):
-    return small_frame(spark, rows, "doc_id BIGINT, start INT, end INT, replacement STRING").selectExpr("*", "1 AS tree")
+    edits = small_frame(spark, rows, "doc_id BIGINT, start INT, end INT, replacement STRING")
+    return edits.selectExpr("*", "1 AS tree")
 
 
 @settings(max_examples=300, deadline=None)
@@ -42,7 +43,8 @@ def test_only_the_words_around_an_edit_are_encoded_again(spark, encode):
     assert dict(counts.select("doc_id", "n_tokens").collect()) == {n: len(encode(text)) for n, text in texts.items()}
 
     wanted = [(0, 0, 0, "from null"), (3, 1, 99, None), (50, 90_000, 90_003, " é "), (51, 0, 2, "on"), (51, 0, 2, "on")]
-    ignored = [(51, 1, 3, "overlaps"), (4, 5, 2, "x"), (4, None, 2, "x"), (4, 999, 999, "x"), (77, 0, 0, ""), (None,) * 4]
+    ignored = [(51, 1, 3, "overlaps"), (4, 5, 2, "x"), (4, None, 2, "x"), (4, 999, 999, "x")]
+    ignored += [(77, 0, 0, ""), (None,) * 4]
     edited = materialize(apply_edits(counts, documents, edits_of(spark, wanted + ignored)), "edited")
     expected = {0: "from null", 3: "O", 50: f"{texts[50][:90_000]} é {texts[50][90_003:]}", 51: "onice"}
     found = {row.doc_id: (row.text, row.n_tokens, row.n_edits) for row in edited.collect()}
