@@ -5,6 +5,8 @@ All but the last return whole rows of their input, whatever other columns those
 as empty, texts of any length are read whole, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linegauge.llm.contamination import BenchmarkScreen
@@ -13,6 +15,7 @@ from linegauge.llm.exact_copies import drop_exact_copies
 from linegauge.llm.near_copies import drop_near_copies
 from linegauge.llm.packing import pack_sequences, sequence_pieces
 from linegauge.llm.queries import END_ID, fit_quality_classifier
+from linegauge.session import build_session
 from linegauge.sources.scratch import materialize
 
 
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
