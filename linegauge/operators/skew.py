@@ -71,7 +71,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = TIL
     def tiled(rows: DataFrame, side: int) -> DataFrame:
         own = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), F.col(f"_blocks{side}")))
         others = F.expr(f"explode(sequence(0, coalesce(_blocks{1 - side}, 1) - 1))")
-        placed = rows.join(crowded, key, "left").withColumn(f"_block{side}", own).withColumn(f"_block{1 - side}", others)
+        placed = rows.join(crowded, key, "left").withColumns({f"_block{side}": own, f"_block{1 - side}": others})
         return placed.drop("_blocks0", "_blocks1").repartition(tasks, *tile)
 
     return tiled(left, 0).join(tiled(right, 1).hint("merge"), tile).drop("_block0", "_block1")

@@ -168,7 +168,9 @@ def label_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(rows.agg(F.count("*").alias(copies)), "instants")
 
     sides = concurrently(
-        spark, partial(instants, INSPECTIONS, "inspected", "inspections"), partial(instants, VERDICTS, "dated", "verdicts")
+        spark,
+        partial(instants, INSPECTIONS, "inspected", "inspections"),
+        partial(instants, VERDICTS, "dated", "verdicts"),
     )
     delays = (
         tiled_join(*sides, "unit_id")
@@ -180,5 +182,8 @@ def label_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     tallies = {"pair_count": "true", "over_35_days": f"value > {_WAIT_MICROS}"}
     day = micros(timedelta(days=1))
     return weighted_quantiles(delays, ["month_start"], shares, tallies).selectExpr(
-        "month_start", *tallies, *(f"{name} / {day} AS {name}_days" for name in shares), f"max_value / {day} AS max_days"
+        "month_start",
+        *tallies,
+        *(f"{name} / {day} AS {name}_days" for name in shares),
+        f"max_value / {day} AS max_days",
     )

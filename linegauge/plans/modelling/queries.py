@@ -101,7 +101,8 @@ def preparation_settings_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
         return (
             saved.read()
             .unionByName(intercept, allowMissingColumns=True)
-            .select(F.lit(stage).alias("stage"), "feature", "slot_index", "fill_value", "centre", "scale", "coefficient")
+            .withColumn("stage", F.lit(stage))
+            .select("stage", "feature", "slot_index", "fill_value", "centre", "scale", "coefficient")
             .withColumns({name: F.lit(header[name]) for name in ("reg_param", "elastic_net_param")})
         )
 

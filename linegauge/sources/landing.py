@@ -105,7 +105,8 @@ def field_types(kinds: DataFrame) -> DataFrame:
         WHEN kinds = array('bigint', 'double') THEN 'double'
         ELSE 'string'
     END AS data_type"""
-    return kinds.groupBy("field_name").agg(F.sort_array(F.collect_set("kind")).alias("kinds")).selectExpr("*", data_type)
+    per_field = kinds.groupBy("field_name").agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
+    return per_field.selectExpr("*", data_type)
 
 
 def _is_one_object(line: str) -> Column:

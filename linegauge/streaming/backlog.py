@@ -35,7 +35,7 @@ class Backlog:
         file = F.struct(F.expr(_WRITTEN), "_metadata.file_size", F.xxhash64("_metadata.file_path"))
         groups = (
             raw.where(f"{_WRITTEN} >= {written_since}")
-            .select(file.alias("file"), key_slot("unit_id").alias("slot"), F.unix_micros(ARRIVAL).alias("at"), "unit_id")
+            .withColumns({"file": file, "slot": key_slot("unit_id"), "at": F.unix_micros(ARRIVAL)})
             .groupingSets([["file"], ["slot"]], "file", "slot")
             .agg(F.count("unit_id"), F.min("at"), F.max("at"))
             .collect()

@@ -120,7 +120,8 @@ class LabelJoin:
         surveys = (partial(Backlog.of, self._raw(feed).read(), since) for feed, since in zip(FEEDS, run.examined_until))
         backlogs = dict(zip(FEEDS, concurrently(self.spark, *surveys)))
         if run.finished:
-            run = self._record(self._with_new_hot_units(replace(run, run_id=uuid.uuid4().hex, finished=False), backlogs))
+            started = replace(run, run_id=uuid.uuid4().hex, finished=False)
+            run = self._record(self._with_new_hot_units(started, backlogs))
 
         size = sum(backlog.size for backlog in backlogs.values())
         batches = math.ceil(size / (self.batch_bytes or default_batch_bytes(self.spark)))

@@ -49,7 +49,7 @@ class OpenSchemaTable:
         return VersionedTable(self.spark, self.path)
 
     def fields(self, batch: int | None = None) -> list[Field]:
-        """The fields as they were known after a micro-batch, by default the latest."""
+        """The fields as they were known after a micro-batch, by default the latest. New ones come last."""
         if batch is None and not self._batches.versions():
             return []
         return [Field(*field) for field in self._batches.properties(batch)["fields"]]
@@ -63,8 +63,7 @@ class OpenSchemaTable:
         """All rows under the latest types, with their `ingestion_timestamp`, `source_file` and `source_line`."""
         latest, alike = self.fields(), {}
         for batch in self._batches.versions():
-            stored = {field.name: field.data_type for field in self.fields(batch)}
-            changed = tuple(field.name for field in latest if stored.get(field.name, field.data_type) != field.data_type)
+            changed = tuple(old.name for old, new in zip(self.fields(batch), latest) if old.data_type != new.data_type)
             alike.setdefault(changed, []).append(batch)
         rows = self._batches.read_versions(alike.pop((), [0]))
         for changed, batches in alike.items():

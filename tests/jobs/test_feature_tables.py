@@ -104,7 +104,8 @@ def test_a_very_late_row_reads_only_the_days_that_it_reaches(spark, folder):
 
 
 def test_logged_scores_stay_and_verdicts_are_filled_in_whichever_comes_first(spark, folder):
-    log, model = InferenceLog(spark, folder), LogisticModel((Term("count_units_1h", 0.0, 1.0, 1.0),), 0.0, Settings(), 3)
+    log = InferenceLog(spark, folder)
+    model = LogisticModel((Term("count_units_1h", 0.0, 1.0, 1.0),), 0.0, Settings(), 3)
     first = history_of(spark, [inspection("a", day(0, minutes=5))] * 2, [verdict("late", day(2), 1)])
     second = history_of(spark, [inspection("late", day(0)), inspection("b", day(9))], [verdict("a", day(3))])
     for run, rows in [(1, first), (2, second), (2, second)]:

@@ -34,7 +34,8 @@ def test_drift_in_only_a_machine_feature_or_only_the_suppliers_raises_an_alert(s
     signals = monitor(warehouse, store, AlertLimits()).collect()
     alerts = {(row.month_start.month, row.subject) for row in signals if row.alert}
     hourly = ["count_units_1h", "avg_vibration_1h", "max_tool_wear_1h", "vibration_1h_vs_8h_ratio"]
-    assert {(3, "count_units_1h"), (4, "supplier_id")} <= alerts <= {(4, "supplier_id"), *((3, name) for name in hourly)}
+    assert {(3, "count_units_1h"), (4, "supplier_id")} <= alerts
+    assert alerts <= {(4, "supplier_id"), *((3, name) for name in hourly)}
     # The lab has judged none of the new units, so the cycle waits and no training set is written.
     assert not any(row.retrained for row in signals)
     assert store.datasets.versions() == []

@@ -71,7 +71,8 @@ def test_areas_match_their_definitions_however_scores_are_spread(spark, awkward_
 
 
 def test_thousands_of_groups_are_binned_like_a_few(spark, monkeypatch):
-    scored = spark.range(2100 * 12).selectExpr("id % 2100 AS model", "int(id % 11 < 3) AS label", "id % 97 / 97 AS score")
+    rows = spark.range(2100 * 12)
+    scored = rows.selectExpr("id % 2100 AS model", "int(id % 11 < 3) AS label", "id % 97 / 97 AS score")
     exact = curves.exact_areas(scored, ["model"]).toPandas().set_index("model").sort_index()
     monkeypatch.delattr(curves, "exact_areas")
     binned = curves.binned_areas(scored, ["model"]).toPandas().set_index("model").sort_index()

@@ -63,5 +63,5 @@ def test_the_label_join_runs_once_for_the_spine_and_its_features(spark, data_dir
 
 def test_a_lookup_does_not_join_its_rows_back(spark, plan_of):
     rows = spark.range(1000).selectExpr("id % 7 AS key", "timestamp_seconds(id) AS time", "id AS value")
-    looked_up = asof_join(rows.drop("value"), rows, keys=["key"], row_time="time", history_time="time", values=["value"])
-    assert "Join" not in plan_of(looked_up)
+    found = asof_join(rows.drop("value"), rows, keys=["key"], row_time="time", history_time="time", values=["value"])
+    assert "Join" not in plan_of(found)

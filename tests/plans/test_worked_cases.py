@@ -28,7 +28,7 @@ TABLES = {
         inspection("new", LATER),
         inspection("new machine", LATER, machine_id="MCH_2"),
     ],
-    "lab_verdicts": [verdict("a", JUDGED, 1), verdict("a", JUDGED, 0), verdict("b", JUDGED, 1), verdict("c", JUDGED, 2)],
+    "lab_verdicts": [verdict(unit, JUDGED, label) for unit, label in [("a", 1), ("a", 0), ("b", 1), ("c", 2)]],
     "quality_rules": [
         ("valid_shift", "shift IN ('morning', 'afternoon', 'night')", "inspections"),
         ("calm", "vibration_mm_s < 1", "trial"),

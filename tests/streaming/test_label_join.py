@@ -94,9 +94,9 @@ def test_the_state_stays_flat_as_the_backlog_grows(spark, folder, two_partitions
         join = LabelJoin(inbox(spark, place, INSPECTIONS), inbox(spark, place, VERDICTS), place)
         for quarter in quarters:
             days = range(90 * quarter, 90 * quarter + 90)
-            for feed, table, record in ((INSPECTIONS, join.inspections, inspection), (VERDICTS, join.verdicts, verdict)):
-                records = [record(f"u{n - 3 * (feed is VERDICTS):04}", day(n)) for n in days]
-                table.append(raw_rows(spark, feed, records).coalesce(1))
+            for feed, record, delay in ((INSPECTIONS, inspection, 0), (VERDICTS, verdict, 3)):
+                records = [record(f"u{n - delay}", day(n)) for n in days]
+                inbox(spark, place, feed).append(raw_rows(spark, feed, records).coalesce(1))
         most = replace(join, batch_bytes=1).finish()
         events = join.events.read()
         assert events.count() == labelled(events).count() + 3 == 90 * len(quarters)
