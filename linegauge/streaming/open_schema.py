@@ -121,5 +121,6 @@ def _with_fields(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
         return F.from_json(text, _NESTED_TYPES[data_type]) if data_type in _NESTED_TYPES else text.try_cast(data_type)
 
     columns = {field.column: typed(index, field.data_type) for index, field in enumerate(fields)}
-    parsed = rows.withColumn(_LINE, F.struct(F.col(_LINE).alias("line"), texts.alias("texts")))
+    # Exploding a one-element array keeps the optimizer from copying the parser into every field.
+    parsed = rows.withColumn(_LINE, F.explode(F.array(F.struct(F.col(_LINE).alias("line"), texts.alias("texts")))))
     return parsed.withColumns(columns | {_LINE: F.col(f"{_LINE}.line")})
