@@ -3,20 +3,23 @@
 import json
 import os
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Larger batches than usual, since a word that repeats within one is looked up only once.
 ENCODING_BYTES = 4 << 20
-_REMEMBERED_SEGMENTS = 500_000
-_REMEMBERED_BYTES = 48
+_REMEMBERED_BYTES = 16 << 20
+_SEGMENTS_PER_CALL = 128
 
 # The next-to-last UTF-8 byte of every white space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
@@ -39,52 +42,65 @@ class Encoded(NamedTuple):
 class Encoder:
     """Gives the same ids as `Tokenizer.encode(text, add_special_tokens=False)` without truncation or padding.
 
-    A byte-level BPE never merges across the start of white space, so texts are cut there and the
-    segments remembered. Any other kind of tokenizer gets each text as one segment.
+    A byte-level BPE never merges across the start of white space, so texts are cut there. The segments
+    seen first are remembered, and the frequent ones are among them. Any other kind of tokenizer comes
+    without `token_bytes` and gets each text as one segment.
     """
 
-    def __init__(self, definition: str, cuts_at_spaces: bool):
+    def __init__(self, definition: str, token_bytes: np.ndarray | None):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = cuts_at_spaces
-        self._known: dict[bytes, bytes] = {}
+        self._token_bytes = token_bytes
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: Sequence[bytes]) -> Encoded:
         data = b"".join(texts)
         origins = np.cumsum([0, *map(len, texts)])
-        cuts = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            cuts[_space_starts(np.frombuffer(data, np.uint8))] = True
+        cuts = self._cuts(data)
         cuts[origins] = True
         byte_bounds = np.flatnonzero(cuts)
 
-        buffers = [None, pa.py_buffer(byte_bounds), pa.py_buffer(data)]
-        segments = pa.Array.from_buffers(pa.large_binary(), len(byte_bounds) - 1, buffers).dictionary_encode()
-        distinct = self._encode_distinct(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, offsets, values = pa.array(distinct, pa.large_binary()).take(segments.indices).buffers()
+        # Segments are numbered as they first appear, so the known ones keep their numbers.
+        known = len(self._known)
+        numbered = pa.concat_arrays([self._known, _binaries(data, byte_bounds)]).dictionary_encode()
+        distinct_ids = pa.concat_arrays([self._known_ids, self._encode_segments(numbered.dictionary[known:])])
+        if numbered.dictionary.nbytes + distinct_ids.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = numbered.dictionary, distinct_ids
+
+        _, offsets, values = distinct_ids.take(numbered.indices[known:]).buffers()
         id_bounds = np.frombuffer(offsets, np.int64, len(byte_bounds)) >> 2
         ids = np.frombuffer(values, "<u4", id_bounds[-1])
         return Encoded(ids, id_bounds, byte_bounds, np.searchsorted(byte_bounds, origins))
 
-    def _encode_distinct(self, segments: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, segments))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_SEGMENTS:
-            self._known.clear()
-        for start in range(0, len(missing), 1000):
-            indexes = missing[start : start + 1000]
-            words = [segments[index].decode() for index in indexes]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-            for index, low, high in zip(indexes, bounds, bounds[1:]):
-                packed[index] = ids[low:high]
-                if len(segments[index]) <= _REMEMBERED_BYTES:
-                    self._known[segments[index]] = packed[index]
-        return packed
+    def _cuts(self, data: bytes) -> np.ndarray:
+        cuts = np.zeros(len(data) + 1, bool)
+        if self._token_bytes is not None:
+            cuts[_space_starts(np.frombuffer(data, np.uint8))] = True
+        return cuts
+
+    def _encode_segments(self, segments: pa.Array) -> pa.Array:
+        """Each segment's ids. Those that part by themselves when laid end to end share one call of the library."""
+        data = b"".join(segments.to_numpy(zero_copy_only=False))
+        bounds = np.cumulative_sum(pc.binary_length(segments).to_numpy(), include_initial=True)
+        starts_call = ~self._cuts(data)[bounds]
+        starts_call[::_SEGMENTS_PER_CALL] = True
+        calls = [self._encode_text(data[low:high]) for low, high in pairwise(bounds[starts_call].tolist())]
+        packed = b"".join(calls)
+        if self._token_bytes is None:
+            return _binaries(packed, np.cumsum([0, *map(len, calls)]))
+        token_ends = np.cumsum(self._token_bytes[np.frombuffer(packed, "<u4")])
+        return _binaries(packed, 4 * np.searchsorted(token_ends, bounds, "right"))
+
+    def _encode_text(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4").tobytes()
+
+
+def _binaries(data: bytes, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
 def _space_starts(data: np.ndarray) -> np.ndarray:
@@ -107,6 +123,21 @@ def _cuts_at_spaces(settings: dict) -> bool:
     )
 
 
+def _token_bytes(settings: dict, greatest_id: int) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if texts may be cut at spaces and their ids spell them out."""
+    model = settings["model"]
+    has_affixes = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    if not _cuts_at_spaces(settings) or "merges" not in model or has_affixes:
+        return None
+    if not model["vocab"].keys() >= set(ByteLevel.alphabet()):
+        return None
+    lengths = np.zeros(greatest_id + 1, np.int32)
+    lengths[list(model["vocab"].values())] = list(map(len, model["vocab"]))
+    for token in settings["added_tokens"]:
+        lengths[token["id"]] = len(token["content"].encode())
+    return lengths
+
+
 class SharedTokenizer(NamedTuple):
     start_encoder: Callable[[], Encoder]
     greatest_id: int
@@ -115,7 +146,6 @@ class SharedTokenizer(NamedTuple):
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> SharedTokenizer:
     """Send a tokenizer file to the executors; by default `DEFAULT_TOKENIZER` in `$TOKENIZER_DIR`."""
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-    cuts_at_spaces = _cuts_at_spaces(json.loads(definition))
-    shared = spark.sparkContext.broadcast(definition)
     greatest_id = max(Tokenizer.from_str(definition).get_vocab().values())
-    return SharedTokenizer(lambda: Encoder(shared.value, cuts_at_spaces), greatest_id)
+    shared = spark.sparkContext.broadcast((definition, _token_bytes(json.loads(definition), greatest_id)))
+    return SharedTokenizer(lambda: Encoder(*shared.value), greatest_id)

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
 
+from linegauge.llm import tokenizing
 from linegauge.llm.token_files import read_manifest, read_token_files, write_token_files
 from linegauge.llm.tokenizing import share_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents_of, odd_rows, prose, token_ids
@@ -27,6 +28,14 @@ def test_encoding_by_segments_equals_encoding_whole_texts(encoder, encode, texts
     assert [ids[low:high].tolist() for low, high in zip(bounds, bounds[1:])] == [[*encode(text), 7] for text in texts]
 
 
+def test_words_beyond_what_is_remembered_encode_alike(spark, encode, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 40_000)
+    encoder = share_tokenizer(spark).start_encoder()
+    for seed in (0, 1, 2, 1, 0):
+        text = f"{prose(seed, 500)}  {prose('shared', 50)} "
+        assert encoder.encode([text.encode()]).ids.tolist() == encode(text)
+
+
 def test_a_tokenizer_that_normalises_gets_whole_texts(spark):
     path, texts = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", [text or "" for text in ODD_TEXTS]
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
