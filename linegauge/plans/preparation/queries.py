@@ -41,7 +41,7 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = {name: filled(name, medians[name] or 0.0) for name in READINGS}
     scaled = [
         f"{readings[name]} / {double_literal(math.sqrt(variance))} AS {name}" if variance else f"0D AS {name}"
-        for name, variance in preparation.slot_variances(_training(inspections), readings).items()
+        for name, (_, variance) in preparation.slot_moments(_training(inspections), readings).items()
     ]
     return inspections.selectExpr(*ROW_KEYS, *scaled)
 
