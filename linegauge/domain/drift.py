@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegauge.domain.features import FEATURES, INEXACT_FEATURES
+from linegauge.domain.features import FEATURES, INEXACT_FEATURES, VIBRATION_RATIO
 from linegauge.domain.feeds import LABEL, READINGS
 from linegauge.functions.sql_text import finite, quoted, text_literal
 from linegauge.functions.times import month_start
@@ -22,6 +22,9 @@ from linegauge.session import concurrently
 
 CATEGORIES = ("line_id", "shift", "supplier_id")
 
+# The guard in the ratio's divisor makes its later decimals follow the level of vibration, which is no surge.
+_RATIO_DECIMALS = 5
+
 
 def by_period(baseline: DataFrame, live: DataFrame) -> DataFrame:
     """The columns that a baseline and live rows share, with a `month_start` for the live rows only."""
@@ -131,6 +134,7 @@ def drift_signals(
         return monthly_performance(scores.where("month_start IS NOT NULL")).join(baseline, "model_version")
 
     far = limits.distance_limit()
+    features = features.withColumn(VIBRATION_RATIO, F.round(VIBRATION_RATIO, _RATIO_DECIMALS))
     signals = concurrently(
         scores.sparkSession,
         lambda: signal("feature", number_drift(readings), "column_name", "ks_distance", far),
