@@ -10,12 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from linegauge.domain.events import SPINE_SCHEMA, spine_of
-from linegauge.domain.features import rolling_features
 from linegauge.domain.feeds import FEEDS, INSPECTIONS, VERDICTS, Feed
 from linegauge.domain.serving import ServingTable
-from linegauge.jobs.feature_tables import ModelTables, replace_features
+from linegauge.jobs.feature_tables import ModelTables, update_features
 from linegauge.session import concurrently, configure
-from linegauge.sources.versioned import VersionedTable
+from linegauge.sources.by_day import TableByDay
 from linegauge.streaming.ingest import raw_stream
 from linegauge.streaming.label_join import LabelJoin
 from linegauge.streaming.replay import inbox
@@ -52,8 +51,8 @@ class Warehouse:
         return AppendTable(self.spark, f"{self.folder}/defect_spine", SPINE_SCHEMA)
 
     @property
-    def features(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/machine_features")
+    def features(self) -> TableByDay:
+        return TableByDay(self.spark, f"{self.folder}/machine_features")
 
     @property
     def serving(self) -> ServingTable:
@@ -103,7 +102,7 @@ def refresh(
 
     def refresh_features() -> None:
         if not backlog:
-            replace_features(warehouse.features, rolling_features(warehouse.events.read()))
+            update_features(warehouse.features, warehouse.events.read())
 
     catch_up(*(warehouse.bronze(feed).sink(landed(feed)) for feed in FEEDS))
     concurrently(spark, check_quality, warehouse.label_join.finish if final else warehouse.label_join.run)

@@ -32,6 +32,17 @@ def widened(days: Collection[int], before: int = 0, after: int = 0) -> set[int]:
     return {day + offset for day in days for offset in range(-before, after + 1)}
 
 
+def falls_on(time: str, days: Collection[int]) -> Column:
+    """Whether a time is on one of some `day_number`s, as ranges that reach a Parquet scan."""
+    starts = sorted(day for day in days if day - 1 not in days)
+    ends = sorted(day + 1 for day in days if day + 1 not in days)
+    ranges = (
+        f"{quoted(time)} >= timestamp_micros({start * _DAY}) AND {quoted(time)} < timestamp_micros({end * _DAY})"
+        for start, end in zip(starts, ends)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 @dataclass(frozen=True)
 class TableByDay(VersionedTable):
     """Each version has a subfolder per `days_per_folder` days of the column `time`, with files sorted by it.
@@ -47,36 +58,44 @@ class TableByDay(VersionedTable):
         """The same table for reading, with only the rows of some `day_number`s."""
         return replace(self, days=frozenset(days))
 
+    def whole_periods(self, days: Collection[int]) -> set[int]:
+        """All days that share a subfolder with one of these."""
+        return widened({day - day % self.days_per_folder for day in days}, after=self.days_per_folder - 1)
+
     def write(self, rows: DataFrame, version: int | None = None, describe: Describe | None = None) -> int:
         if version is not None and self.has(version):
             return version
+        return self._write(rows, version, describe, inherited={})
+
+    def replace_periods(self, rows: DataFrame, describe: Describe | None = None) -> int:
+        """Write the next version. For the periods that `rows` has nothing in, it shares the files of the latest."""
+        return self._write(rows, None, describe, inherited=_folders(self.properties()) if self.versions() else {})
+
+    def _write(self, rows: DataFrame, version: int | None, describe: Describe | None, inherited: dict[int, str]) -> int:
         folder = self.new_folder()
         placed = rows.withColumn("period", F.floor(day_number(self.time) / self.days_per_folder))
         in_order = placed.hint("rebalance", "period").sortWithinPartitions("period", self.time)
         in_order.write.partitionBy("period").parquet(folder)
         periods = [int(name.partition("=")[2]) for name in files.list_names(self.spark, folder) if "=" in name]
+        layout = {"periods": sorted(periods), "inherited": sorted(inherited.items())}
 
-        def with_periods(written: DataFrame) -> dict:
-            return (describe(written.drop("period")) if describe else {}) | {"periods": sorted(periods)}
+        def with_layout(written: DataFrame) -> dict:
+            return (describe(written.drop("period")) if describe else {}) | layout
 
-        return self.publish(folder, rows.schema, version, with_periods)
+        return self.publish(folder, rows.schema, version, with_layout)
 
     def _read(self, entries: Sequence[dict]) -> DataFrame:
         wanted = None if self.days is None else {day // self.days_per_folder for day in self.days}
         folders = [
-            f"{self.path}/{entry['folder']}/period={period}"
+            f"{self.path}/{folder}/period={period}"
             for entry in entries
-            for period in entry["periods"]
+            for period, folder in _folders(entry).items()
             if wanted is None or period in wanted
         ]
         rows = self.spark.read.schema(StructType.fromJson(json.loads(entries[-1]["schema"]))).parquet(*folders)
-        if not self.days:
-            return rows
-        starts = sorted(day for day in self.days if day - 1 not in self.days)
-        ends = sorted(day + 1 for day in self.days if day + 1 not in self.days)
-        time = quoted(self.time)
-        ranges = (
-            f"{time} >= timestamp_micros({start * _DAY}) AND {time} < timestamp_micros({end * _DAY})"
-            for start, end in zip(starts, ends)
-        )
-        return rows.where(" OR ".join(ranges))
+        return rows if self.days is None else rows.where(falls_on(self.time, self.days))
+
+
+def _folders(entry: dict) -> dict[int, str]:
+    """Which write holds each period of a version."""
+    return dict(entry.get("inherited", ())) | dict.fromkeys(entry["periods"], entry["folder"])

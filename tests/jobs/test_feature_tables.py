@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from linegauge.domain.features import rolling_features
 from linegauge.domain.training_set import TRAINING_COLUMNS
 from linegauge.jobs.feature_merge import IncrementalFeatures
-from linegauge.jobs.feature_tables import rebuild_tables, replace_features
+from linegauge.jobs.feature_tables import rebuild_tables, replace_features, update_features
 from linegauge.jobs.inference_log import InferenceLog
 from linegauge.jobs.training_set import stored_windows, write_training_set
 from linegauge.models.logistic import LogisticModel, Settings, Term
+from linegauge.sources.by_day import TableByDay
 from linegauge.sources.upserted import UpsertedTable
 from linegauge.sources.versioned import VersionedTable
 from tests.support.compare import assert_same_rows
@@ -52,6 +54,39 @@ def test_a_training_set_records_its_checks_and_may_gain_columns(spark, folder, t
     assert stored_windows(datasets, 1).validation_end == date(2024, 3, 1)
 
 
+def test_an_update_equals_a_rebuild_and_rewrites_only_what_new_events_reach(spark, folder):
+    table = TableByDay(spark, folder, days_per_folder=1)
+    times = [day(n, hours=12) for n in (0, 1, 2, 3, 50)]
+
+    def events(*more):
+        rows = [inspection(f"u{n}", time, vibration_mm_s=1.0 + n) for n, time in enumerate([*times, *more])]
+        return history_of(spark, rows, []).clean_inspections
+
+    assert update_features(table, events().limit(0)) == 0
+    assert table.read().isEmpty()
+    assert [update_features(table, events()) for _ in range(2)] == [1, 1]
+
+    # The frame of the first new event reaches back a day, and the second is in a frame of the day after.
+    grown = events(day(1, hours=6), day(1, hours=12), day(51))
+    with patch.object(TableByDay, "publish", side_effect=OSError), pytest.raises(OSError):
+        update_features(table, grown)
+    assert update_features(table, grown) == 2
+    assert_same_rows(table.read(), rolling_features(grown))
+    assert_same_rows(table.read(1), rolling_features(events()))
+
+    first = (START.date() - date(1970, 1, 1)).days
+    rewritten = set(table.read().inputFiles()) - set(table.read(1).inputFiles())
+    assert {Path(path).parent.name for path in rewritten} == {f"period={first + n}" for n in (1, 2, 51)}
+
+
+def test_an_update_keeps_the_untouched_days_of_a_period(spark, folder):
+    table = TableByDay(spark, folder, days_per_folder=7)
+    rows = [inspection(f"u{n}", day(n / 2)) for n in range(40)]
+    for known in (rows[:20] + rows[21:], rows):
+        events = history_of(spark, known, []).clean_inspections
+        assert_same_rows(table.read(update_features(table, events)), rolling_features(events))
+
+
 def test_incremental_runs_equal_a_rebuild_and_can_be_repeated(spark, folder):
     chance = random.Random(9)
     times = [day(0, hours=chance.randrange(24 * 30)) for _ in range(300)]
