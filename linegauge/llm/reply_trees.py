@@ -32,21 +32,25 @@ def format_reply_trees(
     A null role or text is empty, a null or NaN score is no score, and texts of any length stay whole. A
     message whose parent is null or unknown is a root. Messages without a tree or message id, and those
     in or below a cycle, are on no path. Of rows that share both ids, the best scored counts, then the
-    first by role and text. No rows give no rows. Other columns are ignored.
+    first by parent, role and text. No rows give no rows. Other columns are ignored.
+
+    `messages` is read twice, first without its texts, so it must give the same rows each time.
     """
-    nodes = materialize(_distinct_messages(messages), "messages")
+    nodes = materialize(_distinct_messages(messages), "reply-links")
     climbs = _climb(nodes)
-    paths = _spell_out(_best_leaves(nodes, climbs, paths_per_tree), climbs)
-    return _format(paths.join(nodes, _NODE), loss_roles)
+    paths = materialize(_spell_out(_best_leaves(nodes, climbs, paths_per_tree), climbs), "reply-paths")
+    # Choosing a message's version and joining it to its paths share one shuffle.
+    return _format(_distinct_messages(messages, "role", "text").join(paths.hint("merge"), _NODE), loss_roles)
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    versions = Window.partitionBy(*_NODE).orderBy(F.desc("score"), "role", "text", "parent_id")
+def _distinct_messages(messages: DataFrame, *contents: str) -> DataFrame:
+    """`contents` only break the last ties, so a message has the same parent and score with or without them."""
+    versions = Window.partitionBy(*_NODE).orderBy(F.desc("score"), "parent_id", *contents)
     return (
         messages.select(
             *_NODE,
             "parent_id",
-            *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+            *(F.coalesce(name, F.lit("")).alias(name) for name in contents),
             F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
         )
         .dropna(subset=_NODE)

@@ -58,6 +58,18 @@ def test_odd_messages_have_their_stated_results(spark):
     assert read_back(spark, messages) == expected
 
 
+def test_a_message_takes_its_parent_and_its_text_from_the_same_version(spark):
+    messages = [
+        (1, 1, None, "user", "first question", 0.0),
+        (1, 2, None, "user", "second question", 0.0),
+        (1, 3, 2, "assistant", "a reply to the second", 1.0),
+        (1, 3, 1, "assistant", "the reply to the first", 1.0),
+        (1, 3, 1, "assistant", "yet another reply to the first", 1.0),
+    ]
+    turns = [("user", "first question"), ("assistant", "the reply to the first")]
+    assert read_back(spark, messages) == {(1, 1): (turns, ["the reply to the first"])}
+
+
 def test_escaping_removes_every_control_string_and_can_be_undone(spark):
     chance = random.Random(9)
     texts = small_frame(spark, [["".join(chance.choices(TRICKY, k=6))] for _ in range(3000)], "text STRING")
