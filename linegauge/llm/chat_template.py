@@ -6,6 +6,7 @@ A control string inside a role or text gets a backslash after its first characte
 has backslashes there already, which makes the escape reversible and leaves all other text alone.
 """
 
+import codecs
 import re
 
 from pyspark.sql import Column
@@ -61,5 +62,15 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_texts(formatted: Column, spans: Column) -> Column:
-    """The unescaped text under each span of a loss mask."""
-    return F.transform(spans, lambda span: unescape(F.substring(formatted, span.start + 1, span.end - span.start)))
+    """The unescaped text under each span of a loss mask.
+
+    Spans are cut from one copy in UTF-32, because finding a code point in UTF-8 means reading all before it.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        units = F.substring(wide, 4 * span.start + 1, 4 * (span.end - span.start))
+        # The decoder swallows one byte order mark, and must not take a text's own.
+        return unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), units), "UTF-32"))
+
+    once = F.array(F.encode(formatted, "UTF-32"))
+    return F.transform(once, lambda wide: F.transform(spans, lambda span: cut(wide, span)))[0]

@@ -12,7 +12,7 @@ from tests.llm.corpus import plan_of
 
 # All messages in this module are made up for the tests.
 SCHEMA = "tree_id BIGINT, message_id BIGINT, parent_id BIGINT, role STRING, text STRING, score DOUBLE"
-TRICKY = [*CONTROL_STRINGS, "<", "[", "\\", "|end|>", "/s>", "INST]", "$1", "🙂", "\n", "ok"]
+TRICKY = [*CONTROL_STRINGS, "<", "[", "\\", "|end|>", "/s>", "INST]", "$1", "🙂", "\n", "\ufeff", "ok"]
 
 
 def read_back(spark, messages: list, **options) -> dict:
@@ -80,5 +80,11 @@ def test_escaping_removes_every_control_string_and_can_be_undone(spark):
     assert spark.range(1).select(escape(F.lit(plain))).first()[0] == plain
 
 
+def test_a_mask_of_very_many_spans_is_read_back(spark):
+    said, count = "\ufeffné 🙂", 50_000
+    spans = F.expr(f"transform(sequence(0, {count - 1}), n -> struct(6 * n AS start, 6 * n + 5 AS end))")
+    assert spark.range(1).select(masked_texts(F.repeat(F.lit(f"{said}|"), count), spans)).first()[0] == [said] * count
+
+
 def test_no_messages_give_no_conversations(spark):
     assert read_back(spark, []) == {}
