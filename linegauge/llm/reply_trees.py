@@ -2,25 +2,35 @@
 
 Self-joins double the reach of every message's pointer towards its root, so a depth of d takes
 log2(d) joins, on ids and scores alone. That gives every root-to-leaf path its length and score. The
-pointers of each step are kept, and spell out the best paths again; only then are texts joined. A tree
-is never gathered in one place: the largest unit is one path, which is one row of the result.
+pointers of each step are kept, and spell out the best paths again; only then are texts added.
+
+The texts of an ordinary tree are shuffled once, by tree. A crowded tree is never gathered in one place:
+its texts are spread by message and then by path, so the largest unit is one row of the result.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linegauge.llm.chat_template import END, escape, turn_header
+from linegauge.llm.documents import lookup_side
 from linegauge.sources.scratch import materialize
 
+CROWD_ROWS = 10_000
+
 _NODE = ["tree_id", "message_id"]
+_CONTENTS = ["role", "text"]
 _PATH = ["tree_id", "leaf_id", "path_rank", "path_score"]
 
 
 def format_reply_trees(
-    messages: DataFrame, *, paths_per_tree: int = 1, loss_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame,
+    *,
+    paths_per_tree: int = 1,
+    loss_roles: Sequence[str] = ("assistant",),
+    crowd_rows: int = CROWD_ROWS,
 ) -> DataFrame:
     """Format the `paths_per_tree` best root-to-leaf paths of each tree with `chat_template`.
 
@@ -34,29 +44,46 @@ def format_reply_trees(
     in or below a cycle, are on no path. Of rows that share both ids, the best scored counts, then the
     first by parent, role and text. No rows give no rows. Other columns are ignored.
 
-    `messages` is read twice, first without its texts, so it must give the same rows each time.
+    `messages` is read more than once, so it must give the same rows each time. A tree with more than
+    `crowd_rows` rows is spread over tasks, which does not change the result.
     """
-    nodes = materialize(_distinct_messages(messages), "reply-links")
+    messages = messages.select(
+        *_NODE,
+        "parent_id",
+        *(F.coalesce(name, F.lit("")).alias(name) for name in _CONTENTS),
+        F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
+    ).dropna(subset=_NODE)
+    nodes = materialize(_distinct_messages(messages.drop(*_CONTENTS)), "reply-links")
     climbs = _climb(nodes)
     paths = materialize(_spell_out(_best_leaves(nodes, climbs, paths_per_tree), climbs), "reply-paths")
-    # Choosing a message's version and joining it to its paths share one shuffle.
-    return _format(_distinct_messages(messages, "role", "text").join(paths.hint("merge"), _NODE), loss_roles)
 
+    sizes = messages.groupBy("tree_id").count()
+    crowded = lookup_side(sizes.where(F.col("count") > crowd_rows).select("tree_id"), "crowded-trees")
+    gathered = _texts_by_tree(*(rows.join(crowded, "tree_id", "left_anti") for rows in (messages, paths)))
+    spread = _distinct_messages(messages.join(crowded, "tree_id", "left_semi"), *_CONTENTS)
+    return _format(gathered, loss_roles).union(_format(spread.join(paths.hint("merge"), _NODE), loss_roles))
 
-def _distinct_messages(messages: DataFrame, *contents: str) -> DataFrame:
+
+def _versions(*contents: str) -> WindowSpec:
     """`contents` only break the last ties, so a message has the same parent and score with or without them."""
-    versions = Window.partitionBy(*_NODE).orderBy(F.desc("score"), "parent_id", *contents)
+    return Window.partitionBy(*_NODE).orderBy(F.desc("score"), "parent_id", *contents)
+
+
+def _distinct_messages(messages: DataFrame, *contents: str) -> DataFrame:
+    numbered = messages.withColumn("version", F.row_number().over(_versions(*contents)))
+    return numbered.where("version = 1").drop("version")
+
+
+def _texts_by_tree(messages: DataFrame, paths: DataFrame) -> DataFrame:
+    """Give each step of a path its message's contents, by one sort that leaves the rows partitioned by tree."""
+    versions = _versions("contents").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        messages.select(
-            *_NODE,
-            "parent_id",
-            *(F.coalesce(name, F.lit("")).alias(name) for name in contents),
-            F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
-        )
-        .dropna(subset=_NODE)
-        .withColumn("version", F.row_number().over(versions))
-        .where("version = 1")
-        .drop("version")
+        messages.select(*_NODE, "parent_id", "score", F.struct(*_CONTENTS).alias("contents"))
+        .unionByName(paths, allowMissingColumns=True)
+        .repartition("tree_id")
+        .withColumn("contents", F.first("contents", ignorenulls=True).over(versions))
+        .where(F.isnotnull("leaf_id"))
+        .select(*_PATH, "position", "contents.*")
     )
 
 

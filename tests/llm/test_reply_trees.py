@@ -3,10 +3,11 @@ import random
 import re
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
 from linegauge.llm.chat_template import CONTROL_STRINGS, escape, masked_texts, parse_turns, unescape
-from linegauge.llm.reply_trees import format_reply_trees
+from linegauge.llm.reply_trees import CROWD_ROWS, format_reply_trees
 from linegauge.sources.small import small_frame
 from tests.llm.corpus import plan_of
 
@@ -14,6 +15,8 @@ from tests.llm.corpus import plan_of
 SCHEMA = "tree_id BIGINT, message_id BIGINT, parent_id BIGINT, role STRING, text STRING, score DOUBLE"
 TRICKY = [*CONTROL_STRINGS, "<", "[", "\\", "|end|>", "/s>", "INST]", "$1", "🙂", "\n", "\ufeff", "ok"]
 
+gathered_and_spread = pytest.mark.parametrize("crowd_rows", [CROWD_ROWS, 1], ids=["gathered", "spread"])
+
 
 def read_back(spark, messages: list, **options) -> dict:
     given = small_frame(spark, messages, SCHEMA).selectExpr("*", "0 AS ancestor", "0 AS position", "0 AS turn")
@@ -24,7 +27,8 @@ def read_back(spark, messages: list, **options) -> dict:
     return {(tree, rank): (list(map(tuple, turns)), masked) for tree, rank, turns, masked in rows.collect()}
 
 
-def test_the_best_paths_equal_those_of_walking_every_tree(spark):
+@gathered_and_spread
+def test_the_best_paths_equal_those_of_walking_every_tree(spark, crowd_rows):
     chance, messages, expected = random.Random(8), [], {}
     for tree, size in enumerate([1, 2, 9, 33, 60, 60]):
         paths = {None: []}
@@ -38,10 +42,11 @@ def test_the_best_paths_equal_those_of_walking_every_tree(spark):
         for rank, leaf in enumerate(ranked[:3], start=1):
             turns = [turn[3:5] for turn in paths[leaf]]
             expected[tree, rank] = turns, [text for role, text in turns if role == "assistant"]
-    assert read_back(spark, messages, paths_per_tree=3) == expected
+    assert read_back(spark, messages, paths_per_tree=3, crowd_rows=crowd_rows) == expected
 
 
-def test_odd_messages_have_their_stated_results(spark):
+@gathered_and_spread
+def test_odd_messages_have_their_stated_results(spark, crowd_rows):
     long = "é " * 200_000
     messages = [
         (1, 1, None, None, None, None),
@@ -55,10 +60,11 @@ def test_odd_messages_have_their_stated_results(spark):
         (4, None, None, "user", "no id", 0.0),
     ]
     expected = {(1, 1): ([("", ""), ("assistant", long)], [long]), (2, 1): ([("user", "orphan")], [])}
-    assert read_back(spark, messages) == expected
+    assert read_back(spark, messages, crowd_rows=crowd_rows) == expected
 
 
-def test_a_message_takes_its_parent_and_its_text_from_the_same_version(spark):
+@gathered_and_spread
+def test_a_message_takes_its_parent_and_its_text_from_the_same_version(spark, crowd_rows):
     messages = [
         (1, 1, None, "user", "first question", 0.0),
         (1, 2, None, "user", "second question", 0.0),
@@ -67,7 +73,7 @@ def test_a_message_takes_its_parent_and_its_text_from_the_same_version(spark):
         (1, 3, 1, "assistant", "yet another reply to the first", 1.0),
     ]
     turns = [("user", "first question"), ("assistant", "the reply to the first")]
-    assert read_back(spark, messages) == {(1, 1): (turns, ["the reply to the first"])}
+    assert read_back(spark, messages, crowd_rows=crowd_rows) == {(1, 1): (turns, ["the reply to the first"])}
 
 
 def test_escaping_removes_every_control_string_and_can_be_undone(spark):
