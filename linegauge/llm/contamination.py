@@ -1,11 +1,13 @@
 """Finding benchmark text in a corpus with one Aho-Corasick automaton, in one pass and without a shuffle.
 
 Texts are normalised to their words: A-Z is lower-cased, and ASCII other than letters and digits only
-separates. The automaton holds every window of consecutive words of every benchmark item.
+separates. The automaton holds every benchmark item, cut into keys of half a window. Each window of an
+item contains a whole key, so the windows around a match are looked up exactly and none is missed. A word
+of the benchmark thus enters the automaton once, and not once for every window that it is in.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import chain
 
@@ -40,7 +42,7 @@ class BenchmarkScreen:
     none, is one window. A word of a document is hit if it lies inside an occurrence of a window, and a
     document is contaminated if it has hits in `hit_percent` of its words or more.
 
-    Every Python worker holds the automaton, at several hundred times the size of its texts. A benchmark
+    Every Python worker holds the automaton, at about seventy times the size of its texts. A benchmark
     of more than `automaton_bytes` is therefore cut into blocks of about that size, which take one pass
     each and give the same counts. Null texts have no words. Repeated items count once, and one without
     an id is searched for but not named. An empty benchmark contaminates nothing.
@@ -53,7 +55,7 @@ class BenchmarkScreen:
         text_columns: Sequence[str] = ("text",),
         window_words: int = 13,
         hit_percent: int = 5,
-        automaton_bytes: int = 1 << 20,
+        automaton_bytes: int = 4 << 20,
     ):
         texts = F.explode(F.array(*map(text_bytes, text_columns))).alias("text")
         self._items = benchmark.select(F.col("item_id").cast("string"), texts).where(F.length("text") > 0).distinct()
@@ -85,8 +87,8 @@ class BenchmarkScreen:
 
     def _hits(self, block: int) -> Column:
         items = self._items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(self._blocks)) == block).collect()
-        shared = self._items.sparkSession.sparkContext.broadcast(_build_automaton(items, self._window_words))
-        return per_text(lambda: partial(_scan, *shared.value), _HITS)
+        shared = self._items.sparkSession.sparkContext.broadcast(_WindowFinder(items, self._window_words))
+        return per_text(lambda: partial(_scan, shared.value), _HITS)
 
     def _with_other_blocks(self, screened: DataFrame, rows: DataFrame) -> DataFrame:
         """Store the few texts that each further block hits, under their digest, and add those hits."""
@@ -105,40 +107,60 @@ class BenchmarkScreen:
         return joined.withColumns({name: merged(name) for name in ("item_ids", "spans")})
 
 
-def _build_automaton(
-    items: Sequence[tuple[str | None, bytes]], window_words: int
-) -> tuple[ahocorasick.Automaton, np.ndarray, list[set[str]]]:
-    """The automaton, whose values number the windows, and each window's word count and items."""
-    items_of: dict[bytes, set[str]] = {}
-    for item_id, text in items:
-        words = bytes(text).translate(AT_PUNCTUATION).split()
-        for start in range(max(len(words) - window_words + 1, 1) if words else 0):
-            # The spaces around a window make it match whole words only.
-            window = b" ".join([b"", *words[start : start + window_words], b""])
-            items_of.setdefault(window, set()).update({item_id} - {None})
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, window in enumerate(items_of):
-        automaton.add_word(window.decode("latin-1"), number)
-    automaton.make_automaton()
-    return automaton, np.array([window.count(b" ") - 1 for window in items_of], np.int64), list(items_of.values())
-
-
-def _scan(
-    automaton: ahocorasick.Automaton, window_words: np.ndarray, window_items: list[set[str]], texts: list[bytes]
-) -> pa.StructArray:
+def _spaced(words: list[bytes]) -> str:
+    """The spaces around a phrase make it match whole words only."""
+    return b" ".join([b"", *words, b""]).decode("latin-1")
+
+
+class _WindowFinder:
+    """The automaton, whose values are the word counts of its keys, and the items of each window."""
+
+    def __init__(self, items: Sequence[tuple[str | None, bytes]], window_words: int):
+        self._window_words, self._key_words = window_words, (window_words + 1) // 2
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self.items_of: dict[str, list[str | None]] = {}
+        for item_id, text in items:
+            if words := bytes(text).translate(AT_PUNCTUATION).split():
+                self._add(item_id, words)
+        self._automaton.make_automaton()
+
+    def _add(self, item_id: str | None, words: list[bytes]) -> None:
+        width = min(len(words), self._window_words)
+        for start in range(len(words) - width + 1):
+            self.items_of.setdefault(_spaced(words[start : start + width]), []).append(item_id)
+        step = self._key_words if width == self._window_words else width
+        for start in range(0, len(words) - step + 1, step):
+            self._automaton.add_word(_spaced(words[start : start + step]), step)
+
+    def find(self, text: str, space_before: np.ndarray) -> Iterator[tuple[int, int, str]]:
+        """The start word, end word and spelling of each window in a normalised text."""
+        positions, lengths = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int64).reshape(-1, 2).T
+        if not len(positions):
+            return
+        offsets, width = space_before.tolist(), self._window_words
+        for end, length in zip(np.searchsorted(space_before, positions).tolist(), lengths.tolist()):
+            around = range(max(end, width), min(end - length + width + 1, len(offsets)))
+            windows = [(stop - width, stop) for stop in around] if length == self._key_words else []
+            for start, stop in [(end - length, end), *windows]:
+                if (window := text[offsets[start] : offsets[stop] + 1]) in self.items_of:
+                    yield start, stop, window
+
+
+def _scan(finder: _WindowFinder, texts: list[bytes]) -> pa.StructArray:
     words = Words(texts, AT_PUNCTUATION)
     normalised = words.single_spaced().decode("latin-1")
     space_before = np.append(0, np.cumsum(words.ends - words.starts + 1))
     item_ids, spans = [[]] * len(texts), [[]] * len(texts)
 
-    for row, (first, stop) in enumerate(words.ranges() if window_items else ()):
-        found = automaton.iter(normalised[space_before[first] : space_before[stop] + 1])
-        positions, windows = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
-        if not len(windows):
+    for row, (first, stop) in enumerate(words.ranges() if finder.items_of else ()):
+        spaces, ranges, windows = space_before[first : stop + 1], [], set()
+        for start, end, window in finder.find(normalised[spaces[0] : spaces[-1] + 1], spaces - spaces[0]):
+            ranges.append((start, end))
+            windows.add(window)
+        if not ranges:
             continue
-        ends = np.searchsorted(space_before, space_before[first] + positions)
-        starts, ends = merge_spans(ends - window_words[windows], ends)
-        item_ids[row] = sorted(set().union(*(window_items[window] for window in set(windows.tolist()))))
+        starts, ends = merge_spans(*(first + np.array(ranges).T))
+        item_ids[row] = sorted(set().union(*map(finder.items_of.get, windows)) - {None})
         in_bytes = np.column_stack([words.starts[starts], words.ends[ends - 1]]) - words.origins[row]
         bounds = np.column_stack([code_points(texts[row], in_bytes), starts - first, ends - first])
         spans[row] = list(map(tuple, bounds.tolist()))

@@ -4,7 +4,7 @@ import pytest
 
 from linegauge.llm.contamination import BenchmarkScreen
 from linegauge.sources.small import small_frame
-from tests.llm.corpus import documents_of, odd_rows, plan_of, prose, split_words
+from tests.llm.corpus import documents_of, odd_rows, plan_of, prose, split_words, words
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -41,6 +41,16 @@ def test_hits_equal_a_search_for_every_window(spark, automaton_bytes):
     assert sorted(found, key=repr) == sorted(((doc_id, *by_hand(text, items, 4)) for doc_id, text in rows), key=repr)
 
 
+@pytest.mark.parametrize("width", [1, 2, 12, 13])
+def test_every_excerpt_of_an_item_is_judged_wherever_it_starts(spark, width):
+    item = words("item", 31)
+    items = [(0, " ".join(item)), (1, " ".join(item[7:14])), (2, " ".join(item[3:16]))]
+    excerpts = [item[start : start + size] for start in range(31) for size in (1, 7, 11, 12, 13, 14, 20)]
+    rows = list(enumerate(f"{margin} {' '.join(excerpt)} {margin}" for excerpt in excerpts for margin in ("", "x y")))
+    report = BenchmarkScreen(benchmark_of(spark, items), window_words=width).report(documents_of(spark, rows))
+    assert sorted(report.drop("spans").collect()) == [(doc_id, *by_hand(text, items, width)) for doc_id, text in rows]
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     items = [("q1", "Who's né here?", "No one")]
     benchmark = small_frame(spark, items, "item_id STRING, question STRING, answer STRING")
