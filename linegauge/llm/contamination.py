@@ -22,6 +22,9 @@ from linegauge.llm.documents import restore_extras, stow_extras
 from linegauge.llm.words import AT_PUNCTUATION, Words, code_points, merge_spans
 from linegauge.sources.scratch import materialize
 
+_ItemsOf = dict[str, list[str | None]]
+_Window = tuple[int, int, str]
+
 _SPANS = pa.list_(pa.struct(dict.fromkeys(["start", "end", "start_word", "end_word"], pa.int64())))
 _HITS = """STRUCT<n_words: BIGINT, item_ids: ARRAY<STRING>,
     spans: ARRAY<STRUCT<start: BIGINT, end: BIGINT, start_word: BIGINT, end_word: BIGINT>>>"""
@@ -87,8 +90,9 @@ class BenchmarkScreen:
 
     def _hits(self, block: int) -> Column:
         items = self._items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(self._blocks)) == block).collect()
-        shared = self._items.sparkSession.sparkContext.broadcast(_WindowFinder(items, self._window_words))
-        return per_text(lambda: partial(_scan, shared.value), _HITS)
+        width = self._window_words
+        shared = self._items.sparkSession.sparkContext.broadcast(_build_automaton(items, width))
+        return per_text(lambda: partial(_scan, *shared.value, width), _HITS)
 
     def _with_other_blocks(self, screened: DataFrame, rows: DataFrame) -> DataFrame:
         """Store the few texts that each further block hits, under their digest, and add those hits."""
@@ -112,55 +116,62 @@ def _spaced(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-class _WindowFinder:
-    """The automaton, whose values are the word counts of its keys, and the items of each window."""
+def _key_words(window_words: int) -> int:
+    return (window_words + 1) // 2
+
 
-    def __init__(self, items: Sequence[tuple[str | None, bytes]], window_words: int):
-        self._window_words, self._key_words = window_words, (window_words + 1) // 2
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self.items_of: dict[str, list[str | None]] = {}
-        for item_id, text in items:
-            if words := bytes(text).translate(AT_PUNCTUATION).split():
-                self._add(item_id, words)
-        self._automaton.make_automaton()
+def _build_automaton(
+    items: Sequence[tuple[str | None, bytes]], window_words: int
+) -> tuple[ahocorasick.Automaton, _ItemsOf]:
+    """The automaton, whose values are the word counts of its keys, and the items of each window.
 
-    def _add(self, item_id: str | None, words: list[bytes]) -> None:
-        width = min(len(words), self._window_words)
+    Neither holds a class of this package, which executors would need in order to read the broadcast.
+    """
+    automaton, items_of = ahocorasick.Automaton(ahocorasick.STORE_INTS), {}
+    for item_id, text in items:
+        words = bytes(text).translate(AT_PUNCTUATION).split()
+        if not words:
+            continue
+        width = min(len(words), window_words)
         for start in range(len(words) - width + 1):
-            self.items_of.setdefault(_spaced(words[start : start + width]), []).append(item_id)
-        step = self._key_words if width == self._window_words else width
+            items_of.setdefault(_spaced(words[start : start + width]), []).append(item_id)
+        step = _key_words(width) if width == window_words else width
         for start in range(0, len(words) - step + 1, step):
-            self._automaton.add_word(_spaced(words[start : start + step]), step)
-
-    def find(self, text: str, space_before: np.ndarray) -> Iterator[tuple[int, int, str]]:
-        """The start word, end word and spelling of each window in a normalised text."""
-        positions, lengths = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int64).reshape(-1, 2).T
-        if not len(positions):
-            return
-        offsets, width = space_before.tolist(), self._window_words
-        for end, length in zip(np.searchsorted(space_before, positions).tolist(), lengths.tolist()):
-            around = range(max(end, width), min(end - length + width + 1, len(offsets)))
-            windows = [(stop - width, stop) for stop in around] if length == self._key_words else []
-            for start, stop in [(end - length, end), *windows]:
-                if (window := text[offsets[start] : offsets[stop] + 1]) in self.items_of:
-                    yield start, stop, window
-
-
-def _scan(finder: _WindowFinder, texts: list[bytes]) -> pa.StructArray:
+            automaton.add_word(_spaced(words[start : start + step]), step)
+    automaton.make_automaton()
+    return automaton, items_of
+
+
+def _suspects(automaton: ahocorasick.Automaton, width: int, text: str, spaces: np.ndarray) -> Iterator[_Window]:
+    """The matches in a normalised text, which may be short items, and the windows of `width` words around them."""
+    positions, lengths = np.fromiter(chain.from_iterable(automaton.iter(text)), np.int64).reshape(-1, 2).T
+    if not len(positions):
+        return
+    offsets = spaces.tolist()
+    for end, length in zip(np.searchsorted(spaces, positions).tolist(), lengths.tolist()):
+        yield end - length, end, text[offsets[end - length] : offsets[end] + 1]
+        if length == _key_words(width):
+            for stop in range(max(end, width), min(end - length + width + 1, len(offsets))):
+                yield stop - width, stop, text[offsets[stop - width] : offsets[stop] + 1]
+
+
+def _scan(automaton: ahocorasick.Automaton, items_of: _ItemsOf, width: int, texts: list[bytes]) -> pa.StructArray:
     words = Words(texts, AT_PUNCTUATION)
     normalised = words.single_spaced().decode("latin-1")
     space_before = np.append(0, np.cumsum(words.ends - words.starts + 1))
     item_ids, spans = [[]] * len(texts), [[]] * len(texts)
 
-    for row, (first, stop) in enumerate(words.ranges() if finder.items_of else ()):
+    for row, (first, stop) in enumerate(words.ranges() if items_of else ()):
         spaces, ranges, windows = space_before[first : stop + 1], [], set()
-        for start, end, window in finder.find(normalised[spaces[0] : spaces[-1] + 1], spaces - spaces[0]):
-            ranges.append((start, end))
-            windows.add(window)
+        text = normalised[spaces[0] : spaces[-1] + 1]
+        for start, end, window in _suspects(automaton, width, text, spaces - spaces[0]):
+            if window in items_of:
+                ranges.append((start, end))
+                windows.add(window)
         if not ranges:
             continue
         starts, ends = merge_spans(*(first + np.array(ranges).T))
-        item_ids[row] = sorted(set().union(*map(finder.items_of.get, windows)) - {None})
+        item_ids[row] = sorted(set().union(*map(items_of.get, windows)) - {None})
         in_bytes = np.column_stack([words.starts[starts], words.ends[ends - 1]]) - words.origins[row]
         bounds = np.column_stack([code_points(texts[row], in_bytes), starts - first, ends - first])
         spans[row] = list(map(tuple, bounds.tolist()))
