@@ -26,6 +26,9 @@ _CELLS = "signature BIGINT, doc_id BIGINT, first INT, last INT, anchor INT"
 # Cells are joined across gaps only within this many words, which bounds what a candidate carries.
 _INTERVAL_WORDS = 2048
 
+# A candidate meets one page of its source, so a long and much quoted source is neither copied whole nor one key.
+_PAGE_WORDS = 8192
+
 
 def find_repeated_passages(documents: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
     """The passages that a document with a smaller id has too.
@@ -76,12 +79,14 @@ def _passages(texts: DataFrame, settings: Repeats) -> DataFrame:
     shingles = materialize(texts.join(involved, "doc_id", "left_semi").select("doc_id", packed), "shingles")
 
     low, high = "greatest(first + shift, 0)", f"last + shift + {settings.span}"
-    excerpt = f"substring(source, {SHINGLE_BYTES} * {low} + 1, {SHINGLE_BYTES} * ({high} - {low}))"
+    excerpt = f"substring(source, {SHINGLE_BYTES} * ({low} % {_PAGE_WORDS}) + 1, {SHINGLE_BYTES} * ({high} - {low}))"
     candidate = f"struct(source_id, shift, first, last, if(source_id = doc_id, NULL, {excerpt}) AS excerpt)"
     verified = materialize(
-        candidates.join(shingles.toDF("source_id", "source"), "source_id")
+        candidates.withColumn("page", F.expr(f"int({low} div {_PAGE_WORDS})"))
+        .join(_source_pages(shingles, settings), ["source_id", "page"])
+        .selectExpr("doc_id", f"{candidate} AS candidate")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.expr(candidate)).alias("candidates"))
+        .agg(F.collect_list("candidate").alias("candidates"))
         .join(shingles, "doc_id")
         .mapInArrow(partial(verify_documents, settings), from_arrow_schema(VERIFIED)),
         "verified-passages",
@@ -89,6 +94,15 @@ def _passages(texts: DataFrame, settings: Repeats) -> DataFrame:
     return verified.select("doc_id", F.inline("passages")).unionByName(_verbatim_rest(verified, settings))
 
 
+def _source_pages(shingles: DataFrame, settings: Repeats) -> DataFrame:
+    """Each document's shingles in pages, which overlap by the longest excerpt that a candidate can need."""
+    step, size = SHINGLE_BYTES * _PAGE_WORDS, SHINGLE_BYTES * (_PAGE_WORDS + _INTERVAL_WORDS + 2 * settings.span)
+    pages = f"transform(sequence(1, length(whole), {step}), byte -> substring(whole, byte, {size}))"
+    # Bound to a variable, the column is copied out of its row once rather than for every page.
+    numbered = f"posexplode(transform(array(shingles), whole -> {pages})[0]) AS (page, source)"
+    return shingles.selectExpr("doc_id AS source_id", numbered)
+
+
 def _candidates(texts: DataFrame, settings: Repeats) -> DataFrame:
     """Intervals `first..last` of stretches that may recur in document `source_id`, `shift` words further on.
 

@@ -86,5 +86,16 @@ def test_nearly_all_passages_with_a_changed_word_are_found(spark):
     assert len({row.doc_id for row in found}) >= 180
 
 
+def test_quotations_are_traced_to_any_place_in_a_long_source(spark):
+    source = words("book", 25_000)
+    quoted = [(0, 50), (6200, 4000), (8150, 60), (8191, 2300), (8192, 50), (16_383, 51), (24_950, 50)]
+    rows = enumerate(" ".join(source[start : start + size]) for start, size in [(0, len(source)), *quoted])
+    covered = defaultdict(set)
+    for passage in find_repeated_passages(documents_of(spark, rows)).collect():
+        assert (passage.source_id, passage.source_start - passage.start) == (0, quoted[passage.doc_id - 1][0])
+        covered[passage.doc_id].update(range(passage.start, passage.end))
+    assert covered == {doc_id: set(range(size)) for doc_id, (_, size) in enumerate(quoted, start=1)}
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents_of(spark, [])).count() == 0
