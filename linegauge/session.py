@@ -28,13 +28,15 @@ def configure(spark: SparkSession) -> None:
     Days, months and times without an offset mean UTC. Timestamps are written as integers, since
     Parquet keeps no statistics for Spark's default encoding and so could not skip by time. Joins split
     their hot keys even where that costs another shuffle, and a JSON object may repeat a key. Batches for
-    Python are bounded in bytes, since a count of rows says nothing about the size of their texts.
+    Python are bounded in bytes, since a count of rows says nothing about the size of their texts. For that
+    reason too, a window keeps only a few rows of a group outside the memory that Spark can spill.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    spark.conf.set("spark.sql.windowExec.buffer.in.memory.threshold", "64")
 
 
 def is_local(spark: SparkSession) -> bool:
