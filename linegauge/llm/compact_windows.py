@@ -28,7 +28,6 @@ class Repeats:
 
     Stretches become candidates when they share all `band_hashes` min-hashes of one of `bands` bands. That
     is certain for a verbatim repeat, and else has the chance `1 - (1 - J ** band_hashes) ** bands` per stretch.
-    For an altered stretch a band does not count if its min-hashes first occur in a third, dissimilar one.
     """
 
     min_words: int = 50

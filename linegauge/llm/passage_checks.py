@@ -1,6 +1,7 @@
 """Verifying candidate passages and cutting them out: the part of passage removal that runs inside a task."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from linegauge.llm.words import Words, merge_spans, mix, run_hashes
 SHINGLE_BYTES = 4
 _SHINGLE = np.dtype("<u4")
 
-_PASSAGE = pa.struct(
+PASSAGE = pa.struct(
     {
         "start": pa.int64(),
         "end": pa.int64(),
@@ -25,7 +26,7 @@ _PASSAGE = pa.struct(
 VERIFIED = pa.schema(
     {
         "doc_id": pa.int64(),
-        "passages": pa.list_(_PASSAGE),
+        "passages": pa.list_(PASSAGE),
         "open_starts": pa.list_(pa.int64()),
         "open_hashes": pa.list_(pa.int64()),
     }
@@ -33,6 +34,18 @@ VERIFIED = pa.schema(
 CUT = pa.struct({"text": pa.string(), "n_passages": pa.int64(), "removed_words": pa.int64()})
 
 
+class Excerpt(NamedTuple):
+    """A document's shingles from word `origin` on."""
+
+    doc_id: int
+    origin: int
+    shingles: np.ndarray
+
+
+def unpack(shingles: bytes) -> np.ndarray:
+    return np.frombuffer(shingles, _SHINGLE)
+
+
 def packed_shingles(settings: Repeats, texts: list[bytes]) -> pa.Array:
     """Each text's shingle hashes in order. They are only compared within one stretch, for which 32 bits do."""
     words = Words(texts)
@@ -53,7 +66,7 @@ def _verify(settings: Repeats, doc_id: int, shingles: bytes, candidates: list[di
     In the source itself, a stretch stays open only if it holds a shingle that the document repeats.
     Otherwise every copy of it is aligned with it and found.
     """
-    own, span = np.frombuffer(shingles, _SHINGLE), settings.span
+    own, span = unpack(shingles), settings.span
     suspect, verbatim, leading = np.zeros((3, len(own) - span + 1), bool)
     passages = []
     for source_id, shift, first, last, excerpt in map(dict.values, candidates):
@@ -61,7 +74,7 @@ def _verify(settings: Repeats, doc_id: int, shingles: bytes, candidates: list[di
             leading[first : last + 1] = True
             continue
         suspect[first : last + 1] = True
-        first, theirs = max(first, -shift), np.frombuffer(excerpt, _SHINGLE)
+        first, theirs = max(first, -shift), unpack(excerpt)
         if len(theirs) < span:
             continue
         ours = own[first : first + len(theirs)]
@@ -88,6 +101,45 @@ def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
 
 
+def repeated(shingles: np.ndarray) -> np.ndarray:
+    """Which shingles occur more than once."""
+    ordered = np.sort(shingles)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    return np.isin(shingles, twice) if len(twice) else np.zeros(len(shingles), bool)
+
+
+def possible_ends(
+    settings: Repeats, shared: np.ndarray, twice: np.ndarray, uncut: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that can be the first, and those that can be the last, of a passage with an `uncut` word.
+
+    Both are `shared`, and so are `percent` of all between. One that occurs `twice` may add nothing to a set,
+    so it does not count against a passage.
+    """
+    size = len(shared)
+    balance = np.cumulative_sum(100 * (shared | twice) - settings.percent, include_initial=True)
+    at = np.flatnonzero(shared)
+    words = np.append(np.flatnonzero(uncut), 2 * len(uncut))
+    earliest = np.maximum(at + settings.span - 1, words[np.searchsorted(words, at)] - settings.shingle_words + 1)
+    earliest = np.searchsorted(at, earliest)
+    highest = np.append(np.maximum.accumulate(balance[at + 1][::-1])[::-1], -101 * size)
+    lowest = np.append(101 * size, np.minimum.accumulate(balance[at]))
+    n_firsts = np.searchsorted(earliest, np.arange(len(at)), "right")
+    return at[highest[earliest] >= balance[at]], at[balance[at + 1] >= lowest[n_firsts]]
+
+
+def aligned_passages(settings: Repeats, ours: Excerpt, theirs: Excerpt, shift: int) -> Iterator[tuple]:
+    """The passages made of our stretches that resemble theirs `shift` words further on."""
+    offset = ours.origin + shift - theirs.origin
+    low, high = max(0, -offset), min(len(ours.shingles), len(theirs.shingles) - offset)
+    if high - low < settings.span:
+        return
+    left, right, origin = ours.shingles[low:high], theirs.shingles[low + offset : high + offset], ours.origin + low
+    same = _moving_sum(left == right, settings.span) == settings.span
+    for start, end, similarity in _similar_passages(settings, left, right, same):
+        yield origin + start, origin + end, theirs.doc_id, origin + start + shift, similarity
+
+
 def _similar_passages(
     settings: Repeats, ours: np.ndarray, theirs: np.ndarray, same: np.ndarray
 ) -> Iterator[tuple[int, int, float]]:

@@ -7,10 +7,13 @@
    stretch of an interval is verified against the source by its exact Jaccard index.
 4. Two documents can share a stretch that the first cell of their signature lacks. So whatever was not
    found verbatim is also grouped by a hash of the whole stretch, and no verbatim repeat is lost.
+5. Candidates that still have uncut words are compared with the other earlier members of their signatures,
+   in tiles of bounded size. Identical members are reduced to one first, and no pair is written out.
 """
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -19,16 +22,20 @@ from linegauge.llm.batches import per_text, text_bytes
 from linegauge.llm.compact_windows import Repeats, signature_cells
 from linegauge.llm.documents import ids_and_texts, lookup_side, one_row_per_id, shuffled_side
 from linegauge.llm.passage_checks import CUT, SHINGLE_BYTES, VERIFIED, cut_passages, packed_shingles, verify_documents
+from linegauge.llm.passage_tiles import FOUND, MEMBERS, match_tile, member_excerpts
 from linegauge.sources.scratch import materialize
 
 _CELLS = "signature BIGINT, doc_id BIGINT, first INT, last INT, anchor INT"
 
-# Cells are joined across gaps only within this many words, which bounds what a candidate carries.
+# Cells are joined only within a region of this many words of the source, which bounds what a candidate carries.
 _INTERVAL_WORDS = 2048
 
 # A candidate meets one page of its source, so a long and much quoted source is neither copied whole nor one key.
 _PAGE_WORDS = 8192
 
+# A tile is a pair of blocks of about this many shingles.
+_BLOCK_SHINGLES = 500_000
+
 
 def find_repeated_passages(documents: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
     """The passages that a document with a smaller id has too.
@@ -91,7 +98,9 @@ def _passages(texts: DataFrame, settings: Repeats) -> DataFrame:
         .mapInArrow(partial(verify_documents, settings), from_arrow_schema(VERIFIED)),
         "verified-passages",
     )
-    return verified.select("doc_id", F.inline("passages")).unionByName(_verbatim_rest(verified, settings))
+    found = verified.select("doc_id", F.inline("passages")).unionByName(_verbatim_rest(verified, settings))
+    found = materialize(found, "first-passages")
+    return found.unionByName(_variant_passages(_members(candidates, shingles, found, settings), settings))
 
 
 def _source_pages(shingles: DataFrame, settings: Repeats) -> DataFrame:
@@ -106,7 +115,8 @@ def _source_pages(shingles: DataFrame, settings: Repeats) -> DataFrame:
 def _candidates(texts: DataFrame, settings: Repeats) -> DataFrame:
     """Intervals `first..last` of stretches that may recur in document `source_id`, `shift` words further on.
 
-    The cells are computed twice, which costs less than storing them. A source's own cells stay in, unshifted.
+    The cells are computed twice, which costs less than storing them. A source's own cells stay in.
+    All cells of a signature get the same `source_id` and `region`.
     """
     cells = texts.select("doc_id", text_bytes().alias("text")).mapInArrow(partial(signature_cells, settings), _CELLS)
     spread = cells.groupBy("signature").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
@@ -116,10 +126,9 @@ def _candidates(texts: DataFrame, settings: Repeats) -> DataFrame:
     leading = shared.where("doc_id = source_id").groupBy("signature").agg(F.min("anchor").alias("source_anchor"))
     return materialize(
         shared.join(shuffled_side(leading, "source-anchors"), "signature")
-        .withColumn("shift", F.expr("if(doc_id = source_id, 0, source_anchor - anchor)"))
-        .groupBy("doc_id", "source_id", "shift", F.expr(f"first div {_INTERVAL_WORDS}").alias("interval"))
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .drop("interval"),
+        .withColumn("shift", F.expr("source_anchor - anchor"))
+        .groupBy("doc_id", "source_id", "shift", F.expr(f"source_anchor div {_INTERVAL_WORDS}").alias("region"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last")),
         "candidate-passages",
     )
 
@@ -144,3 +153,43 @@ def _verbatim_rest(verified: DataFrame, settings: Repeats) -> DataFrame:
         .agg(F.min("start").alias("start"), (F.max("start") + settings.min_words).alias("end"))
         .selectExpr("doc_id", "start", "end", "source_id", "start + shift AS source_start", "1D AS similarity")
     )
+
+
+def _members(candidates: DataFrame, shingles: DataFrame, found: DataFrame, settings: Repeats) -> DataFrame:
+    """The candidates of each region that has more than the one pair verified so far, with their own shingles.
+
+    Of identical ones only those of the first document stay, since the others were found verbatim.
+    """
+    crowded = candidates.groupBy("source_id", "region").count().where("count > 2").drop("count")
+    cuts = found.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    members = materialize(
+        candidates.join(lookup_side(crowded, "crowded-regions"), ["source_id", "region"])
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("source_id", "region", "shift", "first", "last")).alias("candidates"))
+        .join(cuts, "doc_id", "left")
+        .join(shingles, "doc_id")
+        .mapInArrow(partial(member_excerpts, settings), from_arrow_schema(MEMBERS)),
+        "region-members",
+    )
+    firsts = members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    twins = lookup_side(firsts.where("first_id < last_id").drop("last_id"), "identical-members")
+    distinct = members.join(twins, "fingerprint", "left").where("doc_id = coalesce(first_id, doc_id)")
+    return distinct.drop("fingerprint", "first_id")
+
+
+def _variant_passages(members: DataFrame, settings: Repeats) -> DataFrame:
+    """Passages that the members of a region share with each other. Every two of them meet in a tile."""
+    blocks = F.expr(f"int(ceil(sum(length(shingles)) / {SHINGLE_BYTES * _BLOCK_SHINGLES}))").alias("blocks")
+    layout = members.groupBy("source_id", "region").agg(blocks, F.bool_or("is_open").alias("any_open"))
+    seats = (
+        members.join(lookup_side(layout.where("any_open"), "region-blocks"), ["source_id", "region"])
+        .withColumn("block", F.expr("pmod(xxhash64(doc_id, shift), blocks)"))
+        .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
+        .selectExpr(*members.columns, "least(block, partner) AS low", "greatest(block, partner) AS high")
+    )
+
+    def match(tile: pa.Table) -> pa.Table:
+        return match_tile(settings, tile)
+
+    tiles = seats.groupBy("source_id", "region", "low", "high")
+    return tiles.applyInArrow(match, from_arrow_schema(FOUND)).distinct()

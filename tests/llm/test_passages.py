@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -86,6 +87,39 @@ def test_nearly_all_passages_with_a_changed_word_are_found(spark):
     assert len({row.doc_id for row in found}) >= 180
 
 
+def shingles_of(text: list[str]) -> list[tuple[str, ...]]:
+    return [tuple(text[at : at + 5]) for at in range(len(text) - 4)]
+
+
+def jaccard(one: list[str], other: list[str]) -> float:
+    left, right = set(shingles_of(one)), set(shingles_of(other))
+    return len(left & right) / len(left | right)
+
+
+@pytest.mark.parametrize("block_shingles", [100, 500_000])
+def test_copies_of_copies_equal_those_of_a_comparison_of_all_pairs(spark, monkeypatch, block_shingles):
+    """Each copy changes one more word, so it resembles the copy before it and not the original."""
+    monkeypatch.setattr("linegauge.llm.passages._BLOCK_SHINGLES", block_shingles)
+    rows, expected = [], defaultdict(set)
+    for family in range(60):
+        chain = [words(family, 60)]
+        for at in (18, 25, 32, 39):
+            chain.append([*chain[-1][:at], "changed", *chain[-1][at + 1 :]])
+        for number, text in enumerate(chain):
+            rows.append((10 * family + number, " ".join(text)))
+            for start in range(11):
+                if any(jaccard(text[start : start + 50], other[start : start + 50]) >= 0.8 for other in chain[:number]):
+                    expected[10 * family + number].update(range(start, start + 50))
+
+    covered = defaultdict(set)
+    # With so many bands, every similar pair shares a signature.
+    for passage in find_repeated_passages(documents_of(spark, rows), Repeats(bands=12)).collect():
+        assert passage.source_id == passage.doc_id - 1
+        covered[passage.doc_id].update(range(passage.start, passage.end))
+    assert len(covered) == 240
+    assert covered == expected
+
+
 def test_quotations_are_traced_to_any_place_in_a_long_source(spark):
     source = words("book", 25_000)
     quoted = [(0, 50), (6200, 4000), (8150, 60), (8191, 2300), (8192, 50), (16_383, 51), (24_950, 50)]
