@@ -6,6 +6,7 @@ Every subsequence that lies in that stretch and contains the node has that min-h
 to matter. The tokens are word shingles.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -28,19 +29,26 @@ class Repeats:
 
     Stretches become candidates when they share all `band_hashes` min-hashes of one of `bands` bands. That
     is certain for a verbatim repeat, and else has the chance `1 - (1 - J ** band_hashes) ** bands` per stretch.
+    Unless given, `bands` is the fewest that miss a stretch at the threshold with a chance of at most `miss_rate`.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     percent: int = 80
-    bands: int = 2
+    bands: int | None = None
     band_hashes: int = 2
+    miss_rate: float = 0.001
 
     def __post_init__(self):
         if not (0 < self.shingle_words <= self.min_words and 0 < self.percent <= 100):
             raise ValueError(f"not a possible kind of passage: {self}")
-        if self.bands < 1 or self.band_hashes < 1:
+        if self.band_hashes < 1 or (self.bands is not None and self.bands < 1):
             raise ValueError("at least one band of one hash is needed")
+        if not 0 < self.miss_rate < 1:
+            raise ValueError("the miss rate must lie between 0 and 1")
+        if self.bands is None:
+            hit = (self.percent / 100) ** self.band_hashes
+            object.__setattr__(self, "bands", math.ceil(math.log(self.miss_rate) / math.log1p(-hit)) if hit < 1 else 1)
 
     @property
     def span(self) -> int:

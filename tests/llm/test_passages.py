@@ -76,15 +76,23 @@ def test_later_occurrences_are_cut_out_and_the_rest_is_left_alone(spark):
     assert {row.doc_id: tuple(row[1:]) for row in cleaned} == expected
 
 
-def test_nearly_all_passages_with_a_changed_word_are_found(spark):
+@pytest.mark.parametrize("size", [50, 80])
+def test_nearly_all_passages_with_a_changed_word_are_found(spark, size):
     rows = []
     for number in range(200):
-        passage = words(number, 80)
+        passage = words(number, size)
         rows.append((number, " ".join(passage)))
         rows.append((1000 + number, " ".join([*passage[:40], "changed", *passage[41:]])))
     found = find_repeated_passages(documents_of(spark, rows)).collect()
     assert all(row.source_id == row.doc_id - 1000 and 0.8 <= row.similarity < 1 for row in found)
-    assert len({row.doc_id for row in found}) >= 180
+    assert len({row.doc_id for row in found}) >= 199
+
+
+@pytest.mark.parametrize(("percent", "miss_rate"), [(80, 0.001), (60, 0.001), (90, 1e-6), (100, 0.001)])
+def test_bands_are_the_fewest_that_keep_the_miss_rate(percent, miss_rate):
+    repeats = Repeats(percent=percent, miss_rate=miss_rate)
+    miss = 1 - (percent / 100) ** repeats.band_hashes
+    assert miss**repeats.bands <= miss_rate < miss ** (repeats.bands - 1)
 
 
 def shingles_of(text: list[str]) -> list[tuple[str, ...]]:
