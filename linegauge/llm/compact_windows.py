@@ -25,7 +25,10 @@ _GATHER = pow(_SCATTER, -1, 1 << 32)
 @dataclass(frozen=True)
 class Repeats:
     """A passage has `min_words` words or more. Each `min_words` of it are compared with the same stretch of
-    the source as sets of `shingle_words` words, and need a Jaccard index of `percent` or more.
+    the source as sets of `shingle_words` words, and need a Jaccard index of `percent` or more. Where such
+    stretches fail, longer passages from one shared shingle to another are judged as a whole by the same index.
+    They have `min_words` in the source too, and a whole stretch without a shared shingle ends them. Words that
+    were inserted between two passages which are found on their own stay.
 
     Stretches become candidates when they share all `band_hashes` min-hashes of one of `bands` bands. That
     is certain for a verbatim repeat, and else has the chance `1 - (1 - J ** band_hashes) ** bands` per stretch.
@@ -55,6 +58,13 @@ class Repeats:
         """The shingles in a stretch of `min_words` words."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def reach(self) -> int:
+        """More shingles than a similar passage can have if replaced words make all of its stretches fail."""
+        allowed, out_of = 100 - self.percent, 100 + self.percent
+        failing = self.span * allowed // out_of + 1
+        return self.span * (1 + allowed * (self.span - 1) // (failing * out_of - allowed * self.span))
+
 
 class Windows(NamedTuple):
     """Subsequences that start in `left..centre` and end in `centre..right` have their minimum at `centre`."""

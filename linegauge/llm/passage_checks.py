@@ -5,14 +5,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from linegauge.llm.batches import text_runs
 from linegauge.llm.compact_windows import Repeats
-from linegauge.llm.words import Words, merge_spans, mix, run_hashes
+from linegauge.llm.words import Words, merge_spans, mix, run_hashes, sorted_distinct
 
 SHINGLE_BYTES = 4
 _SHINGLE = np.dtype("<u4")
+PLACE_BITS = 31
+PLACE_MASK = (1 << PLACE_BITS) - 1
 
 PASSAGE = pa.struct(
     {
@@ -41,13 +42,16 @@ class Excerpt(NamedTuple):
     origin: int
     shingles: np.ndarray
 
+    def part(self, start: int, stop: int) -> "Excerpt":
+        return Excerpt(self.doc_id, start, self.shingles[start - self.origin : stop - self.origin])
+
 
 def unpack(shingles: bytes) -> np.ndarray:
     return np.frombuffer(shingles, _SHINGLE)
 
 
 def packed_shingles(settings: Repeats, texts: list[bytes]) -> pa.Array:
-    """Each text's shingle hashes in order. They are only compared within one stretch, for which 32 bits do."""
+    """Each text's shingle hashes in order. They are only compared within one passage, for which 32 bits do."""
     words = Words(texts)
     shingles = run_hashes(words.hashes(), settings.shingle_words).astype(_SHINGLE)
     spare = settings.shingle_words - 1
@@ -68,20 +72,29 @@ def _verify(settings: Repeats, doc_id: int, shingles: bytes, candidates: list[di
     """
     own, span = unpack(shingles), settings.span
     suspect, verbatim, leading = np.zeros((3, len(own) - span + 1), bool)
-    passages = []
-    for source_id, shift, first, last, excerpt in map(dict.values, candidates):
+    uncut = np.ones(len(own) + settings.shingle_words - 1, bool)
+    sizes, passages, pairs = set_sizes(own, span), [], []
+    for source_id, shift, first, last, excerpt in sorted(tuple(candidate.values()) for candidate in candidates):
         if source_id == doc_id:
             leading[first : last + 1] = True
             continue
         suspect[first : last + 1] = True
-        first, theirs = max(first, -shift), unpack(excerpt)
-        if len(theirs) < span:
-            continue
-        ours = own[first : first + len(theirs)]
-        same = _moving_sum(ours == theirs, span) == span
-        verbatim[first : first + len(same)] |= same
-        for start, end, similarity in _similar_passages(settings, ours, theirs, same):
-            passages.append((first + start, first + end, source_id, first + start + shift, similarity))
+        origin = max(first - settings.reach, 0)
+        ours = Excerpt(doc_id, origin, own[origin : last + span + settings.reach])
+        theirs = Excerpt(source_id, max(first + shift - settings.reach, 0), unpack(excerpt))
+        stretches = ours.part(first, last + span)
+        start, left, right = _overlap(stretches, theirs, shift)
+        same = _moving_sum(left == right, span) == span
+        verbatim[start : start + len(same)] |= same
+        both = np.concatenate([sorted_distinct(ours.shingles), sorted_distinct(theirs.shingles)])
+        common = len(both) - len(sorted_distinct(both))
+        if 100 * common >= settings.percent * sizes[origin : last + settings.reach + 1].min():
+            passages += aligned_passages(settings, stretches, theirs, shift)
+            pairs.append((ours, theirs, shift))
+    for start, end, *_ in passages:
+        uncut[start:end] = False
+    for ours, theirs, shift in pairs:
+        passages += longer_passages(settings, ours, theirs, shift, uncut[ours.origin :])
 
     if leading.any():
         _, numbers, counts = np.unique(own, return_inverse=True, return_counts=True)
@@ -96,69 +109,176 @@ def _moving_sum(flags: np.ndarray, span: int) -> np.ndarray:
     return totals[span:] - totals[:-span]
 
 
-def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
+def placed(shingles: np.ndarray) -> np.ndarray:
+    """Sorted keys that hold each shingle above its position, which takes the low `PLACE_BITS`."""
+    return np.sort(shingles.astype(np.int64) << PLACE_BITS | np.arange(len(shingles)))
 
 
-def repeated(shingles: np.ndarray) -> np.ndarray:
-    """Which shingles occur more than once."""
-    ordered = np.sort(shingles)
-    twice = ordered[1:][ordered[1:] == ordered[:-1]]
-    return np.isin(shingles, twice) if len(twice) else np.zeros(len(shingles), bool)
+def previous_places(shingles: np.ndarray) -> np.ndarray:
+    """Where each shingle last occurred before, or -1."""
+    keys, previous = placed(shingles), np.full(len(shingles), -1)
+    again = np.flatnonzero(keys[1:] ^ keys[:-1] <= PLACE_MASK)
+    previous[keys[again + 1] & PLACE_MASK] = keys[again] & PLACE_MASK
+    return previous
 
 
-def possible_ends(
-    settings: Repeats, shared: np.ndarray, twice: np.ndarray, uncut: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles that can be the first, and those that can be the last, of a passage with an `uncut` word.
+def set_sizes(shingles: np.ndarray, span: int) -> np.ndarray:
+    """The number of distinct shingles in every `span` consecutive ones."""
+    size, previous = len(shingles), previous_places(shingles)
+    again = np.flatnonzero(previous > np.maximum(np.arange(size) - span, -1))
+    steps = np.bincount(np.maximum(again - span + 1, 0), minlength=size)
+    steps -= np.bincount(previous[again] + 1, minlength=size)
+    return span - steps[: size - span + 1].cumsum()
 
-    Both are `shared`, and so are `percent` of all between. One that occurs `twice` may add nothing to a set,
-    so it does not count against a passage.
-    """
-    size = len(shared)
-    balance = np.cumulative_sum(100 * (shared | twice) - settings.percent, include_initial=True)
-    at = np.flatnonzero(shared)
-    words = np.append(np.flatnonzero(uncut), 2 * len(uncut))
-    earliest = np.maximum(at + settings.span - 1, words[np.searchsorted(words, at)] - settings.shingle_words + 1)
-    earliest = np.searchsorted(at, earliest)
-    highest = np.append(np.maximum.accumulate(balance[at + 1][::-1])[::-1], -101 * size)
-    lowest = np.append(101 * size, np.minimum.accumulate(balance[at]))
-    n_firsts = np.searchsorted(earliest, np.arange(len(at)), "right")
-    return at[highest[earliest] >= balance[at]], at[balance[at + 1] >= lowest[n_firsts]]
 
+def possible_runs(
+    settings: Repeats, shared: np.ndarray, previous: np.ndarray, uncut: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """Ranges of shingles outside which no passage with an `uncut` word can lie, if only `shared` ones match.
 
-def aligned_passages(settings: Repeats, ours: Excerpt, theirs: Excerpt, shift: int) -> Iterator[tuple]:
-    """The passages made of our stretches that resemble theirs `shift` words further on."""
+    Such a passage ends in shared shingles, and `percent` of its distinct ones are shared. Both stay true when
+    it is widened to whole runs of shared shingles, so only those are tried.
+    """
+    padded = np.concatenate([[False], shared, [False]])
+    starts, ends = np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).T
+    scores, words = 100 * shared - settings.percent, np.flatnonzero(uncut)
+    reached = 0
+    for start, word in zip(starts.tolist(), words.searchsorted(starts).tolist()):
+        if word == len(words):
+            return
+        ends = ends[ends >= max(start + settings.span, words[word] - settings.shingle_words + 2, reached + 1)]
+        if not len(ends):
+            return
+        balance = (scores[start:] * (previous[start:] < start)).cumsum()
+        if len(enough := ends[balance[ends - start - 1] >= 0]):
+            reached = enough[-1]
+            yield start, reached
+
+
+def _overlap(ours: Excerpt, theirs: Excerpt, shift: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The word from which both excerpts have shingles when theirs lie `shift` words further on, and those."""
     offset = ours.origin + shift - theirs.origin
-    low, high = max(0, -offset), min(len(ours.shingles), len(theirs.shingles) - offset)
-    if high - low < settings.span:
-        return
-    left, right, origin = ours.shingles[low:high], theirs.shingles[low + offset : high + offset], ours.origin + low
-    same = _moving_sum(left == right, settings.span) == settings.span
-    for start, end, similarity in _similar_passages(settings, left, right, same):
-        yield origin + start, origin + end, theirs.doc_id, origin + start + shift, similarity
+    left, right = ours.shingles[max(-offset, 0) :], theirs.shingles[max(offset, 0) :]
+    return ours.origin + max(-offset, 0), left[: len(right)], right[: len(left)]
 
 
-def _similar_passages(
-    settings: Repeats, ours: np.ndarray, theirs: np.ndarray, same: np.ndarray
-) -> Iterator[tuple[int, int, float]]:
-    """Word ranges that similar stretches cover, trimmed to shared shingles, with their lowest Jaccard index."""
+def aligned_passages(settings: Repeats, ours: Excerpt, theirs: Excerpt, shift: int) -> Iterator[tuple]:
+    """The passages that similar stretches cover, trimmed to shared shingles, with their lowest Jaccard index."""
     span, spare = settings.span, settings.shingle_words - 1
-    if same.all():
-        yield 0, len(ours) + spare, 1.0
+    origin, left, right = _overlap(ours, theirs, shift)
+    if len(left) < span:
+        return
+    if (left == right).all():
+        yield origin, origin + len(left) + spare, theirs.doc_id, origin + shift, 1.0
         return
-    common, union = np.ones((2, len(same)), np.int64)
-    left, right = sliding_window_view(ours, span)[~same], sliding_window_view(theirs, span)[~same]
-    union[~same] = _distinct_per_row(np.hstack([left, right]))
-    common[~same] = _distinct_per_row(left) + _distinct_per_row(right) - union[~same]
+    union = set_sizes(np.column_stack([left, right]).ravel(), 2 * span)[::2]
+    # Two sets of at most `span` shingles with a larger union have too few in common.
+    if (100 + settings.percent) * union.min() > 200 * span:
+        return
+    common = set_sizes(left, span) + set_sizes(right, span) - union
     starts = np.flatnonzero(100 * common >= settings.percent * union)
     for low, high in zip(*merge_spans(starts, starts + span)) if len(starts) else ():
-        source = set(theirs[low:high].tolist())
-        shared = [at for at, shingle in enumerate(ours[low:high].tolist(), low) if shingle in source]
+        source = set(right[low:high].tolist())
+        shared = [at for at, shingle in enumerate(left[low:high].tolist(), origin + low) if shingle in source]
         if shared[-1] - shared[0] + 1 >= span:
             inside = starts[(low <= starts) & (starts < high)]
-            yield shared[0], shared[-1] + 1 + spare, (common[inside] / union[inside]).min()
+            similarity = (common[inside] / union[inside]).min()
+            yield shared[0], shared[-1] + 1 + spare, theirs.doc_id, shared[0] + shift, similarity
+
+
+def longer_passages(
+    settings: Repeats, ours: Excerpt, theirs: Excerpt, shift: int, uncut: np.ndarray
+) -> Iterator[tuple]:
+    """From each run of shared shingles, the longest passage that is similar as a whole and has an `uncut` word.
+
+    `uncut` starts at our origin. The words of each passage are taken out of it.
+    """
+    span, spare = settings.span, settings.shingle_words - 1
+    uncut = uncut[: len(ours.shingles) + spare]
+    if not uncut.any():
+        return
+    places = _nearest_places(ours.shingles, theirs.shingles, ours.origin + shift - theirs.origin)
+    at = np.flatnonzero(places >= 0)
+    if not len(at) or min(at[-1] - at[0], np.ptp(places[at])) + 1 < span:
+        return
+    previous, may_start = previous_places(ours.shingles), np.zeros(len(places), bool)
+    for start, end in possible_runs(settings, places >= 0, previous, uncut):
+        may_start[start : end - span + 1] = True
+    if not may_start.any():
+        return
+    only_ours = (places < 0) & (previous < 0)
+    only_theirs = (_nearest_places(theirs.shingles, ours.shingles, 0) < 0) & (previous_places(theirs.shingles) < 0)
+    unshared = only_ours.cumsum()[at] + only_theirs.cumsum()[places[at]]
+    may_start[at] &= possible_starts(settings, np.zeros_like(at), at, unshared, unshared, uncut)
+    if not may_start[at].any():
+        return
+    breaks = (np.diff(at) != 1) | (np.diff(places[at]) != 1)
+    firsts, lasts = at[np.append(True, breaks)], at[np.append(breaks, True)]
+    runs = np.column_stack([firsts, lasts + 1, places[firsts], places[lasts] + 1])
+    for chain in np.split(runs, np.flatnonzero(firsts[1:] - lasts[:-1] > span) + 1):
+        for number, (start, _, source_start, _) in enumerate(chain.tolist()):
+            if not may_start[start] or not uncut[start : chain[-1, 1] + spare].any():
+                continue
+            if found := _longest_from(settings, ours.shingles, theirs.shingles, chain[number:], uncut):
+                end, similarity = found
+                uncut[start:end] = False
+                yield ours.origin + start, ours.origin + end, theirs.doc_id, theirs.origin + source_start, similarity
+
+
+def possible_starts(
+    settings: Repeats, pairs: np.ndarray, at: np.ndarray, fewest: np.ndarray, most: np.ndarray, uncut: np.ndarray
+) -> np.ndarray:
+    """Which shared shingles can start a passage that is similar as a whole and has an `uncut` word.
+
+    They are sorted by their pair of excerpts and by where they are `at` in ours. Between `fewest` and `most`
+    distinct shingles that only one excerpt has come before each. This bounds the Jaccard index from above.
+    """
+    words = np.append(np.flatnonzero(uncut), 2 * len(uncut))
+    every = np.arange(len(uncut))
+    earliest = np.maximum(every + settings.span - 1, words[words.searchsorted(every)] - settings.shingle_words + 1)
+    ends = (pairs << PLACE_BITS | at).searchsorted(pairs << PLACE_BITS | earliest[at])
+    # Each pair's balance lies far below that of the pair before, so no passage ends in a later pair.
+    credit = (100 - settings.percent) * np.arange(len(at)) - (pairs << PLACE_BITS)
+    best = np.maximum.accumulate((credit + 100 - settings.percent * (1 + fewest))[::-1])[::-1]
+    return (ends < len(at)) & (best.take(ends, mode="clip") >= credit - settings.percent * most)
+
+
+def _nearest_places(ours: np.ndarray, theirs: np.ndarray, offset: int) -> np.ndarray:
+    """Where each of our shingles stands in theirs, or -1. Of several places, the one nearest to `offset` further on."""
+    keys = placed(theirs)
+    wanted = ours.astype(np.int64) << PLACE_BITS | np.maximum(np.arange(offset, offset + len(ours)), 0)
+    after = keys.searchsorted(wanted)
+    below, above = keys.take(after - 1, mode="clip"), keys.take(after, mode="clip")
+    nearest = np.where(wanted - below < above - wanted, below, above)
+    return np.where(nearest ^ wanted <= PLACE_MASK, nearest & PLACE_MASK, -1)
+
+
+def _longest_from(
+    settings: Repeats, ours: np.ndarray, theirs: np.ndarray, runs: np.ndarray, uncut: np.ndarray
+) -> tuple[int, float] | None:
+    """The end word and Jaccard index of the longest passage from the first run to the end of any run.
+
+    A run is its start and end in our shingles and in theirs.
+    """
+    (start, _, source_start, _), spare = runs[0], settings.shingle_words - 1
+    starts, ends, source_starts, source_ends = runs.T
+    sizes, source_sizes = ends - start, source_ends - source_start
+    counts = np.concatenate([[0], uncut.cumsum()])
+    gains = counts[ends + spare] > counts[starts]
+    # Replaced words leave two runs in step and are worth a passage; inserted ones alone are not.
+    gains[1:] |= (np.diff(source_starts - starts) == 0) & (counts[starts[1:]] > counts[ends[:-1]])
+    gains = np.logical_or.accumulate(gains) & (np.minimum(sizes, source_sizes) >= settings.span)
+    if not gains.any():
+        return None
+    sizes, source_sizes = sizes[gains, None], source_sizes[gains, None]
+    left, left_places = np.unique(ours[start : start + sizes.max()], return_index=True)
+    right, right_places = np.unique(theirs[source_start : source_start + source_sizes.max()], return_index=True)
+    _, in_left, in_right = np.intersect1d(left, right, assume_unique=True, return_indices=True)
+    common = ((left_places[in_left] < sizes) & (right_places[in_right] < source_sizes)).sum(axis=1)
+    union = (left_places < sizes).sum(axis=1) + (right_places < source_sizes).sum(axis=1) - common
+    if not len(similar := np.flatnonzero(100 * common >= settings.percent * union)):
+        return None
+    return start + sizes[similar[-1], 0] + spare, common[similar[-1]] / union[similar[-1]]
 
 
 def cut_passages(texts: pa.Array, spans: pa.Array) -> pa.Array:

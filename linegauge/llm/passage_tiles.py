@@ -10,11 +10,26 @@ import pyarrow as pa
 import xxhash
 
 from linegauge.llm.compact_windows import Repeats
-from linegauge.llm.passage_checks import PASSAGE, Excerpt, aligned_passages, possible_ends, repeated, unpack
+from linegauge.llm.passage_checks import (
+    PASSAGE,
+    PLACE_BITS,
+    PLACE_MASK,
+    Excerpt,
+    aligned_passages,
+    longer_passages,
+    placed,
+    possible_runs,
+    possible_starts,
+    previous_places,
+    set_sizes,
+    unpack,
+)
+from linegauge.llm.words import sorted_distinct
 
 MEMBERS = pa.schema(
     {
         **dict.fromkeys(["doc_id", "source_id", "region", "shift", "first", "last", "origin"], pa.int64()),
+        "smallest_set": pa.int64(),
         "shingles": pa.binary(),
         "uncut": pa.binary(),
         "is_open": pa.bool_(),
@@ -27,7 +42,10 @@ _BATCH_MEMBERS = 512
 
 
 def member_excerpts(settings: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each candidate, its own shingles and a bit for each of their words that no passage covers yet."""
+    """For each candidate, the shingles within its reach and a bit for each of their words that is not cut yet.
+
+    `smallest_set` is the fewest distinct shingles that a stretch in there has.
+    """
     rows = []
     for batch in batches:
         for document in batch.to_pylist():
@@ -47,16 +65,17 @@ def _members(
     settings: Repeats, doc_id: int, candidates: list[dict], shingles: bytes, spans: list[list[int]] | None
 ) -> Iterator[tuple]:
     own, spare = unpack(shingles), settings.shingle_words - 1
-    uncut = np.ones(len(own) + spare, bool)
+    uncut, sizes = np.ones(len(own) + spare, bool), set_sizes(own, settings.span)
     for start, end in spans or ():
         uncut[start:end] = False
     for source_id, region, shift, first, last in map(dict.values, candidates):
-        origin, stop = first, last + settings.span
+        origin, stop = max(first - settings.reach, 0), last + settings.span + settings.reach
+        smallest_set = sizes[origin : stop - settings.span + 1].min()
         excerpt, words = own[origin:stop].tobytes(), uncut[origin : stop + spare]
         place = np.array([source_id, region, origin + shift, first + shift, last + shift])
         fingerprint = xxhash.xxh3_128_digest(place.tobytes() + excerpt)
         bits, is_open = np.packbits(words).tobytes(), doc_id != source_id and bool(words.any())
-        yield doc_id, source_id, region, shift, first, last, origin, excerpt, bits, is_open, fingerprint
+        yield doc_id, source_id, region, shift, first, last, origin, smallest_set, excerpt, bits, is_open, fingerprint
 
 
 def match_tile(settings: Repeats, members: pa.Table) -> pa.Table:
@@ -77,59 +96,112 @@ class _Tile:
         ).T.copy()
         sizes = [len(excerpt.shingles) for excerpt in self.excerpts]
         self.bounds = np.cumsum([0, *sizes])
-        shingles = np.concatenate([excerpt.shingles for excerpt in self.excerpts]).astype(np.int64)
-        entries = np.sort(shingles << 31 | np.arange(len(shingles)))
-        order = entries & (1 << 31) - 1
-        is_first = np.diff(entries >> 31, prepend=-1) > 0
-        self.holders = np.repeat(np.arange(len(members)), sizes)[order]
-        self.list_bounds = np.append(np.flatnonzero(is_first), len(order))
+        keys = placed(np.concatenate([excerpt.shingles for excerpt in self.excerpts]))
+        order = np.int32(keys & PLACE_MASK)
+        keys >>= PLACE_BITS
+        is_first = np.append(True, keys[1:] != keys[:-1])
+        holders = np.repeat(np.arange(len(members), dtype=np.int32), sizes)[order]
+        is_listed = is_first | np.append(True, holders[1:] != holders[:-1])
+        self.holders = holders[is_listed]
+        self.list_bounds = np.flatnonzero(np.append(is_first[is_listed], True))
         self.lists = np.empty_like(order)
-        self.lists[order] = np.cumsum(is_first) - 1
+        self.lists[order] = np.cumsum(is_first, dtype=np.int32) - 1
+        # For each entry of a list, the distinct shingles up to its first and up to its last place in the holder.
+        is_new = np.zeros(len(order), bool)
+        is_new[order[is_listed]] = True
+        self.ranks = np.cumsum(is_new, dtype=np.int32)[np.stack([order[is_listed], order[np.roll(is_listed, -1)]])]
+        self.smallest_sets = np.array([row["smallest_set"] for row in members])
+        self.is_distinct = np.zeros(len(members), bool)
+        self.is_distinct[np.unique([row["fingerprint"] for row in members], return_index=True)[1]] = True
 
     def passages(self, number: int) -> Iterator[tuple]:
         """Compare a member with every earlier one that holds the shingles needed to cover another of its words."""
         settings, member, ours = self.settings, self.members[number], self.excerpts[number]
-        lists = self.lists[self.bounds[number] : self.bounds[number + 1]]
-        known = self.doc_ids[self.holders[self.list_bounds[lists]]] < ours.doc_id
-        at = np.flatnonzero(known)
-        if not len(at) or at[-1] - at[0] + 1 < settings.span:
-            return
         bits = np.frombuffer(member["uncut"], np.uint8)
-        uncut = np.unpackbits(bits, count=len(lists) + settings.shingle_words - 1).view(bool)
-        twice = repeated(ours.shingles)
+        uncut = np.unpackbits(bits, count=len(ours.shingles) + settings.shingle_words - 1).view(bool)
+        stretches = ours.part(member["first"], member["last"] + settings.span)
         # Members with a common signature both reach its anchor in the source.
-        waiting = self.doc_ids < ours.doc_id
+        waiting = self.is_distinct & (self.doc_ids < ours.doc_id)
         waiting &= self.firsts < self.lasts[number] + settings.span
         waiting &= self.lasts > self.firsts[number] - settings.span
-        while len(partners := self._partners(waiting, lists, uncut, *possible_ends(settings, known, twice, uncut))):
+        while partners := self._partners(number, waiting, uncut):
             before = np.count_nonzero(uncut)
             for partner in partners:
                 waiting[partner] = False
                 theirs, shift = self.excerpts[partner], member["shift"] - self.members[partner]["shift"]
-                for start, end, *source in aligned_passages(settings, ours, theirs, shift):
+                for start, end, *source in aligned_passages(settings, stretches, theirs, shift):
                     if (words := uncut[start - ours.origin : end - ours.origin]).any():
                         words[:] = False
                         yield ours.doc_id, start, end, *source
+                for passage in longer_passages(settings, ours, theirs, shift, uncut):
+                    yield ours.doc_id, *passage
                 if np.count_nonzero(uncut) < before:
                     break
 
-    def _partners(
-        self, waiting: np.ndarray, lists: np.ndarray, uncut: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
-    ) -> np.ndarray:
-        """The waiting members that hold a possible first shingle and a possible last one.
+    def _partners(self, number: int, waiting: np.ndarray, uncut: np.ndarray) -> list[int]:
+        """The waiting members that upper bounds on the Jaccard index do not rule out, the most promising first.
 
-        Those two cannot lie in the same run of cut words, so one lies outside the run that most members hold.
+        The ends of a passage with an uncut word cannot lie in one run of cut words, so a partner holds a
+        shingle outside the run that most members hold.
         """
-        if not len(firsts):
-            return firsts
-        ends = np.union1d(firsts, lasts)
+        settings, member = self.settings, self.members[number]
+        lists = self.lists[self.bounds[number] : self.bounds[number + 1]]
+        known = self.doc_ids[self.holders[self.list_bounds[lists]]] < member["doc_id"]
+        if not waiting.any() or 100 * np.count_nonzero(known) < settings.percent * member["smallest_set"]:
+            return []
+        previous, possible = previous_places(self.excerpts[number].shingles), np.zeros(len(lists), bool)
+        for start, end in possible_runs(settings, known, previous, uncut):
+            if member["origin"] + start >= member["last"] + settings.span:
+                break
+            if member["origin"] + end > member["first"]:
+                possible[start:end] = known[start:end]
+        if not len(at := np.flatnonzero(possible)):
+            return []
         runs = np.cumulative_sum(uncut, include_initial=True)
-        is_cut = runs[ends] == runs[ends + self.settings.shingle_words]
-        sizes = self.list_bounds[lists[ends] + 1] - self.list_bounds[lists[ends]]
-        outside = ends[~is_cut | (runs[ends] != np.bincount(runs[ends], sizes * is_cut).argmax())]
-        for places in (outside, firsts, lasts):
-            holds = np.zeros(len(waiting), bool)
-            bounds = zip(self.list_bounds[lists[places]].tolist(), self.list_bounds[lists[places] + 1].tolist())
-            holds[np.concatenate([self.holders[low:high] for low, high in set(bounds)])] = True
-            waiting = waiting & holds
-        return np.flatnonzero(waiting)
+        is_cut = runs[at] == runs[at + settings.shingle_words]
+        lows = self.list_bounds[lists[at]]
+        sizes = self.list_bounds[lists[at] + 1] - lows
+        outside = ~is_cut | (runs[at] != np.bincount(runs[at], sizes * is_cut).argmax())
+        held = np.bincount(self.holders[_ranges(lows[outside], sizes[outside])], minlength=len(waiting)) * waiting
+        if not held.any():
+            return []
+
+        entries = _ranges(lows, sizes)
+        chosen = np.flatnonzero(held[self.holders[entries]])
+        chosen = chosen[placed(self.holders[entries[chosen]]) & PLACE_MASK]
+        entries, at = entries[chosen], np.repeat(at, sizes)[chosen]
+        holders = self.holders[entries].astype(np.int64)
+        passed = np.zeros(len(waiting), bool)
+        passed[self._by_stretches(number, holders, at, runs)] = True
+        passed[self._as_a_whole(entries, holders, at, previous < 0, uncut)] = True
+        waiting &= passed
+        partners = np.flatnonzero(passed)
+        return partners[np.argsort(-held[partners], kind="stable")].tolist()
+
+    def _by_stretches(self, number: int, holders: np.ndarray, at: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """The holders that share enough of some stretches to make a passage with an uncut word."""
+        span, percent = self.settings.span, self.settings.percent
+        needed = -(-percent * (self.smallest_sets + self.smallest_sets[number]) // (100 + percent))[holders]
+        keys, stops = holders << PLACE_BITS | at, np.arange(len(at)) + needed
+        dense = (stops <= len(at)) & (keys.take(stops - 1, mode="clip") - keys < span)
+        inside = np.flatnonzero(np.maximum.accumulate(stops * dense) > np.arange(len(at)))
+        if not len(inside):
+            return inside
+        gaps = np.diff(keys[inside]) > 2 * (span - needed[inside[1:]]) + 1
+        firsts, lasts = inside[np.append(True, gaps)], inside[np.append(gaps, True)]
+        gains = runs[at[lasts] + self.settings.shingle_words] > runs[at[firsts]]
+        return holders[firsts[gains & (at[lasts] - at[firsts] + 1 >= span)]]
+
+    def _as_a_whole(
+        self, entries: np.ndarray, holders: np.ndarray, at: np.ndarray, is_new: np.ndarray, uncut: np.ndarray
+    ) -> np.ndarray:
+        """The holders with so few unshared shingles between two shared ones that a longer passage may be similar."""
+        ours = is_new.cumsum()[at] - is_new[at].cumsum()
+        ranks = self.ranks.take(entries, axis=1)
+        keys = holders << PLACE_BITS | ranks
+        fewest, most = ranks - sorted_distinct(keys[0]).searchsorted(keys, "right")
+        return holders[possible_starts(self.settings, holders, at, ours + fewest, ours + most, uncut)]
+
+
+def _ranges(lows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.arange(sizes.sum()) + np.repeat(lows - sizes.cumsum() + sizes, sizes)

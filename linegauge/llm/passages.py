@@ -4,7 +4,8 @@
 2. A cell is paired with the first cell of its signature in the corpus, so a passage with a million
    occurrences makes a million candidates and no more.
 3. Cells that align with the same source at the same shift are joined into intervals, and every
-   stretch of an interval is verified against the source by its exact Jaccard index.
+   stretch of an interval is verified against the source by its exact Jaccard index. Where stretches
+   fail, the longer passages around them are verified as a whole.
 4. Two documents can share a stretch that the first cell of their signature lacks. So whatever was not
    found verbatim is also grouped by a hash of the whole stretch, and no verbatim repeat is lost.
 5. Candidates that still have uncut words are compared with the other earlier members of their signatures,
@@ -41,7 +42,8 @@ def find_repeated_passages(documents: DataFrame, settings: Repeats = Repeats())
     """The passages that a document with a smaller id has too.
 
     Returns `doc_id`, `start` and `end` (in words, end exclusive), `source_id`, `source_start` and
-    `similarity`, the lowest of its stretches. Rows may overlap, and a long passage may take several.
+    `similarity`, the lowest of its stretches, or its own if it was judged as a whole. Rows may overlap, and
+    a long passage may take several.
 
     Words are split at ASCII white space, with A-Z lower-cased, in texts of any length. Null, empty and
     short texts have no passages, and what repeats only within one document is none. Rows without an id
@@ -85,7 +87,7 @@ def _passages(texts: DataFrame, settings: Repeats) -> DataFrame:
     packed = per_text(lambda: partial(packed_shingles, settings), "BINARY").alias("shingles")
     shingles = materialize(texts.join(involved, "doc_id", "left_semi").select("doc_id", packed), "shingles")
 
-    low, high = "greatest(first + shift, 0)", f"last + shift + {settings.span}"
+    low, high = f"greatest(first + shift - {settings.reach}, 0)", f"last + shift + {settings.span + settings.reach}"
     excerpt = f"substring(source, {SHINGLE_BYTES} * ({low} % {_PAGE_WORDS}) + 1, {SHINGLE_BYTES} * ({high} - {low}))"
     candidate = f"struct(source_id, shift, first, last, if(source_id = doc_id, NULL, {excerpt}) AS excerpt)"
     verified = materialize(
@@ -105,7 +107,8 @@ def _passages(texts: DataFrame, settings: Repeats) -> DataFrame:
 
 def _source_pages(shingles: DataFrame, settings: Repeats) -> DataFrame:
     """Each document's shingles in pages, which overlap by the longest excerpt that a candidate can need."""
-    step, size = SHINGLE_BYTES * _PAGE_WORDS, SHINGLE_BYTES * (_PAGE_WORDS + _INTERVAL_WORDS + 2 * settings.span)
+    overlap = _INTERVAL_WORDS + 2 * (settings.span + settings.reach)
+    step, size = SHINGLE_BYTES * _PAGE_WORDS, SHINGLE_BYTES * (_PAGE_WORDS + overlap)
     pages = f"transform(sequence(1, length(whole), {step}), byte -> substring(whole, byte, {size}))"
     # Bound to a variable, the column is copied out of its row once rather than for every page.
     numbered = f"posexplode(transform(array(shingles), whole -> {pages})[0]) AS (page, source)"
@@ -173,8 +176,7 @@ def _members(candidates: DataFrame, shingles: DataFrame, found: DataFrame, setti
     )
     firsts = members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     twins = lookup_side(firsts.where("first_id < last_id").drop("last_id"), "identical-members")
-    distinct = members.join(twins, "fingerprint", "left").where("doc_id = coalesce(first_id, doc_id)")
-    return distinct.drop("fingerprint", "first_id")
+    return members.join(twins, "fingerprint", "left").where("doc_id = coalesce(first_id, doc_id)").drop("first_id")
 
 
 def _variant_passages(members: DataFrame, settings: Repeats) -> DataFrame:

@@ -128,6 +128,26 @@ def test_copies_of_copies_equal_those_of_a_comparison_of_all_pairs(spark, monkey
     assert covered == expected
 
 
+def test_passages_that_are_similar_only_as_a_whole_are_cut(spark):
+    """Every 50 words hold a whole edit, so no single stretch is similar. In odd cases, fragments come first."""
+    edits = [(size, [size // 2 - 1], new) for size in (56, 57, 58, 60, 80, 90) for new in (2, 3)]
+    edits += [(135, [44, 88], 2), (220, [47, 88, 129, 170], 2)]
+    rows, expected = [], {}
+    for case, (size, places, new) in enumerate(edit for edit in edits for _ in range(2)):
+        passage = words(case, size)
+        altered = list(passage)
+        for at in places:
+            altered[at : at + 2] = [f"name{number}" for number in range(new)]
+        if case % 2:
+            rows += [(100 * case + at, " ".join(words((case, at), 50) + passage[at : at + 35])) for at in (0, 20)]
+        rows += [(100 * case + 50, " ".join(passage)), (100 * case + 51, f"Start {' '.join(altered)} end.")]
+        if jaccard(passage, altered) >= 0.8:
+            expected[100 * case + 51] = ("Start end.", 1, len(altered), [100 * case + 50])
+    cleaned = remove_repeated_passages(documents_of(spark, rows)).where("n_passages > 0 AND doc_id % 100 >= 50")
+    assert len(expected) == 16
+    assert {row.doc_id: tuple(row[1:]) for row in cleaned.collect()} == expected
+
+
 def test_quotations_are_traced_to_any_place_in_a_long_source(spark):
     source = words("book", 25_000)
     quoted = [(0, 50), (6200, 4000), (8150, 60), (8191, 2300), (8192, 50), (16_383, 51), (24_950, 50)]
