@@ -124,13 +124,25 @@ def previous_places(shingles: np.ndarray) -> np.ndarray:
 
 def set_sizes(shingles: np.ndarray, span: int) -> np.ndarray:
     """The number of distinct shingles in every `span` consecutive ones."""
-    size, previous = len(shingles), previous_places(shingles)
-    again = np.flatnonzero(previous > np.maximum(np.arange(size) - span, -1))
-    steps = np.bincount(np.maximum(again - span + 1, 0), minlength=size)
-    steps -= np.bincount(previous[again] + 1, minlength=size)
+    size, keys = len(shingles), placed(shingles)
+    again = (keys[1:] - keys[:-1] < span).nonzero()[0]
+    if not len(again):
+        return np.full(size - span + 1, span)
+    steps = np.bincount(np.maximum((keys[again + 1] & PLACE_MASK) - span + 1, 0), minlength=size)
+    steps -= np.bincount((keys[again] & PLACE_MASK) + 1, minlength=size)
     return span - steps[: size - span + 1].cumsum()
 
 
+def may_gain(settings: Repeats, at: np.ndarray, uncut: np.ndarray) -> bool:
+    """Whether an `uncut` word lies in a shared shingle, which are `at`, or between two that one passage can hold."""
+    if not len(at):
+        return False
+    apart = (at[1:] - at[:-1] >= 2 * settings.span).nonzero()[0]
+    chains = zip([at[0], *at[apart + 1]], [*at[apart], at[-1]])
+    reached = (uncut[first : last + settings.shingle_words] for first, last in chains)
+    return any(len(words) >= settings.min_words and words.any() for words in reached)
+
+
 def possible_runs(
     settings: Repeats, shared: np.ndarray, previous: np.ndarray, uncut: np.ndarray
 ) -> Iterator[tuple[int, int]]:
@@ -178,12 +190,12 @@ def aligned_passages(settings: Repeats, ours: Excerpt, theirs: Excerpt, shift: i
     common = set_sizes(left, span) + set_sizes(right, span) - union
     starts = np.flatnonzero(100 * common >= settings.percent * union)
     for low, high in zip(*merge_spans(starts, starts + span)) if len(starts) else ():
-        source = set(right[low:high].tolist())
-        shared = [at for at, shingle in enumerate(left[low:high].tolist(), origin + low) if shingle in source]
-        if shared[-1] - shared[0] + 1 >= span:
+        source, places = right[low:high], range(low, high)
+        first, last = (origin + next(at for at in order if left[at] in source) for order in (places, places[::-1]))
+        if last - first + 1 >= span:
             inside = starts[(low <= starts) & (starts < high)]
             similarity = (common[inside] / union[inside]).min()
-            yield shared[0], shared[-1] + 1 + spare, theirs.doc_id, shared[0] + shift, similarity
+            yield first, last + 1 + spare, theirs.doc_id, first + shift, similarity
 
 
 def longer_passages(
@@ -199,9 +211,15 @@ def longer_passages(
         return
     places = _nearest_places(ours.shingles, theirs.shingles, ours.origin + shift - theirs.origin)
     at = np.flatnonzero(places >= 0)
-    if not len(at) or min(at[-1] - at[0], np.ptp(places[at])) + 1 < span:
+    if not may_gain(settings, at, uncut) or np.ptp(places[at]) + 1 < span:
         return
     previous, may_start = previous_places(ours.shingles), np.zeros(len(places), bool)
+    common = ours.shingles[at[previous[at] < 0]]
+    if 2 * len(common) < len(at):
+        # Where texts go round in cycles, the bounds below count a shared shingle in every cycle and rule out nothing.
+        fewest = sum(_fewest_others(excerpt.shingles, common, span) for excerpt in (ours, theirs))
+        if 100 * len(common) < settings.percent * (len(common) + fewest):
+            return
     for start, end in possible_runs(settings, places >= 0, previous, uncut):
         may_start[start : end - span + 1] = True
     if not may_start.any():
@@ -225,6 +243,11 @@ def longer_passages(
                 yield ours.origin + start, ours.origin + end, theirs.doc_id, theirs.origin + source_start, similarity
 
 
+def _fewest_others(shingles: np.ndarray, common: np.ndarray, span: int) -> int:
+    """Every `span` consecutive shingles hold at least this many distinct ones that are not `common`."""
+    return set_sizes(np.where(_nearest_places(shingles, common, 0) < 0, shingles, common[0]), span).min() - 1
+
+
 def possible_starts(
     settings: Repeats, pairs: np.ndarray, at: np.ndarray, fewest: np.ndarray, most: np.ndarray, uncut: np.ndarray
 ) -> np.ndarray:

@@ -17,6 +17,7 @@ from linegauge.llm.passage_checks import (
     Excerpt,
     aligned_passages,
     longer_passages,
+    may_gain,
     placed,
     possible_runs,
     possible_starts,
@@ -104,6 +105,7 @@ class _Tile:
         is_listed = is_first | np.append(True, holders[1:] != holders[:-1])
         self.holders = holders[is_listed]
         self.list_bounds = np.flatnonzero(np.append(is_first[is_listed], True))
+        self.first_ids = self.doc_ids[holders[is_first]]
         self.lists = np.empty_like(order)
         self.lists[order] = np.cumsum(is_first, dtype=np.int32) - 1
         # For each entry of a list, the distinct shingles up to its first and up to its last place in the holder.
@@ -146,9 +148,11 @@ class _Tile:
         """
         settings, member = self.settings, self.members[number]
         lists = self.lists[self.bounds[number] : self.bounds[number + 1]]
-        known = self.doc_ids[self.holders[self.list_bounds[lists]]] < member["doc_id"]
+        known = self.first_ids[lists] < member["doc_id"]
         if not waiting.any() or 100 * np.count_nonzero(known) < settings.percent * member["smallest_set"]:
             return []
+        if not may_gain(settings, known.nonzero()[0], uncut):
+            return []
         previous, possible = previous_places(self.excerpts[number].shingles), np.zeros(len(lists), bool)
         for start, end in possible_runs(settings, known, previous, uncut):
             if member["origin"] + start >= member["last"] + settings.span:
@@ -163,6 +167,8 @@ class _Tile:
         sizes = self.list_bounds[lists[at] + 1] - lows
         outside = ~is_cut | (runs[at] != np.bincount(runs[at], sizes * is_cut).argmax())
         held = np.bincount(self.holders[_ranges(lows[outside], sizes[outside])], minlength=len(waiting)) * waiting
+        if held.any():
+            held *= self._share_enough(number, lists[known & (previous < 0)])
         if not held.any():
             return []
 
@@ -178,6 +184,16 @@ class _Tile:
         partners = np.flatnonzero(passed)
         return partners[np.argsort(-held[partners], kind="stable")].tolist()
 
+    def _share_enough(self, number: int, lists: np.ndarray) -> np.ndarray:
+        """Which members are on enough of a member's distinct `lists` for the smallest sets of both to be similar.
+
+        The other bounds count a shingle each time it occurs, so they rule out little in texts that repeat themselves.
+        """
+        percent, lows = self.settings.percent, self.list_bounds[lists]
+        holders = self.holders[_ranges(lows, self.list_bounds[lists + 1] - lows)]
+        common = np.bincount(holders, minlength=len(self.members))
+        return (100 + percent) * common >= percent * (self.smallest_sets + self.smallest_sets[number])
+
     def _by_stretches(self, number: int, holders: np.ndarray, at: np.ndarray, runs: np.ndarray) -> np.ndarray:
         """The holders that share enough of some stretches to make a passage with an uncut word."""
         span, percent = self.settings.span, self.settings.percent

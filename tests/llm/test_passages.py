@@ -1,11 +1,14 @@
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linegauge.llm import passage_checks, passage_tiles
 from linegauge.llm.compact_windows import Repeats, compact_windows
 from linegauge.llm.passages import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import documents_of, odd_rows, prose, split_words, words
@@ -161,3 +164,34 @@ def test_quotations_are_traced_to_any_place_in_a_long_source(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents_of(spark, [])).count() == 0
+
+
+def cycle_and_variant(length: int) -> list[bytes]:
+    """The shingles of a made-up line that is said twenty times, and of the same with one word changed in the line."""
+    line = words("cycle", length)
+    texts = [" ".join(cycle * 20).encode() for cycle in (line, [*line[:10], "changed", *line[11:]])]
+    return passage_checks.packed_shingles(Repeats(), texts).to_pylist()
+
+
+@pytest.mark.parametrize(("length", "is_similar"), [(31, False), (60, True)])
+def test_cycles_are_compared_at_their_shifts_only_if_they_share_enough(length, is_similar):
+    candidates = [
+        {"source_id": 0, "region": 0, "shift": -start, "first": start, "last": start + length}
+        for start in range(0, 10 * length, length)
+    ]
+    documents = [
+        {"doc_id": doc_id, "candidates": candidates, "shingles": shingles, "spans": None}
+        for doc_id, shingles in enumerate(cycle_and_variant(length))
+    ]
+    members = pa.Table.from_batches(passage_tiles.member_excerpts(Repeats(), [pa.RecordBatch.from_pylist(documents)]))
+    with patch.object(passage_tiles, "aligned_passages", wraps=passage_checks.aligned_passages) as compare:
+        found = passage_tiles.match_tile(Repeats(), members)
+    assert (found.num_rows > 0, compare.called) == (is_similar, is_similar)
+
+
+@pytest.mark.parametrize(("length", "is_similar"), [(31, False), (60, True)])
+def test_cycles_are_judged_as_a_whole_only_if_they_share_enough(length, is_similar):
+    theirs, ours = (passage_checks.Excerpt(0, 0, passage_checks.unpack(text)) for text in cycle_and_variant(length))
+    with patch.object(passage_checks, "_longest_from", wraps=passage_checks._longest_from) as judge:
+        found = list(passage_checks.longer_passages(Repeats(), ours, theirs, 0, np.ones(20 * length, bool)))
+    assert (bool(found), judge.called) == (is_similar, is_similar)
