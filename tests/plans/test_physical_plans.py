@@ -65,3 +65,9 @@ def test_a_lookup_does_not_join_its_rows_back(spark, plan_of):
     rows = spark.range(1000).selectExpr("id % 7 AS key", "timestamp_seconds(id) AS time", "id AS value")
     found = asof_join(rows.drop("value"), rows, keys=["key"], row_time="time", history_time="time", values=["value"])
     assert "Join" not in plan_of(found)
+
+
+def test_a_lookup_sorts_its_rows_by_slice_first(spark, plan_of):
+    rows = spark.range(1000).selectExpr("id % 7 AS key", "timestamp_seconds(id) AS time", "id AS value")
+    found = asof_join(rows.drop("value"), rows, keys=["key"], row_time="time", history_time="time", values=["value"])
+    assert re.findall(r"Arguments: \[(\w+)#\d+L? ASC.*_time#", plan_of(found)) == ["_slice"]
