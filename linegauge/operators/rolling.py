@@ -7,6 +7,8 @@ a key's density, and they need all rows of a key in one partition. Instead:
 2. A key's history is cut into stretches. Each also gets the end of the one before it as context.
 3. A stretch that is still too large for a task is dealt out into lanes.
 4. Spark sorts the summaries, and each task merges them over all frames in O(n log frame).
+
+Where a count of the rows shows that no stretch is too large, a single shuffle serves all of these steps.
 """
 
 import math
@@ -140,20 +142,21 @@ def trailing_aggregates(
 
     rows = rows.dropna(subset=[*keys, time])
     instants = rows.groupBy(*keys, time).agg(*at_instant, *summary)
-    placed = layout.into_stretches(instants.withColumn("_tick", clock))
     crowded = layout.crowded_stretches(rows if census is None else census, clock, lane_rows)
-    if crowded is None:
-        placed = placed.withColumn("_lane", F.lit(0))
+    place = ["_stretch"] if crowded is None else ["_stretch", "_lane"]
+    group = [*place, *keys]
+    if crowded is None and census is None:
+        # These very rows were counted and every stretch fits a task, so they are summarised where they are merged.
+        by_stretch = layout.into_stretches(rows.withColumn("_tick", clock)).repartition(*group)
+        placed = layout.with_offset(by_stretch.groupBy(*group, time).agg(*at_instant, *summary), clock)
     else:
-        grains = rows.groupBy(*keys, floor_to(clock, grain).alias("_tick")).agg(*summary)
-        placed = layout.deal_into_lanes(placed, layout.into_stretches(grains), crowded)
-
-    group = ["_stretch", "_lane", *keys]
-    in_order = (
-        placed.select(*instants.columns, "_stretch", "_lane", "_offset", "_wanted")
-        .repartition(*group)
-        .sortWithinPartitions(*group, "_offset", time)
-    )
+        placed = layout.into_stretches(instants.withColumn("_tick", clock))
+        if crowded is not None:
+            grains = rows.groupBy(*keys, floor_to(clock, grain).alias("_tick")).agg(*summary)
+            placed = layout.deal_into_lanes(placed, layout.into_stretches(grains), crowded)
+        placed = placed.select(*instants.columns, *place, "_offset", "_wanted").repartition(*group)
+
+    in_order = placed.sortWithinPartitions(*group, "_offset", time)
     carried = StructType([field for field in instants.schema if field.name not in part_names.values()])
     return _merge_in_tasks(in_order, group, carried, aggregates, part_names)
 
@@ -200,9 +203,12 @@ class _Layout:
         length = self.reach * _SPANS_PER_STRETCH
         own = f"_tick - pmod(_tick, {length})"
         stretches = f"if(pmod(_tick, {length}) < {length - self.reach}, array({own}), array({own}, {own} + {length}))"
-        return rows.selectExpr("*", f"explode({stretches}) AS _stretch").selectExpr(
-            "*", "_tick - _stretch AS _offset", "_tick >= _stretch AS _wanted"
-        )
+        return self.with_offset(rows.selectExpr("*", f"explode({stretches}) AS _stretch"), F.col("_tick"))
+
+    @staticmethod
+    def with_offset(rows: DataFrame, tick: Column) -> DataFrame:
+        """Add how far into its `_stretch` each row lies, and whether it is `_wanted` there or only context."""
+        return rows.withColumns({"_offset": tick - F.col("_stretch"), "_wanted": tick >= F.col("_stretch")})
 
     def crowded_stretches(self, rows: DataFrame, clock: Column, lane_rows: int) -> DataFrame | None:
         """The stretches that need several lanes, with their number of `_lanes`; None if there are none."""

@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from linegauge.domain.features import rolling_features
 from linegauge.jobs.feature_tables import rebuild_tables
 from linegauge.operators.asof_join import asof_join
 from linegauge.plans.catalog import all_queries
@@ -47,6 +48,11 @@ def test_no_shuffle_sends_a_whole_machine_or_unit_to_one_task(spark, data_dir, p
     assert all("," in keys for keys in shuffles)
 
 
+def test_features_of_evenly_spread_events_take_one_shuffle(spark, data_dir, plan_of):
+    plan = plan_of(rolling_features(read_history(spark, data_dir).clean_inspections))
+    assert plan.count("hashpartitioning(") == 1
+
+
 def test_split_bounds_reach_the_scan(spark, data_dir, plan_of):
     plan = plan_of(all_queries()["generalization_gap"](spark, data_dir))
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(timestamp,2023-12-31", plan)
