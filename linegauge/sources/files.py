@@ -1,5 +1,6 @@
 """Small files and folder listings, on any file system that the Spark session can reach."""
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def move_as_new(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file within its file system, and date it now: streams take files in the order of their dates."""
+    file_system, source = _locate(spark, path)
+    file_system.setTimes(source, time.time_ns() // 10**6, -1)
+    if not file_system.rename(source, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -1,7 +1,8 @@
 """Backfill: feeding archived raw rows to streaming jobs in the order in which they arrived."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from linegauge.domain.feeds import ARRIVAL, Feed
 from linegauge.operators.slices import with_slice
 from linegauge.session import concurrently
+from linegauge.sources import files
 from linegauge.sources.scratch import scratch_folder
 from linegauge.streaming.runtime import AppendTable
 
@@ -38,12 +40,33 @@ def portions(rows: DataFrame, cuts: Sequence[float], arrival: str = ARRIVAL) ->
     if len(cuts) < _MOST_SCANS:
         reached = [F.col(arrival) >= F.timestamp_seconds(F.lit(int(cut))) for cut in cuts]
         return [rows.where(start & ~end) for start, end in pairwise([F.lit(True), *reached, F.lit(False)])]
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "portions")
+    staged = _stage(rows, cuts, arrival, scratch_folder(rows.sparkSession, "portions"))
+    return [staged.where(f"_slice = {number}").drop("_slice") for number in range(len(cuts) + 1)]
+
+
+def _stage(rows: DataFrame, cuts: Sequence[float], arrival: str, folder: str) -> DataFrame:
+    """The rows, stored with a subfolder for each `_slice` between two cuts."""
     sliced = with_slice(rows.withColumn("_second", F.unix_seconds(arrival)), "_second", cuts).drop("_second")
     sliced.hint("rebalance", "_slice").write.partitionBy("_slice").parquet(folder)
-    staged = spark.read.schema(sliced.schema).parquet(folder)
-    return [staged.where(f"_slice = {number}").drop("_slice") for number in range(len(cuts) + 1)]
+    return rows.sparkSession.read.schema(sliced.schema).parquet(folder)
+
+
+def _appends(rows: DataFrame, cuts: Sequence[float], table: AppendTable) -> list[Callable[[], None]]:
+    """For each portion, an action that adds it to a table. Staged files are moved there instead of written again."""
+    if len(cuts) < _MOST_SCANS:
+        return [partial(table.append, portion) for portion in portions(rows, cuts)]
+    # Beside the table, since files cannot be moved from one file system to another.
+    folder = f"{table.path}-staged-{uuid.uuid4().hex}"
+    _stage(rows.select(table.schema.names), cuts, ARRIVAL, folder)
+    staged = (f"{folder}/_slice={number}" for number in range(len(cuts) + 1))
+    return [partial(_move_in, subfolder, table) for subfolder in staged]
+
+
+def _move_in(staged: str, table: AppendTable) -> None:
+    files.make_folder(table.spark, table.path)
+    for name in files.list_names(table.spark, staged):
+        if name.endswith(".parquet"):
+            files.move_as_new(table.spark, f"{staged}/{name}", f"{table.path}/part-{uuid.uuid4().hex}.parquet")
 
 
 def deliveries(archive: Mapping[Feed, DataFrame], folder: str, runs: int = 2) -> Iterator[bool]:
@@ -54,9 +77,10 @@ def deliveries(archive: Mapping[Feed, DataFrame], folder: str, runs: int = 2) ->
     """
     tables = list(archive.values())
     spark, cuts = tables[0].sparkSession, arrival_cuts(tables, runs)
-    queues, count = {feed: portions(rows, cuts) for feed, rows in archive.items()}, len(cuts) + 1
+    plans = (partial(_appends, rows, cuts, inbox(spark, folder, feed)) for feed, rows in archive.items())
+    queues, count = concurrently(spark, *plans), len(cuts) + 1
     stops = {math.ceil(count * run / runs) for run in range(1, runs + 1)}
     for number in range(count):
-        concurrently(spark, *(partial(inbox(spark, folder, feed).append, queues[feed][number]) for feed in archive))
+        concurrently(spark, *(queue[number] for queue in queues))
         if number + 1 in stops:
             yield number + 1 == count
