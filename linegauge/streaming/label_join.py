@@ -27,6 +27,7 @@ from linegauge.operators.interval_join import event_bucket, follower_buckets
 from linegauge.operators.skew import CROWD_ROWS, SALTS, crowded_among, key_slot
 from linegauge.session import concurrently
 from linegauge.sources.records import NumberedRecords
+from linegauge.sources.scratch import materialize
 from linegauge.sources.small import small_frame
 from linegauge.sources.versioned import VersionedTable
 from linegauge.streaming.backlog import Backlog
@@ -271,9 +272,10 @@ class LabelJoin:
         released = events.where(F.isnull(LABEL)).select(INSPECTIONS.typed_schema.names)
         if not self._last_run().has_state:
             return released
-        held = self._held(INSPECTIONS)
+        # Every scan of the state restores all its partitions from the checkpoint, and these rows are needed twice.
+        held = materialize(self._held(INSPECTIONS).select(released.columns), "held-inspections")
         matched = labelled(events).where(F.col("timestamp") >= held.select(F.min("timestamp")).scalar()).select(key)
-        return released.unionByName(held.join(matched, key, "left_anti").select(released.columns))
+        return released.unionByName(held.join(matched, key, "left_anti"))
 
 
 def _ticks(feed: Feed, rows: DataFrame, time: str) -> DataFrame:
