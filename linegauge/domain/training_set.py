@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from linegauge.domain.events import SPINE_COLUMNS
 from linegauge.domain.features import FEATURE_KEY, FEATURES
 from linegauge.domain.feeds import LABEL
+from linegauge.functions.sql_text import quoted
 from linegauge.operators.asof_join import FeatureLookup, with_features
 
 ROW_KEYS = ("unit_id", "machine_id", "timestamp")
@@ -28,7 +29,9 @@ def with_own_features(rows: DataFrame, features: DataFrame) -> DataFrame:
     There is a feature row at the instant of each, so the point-in-time lookup is an equi-join. Rows
     from anywhere else need `point_in_time_rows`.
     """
-    return rows.join(features, list(FEATURE_KEY), "left")
+    # A sort is fast only as far as its first key tells rows apart, which the time does and the machine does not.
+    joined = rows.join(features, list(reversed(FEATURE_KEY)), "left")
+    return joined.select(*FEATURE_KEY, *(quoted(name) for name in joined.columns if name not in FEATURE_KEY))
 
 
 def point_in_time_rows(spine: DataFrame, features: DataFrame) -> DataFrame:

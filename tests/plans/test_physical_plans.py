@@ -59,6 +59,13 @@ def test_split_bounds_reach_the_scan(spark, data_dir, plan_of):
     assert "unit_id" not in plan
 
 
+def test_rows_and_their_features_are_sorted_by_time_first(spark, data_dir, plan_of):
+    rows = read_history(spark, data_dir).featured_inspections
+    first_keys = re.findall(r"Arguments: \[(\w+)#\d+L? ASC", plan_of(rows))
+    assert "timestamp" in first_keys and "machine_id" not in first_keys
+    assert rows.columns[:2] == ["machine_id", "timestamp"]
+
+
 def test_the_label_join_runs_once_for_the_spine_and_its_features(spark, data_dir, folder, plan_of):
     with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
         rebuild_tables(read_history(spark, data_dir), folder)
