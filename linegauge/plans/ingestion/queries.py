@@ -102,7 +102,7 @@ def _validate(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     archive = {feed: read_history(spark, data_dir).raw(feed)}
     validation = Validation(feed, inbox(spark, folder, feed), folder)
     writers = validation.clean_sink(), validation.quarantine_sink(), validation.counts_sink()
-    for _ in deliveries(archive, folder):
+    for _ in deliveries(archive, folder, stateful=False):
         catch_up(*writers)
     clean = validation.clean.read().withColumn("is_quarantined", F.lit(False))
     return clean.union(validation.quarantine.read().withColumn("is_quarantined", F.lit(True)))

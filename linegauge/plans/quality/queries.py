@@ -59,7 +59,7 @@ def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     history, folder = read_history(spark, data_dir), scratch_folder(spark, "rule-counts")
     checks = [Validation(feed, inbox(spark, folder, feed), folder) for feed in FEEDS]
     writers = [check.counts_sink(read_rules(spark, data_dir, check.feed.name)) for check in checks]
-    for _ in deliveries({feed: history.raw(feed) for feed in FEEDS}, folder):
+    for _ in deliveries({feed: history.raw(feed) for feed in FEEDS}, folder, stateful=False):
         catch_up(*writers)
     counts = [check.daily_counts().withColumn("tag", F.lit(check.feed.name)) for check in checks]
     return reduce(DataFrame.union, counts).select("rule_name", "ingestion_date", "tag", "passed_rows", "failed_rows")

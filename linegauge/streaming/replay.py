@@ -26,11 +26,13 @@ def inbox(spark: SparkSession, folder: str, feed: Feed) -> AppendTable:
     return AppendTable(spark, f"{folder}/{feed.name}", feed.raw_schema)
 
 
-def arrival_cuts(tables: Sequence[DataFrame], at_least: int, arrival: str = ARRIVAL) -> list[float]:
-    """Epoch seconds that cut tables into portions of about equal size, as many as the cluster's size calls for."""
+def arrival_cuts(
+    tables: Sequence[DataFrame], at_least: int, arrival: str = ARRIVAL, bounded: bool = True
+) -> list[float]:
+    """Epoch seconds that cut tables into about equal portions: if `bounded`, as many as the cluster calls for."""
     arrivals = reduce(DataFrame.union, (table.select(F.unix_seconds(arrival).alias("second")) for table in tables))
     cores = arrivals.sparkSession.sparkContext.defaultParallelism
-    count = max(at_least, math.ceil(arrivals.count() / (ROWS_PER_CORE * cores)))
+    count = max(at_least, math.ceil(arrivals.count() / (ROWS_PER_CORE * cores))) if bounded else at_least
     shares = [step / count for step in range(1, count)]
     return sorted(set(arrivals.approxQuantile("second", shares, 0.1 / count))) if shares else []
 
@@ -69,14 +71,15 @@ def _move_in(staged: str, table: AppendTable) -> None:
             files.move_as_new(table.spark, f"{staged}/{name}", f"{table.path}/part-{uuid.uuid4().hex}.parquet")
 
 
-def deliveries(archive: Mapping[Feed, DataFrame], folder: str, runs: int = 2) -> Iterator[bool]:
+def deliveries(archive: Mapping[Feed, DataFrame], folder: str, runs: int = 2, stateful: bool = True) -> Iterator[bool]:
     """Append each feed to its inbox in `folder`, portion by portion, and stop up to `runs` times for the jobs to run.
 
     Yields whether the archive is exhausted. With two runs or more, a backfill also shows that the jobs
-    resume from their checkpoints.
+    resume from their checkpoints. Jobs that are not `stateful` hold no rows and need no order within a run.
+    They get one portion for each, which spares sorting and staging a large archive.
     """
     tables = list(archive.values())
-    spark, cuts = tables[0].sparkSession, arrival_cuts(tables, runs)
+    spark, cuts = tables[0].sparkSession, arrival_cuts(tables, runs, bounded=stateful)
     plans = (partial(_appends, rows, cuts, inbox(spark, folder, feed)) for feed, rows in archive.items())
     queues, count = concurrently(spark, *plans), len(cuts) + 1
     stops = {math.ceil(count * run / runs) for run in range(1, runs + 1)}
