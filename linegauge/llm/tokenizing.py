@@ -1,8 +1,11 @@
 """Encoding texts with the `tokenizers` library, asking it only once for each distinct word."""
 
+import ctypes
 import json
 import os
+import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -56,6 +59,13 @@ class Encoder:
         self._token_bytes = token_bytes
         self._known = self._known_ids = pa.array([], pa.large_binary())
 
+    def __del__(self):
+        """Give the memory back to the system, since Spark keeps the worker alive for the tasks of later jobs."""
+        vars(self).clear()
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
     def encode(self, texts: Sequence[bytes]) -> Encoded:
         data = b"".join(texts)
         origins = np.cumsum([0, *map(len, texts)])
@@ -63,14 +73,16 @@ class Encoder:
         cuts[origins] = True
         byte_bounds = np.flatnonzero(cuts)
 
+        # Arrow's own pool would keep several times these arrays in reserve, where NumPy cannot reuse them.
+        pool, known = pa.system_memory_pool(), len(self._known)
+        join = partial(pa.concat_arrays, memory_pool=pool)
         # Segments are numbered as they first appear, so the known ones keep their numbers.
-        known = len(self._known)
-        numbered = pa.concat_arrays([self._known, _binaries(data, byte_bounds)]).dictionary_encode()
-        distinct_ids = pa.concat_arrays([self._known_ids, self._encode_segments(numbered.dictionary[known:])])
+        numbered = pc.dictionary_encode(join([self._known, _binaries(data, byte_bounds)]), memory_pool=pool)
+        distinct_ids = join([self._known_ids, self._encode_segments(numbered.dictionary[known:])])
         if numbered.dictionary.nbytes + distinct_ids.nbytes <= _REMEMBERED_BYTES:
             self._known, self._known_ids = numbered.dictionary, distinct_ids
 
-        _, offsets, values = distinct_ids.take(numbered.indices[known:]).buffers()
+        _, offsets, values = pc.take(distinct_ids, numbered.indices[known:], memory_pool=pool).buffers()
         id_bounds = np.frombuffer(offsets, np.int64, len(byte_bounds)) >> 2
         ids = np.frombuffer(values, "<u4", id_bounds[-1])
         return Encoded(ids, id_bounds, byte_bounds, np.searchsorted(byte_bounds, origins))
