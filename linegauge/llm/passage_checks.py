@@ -217,7 +217,7 @@ def longer_passages(
     common = ours.shingles[at[previous[at] < 0]]
     if 2 * len(common) < len(at):
         # Where texts go round in cycles, the bounds below count a shared shingle in every cycle and rule out nothing.
-        fewest = sum(_fewest_others(excerpt.shingles, common, span) for excerpt in (ours, theirs))
+        fewest = sum(fewest_others(excerpt.shingles, common, span) for excerpt in (ours, theirs))
         if 100 * len(common) < settings.percent * (len(common) + fewest):
             return
     for start, end in possible_runs(settings, places >= 0, previous, uncut):
@@ -243,7 +243,7 @@ def longer_passages(
                 yield ours.origin + start, ours.origin + end, theirs.doc_id, theirs.origin + source_start, similarity
 
 
-def _fewest_others(shingles: np.ndarray, common: np.ndarray, span: int) -> int:
+def fewest_others(shingles: np.ndarray, common: np.ndarray, span: int) -> int:
     """Every `span` consecutive shingles hold at least this many distinct ones that are not `common`."""
     return set_sizes(np.where(_nearest_places(shingles, common, 0) < 0, shingles, common[0]), span).min() - 1
 

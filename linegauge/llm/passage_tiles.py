@@ -16,6 +16,7 @@ from linegauge.llm.passage_checks import (
     PLACE_MASK,
     Excerpt,
     aligned_passages,
+    fewest_others,
     longer_passages,
     may_gain,
     placed,
@@ -40,6 +41,7 @@ MEMBERS = pa.schema(
 FOUND = pa.schema([pa.field("doc_id", pa.int64()), *PASSAGE])
 
 _BATCH_MEMBERS = 512
+_REMEMBERED_OVERLAPS = 100_000
 
 
 def member_excerpts(settings: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,6 +117,8 @@ class _Tile:
         self.smallest_sets = np.array([row["smallest_set"] for row in members])
         self.is_distinct = np.zeros(len(members), bool)
         self.is_distinct[np.unique([row["fingerprint"] for row in members], return_index=True)[1]] = True
+        self._sets: dict[int, bytes] = {}
+        self._overlaps: dict[tuple[int, bytes], tuple[int, int]] = {}
 
     def passages(self, number: int) -> Iterator[tuple]:
         """Compare a member with every earlier one that holds the shingles needed to cover another of its words."""
@@ -130,6 +134,8 @@ class _Tile:
             before = np.count_nonzero(uncut)
             for partner in partners:
                 waiting[partner] = False
+                if self._are_unlike_cycles(number, partner):
+                    continue
                 theirs, shift = self.excerpts[partner], member["shift"] - self.members[partner]["shift"]
                 for start, end, *source in aligned_passages(settings, stretches, theirs, shift):
                     if (words := uncut[start - ours.origin : end - ours.origin]).any():
@@ -140,6 +146,33 @@ class _Tile:
                 if np.count_nonzero(uncut) < before:
                     break
 
+    def _are_unlike_cycles(self, number: int, partner: int) -> bool:
+        """Whether both members repeat themselves, with too much of their own in every stretch to match at any shift.
+
+        Such a document has a member for every shift, nearly all with the same set, so the bound is seldom computed.
+        """
+        if not (self._cycle_set(number) and self._cycle_set(partner)):
+            return False
+        (common, ours), (_, theirs) = self._overlap(number, partner), self._overlap(partner, number)
+        return 100 * common < self.settings.percent * (common + ours + theirs)
+
+    def _cycle_set(self, number: int) -> bytes:
+        """A member's distinct shingles if it has each more than twice on average, and else none."""
+        if number not in self._sets:
+            distinct = sorted_distinct(shingles := self.excerpts[number].shingles)
+            self._sets[number] = distinct.tobytes() if 2 * len(distinct) < len(shingles) else b""
+        return self._sets[number]
+
+    def _overlap(self, number: int, partner: int) -> tuple[int, int]:
+        """How many distinct shingles a member shares with a partner, and the fewest others in any of its stretches."""
+        key = number, self._sets[partner]
+        if key not in self._overlaps:
+            if len(self._overlaps) == _REMEMBERED_OVERLAPS:
+                self._overlaps.clear()
+            common = np.intersect1d(unpack(self._sets[number]), unpack(self._sets[partner]), assume_unique=True)
+            self._overlaps[key] = len(common), fewest_others(self.excerpts[number].shingles, common, self.settings.span)
+        return self._overlaps[key]
+
     def _partners(self, number: int, waiting: np.ndarray, uncut: np.ndarray) -> list[int]:
         """The waiting members that upper bounds on the Jaccard index do not rule out, the most promising first.
 

@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from linegauge.llm.batches import per_text, text_bytes
-from linegauge.llm.compact_windows import Repeats, signature_cells
+from linegauge.llm.cell_buckets import PACKS, PAIRED, SOURCE, cells_by_bucket, pair_cells
+from linegauge.llm.compact_windows import Repeats
 from linegauge.llm.documents import ids_and_texts, lookup_side, one_row_per_id, shuffled_side
 from linegauge.llm.passage_checks import CUT, SHINGLE_BYTES, VERIFIED, cut_passages, packed_shingles, verify_documents
 from linegauge.llm.passage_tiles import FOUND, MEMBERS, match_tile, member_excerpts
 from linegauge.sources.scratch import materialize
 
-_CELLS = "signature BIGINT, doc_id BIGINT, first INT, last INT, anchor INT"
+# A bucket has about this many cells if all words are one letter long, and fewer otherwise.
+_BUCKET_CELLS = 2_000_000
 
 # Cells are joined only within a region of this many words of the source, which bounds what a candidate carries.
 _INTERVAL_WORDS = 2048
@@ -118,17 +120,23 @@ def _source_pages(shingles: DataFrame, settings: Repeats) -> DataFrame:
 def _candidates(texts: DataFrame, settings: Repeats) -> DataFrame:
     """Intervals `first..last` of stretches that may recur in document `source_id`, `shift` words further on.
 
-    The cells are computed twice, which costs less than storing them. A source's own cells stay in.
-    All cells of a signature get the same `source_id` and `region`.
+    A source's own cells stay in. All cells of a signature get the same `source_id` and `region`.
     """
-    cells = texts.select("doc_id", text_bytes().alias("text")).mapInArrow(partial(signature_cells, settings), _CELLS)
-    spread = cells.groupBy("signature").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    sources = shuffled_side(spread.where("source_id < last_id").drop("last_id"), "shared-signatures")
-    shared = materialize(cells.join(sources, "signature"), "shared-cells")
+    encoded = texts.select("doc_id", text_bytes().alias("text"))
+    (size,) = texts.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    buckets = 1 + size * settings.bands * settings.band_hashes // (settings.span * _BUCKET_CELLS)
+    packs = encoded.mapInArrow(partial(cells_by_bucket, settings, buckets), from_arrow_schema(PACKS))
 
-    leading = shared.where("doc_id = source_id").groupBy("signature").agg(F.min("anchor").alias("source_anchor"))
+    def pair(bucket: pa.Table) -> pa.Table:
+        return pair_cells(settings, bucket)
+
+    shared = materialize(packs.groupBy("bucket").applyInArrow(pair, from_arrow_schema(PAIRED)), "shared-cells")
+
+    sources = shared.where("doc_id = source_id AND signature IS NOT NULL").select("signature", *SOURCE)
+    inner = shared.where("source_id IS NULL").drop(*SOURCE).join(sources.hint("shuffle_hash"), "signature")
     return materialize(
-        shared.join(shuffled_side(leading, "source-anchors"), "signature")
+        shared.where("source_id IS NOT NULL")
+        .unionByName(inner)
         .withColumn("shift", F.expr("source_anchor - anchor"))
         .groupBy("doc_id", "source_id", "shift", F.expr(f"source_anchor div {_INTERVAL_WORDS}").alias("region"))
         .agg(F.min("first").alias("first"), F.max("last").alias("last")),

@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from functools import partial
 from unittest.mock import patch
 
 import numpy as np
@@ -8,8 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linegauge.llm import passage_checks, passage_tiles
-from linegauge.llm.compact_windows import Repeats, compact_windows
+from linegauge.llm import cell_buckets, passage_checks, passage_tiles, passages
+from linegauge.llm.compact_windows import Repeats, compact_windows, signature_cells
 from linegauge.llm.passages import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import documents_of, odd_rows, prose, split_words, words
 
@@ -195,3 +196,54 @@ def test_cycles_are_judged_as_a_whole_only_if_they_share_enough(length, is_simil
     with patch.object(passage_checks, "_longest_from", wraps=passage_checks._longest_from) as judge:
         found = list(passage_checks.longer_passages(Repeats(), ours, theirs, 0, np.ones(20 * length, bool)))
     assert (bool(found), judge.called) == (is_similar, is_similar)
+
+
+def test_cycles_that_differ_in_every_stretch_are_ruled_out_once_for_all_their_shifts():
+    line = words("cycle", 20)
+    other = [*line[:10], "changed", *line[11:]]
+    texts = [" ".join(text).encode() for text in (line * 40, other * 40, line[3:] + line * 40)]
+    candidates = [{"source_id": 0, "region": 0, "shift": -at, "first": at, "last": at + 20} for at in (0, 20, 40)]
+    documents = [
+        {"doc_id": doc_id, "candidates": candidates, "shingles": shingles, "spans": None}
+        for doc_id, shingles in enumerate(passage_checks.packed_shingles(Repeats(), texts).to_pylist())
+    ]
+    members = pa.Table.from_batches(passage_tiles.member_excerpts(Repeats(), [pa.RecordBatch.from_pylist(documents)]))
+    tile = passage_tiles._Tile(Repeats(), members.to_pylist())
+    with patch.object(passage_tiles, "fewest_others", wraps=passage_checks.fewest_others) as bound:
+        assert all(tile._are_unlike_cycles(ours, theirs) for ours in (3, 4, 5) for theirs in (0, 1, 2))
+    assert bound.call_count == 6
+    assert not any(tile._are_unlike_cycles(ours, theirs) for ours in (6, 7, 8) for theirs in (0, 1, 2))
+
+
+def batch_of(rows: list[tuple[int, str]]) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": [doc_id for doc_id, _ in rows], "text": [text.encode() for _, text in rows]})
+
+
+def test_candidates_equal_those_of_grouping_all_cells_by_signature(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_BUCKET_CELLS", 500)
+    shared = [words("common", 70), words("cycle", 9) * 15, []]
+    rows = [(37 * n % 61 - 5, " ".join(words(n, n) + shared[n % 3] + words(("pair", n // 2), 55))) for n in range(60)]
+    by_signature, intervals = defaultdict(list), defaultdict(list)
+    # Ties between equal hashes follow the place in a batch, so both sides need the same batches.
+    texts = documents_of(spark, rows).repartition(3, "doc_id").sortWithinPartitions("doc_id")
+    schema = "signature BIGINT, doc_id BIGINT, first INT, last INT, anchor INT"
+    encoded = texts.selectExpr("doc_id", "binary(text) AS text")
+    for cell in encoded.mapInArrow(partial(signature_cells, Repeats()), schema).collect():
+        by_signature[cell["signature"]].append((cell["doc_id"], cell["anchor"], cell["first"], cell["last"]))
+    for cells in by_signature.values():
+        source_id, source_anchor, *_ = min(cells)
+        for doc_id, anchor, *ends in cells if source_id < max(cells)[0] else ():
+            intervals[doc_id, source_id, source_anchor - anchor, 0] += ends
+    found = passages._candidates(texts, Repeats()).collect()
+    assert sorted(map(tuple, found)) == sorted((*key, min(ends), max(ends)) for key, ends in intervals.items())
+
+
+def test_a_common_passage_does_not_crowd_the_buckets_of_its_signatures():
+    def bytes_by_bucket(copies: int) -> dict[int, int]:
+        batch = batch_of([(doc_id, prose("common", 50)) for doc_id in range(copies)])
+        (packs,) = cell_buckets.cells_by_bucket(Repeats(), 128, [batch])
+        return {pack["bucket"]: len(pack["cells"]) for pack in packs.to_pylist()}
+
+    sizes = bytes_by_bucket(2000)
+    assert {bucket: size for bucket, size in sizes.items() if bucket >= 0} == bytes_by_bucket(2)
+    assert max(sizes.values()) < sum(sizes.values()) / 64
