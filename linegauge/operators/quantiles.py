@@ -23,12 +23,15 @@ _POINTS = 4000
 
 def sketches(rows: DataFrame, values: Mapping[str, str], by: Sequence[str] = (), size: int = SKETCH_SIZE) -> DataFrame:
     """Per group and named SQL value: `column_name`, `row_count`, `value_count` and a quantile `sketch`."""
+    # A sketch would interpret its argument for every row, whereas a projection is compiled.
+    inputs = {name: f"_value{index}" for index, name in enumerate(values)}
+    computed = rows.select(*by, *(F.expr(f"{values[name]} AS {column}") for name, column in inputs.items()))
 
     def statistics(name: str) -> dict[str, str]:
-        return {"row_count": "count(*)", "sketch": f"kll_sketch_agg_double({values[name]}, {size})"}
+        return {"row_count": "count(*)", "sketch": f"kll_sketch_agg_double({inputs[name]}, {size})"}
 
     return (
-        per_shard(rows, list(values), statistics, by)
+        per_shard(computed, list(values), statistics, by)
         .groupBy(*by, "column_name")
         .agg(F.expr("sum(row_count) AS row_count"), F.expr(f"kll_merge_agg_double(sketch, {size}) AS sketch"))
         .selectExpr("*", "kll_sketch_get_n_double(sketch) AS value_count")
