@@ -15,6 +15,7 @@ from linegauge.sources.versioned import VersionedTable
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_COUNTS_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 _PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
 _BATCH_BYTES_PER_CORE = 64 << 20
 
@@ -83,12 +84,13 @@ def catch_up(*writers: DataStreamWriter) -> list[StreamingQuery]:
 
 
 @contextmanager
-def stateful_defaults(spark: SparkSession) -> Iterator[None]:
+def stateful_defaults(spark: SparkSession, counts_rows: bool = True) -> Iterator[None]:
     """Settings for stateful queries started inside the block, wherever the session has not chosen.
 
     State gets a partition per core, because every partition commits in every batch and adaptive
     execution cannot merge them. On a cluster it is kept off the heap, in RocksDB. The progress of a whole
-    backlog is kept, so that no batch's dropped rows go unseen.
+    backlog is kept, so that no batch's dropped rows go unseen. To report the size of the state, RocksDB looks
+    every key up before it writes or deletes it; without `counts_rows` it is spared that.
     """
     cores = spark.sparkContext.defaultParallelism
     if is_local(spark):
@@ -97,6 +99,8 @@ def stateful_defaults(spark: SparkSession) -> Iterator[None]:
         # A cluster may still be growing, and the partitions of a checkpoint cannot be changed later.
         defaults = {_PARTITIONS: max(cores, 200), _STATE_STORE: _ROCKSDB}
     defaults[_PROGRESS_KEPT] = 100_000
+    if not counts_rows:
+        defaults[_COUNTS_ROWS] = "false"
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
