@@ -30,6 +30,7 @@ def configure(spark: SparkSession) -> None:
     their hot keys even where that costs another shuffle, and a JSON object may repeat a key. Batches for
     Python are bounded in bytes, since a count of rows says nothing about the size of their texts. For that
     reason too, a window keeps only a few rows of a group outside the memory that Spark can spill.
+    The JVM only interprets a method of over 8,000 bytes, so a stage that wide is generated in smaller ones.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
@@ -37,6 +38,7 @@ def configure(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     spark.conf.set("spark.sql.windowExec.buffer.in.memory.threshold", "64")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 def is_local(spark: SparkSession) -> bool:
