@@ -176,9 +176,13 @@ class Moments(NamedTuple):
 
 def slot_moments(training: DataFrame, slots: dict[str, str]) -> dict[str, Moments]:
     """Each slot's mean and sample variance. The latter is exactly 0 for a constant slot, and with under two rows."""
-    moments = Summarizer.metrics("mean", "variance", "min", "max").summary(array_to_vector(as_array(slots)))
+    # The summarizer would interpret its argument for every row, whereas a projection is compiled.
+    # A slot that can refuse a row stays with it, so that the refusal reaches the caller as a failed job.
+    compiled = {name: f"_slot{index}" for index, name in enumerate(slots) if "raise_error(" not in slots[name]}
+    computed = training.selectExpr("*", *(f"{slots[name]} AS {column}" for name, column in compiled.items()))
+    moments = Summarizer.metrics("mean", "variance", "min", "max").summary(array_to_vector(as_array(slots | compiled)))
     # The summarizer refuses an empty input; grouping by a constant turns that into no row.
-    summary = training.groupBy(F.lit(True)).agg(moments.alias("moments")).select("moments.*").first()
+    summary = computed.groupBy(F.lit(True)).agg(moments.alias("moments")).select("moments.*").first()
     if summary is None:
         return dict.fromkeys(slots, Moments())
     return {

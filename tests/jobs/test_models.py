@@ -18,7 +18,7 @@ from linegauge.jobs.promotion import challenge, decide
 from linegauge.jobs.search import search
 from linegauge.jobs.training import design_for, train
 from linegauge.models.logistic import LogisticModel, Settings, Term
-from linegauge.models.preparation import Recipe
+from linegauge.models.preparation import Recipe, slot_moments, slot_value
 from linegauge.models.store import Catalogue, load_model, save_model
 from linegauge.sources.scratch import materialize
 from linegauge.sources.small import small_frame
@@ -74,6 +74,18 @@ def test_a_recipe_chooses_fill_and_scaling(dataset):
     assert dict(design.vectors.groupBy("label").sum("weight").collect()) == pytest.approx({0: 150, 1: 150})
 
 
+def test_slots_are_computed_before_they_reach_the_summarizer(dataset):
+    slots = {name: slot_value(name, 5.0) for name in ("noise", "line=old")}
+    with patch.object(type(dataset), "first", autospec=True, side_effect=type(dataset).first) as first:
+        moments = slot_moments(dataset, slots)
+    aggregate = first.call_args.args[0]._jdf.queryExecution().optimizedPlan()
+    while aggregate.nodeName() != "Aggregate":
+        aggregate = aggregate.child()
+    assert not any(column in aggregate.references().toString() for column in ("noise", "line"))
+    for name, sql in slots.items():
+        assert moments[name] == pytest.approx(tuple(dataset.selectExpr(f"avg({sql})", f"var_samp({sql})").first()))
+
+
 def test_training_refuses_an_unfillable_input_and_a_single_class(dataset):
     with pytest.raises(Py4JJavaError, match="noise is missing and has no fill value"):
         design_for(dataset.withColumn("noise", F.lit(math.nan)), FIRST_WINDOWS, "train")
