@@ -80,21 +80,24 @@ def compact_windows(hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, s
     All trees are split a level at a time. Equal hashes are ordered by a scattered position, which keeps
     the tree of a text that repeats itself shallow and lets the minimum tell its own position.
     """
-    positions = np.arange(len(hashes), dtype=np.uint64)
-    keys = np.append(hashes & ~_LOW_HALF | positions * np.uint64(_SCATTER) & _LOW_HALF, np.uint64(0))
+    keys = np.empty(len(hashes) + 1, "<u8")
+    keys[:-1], keys[-1] = hashes, 0
+    np.multiply(np.arange(len(hashes), dtype=np.uint32), np.uint32(_SCATTER), out=keys[:-1].view("<u4")[::2])
     levels = [np.empty((3, 0), np.int64)]
-    while (wide := rights - lefts + 1 >= span).any():
+    while len(wide := (rights - lefts >= span - 1).nonzero()[0]):
         lefts, rights = lefts[wide], rights[wide]
         smallest = np.minimum.reduceat(keys, _interleave(lefts, rights + 1))[::2]
         centres = (smallest * np.uint64(_GATHER) & _LOW_HALF).view(np.int64)
-        levels.append(np.stack([lefts, centres, rights]))
+        levels.append(np.array([lefts, centres, rights]))
         lefts, rights = _interleave(lefts, centres + 1), _interleave(centres - 1, rights)
     nodes = np.hstack(levels)
-    return Windows(*nodes[:, np.argsort(nodes[1])])
+    return Windows(*nodes.take(np.argsort(nodes[1]), axis=1))
 
 
 def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
-    return np.column_stack([even, odd]).ravel()
+    both = np.empty(2 * len(even), np.int64)
+    both[::2], both[1::2] = even, odd
+    return both
 
 
 def signature_cells(settings: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,8 @@
 """Verifying candidate passages and cutting them out: the part of passage removal that runs inside a task."""
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +16,7 @@ SHINGLE_BYTES = 4
 _SHINGLE = np.dtype("<u4")
 PLACE_BITS = 31
 PLACE_MASK = (1 << PLACE_BITS) - 1
+_TABLE_CELLS = 4_000_000
 
 PASSAGE = pa.struct(
     {
@@ -86,38 +89,65 @@ def _verify(settings: Repeats, doc_id: int, shingles: bytes, candidates: list[di
         start, left, right = _overlap(stretches, theirs, shift)
         same = _moving_sum(left == right, span) == span
         verbatim[start : start + len(same)] |= same
-        both = np.concatenate([sorted_distinct(ours.shingles), sorted_distinct(theirs.shingles)])
-        common = len(both) - len(sorted_distinct(both))
-        if 100 * common >= settings.percent * sizes[origin : last + settings.reach + 1].min():
+        smallest_set = sizes[origin : last + settings.reach + 1].min()
+        if same.any() or 100 * _count_common(ours.shingles, theirs.shingles) >= settings.percent * smallest_set:
             passages += aligned_passages(settings, stretches, theirs, shift)
             pairs.append((ours, theirs, shift))
     for start, end, *_ in passages:
         uncut[start:end] = False
+    judged = set()
     for ours, theirs, shift in pairs:
-        passages += longer_passages(settings, ours, theirs, shift, uncut[ours.origin :])
+        # The shift only chooses among the places of a shingle that they repeat.
+        excerpts = ours.origin, len(ours.shingles), theirs.doc_id, theirs.origin, len(theirs.shingles)
+        if excerpts not in judged or len(sorted_distinct(theirs.shingles)) < len(theirs.shingles):
+            judged.add(excerpts)
+            passages += longer_passages(settings, ours, theirs, shift, uncut[ours.origin :])
 
     if leading.any():
-        _, numbers, counts = np.unique(own, return_inverse=True, return_counts=True)
-        suspect |= leading & (_moving_sum(counts[numbers] > 1, span) > 0)
-    starts = np.flatnonzero(suspect & ~verbatim)
-    hashes = run_hashes(mix(own.astype(np.uint64)), span)[starts].view(np.int64) if len(starts) else starts
+        previous = previous_places(own)
+        repeated = previous >= 0
+        repeated[previous[repeated]] = True
+        suspect |= leading & (_moving_sum(repeated, span) > 0)
+    hashes = starts = (suspect & ~verbatim).nonzero()[0]
+    if len(starts):
+        covered = own[starts[0] : starts[-1] + span].astype(np.uint64)
+        hashes = run_hashes(mix(covered), span)[starts - starts[0]].view(np.int64)
     return {"doc_id": doc_id, "passages": passages, "open_starts": starts, "open_hashes": hashes}
 
 
+def _count_common(ours: np.ndarray, theirs: np.ndarray) -> int:
+    """How many distinct shingles both have."""
+    keys = np.concatenate([ours, theirs], dtype=np.int64) << 1
+    keys[len(ours) :] |= 1
+    keys.sort()
+    return np.count_nonzero(keys[1:] ^ keys[:-1] == 1)
+
+
+def counts_before(amounts: np.ndarray) -> np.ndarray:
+    """The sum of the flags or integers before each position, and that of all."""
+    counts = np.zeros(len(amounts) + 1, np.int64)
+    counts[1:] = amounts
+    return counts.cumsum(out=counts)
+
+
 def _moving_sum(flags: np.ndarray, span: int) -> np.ndarray:
-    totals = np.cumulative_sum(flags, include_initial=True)
+    totals = counts_before(flags)
     return totals[span:] - totals[:-span]
 
 
 def placed(shingles: np.ndarray) -> np.ndarray:
     """Sorted keys that hold each shingle above its position, which takes the low `PLACE_BITS`."""
-    return np.sort(shingles.astype(np.int64) << PLACE_BITS | np.arange(len(shingles)))
+    keys = shingles.astype(np.int64)
+    keys <<= PLACE_BITS
+    keys |= np.arange(len(shingles))
+    keys.sort()
+    return keys
 
 
 def previous_places(shingles: np.ndarray) -> np.ndarray:
     """Where each shingle last occurred before, or -1."""
     keys, previous = placed(shingles), np.full(len(shingles), -1)
-    again = np.flatnonzero(keys[1:] ^ keys[:-1] <= PLACE_MASK)
+    again = (keys[1:] ^ keys[:-1] <= PLACE_MASK).nonzero()[0]
     previous[keys[again + 1] & PLACE_MASK] = keys[again] & PLACE_MASK
     return previous
 
@@ -152,18 +182,24 @@ def possible_runs(
     it is widened to whole runs of shared shingles, so only those are tried.
     """
     padded = np.concatenate([[False], shared, [False]])
-    starts, ends = np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).T
-    scores, words = 100 * shared - settings.percent, np.flatnonzero(uncut)
+    edges = (padded[1:] != padded[:-1]).nonzero()[0]
+    starts, ends = edges[::2], edges[1::2]
+    scores, words = 100 * shared - settings.percent, uncut.nonzero()[0]
+    # No balance is higher than if repeats counted only where they are shared, which takes one sum for all starts.
+    at_most = counts_before(scores * (shared | (previous < 0)))[edges]
+    best, stops = np.maximum.accumulate(at_most[::-2])[::-1].tolist(), ends.tolist()
     reached = 0
-    for start, word in zip(starts.tolist(), words.searchsorted(starts).tolist()):
+    for start, word, before in zip(starts.tolist(), words.searchsorted(starts).tolist(), at_most[::2].tolist()):
         if word == len(words):
             return
-        ends = ends[ends >= max(start + settings.span, words[word] - settings.shingle_words + 2, reached + 1)]
-        if not len(ends):
+        low = bisect_left(stops, max(start + settings.span, int(words[word]) - settings.shingle_words + 2, reached + 1))
+        if low == len(stops):
             return
+        if best[low] < before:
+            continue
         balance = (scores[start:] * (previous[start:] < start)).cumsum()
-        if len(enough := ends[balance[ends - start - 1] >= 0]):
-            reached = enough[-1]
+        if len(enough := ends[low:][balance[ends[low:] - (start + 1)] >= 0]):
+            reached = int(enough[-1])
             yield start, reached
 
 
@@ -183,7 +219,7 @@ def aligned_passages(settings: Repeats, ours: Excerpt, theirs: Excerpt, shift: i
     if (left == right).all():
         yield origin, origin + len(left) + spare, theirs.doc_id, origin + shift, 1.0
         return
-    union = set_sizes(np.column_stack([left, right]).ravel(), 2 * span)[::2]
+    union = set_sizes(np.array([left, right]).ravel("F"), 2 * span)[::2]
     # Two sets of at most `span` shingles with a larger union have too few in common.
     if (100 + settings.percent) * union.min() > 200 * span:
         return
@@ -210,7 +246,7 @@ def longer_passages(
     if not uncut.any():
         return
     places = _nearest_places(ours.shingles, theirs.shingles, ours.origin + shift - theirs.origin)
-    at = np.flatnonzero(places >= 0)
+    at = (places >= 0).nonzero()[0]
     if not may_gain(settings, at, uncut) or np.ptp(places[at]) + 1 < span:
         return
     previous, may_start = previous_places(ours.shingles), np.zeros(len(places), bool)
@@ -220,23 +256,32 @@ def longer_passages(
         fewest = sum(fewest_others(excerpt.shingles, common, span) for excerpt in (ours, theirs))
         if 100 * len(common) < settings.percent * (len(common) + fewest):
             return
-    for start, end in possible_runs(settings, places >= 0, previous, uncut):
-        may_start[start : end - span + 1] = True
+    if len(common) == len(at):
+        # No shared shingle repeats, so `possible_starts` counts each once and rules out as much.
+        may_start[:] = True
+    else:
+        for start, end in possible_runs(settings, places >= 0, previous, uncut):
+            may_start[start : end - span + 1] = True
     if not may_start.any():
         return
     only_ours = (places < 0) & (previous < 0)
-    only_theirs = (_nearest_places(theirs.shingles, ours.shingles, 0) < 0) & (previous_places(theirs.shingles) < 0)
+    only_theirs = _are_others(theirs.shingles, common) & (previous_places(theirs.shingles) < 0)
     unshared = only_ours.cumsum()[at] + only_theirs.cumsum()[places[at]]
     may_start[at] &= possible_starts(settings, np.zeros_like(at), at, unshared, unshared, uncut)
     if not may_start[at].any():
         return
-    breaks = (np.diff(at) != 1) | (np.diff(places[at]) != 1)
-    firsts, lasts = at[np.append(True, breaks)], at[np.append(breaks, True)]
-    runs = np.column_stack([firsts, lasts + 1, places[firsts], places[lasts] + 1])
-    for chain in np.split(runs, np.flatnonzero(firsts[1:] - lasts[:-1] > span) + 1):
-        for number, (start, _, source_start, _) in enumerate(chain.tolist()):
-            if not may_start[start] or not uncut[start : chain[-1, 1] + spare].any():
-                continue
+    breaks, sources = np.ones(len(at) + 1, bool), places[at]
+    breaks[1:-1] = (at[1:] - at[:-1] != 1) | (sources[1:] - sources[:-1] != 1)
+    firsts, lasts = at[breaks[:-1]], at[breaks[1:]]
+    runs = np.array([firsts, lasts + 1, places[firsts], places[lasts] + 1]).T
+    apart = ((firsts[1:] - lasts[:-1] > span).nonzero()[0] + 1).tolist()
+    for chain in (runs[low:high] for low, high in zip([0, *apart], [*apart, len(runs)])):
+        numbers = may_start[chain[:, 0]].nonzero()[0]
+        if len(numbers) > 1 and 2 * len(common) < len(at):
+            numbers = _fruitful_starts(settings, ours.shingles, theirs.shingles, chain, numbers, uncut)
+        for number, (start, _, source_start, _) in zip(numbers.tolist(), chain[numbers].tolist()):
+            if not uncut[start : chain[-1, 1] + spare].any():
+                break
             if found := _longest_from(settings, ours.shingles, theirs.shingles, chain[number:], uncut):
                 end, similarity = found
                 uncut[start:end] = False
@@ -245,7 +290,19 @@ def longer_passages(
 
 def fewest_others(shingles: np.ndarray, common: np.ndarray, span: int) -> int:
     """Every `span` consecutive shingles hold at least this many distinct ones that are not `common`."""
-    return set_sizes(np.where(_nearest_places(shingles, common, 0) < 0, shingles, common[0]), span).min() - 1
+    return _fewest_others(shingles.tobytes(), np.sort(common).tobytes(), span)
+
+
+@lru_cache(maxsize=256)
+def _fewest_others(packed: bytes, packed_common: bytes, span: int) -> int:
+    """Texts that go round in cycles ask the same at every shift."""
+    shingles, common = unpack(packed), unpack(packed_common)
+    return int(set_sizes(np.where(_are_others(shingles, common), shingles, common[0]), span).min()) - 1
+
+
+def _are_others(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    ordered = np.sort(common)
+    return ordered.take(ordered.searchsorted(shingles), mode="clip") != shingles
 
 
 def possible_starts(
@@ -276,6 +333,46 @@ def _nearest_places(ours: np.ndarray, theirs: np.ndarray, offset: int) -> np.nda
     return np.where(nearest ^ wanted <= PLACE_MASK, nearest & PLACE_MASK, -1)
 
 
+def _gains(settings: Repeats, runs: np.ndarray, uncut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which runs hold an `uncut` word, and which add one to a passage that comes from the run before."""
+    (starts, ends, source_starts, _), counts = runs.T, counts_before(uncut)
+    before, shifts = counts[starts], source_starts - starts
+    holds = counts[ends + (settings.shingle_words - 1)] > before
+    adds = holds.copy()
+    # Replaced words leave two runs in step and are worth a passage; inserted ones alone are not.
+    adds[1:] |= (shifts[1:] == shifts[:-1]) & (before[1:] > counts[ends[:-1]])
+    return holds, adds
+
+
+def _fruitful_starts(
+    settings: Repeats, ours: np.ndarray, theirs: np.ndarray, runs: np.ndarray, numbers: np.ndarray, uncut: np.ndarray
+) -> np.ndarray:
+    """Those of the runs `numbers` from which `_longest_from` may find a passage.
+
+    Cycles have many runs but few distinct shingles, so one table can judge all their passages at once.
+    If it would be too large, no start is ruled out.
+    """
+    (starts, ends, source_starts, source_ends), distinct = runs.T, sorted_distinct(np.concatenate([ours, theirs]))
+    if len(numbers) * len(runs) * len(distinct) > _TABLE_CELLS:
+        return numbers
+    holds, adds = _gains(settings, runs, uncut)
+    sizes, source_sizes = ends - starts[numbers, None], source_ends - source_starts[numbers, None]
+    gained = adds.cumsum()
+    tried = (gained > (gained - holds)[numbers, None]) & (np.minimum(sizes, source_sizes) >= settings.span)
+    if not len(rows := tried.nonzero()[0]):
+        return rows
+
+    def sets(shingles: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        keys, wanted = placed(shingles), distinct[:, None].astype(np.int64) << PLACE_BITS | firsts[numbers]
+        waits = (keys.take(keys.searchsorted(wanted), mode="clip") - wanted).view(np.uint64)
+        kind = np.min_scalar_type(len(shingles))
+        return np.minimum(waits, len(shingles)).T.astype(kind, order="C")[rows] < lengths[tried].astype(kind)[:, None]
+
+    left, right = sets(ours, starts, sizes), sets(theirs, source_starts, source_sizes)
+    similar = 100 * (left & right).sum(axis=1) >= settings.percent * (left | right).sum(axis=1)
+    return numbers[sorted_distinct(rows[similar])]
+
+
 def _longest_from(
     settings: Repeats, ours: np.ndarray, theirs: np.ndarray, runs: np.ndarray, uncut: np.ndarray
 ) -> tuple[int, float] | None:
@@ -284,12 +381,8 @@ def _longest_from(
     A run is its start and end in our shingles and in theirs.
     """
     (start, _, source_start, _), spare = runs[0], settings.shingle_words - 1
-    starts, ends, source_starts, source_ends = runs.T
-    sizes, source_sizes = ends - start, source_ends - source_start
-    counts = np.concatenate([[0], uncut.cumsum()])
-    gains = counts[ends + spare] > counts[starts]
-    # Replaced words leave two runs in step and are worth a passage; inserted ones alone are not.
-    gains[1:] |= (np.diff(source_starts - starts) == 0) & (counts[starts[1:]] > counts[ends[:-1]])
+    sizes, source_sizes = runs[:, 1] - start, runs[:, 3] - source_start
+    _, gains = _gains(settings, runs, uncut)
     gains = np.logical_or.accumulate(gains) & (np.minimum(sizes, source_sizes) >= settings.span)
     if not gains.any():
         return None

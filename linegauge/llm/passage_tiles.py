@@ -4,6 +4,8 @@ Cells with one signature are all aligned with the same place in their source, an
 """
 
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from linegauge.llm.passage_checks import (
     PLACE_MASK,
     Excerpt,
     aligned_passages,
+    counts_before,
     fewest_others,
     longer_passages,
     may_gain,
@@ -26,6 +29,7 @@ from linegauge.llm.passage_checks import (
     set_sizes,
     unpack,
 )
+from linegauge.llm.shared_runs import gain_as_a_whole, gain_by_stretches, shared_runs
 from linegauge.llm.words import sorted_distinct
 
 MEMBERS = pa.schema(
@@ -43,6 +47,9 @@ FOUND = pa.schema([pa.field("doc_id", pa.int64()), *PASSAGE])
 _BATCH_MEMBERS = 512
 _REMEMBERED_OVERLAPS = 100_000
 
+# A shingle gets a row with a cell for every member if at least one in this many holds it.
+_CELLS_PER_HOLDER = 16
+
 
 def member_excerpts(settings: Repeats, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each candidate, the shingles within its reach and a bit for each of their words that is not cut yet.
@@ -94,9 +101,10 @@ class _Tile:
     def __init__(self, settings: Repeats, members: list[dict]):
         self.settings, self.members = settings, members
         self.excerpts = [Excerpt(row["doc_id"], row["origin"], unpack(row["shingles"])) for row in members]
-        self.doc_ids, self.firsts, self.lasts = np.array(
-            [(row["doc_id"], row["first"] + row["shift"], row["last"] + row["shift"]) for row in members]
-        ).T.copy()
+        self.doc_ids, firsts, lasts, origins, shifts = (
+            np.array([row[name] for row in members]) for name in ("doc_id", "first", "last", "origin", "shift")
+        )
+        self.firsts, self.lasts, self.origins = firsts + shifts, lasts + shifts, origins + shifts
         sizes = [len(excerpt.shingles) for excerpt in self.excerpts]
         self.bounds = np.cumsum([0, *sizes])
         keys = placed(np.concatenate([excerpt.shingles for excerpt in self.excerpts]))
@@ -110,10 +118,15 @@ class _Tile:
         self.first_ids = self.doc_ids[holders[is_first]]
         self.lists = np.empty_like(order)
         self.lists[order] = np.cumsum(is_first, dtype=np.int32) - 1
-        # For each entry of a list, the distinct shingles up to its first and up to its last place in the holder.
-        is_new = np.zeros(len(order), bool)
-        is_new[order[is_listed]] = True
-        self.ranks = np.cumsum(is_new, dtype=np.int32)[np.stack([order[is_listed], order[np.roll(is_listed, -1)]])]
+        # At a shingle's first place in a member, the distinct shingles up to there and up to its last place.
+        first_places, last_places = order[is_listed], order[np.append(is_listed[1:], True)]
+        self.ranks = np.zeros((2, len(order)), np.int32)
+        self.ranks[0][first_places] = 1
+        self.ranks[:] = self.ranks[0].cumsum(dtype=np.int32)
+        repeated = (first_places != last_places).nonzero()[0]
+        self.ranks[1][first_places[repeated]] = self.ranks[0][last_places[repeated]]
+        self.places = (first_places + 1 - self.bounds[self.holders]).astype(np.min_scalar_type(-2 * max(sizes) - 1))
+        self.places[repeated] *= -1
         self.smallest_sets = np.array([row["smallest_set"] for row in members])
         self.is_distinct = np.zeros(len(members), bool)
         self.is_distinct[np.unique([row["fingerprint"] for row in members], return_index=True)[1]] = True
@@ -186,51 +199,102 @@ class _Tile:
             return []
         if not may_gain(settings, known.nonzero()[0], uncut):
             return []
-        previous, possible = previous_places(self.excerpts[number].shingles), np.zeros(len(lists), bool)
-        for start, end in possible_runs(settings, known, previous, uncut):
-            if member["origin"] + start >= member["last"] + settings.span:
-                break
-            if member["origin"] + end > member["first"]:
-                possible[start:end] = known[start:end]
-        if not len(at := np.flatnonzero(possible)):
+        previous, window = previous_places(self.excerpts[number].shingles), self._window(number)
+        begun = takewhile(lambda run: run[0] < window.stop, possible_runs(settings, known, previous, uncut))
+        touching = ((start, end) for start, end in begun if end > window.start)
+        if not (first_run := next(touching, None)):
+            return []
+
+        at, runs, is_new = known.nonzero()[0], counts_before(uncut), previous < 0
+        places = self._places(lists[at], number)
+        holders = (waiting[:number] & places[self._outside(lists, at, runs)].any(axis=0)).nonzero()[0]
+        places = places.T[holders]
+        # In a text that goes round in cycles, every shingle is a run of its own.
+        if len(holders) and 2 * np.count_nonzero(is_new) >= len(is_new):
+            gaining = self._gaining(number, holders, places, at, is_new, runs)
+            holders, places = holders[gaining], places[gaining]
+        if not len(holders):
+            return []
+
+        shared, possible = places != 0, np.zeros(len(lists), bool)
+        # The other bounds count a shingle each time it occurs, so they rule out little in texts that repeat themselves.
+        enough = shared[:, is_new[at]].sum(axis=1) >= self._needed(number, holders)
+        for start, end in (first_run, *touching):
+            possible[start:end] = True
+        if not len(inside := possible[at].nonzero()[0]):
             return []
-        runs = np.cumulative_sum(uncut, include_initial=True)
-        is_cut = runs[at] == runs[at + settings.shingle_words]
-        lows = self.list_bounds[lists[at]]
-        sizes = self.list_bounds[lists[at] + 1] - lows
-        outside = ~is_cut | (runs[at] != np.bincount(runs[at], sizes * is_cut).argmax())
-        held = np.bincount(self.holders[_ranges(lows[outside], sizes[outside])], minlength=len(waiting)) * waiting
-        if held.any():
-            held *= self._share_enough(number, lists[known & (previous < 0)])
-        if not held.any():
+        at, held = at[inside], np.zeros(len(waiting), np.int64)
+        held[holders] = shared[:, inside[self._outside(lists, at, runs)]].sum(axis=1) * enough
+        if not len(chosen := held[holders].nonzero()[0]):
             return []
 
-        entries = _ranges(lows, sizes)
-        chosen = np.flatnonzero(held[self.holders[entries]])
-        chosen = chosen[placed(self.holders[entries[chosen]]) & PLACE_MASK]
-        entries, at = entries[chosen], np.repeat(at, sizes)[chosen]
-        holders = self.holders[entries].astype(np.int64)
+        places = places[chosen][:, inside]
+        rows, columns = places.nonzero()
+        holders, at = holders[chosen][rows], at[columns]
+        entries = self.bounds[holders] + abs(places[rows, columns]) - 1
         passed = np.zeros(len(waiting), bool)
         passed[self._by_stretches(number, holders, at, runs)] = True
-        passed[self._as_a_whole(entries, holders, at, previous < 0, uncut)] = True
+        passed[self._as_a_whole(entries, holders, at, is_new, uncut)] = True
         waiting &= passed
         partners = np.flatnonzero(passed)
         return partners[np.argsort(-held[partners], kind="stable")].tolist()
 
-    def _share_enough(self, number: int, lists: np.ndarray) -> np.ndarray:
-        """Which members are on enough of a member's distinct `lists` for the smallest sets of both to be similar.
-
-        The other bounds count a shingle each time it occurs, so they rule out little in texts that repeat themselves.
-        """
-        percent, lows = self.settings.percent, self.list_bounds[lists]
-        holders = self.holders[_ranges(lows, self.list_bounds[lists + 1] - lows)]
-        common = np.bincount(holders, minlength=len(self.members))
-        return (100 + percent) * common >= percent * (self.smallest_sets + self.smallest_sets[number])
+    def _window(self, number: int) -> range:
+        """The shingles of a member's candidate stretches, counted from its origin."""
+        member = self.members[number]
+        return range(member["first"] - member["origin"], member["last"] + self.settings.span - member["origin"])
+
+    @cached_property
+    def _common_places(self) -> tuple[np.ndarray, np.ndarray]:
+        """The `places` of the long lists as a table with a column per member, and each list's row. Row 0 is empty."""
+        sizes = self.list_bounds[1:] - self.list_bounds[:-1]
+        long = ((sizes > 1) & (sizes * _CELLS_PER_HOLDER >= len(self.members))).nonzero()[0]
+        table, rows = np.zeros((len(long) + 1, len(self.members)), self.places.dtype), np.zeros(len(sizes), np.int32)
+        rows[long] = np.arange(1, len(table))
+        entries = _ranges(self.list_bounds[long], sizes[long])
+        table[rows[long].repeat(sizes[long]), self.holders[entries]] = self.places[entries]
+        return table, rows
+
+    def _places(self, lists: np.ndarray, count: int) -> np.ndarray:
+        """For each of `lists`, the place of its shingle in the first `count` members, as `shared_runs` reads it."""
+        table, rows = self._common_places
+        rows = rows[lists]
+        places = table[rows, :count]
+        if len(short := (rows == 0).nonzero()[0]):
+            lows = self.list_bounds[lists[short]]
+            sizes = self.list_bounds[lists[short] + 1] - lows
+            entries = _ranges(lows, sizes)
+            is_earlier = self.holders[entries] < count
+            entries = entries[is_earlier]
+            places[short.repeat(sizes)[is_earlier], self.holders[entries]] = self.places[entries]
+        return places
+
+    def _outside(self, lists: np.ndarray, at: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Which of the shingles `at` lie outside the run of cut words that most members hold."""
+        lists, before = lists[at], runs[at]
+        is_cut = before == runs[at + self.settings.shingle_words]
+        sizes = self.list_bounds[lists + 1] - self.list_bounds[lists]
+        return ~is_cut | (before != np.bincount(before, sizes * is_cut).argmax())
+
+    def _gaining(
+        self, number: int, holders: np.ndarray, places: np.ndarray, at: np.ndarray, is_new: np.ndarray, runs: np.ndarray
+    ) -> np.ndarray:
+        """Which holders share runs of shingles with a member that can make a passage with an uncut word."""
+        shared, gaining = shared_runs(at, places), np.zeros(len(holders), bool)
+        ranks = self.ranks.take(self.bounds[holders][shared.partners] + shared.places, axis=1)
+        gaining[gain_as_a_whole(self.settings, shared, ranks, counts_before(is_new), runs)] = True
+        offsets, needed = self.origins[number] - self.origins[holders], self._needed(number, holders)
+        gaining[gain_by_stretches(self.settings, shared, self._window(number), offsets, needed, runs)] = True
+        return gaining
+
+    def _needed(self, number: int, holders: np.ndarray) -> np.ndarray:
+        """How many distinct shingles each holder must share with a member for their smallest sets to be similar."""
+        percent = self.settings.percent
+        return -(-percent * (self.smallest_sets[holders] + self.smallest_sets[number]) // (100 + percent))
 
     def _by_stretches(self, number: int, holders: np.ndarray, at: np.ndarray, runs: np.ndarray) -> np.ndarray:
         """The holders that share enough of some stretches to make a passage with an uncut word."""
-        span, percent = self.settings.span, self.settings.percent
-        needed = -(-percent * (self.smallest_sets + self.smallest_sets[number]) // (100 + percent))[holders]
+        span, needed = self.settings.span, self._needed(number, holders)
         keys, stops = holders << PLACE_BITS | at, np.arange(len(at)) + needed
         dense = (stops <= len(at)) & (keys.take(stops - 1, mode="clip") - keys < span)
         inside = np.flatnonzero(np.maximum.accumulate(stops * dense) > np.arange(len(at)))

@@ -247,3 +247,56 @@ def test_a_common_passage_does_not_crowd_the_buckets_of_its_signatures():
     sizes = bytes_by_bucket(2000)
     assert {bucket: size for bucket, size in sizes.items() if bucket >= 0} == bytes_by_bucket(2)
     assert max(sizes.values()) < sum(sizes.values()) / 64
+
+
+def tile_of(texts: list[list[str]], cuts: dict[int, list], repeats: Repeats = Repeats()) -> pa.Table:
+    """One member for each whole text, all aligned with the start of the first."""
+    packed = passage_checks.packed_shingles(repeats, [" ".join(text).encode() for text in texts]).to_pylist()
+    documents = []
+    for doc_id, (text, shingles) in enumerate(zip(texts, packed)):
+        whole = {"source_id": 0, "region": 0, "shift": 0, "first": 0, "last": len(text) - repeats.min_words}
+        documents.append({"doc_id": doc_id, "candidates": [whole], "shingles": shingles, "spans": cuts.get(doc_id)})
+    return pa.Table.from_batches(passage_tiles.member_excerpts(repeats, [pa.RecordBatch.from_pylist(documents)]))
+
+
+def test_a_variant_whose_only_uncut_words_are_inserted_is_not_compared_with_its_whole_family():
+    passage = words("family", 200)
+    family = [[*passage, f"ending{number}"] for number in range(40)]
+    members = tile_of([*family, [*passage[:100], "two", "words", *passage[100:]]], {40: [[0, 100], [102, 202]]})
+    with patch.object(passage_tiles, "longer_passages", wraps=passage_checks.longer_passages) as compare:
+        found = passage_tiles.match_tile(Repeats(), members).to_pylist()
+    assert {row["doc_id"] for row in found} == set(range(1, 40))
+    assert sum(call.args[1].doc_id == 40 for call in compare.call_args_list) == 0
+
+
+@pytest.mark.parametrize("vocabulary", [2, 3, 1000])
+@pytest.mark.parametrize("repeats", [Repeats(), Repeats(min_words=12, shingle_words=2, percent=60)])
+def test_bounds_from_shared_runs_change_no_passage(vocabulary, repeats):
+    """Made-up copies of copies, with words replaced, inserted, dropped and repeated."""
+    chance = random.Random(vocabulary)
+    texts = [[f"w{chance.randrange(vocabulary)}" for _ in range(160)]]
+    for _ in range(60):
+        text = list(chance.choice(texts))
+        for _ in range(chance.randrange(1, 6)):
+            at, other = chance.randrange(len(text)), chance.randrange(len(text))
+            text[at : at + chance.randrange(3)] = chance.choice([[], [f"new{other % 3}"], text[other : other + 7]])
+        texts.append(text)
+    members = tile_of(texts, {}, repeats)
+    found = passage_tiles.match_tile(repeats, members)
+    with patch.object(passage_tiles._Tile, "_gaining", lambda tile, number, holders, *_: np.ones(len(holders), bool)):
+        assert found.to_pylist() == passage_tiles.match_tile(repeats, members).to_pylist() != []
+
+
+@pytest.mark.parametrize("length", [1, 7, 30])
+def test_judging_all_passages_of_a_cycle_at_once_changes_none(monkeypatch, length):
+    """A made-up line is said over and over, with other words put in here and there."""
+    chance, texts = random.Random(length), []
+    for _ in range(20):
+        text = words("cycle", length) * (240 // length)
+        for at in chance.sample(range(230), 5):
+            text[at : at + chance.randrange(3)] = [f"new{chance.randrange(2)}"]
+        texts.append(text)
+    members = tile_of(texts, {})
+    found = passage_tiles.match_tile(Repeats(), members)
+    monkeypatch.setattr(passage_checks, "_TABLE_CELLS", 0)
+    assert found.to_pylist() == passage_tiles.match_tile(Repeats(), members).to_pylist() != []
